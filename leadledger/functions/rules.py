@@ -1,6 +1,6 @@
 """The four rules that decide whether a contact and a lead are the same person.
 
-Every function takes cleaned values and gives true or false, never null. They judge one given
+Every function takes cleaned values and gives true or false, never null. They test one given
 pair; ``operators.matching`` finds all pairs for which they hold.
 """
 
@@ -29,6 +29,8 @@ class NumberRule:
     def __post_init__(self) -> None:
         if self.min_digits < 2:
             raise ValueError("min_digits must be at least 2, or dropping a digit would match every number")
+        if not (self.trunk_prefix.isascii() and self.trunk_prefix.isdigit()):
+            raise ValueError(f"trunk_prefix must consist of digits, not {self.trunk_prefix!r}")
 
     def usable(self, number: ColumnOrName) -> Column:
         """The number, or null if it is too short to match."""

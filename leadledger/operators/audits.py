@@ -67,9 +67,8 @@ def broken_intervals(history: DataFrame) -> DataFrame:
 
 def inconsistent_values(history: DataFrame) -> DataFrame:
     """One row per stored rule flag or surrogate key that disagrees with the values stored beside it."""
-    cleaned = history.withColumns(
-        {name: normalize_text(name) for name in _STORED_TEXT} | {name: normalize_phone(name) for name in _STORED_NUMBERS}
-    )
+    cleaned = history.withColumns({name: normalize_text(name) for name in _STORED_TEXT})
+    cleaned = cleaned.withColumns({name: normalize_phone(name) for name in _STORED_NUMBERS})
     expected = {flag: F.when(F.col("lead_id").isNotNull(), rule) for flag, rule in rule_flags().items()}
     expected["surrogate_id"] = surrogate_key(*PAIR_KEY)
     checks = (
@@ -123,13 +122,14 @@ def violation_counts(history: DataFrame, audits: Sequence[Audit] = BLOCKING_AUDI
 
 def audit_report(history: DataFrame, audits: Sequence[Audit] = BLOCKING_AUDITS) -> DataFrame:
     """One row per business and audit: its ``violations``, and whether the business may be ``published``."""
-    failed = F.map_from_entries(F.collect_list(F.struct("audit", "violations")))
-    blocked = F.bool_or(F.col("audit").isin([audit.name for audit in audits if audit.blocking]))
-    failures = violation_counts(history, audits).groupBy("business_id").agg(failed.alias("failed"), blocked.alias("blocked"))
+    failed = F.map_from_entries(F.collect_list(F.struct("audit", "violations"))).alias("failed")
+    blocked = F.bool_or(F.col("audit").isin([audit.name for audit in audits if audit.blocking])).alias("blocked")
+    failures = violation_counts(history, audits).groupBy("business_id").agg(failed, blocked)
+    verdict = ["coalesce(try_element_at(failed, audit), 0) AS violations", "blocked IS NOT TRUE AS published"]
     return (
         history.select("business_id")
         .distinct()
         .join(failures, "business_id", "left")
         .withColumn("audit", F.explode(F.lit([audit.name for audit in audits])))
-        .selectExpr("business_id", "audit", "coalesce(failed[audit], 0) AS violations", "blocked IS NOT TRUE AS published")
+        .selectExpr("business_id", "audit", *verdict)
     )

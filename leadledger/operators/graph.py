@@ -72,7 +72,7 @@ def _components(edges: DataFrame, depth: int) -> DataFrame:
     if large is None:
         return materialize(finished)
 
-    lower_end = F.least(*(F.struct(F.xxhash64(end, F.lit(depth)).alias("hash"), F.col(end).alias("name")) for end in "ab"))
+    lower_end = F.least(*(F.expr(f"struct(xxhash64({end}, {depth}) AS hash, {end} AS name)") for end in "ab"))
     new_names = materialize(
         large.select("business_id", F.explode(F.array("a", "b")).alias("node"), lower_end.alias("neighbour"))
         .groupBy(*_NODE)
@@ -88,7 +88,7 @@ def _components(edges: DataFrame, depth: int) -> DataFrame:
 
     above = _components(contracted.distinct(), depth + 1).withColumnRenamed("node", "name")
     expanded = lookup_join(new_names, above, ["business_id", "name"], "left")
-    return materialize(finished.unionByName(expanded.select(*_NODE, F.coalesce("component", "name").alias("component"))))
+    return materialize(finished.unionByName(expanded.selectExpr(*_NODE, "coalesce(component, name) AS component")))
 
 
 def _components_in_tasks(edges: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def duplicate_contacts(contacts: DataFrame) -> DataFrame:
     held = identifier_rows(contacts, contact_identifiers(), *CONTACT_KEY).where(F.trim("value") != "")
     followers = lookup_join(held, _anchors(held), _VALUE).where("contact_id != anchor")
     # A value's anchor is the smallest other holder for the rest, and the smallest of the rest for the anchor.
-    both_ways = "inline(array(struct(contact_id, anchor AS other_id), struct(anchor AS contact_id, contact_id AS other_id)))"
+    both_ways = "stack(2, contact_id, anchor, anchor, contact_id) AS (contact_id, other_id)"
     alike = [F.bool_or(F.col("kind") == kind).alias(f"same_{kind}") for kind in ("email", "name", "number")]
     return (
         followers.selectExpr("business_id", "kind", both_ways)
@@ -103,8 +103,8 @@ def stable_assignment(contacts: DataFrame, leads: DataFrame, first_sales: DataFr
     """
     pairs = materialize(match_pairs(contacts, leads, lead_columns=["lead_created_at"]))
     ranked = lead_order(pairs).select(*PAIR_KEY, F.col("lead_order").alias("choice"))
-    queued = lookup_join(ranked, first_sales, CONTACT_KEY, "left")
-    queued = materialize(queued.select(*ranked.columns, buyer_seniority().withField("choice", F.col("choice")).alias("priority")))
+    priority = buyer_seniority().withField("choice", F.col("choice")).alias("priority")
+    queued = materialize(lookup_join(ranked, first_sales, CONTACT_KEY, "left").select(*ranked.columns, priority))
     return queued.join(greedy_matching(queued), list(PAIR_KEY), "left_semi").drop("priority")
 
 

@@ -50,7 +50,7 @@ def best_covering(
     ends late enough. Either test is a running minimum, sweeping from the edge to the middle.
     """
     level = F.length(F.bin(F.col("start").bitwiseXOR(F.col("end")))) - 1
-    placed = intervals.where("start < end").select(*group, "start", "end", level.alias("_level"), preference.alias("best"))
+    placed = intervals.where("start < end").withColumns({"_level": level, "best": preference})
     edges = placed.select(*group, "_level", "best", F.explode(F.array("start", F.col("end") - 1)).alias("at"))
     edges = edges.groupBy(*group, "_level", "at").agg(F.min("best").alias("best"))
 

@@ -42,7 +42,7 @@ def qualifying_invoices(invoices: DataFrame, as_of: datetime, sales: SaleRule =
 
 def resolve_business(rows: DataFrame, businesses: DataFrame) -> DataFrame:
     """Add ``business_id``: one row per business that has the row's ``business_mongo_id``."""
-    owners = businesses.select(F.col("id").alias("business_id"), F.col("mongo_id").alias("business_mongo_id"))
+    owners = businesses.selectExpr("id AS business_id", "mongo_id AS business_mongo_id")
     return rows.join(owners, "business_mongo_id").select("business_id", *rows.columns)
 
 
@@ -50,12 +50,11 @@ def first_invoice_dates(
     invoices: DataFrame, businesses: DataFrame, as_of: datetime, sales: SaleRule = SALES
 ) -> DataFrame:
     """The date of the earliest sale per business and contact id, null if its sales are all undated."""
-    earliest = (
-        qualifying_invoices(invoices, as_of, sales)
-        .groupBy("business_mongo_id", "contact_id")
+    return (
+        resolve_business(qualifying_invoices(invoices, as_of, sales), businesses)
+        .groupBy(*CONTACT_KEY)
         .agg(F.min("date").alias("first_invoice_date"))
     )
-    return resolve_business(earliest, businesses).drop("business_mongo_id")
 
 
 def attach_first_invoice(contacts: DataFrame, first_dates: DataFrame) -> DataFrame:

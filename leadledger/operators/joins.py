@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.settings import JOIN_BAND_ROWS
@@ -24,16 +24,20 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return _hashed(rows, keys).join(_hashed(lookup, keys), [_HASH, *keys], how).drop(_HASH)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], samples: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """Inner join of two tables that may both repeat a key any number of times.
 
     Such a key can be small on the way in and huge on the way out, which adaptive execution does
     not notice. So a sample finds the frequent keys first. Their rows are salted into bands on each
     side, and every pair of bands meets in a tile of its own. The result is that of a plain join.
+
+    Where a side is costly to derive, derive it from a :func:`join_sample` too and pass that in ``samples``.
     """
+    bands = _bands_of_frequent_keys(*(samples or map(join_sample, (left, right))), keys)
     left, right = _hashed(left, keys), _hashed(right, keys)
     on = [_HASH, *keys]
-    bands = _bands_of_frequent_keys(left, right)
     if bands.num_rows:
         grid = F.broadcast(left.sparkSession.createDataFrame(bands))
         left, right = _tiles(left, grid, "_left", "_right"), _tiles(right, grid, "_right", "_left")
@@ -42,23 +46,37 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return left.hint("merge").join(right, on).drop(_HASH, "_left_band", "_right_band")
 
 
+def join_sample(rows: DataFrame) -> DataFrame:
+    """A sample just large enough to show which keys need tiles."""
+    return rows.sample(_sample_fraction(rows), seed=0)
+
+
+def _sample_fraction(rows: DataFrame) -> float:
+    return min(1.0, _SAMPLED_PER_BAND / JOIN_BAND_ROWS.of(rows.sparkSession))
+
+
 def _hashed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.withColumn(_HASH, F.xxhash64(*keys))
+    return rows.selectExpr("*", _key_hash(keys))
 
 
-def _bands_of_frequent_keys(left: DataFrame, right: DataFrame) -> pa.Table:
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys)}) AS {_HASH}"
+
+
+def _bands_of_frequent_keys(left_sample: DataFrame, right_sample: DataFrame, keys: Sequence[str]) -> pa.Table:
     """Bands per side for the most frequent keys. Keys that are not listed join in a single tile."""
-    band_rows = JOIN_BAND_ROWS.of(left.sparkSession)
-    fraction = min(1.0, _SAMPLED_PER_BAND / band_rows)
-    sides = {"_left": left, "_right": right}
-    samples = [rows.select(_HASH, F.lit(side).alias("side")).sample(fraction, seed=0) for side, rows in sides.items()]
-    bands = {side: F.ceil(F.count_if(F.col("side") == side) / (band_rows * fraction)) for side in sides}
-    tiles = F.col("_left_bands") * F.col("_right_bands")
+    sampled_per_band = JOIN_BAND_ROWS.of(left_sample.sparkSession) * _sample_fraction(left_sample)
+
+    def bands(side: str) -> Column:
+        needed = f"ceil(count_if(side = '{side}') / {sampled_per_band}D)"
+        return F.expr(f"least(greatest({needed}, 1), {_MAX_BANDS}) AS {side}_bands")
+
+    tiles = F.expr("_left_bands * _right_bands")
     return (
-        samples[0]
-        .union(samples[1])
+        left_sample.selectExpr(_key_hash(keys), "'_left' AS side")
+        .union(right_sample.selectExpr(_key_hash(keys), "'_right' AS side"))
         .groupBy(_HASH)
-        .agg(*(F.least(F.greatest(bands[side], F.lit(1)), F.lit(_MAX_BANDS)).alias(f"{side}_bands") for side in sides))
+        .agg(bands("_left"), bands("_right"))
         .where(tiles > 1)
         .orderBy(tiles.desc())
         .limit(_MAX_TILED_KEYS)

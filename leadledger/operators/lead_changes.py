@@ -14,7 +14,7 @@ def latest_changes(feed: DataFrame) -> DataFrame:
     return feed.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
 
 
-def apply_changes(leads: DataFrame, feed: DataFrame) -> DataFrame:
+def apply_feed(leads: DataFrame, feed: DataFrame) -> DataFrame:
     """The leads after the feed, with the ``change_id`` that last set each. A change replaces the whole lead."""
     changed = latest_changes(feed).select(*LEADS.names, "change_id")
     untouched = leads.join(feed.select(*RECORD_KEY).distinct(), list(RECORD_KEY), "left_anti")

@@ -18,27 +18,39 @@ tag        the lead offers                the contact asks for
 """
 
 from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions.rules import NUMBERS, NumberRule
-from leadledger.functions.text import non_empty
 from leadledger.operators.joins import lookup_join
-from leadledger.operators.records import name_forms
+from leadledger.operators.records import NAME_FORMS
 from leadledger.schemas import RULE_FLAGS, RULES
 
-MATCH_KEY = ("business_id", "key")
+# The key comes first because sorts are quickest when their leading column rarely ties.
+MATCH_KEY = ("key", "business_id")
 
 # A set of rules is stored as the sum of their bits.
 RULE_BITS = {rule: 1 << position for position, rule in enumerate(RULES)}
 
-_EMAIL, _NAME, _TAIL, _WHOLE, _REST = "e", "n", "t", "w", "r"
+# The tags, as SQL literals.
+_EMAIL, _NAME, _TAIL, _WHOLE, _REST = "'e'", "'n'", "'t'", "'w'", "'r'"
 
 # Longer keys are replaced by their SHA-256, or a pasted list of n digits would shuffle n * n bytes.
 _LONGEST_PLAIN_KEY = 63
 
 
+class _Suffixes(NamedTuple):
+    """SQL for the keys that ``text`` gives with ``fewest`` to ``most`` leading characters dropped."""
+
+    tag: str
+    text: str
+    fewest: str = "0"
+    most: str = "0"
+    rules: int = 0
+
+
 def contact_keys(
     contacts: DataFrame, *keep: str, rules: Collection[str] = RULES, numbers: NumberRule = NUMBERS
 ) -> DataFrame:
@@ -46,33 +58,34 @@ def contact_keys(
 
     The ``rules`` column is the bit of the rule that a lead with this key meets.
     """
-    recipes = {
-        "email": [_suffixes(RULE_BITS["email"], _EMAIL, non_empty("contact_email"))],
-        "phone": _asked_suffixes(RULE_BITS["phone"], "contact_phone", numbers),
-        "mobile": _asked_suffixes(RULE_BITS["mobile"], "contact_mobile", numbers),
-        "name": [_suffixes(RULE_BITS["name"], _NAME, form) for form in name_forms()],
+    by_rule = {
+        "email": [_Suffixes(_EMAIL, "nullif(contact_email, '')")],
+        "phone": _asked_suffixes("contact_phone", numbers),
+        "mobile": _asked_suffixes("contact_mobile", numbers),
+        "name": [_Suffixes(_NAME, form) for form in NAME_FORMS],
     }
-    return _expand(contacts, [recipe for rule in dict.fromkeys(rules) for recipe in recipes[rule]], keep)
+    wanted = [keys._replace(rules=RULE_BITS[rule]) for rule in RULES if rule in rules for keys in by_rule[rule]]
+    return _expand(contacts, wanted, [*keep, "rules"])
 
 
 def lead_keys(leads: DataFrame, *keep: str, rules: Collection[str] = RULES, numbers: NumberRule = NUMBERS) -> DataFrame:
     """One row per key of each cleaned lead: ``business_id``, ``keep`` and ``key``."""
-    recipes = _offered_suffixes("lead_phone", numbers) if "phone" in rules or "mobile" in rules else []
+    wanted = _offered_suffixes("lead_phone", numbers) if "phone" in rules or "mobile" in rules else []
     if "email" in rules:
-        recipes.append(_suffixes(0, _EMAIL, non_empty("lead_email")))
+        wanted.append(_Suffixes(_EMAIL, "nullif(lead_email, '')"))
     if "name" in rules:
-        recipes.append(_suffixes(0, _NAME, non_empty("lead_name")))
-    return _expand(leads, recipes, keep).drop("rules")
+        wanted.append(_Suffixes(_NAME, "nullif(lead_name, '')"))
+    return _expand(leads, wanted, keep)
 
 
 def contact_number_keys(rows: DataFrame, number: str, *keep: str) -> DataFrame:
     """The keys of one column of contact numbers."""
-    return _expand(rows, _asked_suffixes(0, number, NUMBERS), keep).drop("rules")
+    return _expand(rows, _asked_suffixes(number, NUMBERS), keep)
 
 
 def lead_number_keys(rows: DataFrame, number: str, *keep: str) -> DataFrame:
     """The keys of one column of lead numbers."""
-    return _expand(rows, _offered_suffixes(number, NUMBERS), keep).drop("rules")
+    return _expand(rows, _offered_suffixes(number, NUMBERS), keep)
 
 
 def key_lookup(keys: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
@@ -82,7 +95,7 @@ def key_lookup(keys: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFr
 
 def has_rule(rule: str) -> Column:
     """Whether the ``rules`` column holds that rule's bit."""
-    return F.col("rules").bitwiseAND(RULE_BITS[rule]) != 0
+    return F.expr(f"rules & {RULE_BITS[rule]} != 0")
 
 
 def flag_columns() -> list[Column]:
@@ -90,40 +103,34 @@ def flag_columns() -> list[Column]:
     return [has_rule(rule).alias(flag) for rule, flag in RULE_FLAGS.items()]
 
 
-def _asked_suffixes(rules: int, number: str, numbers: NumberRule) -> list[Column]:
-    national = F.col(number).startswith(numbers.trunk_prefix)
-    trunk = national.cast("int")
-    spare = F.length(number) - numbers.min_digits
-    usable = numbers.usable(number)
+def _asked_suffixes(number: str, numbers: NumberRule) -> list[_Suffixes]:
+    usable = f"if(length({number}) >= {numbers.min_digits}, {number}, NULL)"
+    national = f"startswith({number}, '{numbers.trunk_prefix}')"
+    trunk = f"int({national})"
+    spare = f"length({number}) - {numbers.min_digits}"
     return [
-        _suffixes(rules, _TAIL, usable, trunk, trunk),
-        _suffixes(rules, F.when(national, _REST).otherwise(_WHOLE), usable, trunk * 2, spare + trunk),
+        _Suffixes(_TAIL, usable, trunk, trunk),
+        _Suffixes(f"if({national}, {_REST}, {_WHOLE})", usable, f"2 * {trunk}", f"{spare} + {trunk}"),
     ]
 
 
-def _offered_suffixes(number: str, numbers: NumberRule) -> list[Column]:
-    usable = numbers.usable(number)
+def _offered_suffixes(number: str, numbers: NumberRule) -> list[_Suffixes]:
+    usable = f"if(length({number}) >= {numbers.min_digits}, {number}, NULL)"
     return [
-        _suffixes(0, _TAIL, usable, 1, F.length(number) - (numbers.min_digits - 1)),
-        _suffixes(0, _WHOLE, usable),
-        _suffixes(0, _REST, usable, 1, 1),
+        _Suffixes(_TAIL, usable, "1", f"length({number}) - {numbers.min_digits - 1}"),
+        _Suffixes(_WHOLE, usable),
+        _Suffixes(_REST, usable, "1", "1"),
     ]
 
 
-def _suffixes(rules: int, tag: Column | str, text: Column, fewest: Column | int = 0, most: Column | int = 0) -> Column:
-    """A recipe for the keys that ``text`` gives with ``fewest`` to ``most`` leading characters dropped."""
-    parts = {"rules": rules, "_tag": tag, "_text": text, "_fewest": fewest, "_most": most}
-    return F.struct(*(F.lit(value).alias(name) for name, value in parts.items()))
-
-
-def _expand(records: DataFrame, recipes: list[Column], keep: tuple[str, ...]) -> DataFrame:
+def _expand(records: DataFrame, wanted: list[_Suffixes], keep: Collection[str]) -> DataFrame:
     # Two generators instead of transform(), which would fall out of whole-stage code generation.
-    kept = ("business_id", *keep)
-    plain = F.octet_length("key") <= _LONGEST_PLAIN_KEY
+    entries = ", ".join(f"struct({', '.join(map(str, suffixes))})" for suffixes in wanted)
+    key = f"if(octet_length(key) <= {_LONGEST_PLAIN_KEY}, key, sha2(key, 256)) AS key"
     return (
-        records.select(*kept, F.inline(F.array(*recipes)))
+        records.selectExpr("*", f"inline(array({entries})) AS (_tag, _text, _fewest, _most, rules)")
         .where("_text IS NOT NULL AND _fewest <= _most")
-        .withColumn("_dropped", F.explode(F.sequence("_fewest", "_most")))
-        .withColumn("key", F.expr("concat(_tag, substr(_text, _dropped + 1))"))
-        .select(*kept, "rules", F.when(plain, F.col("key")).otherwise(F.sha2("key", 256)).alias("key"))
+        .selectExpr("*", "explode(sequence(_fewest, _most)) AS _dropped")
+        .selectExpr("business_id", *keep, "concat(_tag, substr(_text, _dropped + 1)) AS key")
+        .selectExpr("business_id", *keep, key)
     )

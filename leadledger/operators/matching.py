@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions.rules import NUMBERS, NumberRule
-from leadledger.operators.joins import tiled_join
+from leadledger.operators.joins import join_sample, tiled_join
 from leadledger.operators.match_keys import MATCH_KEY, contact_keys, flag_columns, key_lookup, lead_keys
 from leadledger.schemas import CONTACT_KEY, LEAD_KEY, PAIR_KEY, RULES
 
@@ -24,9 +24,14 @@ def rule_hits(
     numbers: NumberRule = NUMBERS,
 ) -> DataFrame:
     """One row per pair and rule that it meets: the ids, the named columns, and the rule's bit as ``rules``."""
-    asked = contact_keys(contacts, "contact_id", *contact_columns, rules=rules, numbers=numbers)
-    offered = lead_keys(leads, "lead_id", *lead_columns, rules=rules, numbers=numbers)
-    return tiled_join(asked, offered, MATCH_KEY).drop("key")
+
+    def keys(contacts: DataFrame, leads: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return (
+            contact_keys(contacts, "contact_id", *contact_columns, rules=rules, numbers=numbers),
+            lead_keys(leads, "lead_id", *lead_columns, rules=rules, numbers=numbers),
+        )
+
+    return tiled_join(*keys(contacts, leads), MATCH_KEY, keys(join_sample(contacts), join_sample(leads))).drop("key")
 
 
 def match_pairs(

@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions.rules import NUMBERS
-from leadledger.functions.text import full_name, non_empty, normalize_phone, normalize_text
+from leadledger.functions.text import non_empty, normalize_phone, normalize_text
+
+# The names by which a cleaned contact goes: its display name, and its first and last name where that differs.
+NAME_FORMS = ("nullif(contact_name, '')", "nullif(contact_first_name || ' ' || contact_last_name, contact_name)")
 
 
 def tenant_filter(rows: DataFrame, businesses: Collection[str] | None, id_column: str = "business_id") -> DataFrame:
@@ -76,11 +79,8 @@ def lead_identifiers() -> list[tuple[str, Column]]:
 
 
 def name_forms() -> list[Column]:
-    """A cleaned contact's display name, and its first and last name where that differs."""
-    return [
-        non_empty("contact_name"),
-        F.nullif(full_name("contact_first_name", "contact_last_name"), F.col("contact_name")),
-    ]
+    """The ``NAME_FORMS`` as columns."""
+    return [F.expr(form) for form in NAME_FORMS]
 
 
 def identifier_rows(records: DataFrame, identifiers: list[tuple[str, Column]], *keep: str) -> DataFrame:

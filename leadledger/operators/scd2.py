@@ -5,7 +5,7 @@ null while the version is open). Closed versions never change.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +19,7 @@ from leadledger.operators.joins import lookup_join
 from leadledger.operators.ordered import has_large_group
 from leadledger.operators.relational import distinct_rows, union_all
 from leadledger.schemas import SNAPSHOT
+from leadledger.sources.workspace import materialize
 
 VALIDITY = ("valid_from", "valid_to")
 
@@ -40,7 +41,7 @@ class Dimension:
 
     def tracked_values(self) -> Column:
         """The tracked columns as one struct, in which null equals null."""
-        return F.struct(*self.tracked)
+        return F.expr(f"struct({', '.join(f'`{name}`' for name in self.tracked)})")
 
 
 CONTACT_LEADS = Dimension(("surrogate_id",), tuple(name for name in SNAPSHOT.names if name != "surrogate_id"))
@@ -71,34 +72,54 @@ def open_versions(snapshot: DataFrame, run_time: datetime) -> DataFrame:
     return snapshot.withColumns({"valid_from": instant(run_time), "valid_to": F.lit(None).cast("timestamp")})
 
 
+def compare(history: DataFrame, snapshot: DataFrame, dimension: Dimension) -> DataFrame:
+    """One row per distinct key and tracked values among the open versions and the snapshot.
+
+    ``open_rows`` counts the open versions with these values, and ``wanted`` tells whether the
+    snapshot has them. Copies of a version collapse before the shuffle, however many there are.
+    """
+    compared = [*dimension.key, *dimension.tracked]
+    untracked = [F.any_value(name, True).alias(name) for name in snapshot.columns if name not in compared]
+    stored = current_rows(history).selectExpr(*compared, "true AS _stored")
+    return (
+        union_all([stored, snapshot.selectExpr("*", "false AS _stored")])
+        .groupBy(*compared)
+        .agg(F.expr("count_if(_stored) AS open_rows"), F.expr("bool_or(NOT _stored) AS wanted"), *untracked)
+    )
+
+
+def find_changes(history: DataFrame, snapshot: DataFrame, dimension: Dimension) -> DataFrame:
+    """The rows of :func:`compare` that open a version (``wanted``) or close one, materialized."""
+    changes = materialize(compare(history, snapshot, dimension).where("open_rows = 0 OR NOT wanted").drop("open_rows"))
+    if dimension.close_missing:
+        return changes
+    return lookup_join(changes, changes.where("wanted").select(*dimension.key), dimension.key, "left_semi")
+
+
+def apply_changes(history: DataFrame, changes: DataFrame, dimension: Dimension, run_time: datetime) -> DataFrame:
+    """The history after the result of :func:`find_changes` takes effect at ``run_time``.
+
+    A day's changes are few and Spark knows their size, so as a rule this does not shuffle the history.
+    """
+    values = dimension.tracked_values().alias("_values")
+    closing = changes.where("NOT wanted").select(*dimension.key, values, instant(run_time).alias("valid_to"))
+    stored = current_rows(history).drop("valid_to").select("*", values)
+    return (
+        closed_rows(history)
+        .unionByName(lookup_join(stored, closing, [*dimension.key, "_values"], "left").drop("_values"))
+        .unionByName(open_versions(changes.where("wanted").drop("wanted"), run_time))
+    )
+
+
 def merge(history: DataFrame | None, snapshot: DataFrame, dimension: Dimension, run_time: datetime) -> DataFrame:
     """The history after one complete snapshot of all its scopes, taken at ``run_time``.
 
-    The snapshot needs unique keys and is read three times. The history may be damaged: each of a
-    key's open versions is judged on its own, and repeats stay repeated.
+    The snapshot needs unique keys. The history may be damaged: each of a key's open versions is
+    compared on its own, and repeats stay repeated.
     """
     if history is None:
         return open_versions(snapshot, run_time)
-    judged = judge_open_versions(history, snapshot, dimension)
-    stored = judged.withColumn("valid_to", F.when(F.col("closes"), instant(run_time))).drop("closes", "in_snapshot")
-    added = open_versions(added_rows(judged, snapshot, dimension), run_time)
-    return closed_rows(history).unionByName(stored).unionByName(added)
-
-
-def judge_open_versions(history: DataFrame, snapshot: DataFrame, dimension: Dimension) -> DataFrame:
-    """The open versions, with whether their key is ``in_snapshot`` and whether a merge ``closes`` them."""
-    incoming = snapshot.select(*dimension.key, dimension.tracked_values().alias("_incoming"))
-    present = F.col("_incoming").isNotNull()
-    closes = F.when(present, F.col("_incoming") != dimension.tracked_values()).otherwise(dimension.close_missing)
-    return lookup_join(current_rows(history), incoming, dimension.key, "left").select(
-        *history.columns, present.alias("in_snapshot"), closes.alias("closes")
-    )
-
-
-def added_rows(judged: DataFrame, snapshot: DataFrame, dimension: Dimension) -> DataFrame:
-    """The snapshot rows that open a version, given the result of :func:`judge_open_versions`."""
-    unchanged = distinct_rows(judged.where("in_snapshot AND NOT closes"), dimension.key)
-    return snapshot.join(unchanged, list(dimension.key), "left_anti")
+    return apply_changes(history, find_changes(history, snapshot, dimension), dimension, run_time)
 
 
 def replay(history: DataFrame | None, snapshots: DataFrame, dimension: Dimension) -> DataFrame:
@@ -143,15 +164,9 @@ def require_already_recorded(history: DataFrame, snapshots: DataFrame, dimension
     """Raise ``StaleChangeError`` unless each snapshot equals what the history shows at its ``taken_at``."""
     runs = distinct_rows(snapshots, [*dimension.scope, "taken_at"])
     recorded = lookup_join(history, runs, dimension.scope).where(valid_at(F.col("taken_at")))
-    compared = ["taken_at", *dimension.key, *dimension.tracked]
-    sides = union_all(
-        rows.select(*compared, F.lit(stored).alias("_stored")) for rows, stored in ((snapshots, False), (recorded, True))
-    )
-    differences = (
-        sides.groupBy(*compared)
-        .agg(F.bool_and(~F.col("_stored")).alias("_new"), F.bool_and("_stored").alias("_gone"))
-        .where("_new OR _gone" if dimension.close_missing else "_new")
-    )
+    per_run = replace(dimension, key=("taken_at", *dimension.key))
+    compared = compare(recorded.withColumn("valid_to", F.lit(None)), snapshots, per_run)
+    differences = compared.where("open_rows = 0 OR NOT wanted" if dimension.close_missing else "open_rows = 0")
     for taken_at, *key in differences.select(F.col("taken_at").cast("string"), *dimension.key).take(1):
         raise StaleChangeError(f"{tuple(key)} changes at {taken_at}, which is not after the latest stored time")
 

@@ -101,24 +101,16 @@ def similar_emails(contacts: DataFrame, leads: DataFrame, threshold: float = 0.7
 
     def buckets(rows: DataFrame, part: str) -> DataFrame:
         hashes = F.transform(trigrams(part), lambda gram: F.xxhash64(gram))
-        return (
-            rows.select("business_id", part)
-            .distinct()
-            .select("business_id", part, F.explode(bands(hashes)).alias("band"))
-            .select(F.xxhash64("business_id", "band").alias("bucket"), F.xxhash64("business_id", part).alias(f"{part}_hash"))
-        )
-
-    def texts(rows: DataFrame, part: str) -> DataFrame:
-        return rows.select(F.xxhash64("business_id", part).alias(f"{part}_hash"), "business_id", part).distinct()
+        return rows.select("business_id", part).distinct().withColumn("band", F.explode(bands(hashes)))
 
-    candidates = buckets(holders, "contact_part").hint("merge").join(buckets(senders, "lead_part"), "bucket")
-    candidates = lookup_join(candidates.drop("bucket").distinct(), texts(holders, "contact_part"), ["contact_part_hash"])
     similar = materialize(
-        lookup_join(candidates, texts(senders, "lead_part"), ["business_id", "lead_part_hash"])
+        buckets(holders, "contact_part")
+        .hint("merge")
+        .join(buckets(senders, "lead_part"), ["band", "business_id"])
+        .drop("band")
+        .distinct()
         .withColumn("similarity", jaccard(trigrams("contact_part"), trigrams("lead_part")))
-        .where(F.col("similarity") >= threshold)
-        .select("business_id", "contact_part", "lead_part", "similarity")
-    )
+    ).where(F.col("similarity") >= threshold)
 
     # Equal emails are set aside value by value, so that a filler address never meets its own copies.
     addresses = lookup_join(holders.drop("contact_id").distinct(), similar, ["business_id", "contact_part"])

@@ -75,7 +75,9 @@ def build_snapshot(
     if history is not None:
         links = links.unionByName(_carried_links(pairs, contacts, leads, history, model.carry))
 
-    profiles = attach_first_invoice(contacts, model.first_sales(sources, as_of))
+    # The filter removes nothing. Spark infers it for one branch below, and shares only equal shuffles.
+    profiles = contacts.where("business_id IS NOT NULL AND contact_id IS NOT NULL")
+    profiles = attach_first_invoice(profiles, model.first_sales(sources, as_of))
     profiles = profiles.join(first_lead_ids(pairs), list(CONTACT_KEY), "left")
 
     pair_rows = mark_first_match(lookup_join(links, leads, LEAD_KEY), profiles)

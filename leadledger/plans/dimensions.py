@@ -22,7 +22,8 @@ GOLDEN_IDS = columns(business_id=TEXT, contact_id=TEXT, golden_id=TEXT)
 
 def extracts_as_snapshots(extracts: DataFrame, dimension: scd2.Dimension, *untracked: str) -> DataFrame:
     """Daily extracts as snapshots, each ``taken_at`` the run time of its ``extract_date``."""
-    return extracts.select(*dimension.key, *dimension.tracked, *untracked, run_time_on("extract_date").alias("taken_at"))
+    taken_at = run_time_on("extract_date").alias("taken_at")
+    return extracts.select(*dimension.key, *dimension.tracked, *untracked, taken_at)
 
 
 def contact_versions_table(spark: SparkSession, root: str, dimension: scd2.Dimension, *untracked: str) -> BusinessTable:

@@ -19,7 +19,7 @@ Violations = Mapping[str, Mapping[str, int]]
 
 @dataclass(frozen=True)
 class Outcome:
-    """What the audits found. ``blocked`` businesses kept their stored rows; ``warned`` ones failed an advisory audit."""
+    """What the audits found. ``blocked`` businesses failed a blocking audit, ``warned`` ones an advisory one."""
 
     blocked: Violations
     warned: Violations

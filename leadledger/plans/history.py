@@ -13,8 +13,8 @@ from leadledger.functions.times import as_utc, daily_run, instant
 from leadledger.operators import scd2
 from leadledger.operators.audits import BLOCKING_AUDITS, Audit
 from leadledger.operators.backfill import backfill_history
-from leadledger.operators.lead_changes import apply_changes
-from leadledger.operators.relational import total, union_all
+from leadledger.operators.lead_changes import apply_feed
+from leadledger.operators.relational import total
 from leadledger.operators.snapshot import STANDARD, Model, build_snapshot
 from leadledger.plans.gate import Outcome, Violations, publish_audited, run_audits
 from leadledger.schemas import HISTORY, PAIR_KEY
@@ -74,14 +74,18 @@ class History:
         run_time = self._require_not_before_latest_run(run_time)
         stored = self.read(businesses) if self.table.has_rows else None
         snapshot = build_snapshot(sources.only(businesses), invoices_as_of or run_time, stored, self.model)
-        if stored is not None:
-            snapshot = materialize(snapshot)
+        if stored is None:
+            candidate = scd2.open_versions(snapshot, run_time)
+        else:
+            changes = scd2.find_changes(stored, snapshot, scd2.CONTACT_LEADS)
             if run_time == self.latest_run:
-                _require_plain_repeat(stored, snapshot, run_time)
-        candidate = scd2.merge(stored, snapshot, scd2.CONTACT_LEADS, run_time)
+                _require_plain_repeat(stored, changes, run_time)
+            candidate = scd2.apply_changes(stored, changes, scd2.CONTACT_LEADS, run_time)
         return self._publish(candidate, run_time, businesses, already_blocked)
 
-    def catch_up(self, sources_at: Callable[[datetime], Sources], run_times: Iterable[datetime]) -> dict[datetime, Outcome]:
+    def catch_up(
+        self, sources_at: Callable[[datetime], Sources], run_times: Iterable[datetime]
+    ) -> dict[datetime, Outcome]:
         """Refresh at each run time that is still due, oldest first, from the sources as they then stood."""
         due = sorted({as_utc(run_time) for run_time in run_times if self.is_due(run_time)})
         return {run_time: self.refresh(sources_at(run_time), run_time) for run_time in due}
@@ -129,7 +133,7 @@ class History:
 def sources_with_feed(sources: Sources, feed: DataFrame, run_time: datetime) -> Sources:
     """The sources as a run sees them: with the lead changes that had arrived by its time."""
     arrived = feed.where(F.col("arrived_at") <= instant(run_time))
-    return replace(sources, leads=materialize(apply_changes(sources.leads, arrived).drop("change_id")))
+    return replace(sources, leads=materialize(apply_feed(sources.leads, arrived).drop("change_id")))
 
 
 def change_plan(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -137,16 +141,10 @@ def change_plan(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
 
     ``action`` is insert, update or delete; ``rows_closed`` and ``row_added`` give the details.
     """
-    values = [name for name in snapshot.columns if name not in PAIR_KEY]
-    sides = [scd2.current_rows(stored).withColumn("stored", F.lit(True)), snapshot.withColumn("stored", F.lit(False))]
-    distinct_versions = (
-        union_all(sides)
-        .groupBy(*PAIR_KEY, *values)
-        .agg(F.count_if("stored").alias("open_rows"), F.bool_or(~F.col("stored")).alias("wanted"))
-    )
     action = "CASE WHEN open_rows = 0 THEN 'insert' WHEN wanted THEN 'update' ELSE 'delete' END AS action"
     return (
-        distinct_versions.groupBy(*PAIR_KEY)
+        scd2.compare(stored, snapshot, scd2.CONTACT_LEADS)
+        .groupBy(*PAIR_KEY)
         .agg(
             F.expr("sum(if(wanted, 0, open_rows)) AS rows_closed"),
             F.expr("bool_or(wanted AND open_rows = 0) AS row_added"),
@@ -158,8 +156,8 @@ def change_plan(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
     )
 
 
-def _require_plain_repeat(stored: DataFrame, snapshot: DataFrame, run_time: datetime) -> None:
+def _require_plain_repeat(stored: DataFrame, changes: DataFrame, run_time: datetime) -> None:
     """A business that already has changes stamped with this run time may not get further ones."""
     stamped = stored.where(F.greatest(*scd2.VALIDITY) == instant(run_time)).select("business_id").distinct()
-    for change in change_plan(stored, snapshot).join(stamped, "business_id", "left_semi").take(1):
-        raise StaleChangeError(f"Business {change.business_id} has changed since its run at {run_time}; use a later time")
+    for change in changes.join(stamped, "business_id", "left_semi").take(1):
+        raise StaleChangeError(f"Business {change.business_id} has changed since its run at {run_time}")

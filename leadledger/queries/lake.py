@@ -1,7 +1,5 @@
 """Jobs that store tables in the lake and serve them under catalog names. Each returns what a reader then sees."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ SCHEMA = "attribution"
 def parquet_sink(spark: SparkSession, data_dir: str, schema: str = SCHEMA) -> DataFrame:
     """Store the invoices of known businesses below the schema's location, one folder per business."""
     invoices = resolve_business(read_table(spark, data_dir, "invoices"), read_table(spark, data_dir, "businesses"))
-    table = BusinessTable(spark, f"{schema_location(spark, schema)}/invoices", invoices.schema)
+    table = BusinessTable(spark, f"{catalog.schema_location(spark, schema)}/invoices", invoices.schema)
     table.replace(invoices)
     return table.read()
 
@@ -28,7 +26,7 @@ def parquet_sink(spark: SparkSession, data_dir: str, schema: str = SCHEMA) -> Da
 def tenant_fanout(spark: SparkSession, data_dir: str, schema: str = SCHEMA) -> DataFrame:
     """Give every business a named view of its own stored history, and describe what each holds."""
     businesses = read_table(spark, data_dir, "businesses").select(F.col("id").alias("business_id"))
-    table = BusinessTable(spark, f"{schema_location(spark, schema)}/contact_lead_history", HISTORY)
+    table = BusinessTable(spark, f"{catalog.schema_location(spark, schema)}/contact_lead_history", HISTORY)
     table.replace(stored_history(spark, data_dir).join(businesses, "business_id", "left_semi"))
 
     name = f"{schema}.contact_lead_history"
@@ -49,7 +47,7 @@ def tenant_fanout(spark: SparkSession, data_dir: str, schema: str = SCHEMA) -> D
 
 def view_scan(spark: SparkSession, data_dir: str, schema: str = SCHEMA) -> DataFrame:
     """Serve the open versions of the stored history through the catalog view ``current_matches``."""
-    table = new_table_name(spark, schema, "match_history")
+    table = catalog.new_table_name(spark, schema, "match_history")
     catalog.register_table(spark, table, table_path(data_dir, "match_history"), HISTORY)
     return catalog.create_current_view(spark, f"{schema}.current_matches", table)
 
@@ -58,20 +56,9 @@ def external_table_write(
     spark: SparkSession, data_dir: str, name: str | None = None, target: str | None = None
 ) -> DataFrame:
     """Create an unmanaged table in ``target`` from the earliest contact extract, then append the later ones."""
-    name = name or new_table_name(spark, SCHEMA, "contact_extracts")
+    name = name or catalog.new_table_name(spark, SCHEMA, "contact_extracts")
     target = target or new_folder(spark, "contact_extracts")
     extracts = read_table(spark, data_dir, "contact_extracts")
     is_earliest = F.col("extract_date") == F.lit(extracts.agg(F.min("extract_date")).first()[0])
     catalog.append_missing(extracts.where(is_earliest), name, target, "extract_date")
     return catalog.append_missing(extracts.where(~is_earliest), name, target, "extract_date")
-
-
-def schema_location(spark: SparkSession, schema: str) -> str:
-    """Where the catalog schema keeps its tables. If it does not exist, it is created in the shared folder."""
-    return catalog.create_schema(spark, schema, new_folder(spark, "warehouse"))
-
-
-def new_table_name(spark: SparkSession, schema: str, purpose: str) -> str:
-    """An unused table name in the schema, which is created if need be."""
-    schema_location(spark, schema)
-    return f"{schema}.{purpose}_{uuid.uuid4().hex}"

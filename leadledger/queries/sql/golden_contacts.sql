@@ -14,7 +14,8 @@ neighbours AS MATERIALIZED (
 reached (business_id, place, origin) AS (
     SELECT business_id, place, place FROM members
     UNION
-    SELECT business_id, neighbour, origin FROM reached JOIN neighbours USING (business_id, place) WHERE origin < neighbour
+    SELECT business_id, neighbour, origin FROM reached JOIN neighbours USING (business_id, place)
+    WHERE origin < neighbour
 )
 SELECT
     business_id,
@@ -23,5 +24,6 @@ SELECT
     arg_max(email, place) FILTER (email IS NOT NULL) AS email,
     arg_max(mobile, place) FILTER (mobile IS NOT NULL) AS mobile,
     min(first_invoice_date) AS first_invoice_date
-FROM members JOIN (SELECT business_id, place, min(origin) AS oldest FROM reached GROUP BY ALL) USING (business_id, place)
+FROM members
+JOIN (SELECT business_id, place, min(origin) AS oldest FROM reached GROUP BY ALL) USING (business_id, place)
 GROUP BY business_id, oldest

@@ -14,7 +14,8 @@ paired AS (
         row_number() OVER (PARTITION BY business_id, contact_id, run ORDER BY lead_created_at NULLS LAST, lead_id) = 1
             AS is_first
     FROM $pairs_with_any_lead, runs
-    WHERE (greatest(contact_created_at, lead_created_at) > run_time) IS NOT TRUE AND (deleted_at <= run_time) IS NOT TRUE
+    WHERE (greatest(contact_created_at, lead_created_at) > run_time) IS NOT TRUE
+        AND (deleted_at <= run_time) IS NOT TRUE
 ),
 waiting AS (
     SELECT business_id, contact_id, run, run_time

@@ -4,7 +4,8 @@ WITH cells AS (
             valid_from, valid_to, CAST(COLUMNS(* EXCLUDE (valid_from, valid_to)) AS VARCHAR)
         FROM (SELECT DISTINCT * FROM match_history WHERE valid_to IS NULL OR valid_to > valid_from)
     ) UNPIVOT INCLUDE NULLS (
-        value FOR column_name IN (COLUMNS(* EXCLUDE (business_id, contact_id, lead_id, surrogate_id, valid_from, valid_to)))
+        value FOR column_name
+        IN (COLUMNS(* EXCLUDE (business_id, contact_id, lead_id, surrogate_id, valid_from, valid_to)))
     )
 )
 SELECT

@@ -1,7 +1,8 @@
 WITH ablated AS (
     SELECT
         business_id, contact_id, lead_order,
-        [contact_email_match::INT, contact_phone_match::INT, contact_mobile_match::INT, contact_name_match::INT] AS flags,
+        [contact_email_match::INT, contact_phone_match::INT, contact_mobile_match::INT, contact_name_match::INT]
+            AS flags,
         unnest(['email', 'phone', 'mobile', 'name']) AS rule,
         list_sum(flags) - unnest(flags) > 0 AS remains
     FROM $pairs_in_detail

@@ -1,2 +1,3 @@
-SELECT DISTINCT business_id, contact_id, lead_id, md5(concat(business_id, '|', contact_id, '|', lead_id)) AS surrogate_id
+SELECT DISTINCT
+    business_id, contact_id, lead_id, md5(concat(business_id, '|', contact_id, '|', lead_id)) AS surrogate_id
 FROM match_history

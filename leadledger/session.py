@@ -13,10 +13,23 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every Column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs repeat the same stages, so keeping their generated classes keeps them compiled.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+# One JVM has no cluster to spread fixed costs over, so these keep small jobs quick.
+LOCAL_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch the session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("leadledger").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("leadledger").config(map=SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local[") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -5,6 +5,7 @@ Table, view and schema names are SQL identifiers, and are used as given.
 
 import uuid
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,12 +14,19 @@ from leadledger.functions.keys import slug_of
 from leadledger.schemas import TEXT, columns
 from leadledger.sources import filesystem
 from leadledger.sources.published import BUSINESS_FOLDER, BusinessTable
+from leadledger.sources.workspace import new_folder
 
 
-def create_schema(spark: SparkSession, name: str, warehouse: str) -> str:
-    """Create the schema in a folder of its own below ``warehouse``, unless it exists. Returns its location."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_text(f'{warehouse}/{name}')}")
-    return spark.catalog.getDatabase(name).locationUri
+def schema_location(spark: SparkSession, schema: str) -> str:
+    """The folder in which a catalog schema keeps its tables. A missing schema is created in the shared folder."""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_text(new_folder(spark, schema))}")
+    return unquote(spark.catalog.getDatabase(schema).locationUri)
+
+
+def new_table_name(spark: SparkSession, schema: str, purpose: str) -> str:
+    """An unused table name in the schema, which is created if need be."""
+    schema_location(spark, schema)
+    return f"{schema}.{purpose}_{uuid.uuid4().hex}"
 
 
 def register_table(
@@ -62,7 +70,8 @@ def append_missing(rows: DataFrame, name: str, folder: str, partition_by: str) -
 
 def create_current_view(spark: SparkSession, view: str, history_table: str) -> DataFrame:
     """Create or replace a view of a history table's open versions, and return the view."""
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * EXCEPT (valid_to) FROM {history_table} WHERE valid_to IS NULL")
+    open_versions = f"SELECT * EXCEPT (valid_to) FROM {history_table} WHERE valid_to IS NULL"
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {open_versions}")
     return spark.table(view)
 
 

@@ -10,6 +10,7 @@ from leadledger.plans.dimensions import CONTACT_VERSIONS, contact_versions_table
 from leadledger.plans.history import History
 from leadledger.schemas import LEADS, RECORD_KEY
 from leadledger.sources.tables import Sources
+from leadledger.sources.workspace import materialize
 from leadledger.streaming.job import BATCH_ID, BatchLog, StreamJob, latest_batch_per
 
 
@@ -33,7 +34,7 @@ class HistoryRefresh(StreamJob):
         self._received.add(batch.distinct(), batch_id)
         run_time = self._first_run + batch_id * self._interval
         if self.history.is_due(run_time):
-            sources = replace(self._sources, leads=self._received.read())
+            sources = replace(self._sources, leads=materialize(self._received.read()))
             self.history.refresh(sources, run_time, invoices_as_of=self._first_run)
 
     def read(self) -> DataFrame:
