@@ -1,5 +1,6 @@
 """A matcher learned from staff verdicts on whether a contact and a lead are the same person."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +10,10 @@ from leadledger.functions.rules import NUMBERS, any_match, name_match, number_ma
 from leadledger.functions.text import ColumnOrName, full_name, local_part, non_empty
 from leadledger.functions.times import instant, utc_day
 from leadledger.learning.logistic import LogisticModel, fit_logistic
-from leadledger.operators.joins import lookup_join, tiled_join
-from leadledger.operators.records import identifier_rows
+from leadledger.operators.joins import lookup_join
+from leadledger.operators.records import name_forms
 from leadledger.operators.relational import union_all
-from leadledger.operators.similarity import jaccard, near_miss_names, similar_emails, trigrams
+from leadledger.operators.similarity import jaccard, near_miss_names, similar_emails, trigrams, variant_pairs
 from leadledger.schemas import CONTACT_KEY, LEAD_KEY, PAIR_KEY
 from leadledger.sources.workspace import materialize
 
@@ -76,23 +77,20 @@ def suggest_links(
 
 
 def _loosely_equal(contacts: DataFrame, leads: DataFrame) -> DataFrame:
-    """Pairs that agree on a mailbox, on the words of a full name in any order, or on a subscriber number."""
-
-    def spelling(name: ColumnOrName) -> Column:
-        return F.when(F.array_size(_words(name)) > 1, F.array_join(_words(name), " "))
-
-    held = [
-        ("mailbox", _mailbox("contact_email")),
-        ("name", spelling("contact_name")),
-        ("name", spelling(full_name("contact_first_name", "contact_last_name"))),
-        ("number", _subscriber("contact_phone")),
-        ("number", _subscriber("contact_mobile")),
-    ]
-    sent = [("mailbox", _mailbox("lead_email")), ("name", spelling("lead_name")), ("number", _subscriber("lead_phone"))]
-    return tiled_join(
-        identifier_rows(contacts, held, *CONTACT_KEY),
-        identifier_rows(leads, sent, *LEAD_KEY),
-        ["business_id", "kind", "value"],
+    """Pairs that write one mailbox, one full name or one subscriber number in different ways."""
+
+    def forms(records: DataFrame, key: Sequence[str], email: str, names: list[Column], *numbers: str) -> DataFrame:
+        reduced = [
+            (F.col(email), _mailbox(email)),
+            *((name, F.when(F.array_size(_words(name)) > 1, F.array_join(_words(name), " "))) for name in names),
+            *((F.col(number), _subscriber(number)) for number in numbers),
+        ]
+        entries = (F.struct(value.alias("value"), form.alias("form")) for value, form in reduced)
+        return records.select(*key, F.inline(F.array(*entries))).where("form IS NOT NULL")
+
+    return variant_pairs(
+        forms(contacts, CONTACT_KEY, "contact_email", name_forms(), "contact_phone", "contact_mobile"),
+        forms(leads, LEAD_KEY, "lead_email", [F.col("lead_name")], "lead_phone"),
     )
 
 

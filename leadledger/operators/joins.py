@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadledger.operators.relational import sample
 from leadledger.settings import JOIN_BAND_ROWS
 
 _HASH = "_key_hash"
@@ -48,7 +49,7 @@ def tiled_join(
 
 def join_sample(rows: DataFrame) -> DataFrame:
     """A sample just large enough to show which keys need tiles."""
-    return rows.sample(_sample_fraction(rows), seed=0)
+    return sample(rows, _sample_fraction(rows))
 
 
 def _sample_fraction(rows: DataFrame) -> float:

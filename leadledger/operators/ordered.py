@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadledger.operators.relational import sample
 from leadledger.settings import WINDOW_GROUP_ROWS
 from leadledger.sources.workspace import materialize
 
@@ -23,7 +24,7 @@ def has_large_group(rows: DataFrame, group: Sequence[str]) -> bool:
     """Whether a sample suggests that some group is too large for one task to sort."""
     limit = WINDOW_GROUP_ROWS.of(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_PER_GROUP / limit)
-    sizes = rows.select(*group).sample(fraction, seed=0).groupBy(*group).agg(F.count("*").alias("_rows"))
+    sizes = sample(rows.select(*group), fraction).groupBy(*group).agg(F.count("*").alias("_rows"))
     return not sizes.where(F.col("_rows") > limit * fraction).isEmpty()
 
 

@@ -13,8 +13,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.operators.match_keys import MATCH_KEY, RULE_BITS, contact_keys, flag_columns, key_lookup, lead_keys
+from leadledger.operators.joins import lookup_join
+from leadledger.operators.match_keys import (
+    MATCH_KEY,
+    RULE_BITS,
+    contact_keys,
+    flag_columns,
+    has_rule,
+    key_lookup,
+    lead_keys,
+)
 from leadledger.operators.relational import union_all
+from leadledger.schemas import CONTACT_KEY
 
 TERM = ("business_id", "rules", *(f"{rule}_key" for rule in RULE_BITS))
 
@@ -86,6 +96,18 @@ def matching_pair_counts(keys: DataFrame, *lead_labels: str) -> DataFrame:
     return meeting.groupBy("business_id").agg(*(F.sum(term_sign() * F.col(name)).alias(name) for name in counts))
 
 
+def pairs_per_contact(contacts: DataFrame, leads: DataFrame) -> DataFrame:
+    """Per contact of a business that has leads: its ``pairs``, one with each lead, and how many meet each rule."""
+    by_rule = [F.sum(F.when(has_rule(rule), F.col("count"))).alias(f"{rule}_pairs") for rule in RULE_BITS]
+    hits = key_lookup(contact_keys(contacts, "contact_id"), lead_keys(leads).groupBy(*MATCH_KEY).count())
+    sizes = leads.groupBy("business_id").agg(F.count("*").alias("pairs"))
+    return (
+        lookup_join(contacts.select(*CONTACT_KEY), sizes, ["business_id"])
+        .join(hits.groupBy(*CONTACT_KEY).agg(*by_rule), list(CONTACT_KEY), "left")
+        .fillna(0)
+    )
+
+
 def agreement_counts(contacts: DataFrame, leads: DataFrame) -> DataFrame:
     """The number of ``pairs`` per business and combination of the four flags, all false included."""
     sides = union_all(

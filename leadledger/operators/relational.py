@@ -31,6 +31,14 @@ def total(name: str) -> Column:
     return F.coalesce(F.sum(name), F.lit(0)).alias(name)
 
 
+def sample(rows: DataFrame, fraction: float) -> DataFrame:
+    """A random share of the rows, for estimating sizes.
+
+    Unlike ``DataFrame.sample``, a filter moves below projections, so the other rows are never cleaned.
+    """
+    return rows.where(F.rand(seed=0) < fraction)
+
+
 def distinct_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The distinct combinations of the columns."""
     return rows.select(*columns).distinct()

@@ -160,6 +160,12 @@ def replay(history: DataFrame | None, snapshots: DataFrame, dimension: Dimension
     return versions if history is None else versions.unionByName(closed_rows(history))
 
 
+def restate(history: DataFrame, snapshots: DataFrame, dimension: Dimension) -> DataFrame:
+    """The history in which each scope that the snapshots cover is rebuilt from them alone. Other scopes stay."""
+    untouched = lookup_join(history, distinct_rows(snapshots, dimension.scope), dimension.scope, "left_anti")
+    return replay(None, snapshots, dimension).unionByName(untouched)
+
+
 def require_already_recorded(history: DataFrame, snapshots: DataFrame, dimension: Dimension) -> None:
     """Raise ``StaleChangeError`` unless each snapshot equals what the history shows at its ``taken_at``."""
     runs = distinct_rows(snapshots, [*dimension.scope, "taken_at"])

@@ -5,6 +5,7 @@ Each candidate is then measured exactly on its whole text.
 """
 
 import math
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from leadledger.functions.rules import any_match, rule_flags
 from leadledger.functions.text import ColumnOrName, column, local_part
 from leadledger.operators.joins import lookup_join, tiled_join
 from leadledger.operators.records import name_forms
+from leadledger.operators.relational import distinct_rows
 from leadledger.schemas import CONTACT_KEY, LEAD_KEY, PAIR_KEY
 from leadledger.sources.workspace import materialize
 
@@ -92,35 +94,45 @@ def similar_emails(contacts: DataFrame, leads: DataFrame, threshold: float = 0.7
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
-    holders = contacts.select(*CONTACT_KEY, "contact_email", local_part("contact_email").alias("contact_part"))
-    holders = holders.where(F.length("contact_part") >= max(min_length, 3))
-    senders = leads.select(*LEAD_KEY, "lead_email", local_part("lead_email").alias("lead_part"))
-    senders = senders.where(F.length("lead_part") >= max(min_length, 3))
 
-    bands = _minhash_bands(threshold, holders.groupBy("business_id").count().agg(F.max("count")).first()[0] or 1)
+    def addresses(records: DataFrame, key: Sequence[str], email: str) -> DataFrame:
+        parts = records.select(*key, F.col(email).alias("value"), local_part(email).alias("form"))
+        return parts.where(F.length("form") >= max(min_length, 3))
 
-    def buckets(rows: DataFrame, part: str) -> DataFrame:
-        hashes = F.transform(trigrams(part), lambda gram: F.xxhash64(gram))
-        return rows.select("business_id", part).distinct().withColumn("band", F.explode(bands(hashes)))
+    held, sent = addresses(contacts, CONTACT_KEY, "contact_email"), addresses(leads, LEAD_KEY, "lead_email")
+    bands = _minhash_bands(threshold, contacts.groupBy("business_id").count().agg(F.max("count")).first()[0] or 1)
 
-    similar = materialize(
-        buckets(holders, "contact_part")
+    def buckets(rows: DataFrame, name: str) -> DataFrame:
+        hashes = F.transform(trigrams(name), lambda gram: F.xxhash64(gram))
+        forms = rows.select("business_id", F.col("form").alias(name)).distinct()
+        return forms.withColumn("band", F.explode(bands(hashes)))
+
+    # Stored before the filter, which Spark would otherwise evaluate once for every band that two forms share.
+    measured = materialize(
+        buckets(held, "form")
         .hint("merge")
-        .join(buckets(senders, "lead_part"), ["band", "business_id"])
+        .join(buckets(sent, "lead_form"), ["band", "business_id"])
         .drop("band")
         .distinct()
-        .withColumn("similarity", jaccard(trigrams("contact_part"), trigrams("lead_part")))
-    ).where(F.col("similarity") >= threshold)
+        .withColumn("similarity", jaccard(trigrams("form"), trigrams("lead_form")))
+    )
+    wanted = lookup_join(held, measured.where(F.col("similarity") >= threshold), ["business_id", "form"])
+    return variant_pairs(wanted.drop("form").withColumnRenamed("lead_form", "form"), sent, "similarity")
+
 
-    # Equal emails are set aside value by value, so that a filler address never meets its own copies.
-    addresses = lookup_join(holders.drop("contact_id").distinct(), similar, ["business_id", "contact_part"])
-    addresses = tiled_join(addresses, senders.drop("lead_id").distinct(), ["business_id", "lead_part"])
-    addresses = materialize(addresses.where("contact_email != lead_email").drop("contact_part", "lead_part"))
-    suspects = tiled_join(holders, addresses, ["business_id", "contact_email"])
-    return tiled_join(suspects, senders, ["business_id", "lead_email"]).select(*PAIR_KEY, "similarity")
+def variant_pairs(held: DataFrame, sent: DataFrame, *keep: str) -> DataFrame:
+    """The pairs of a contact in ``held`` and a lead in ``sent`` that have the same ``form`` but not the same ``value``.
+
+    A contact meets the distinct values first and the leads only then, so the holders of a filler
+    value are never paired with its senders just to be dropped again.
+    """
+    sent = sent.withColumnRenamed("value", "lead_value")
+    variant = ["business_id", "form", "lead_value"]
+    others = lookup_join(held, distinct_rows(sent, variant), ["business_id", "form"]).where("value != lead_value")
+    return tiled_join(materialize(others), sent, variant).select(*PAIR_KEY, *keep)
 
 
-def _minhash_bands(threshold: float, largest_business: int):
+def _minhash_bands(threshold: float, largest_business: int) -> Callable[[Column], Column]:
     """A function from a set of hashes to its band hashes.
 
     Bands get longer as businesses grow, which keeps chance collisions per value about level, and
@@ -136,8 +148,8 @@ def _minhash_bands(threshold: float, largest_business: int):
         offsets = sets.offsets.to_numpy()
         starts = offsets[:-1] - offsets[0]
         hashes = np.zeros((count, len(sets)), dtype=np.uint64)
-        for band, multiplier in np.ndenumerate(multipliers):
-            hashes[band[0]] += np.minimum.reduceat(members * multiplier, starts) * multiplier
+        for (band, _), multiplier in np.ndenumerate(multipliers):
+            hashes[band] += np.minimum.reduceat(members * multiplier, starts) * multiplier
         bounds = np.arange(len(sets) + 1, dtype=np.int32) * count
         return pa.ListArray.from_arrays(bounds, hashes.T.ravel().view(np.int64))
 

@@ -11,7 +11,7 @@ from leadledger.operators.lead_changes import latest_changes
 from leadledger.operators.relational import conform, require_keys
 from leadledger.schemas import CONTACTS, LEADS, LONG, RECORD_KEY, TEXT, TIME, columns
 from leadledger.sources.published import BusinessTable, PublishedTable
-from leadledger.sources.workspace import materialize
+from leadledger.sources.workspace import materialize, scratch_scope
 
 CONTACT_VERSIONS = scd2.Dimension(RECORD_KEY, ("email", "name", "first_name", "last_name", "phone", "mobile"))
 
@@ -32,6 +32,7 @@ def contact_versions_table(spark: SparkSession, root: str, dimension: scd2.Dimen
     return BusinessTable(spark, root, columns(**values, valid_from=TIME, valid_to=TIME))
 
 
+@scratch_scope()
 def merge_snapshots(table: PublishedTable, snapshots: DataFrame, dimension: scd2.Dimension, **notes: Any) -> None:
     """Extend a published type-2 history by any number of snapshots. Repeated rows count once.
 
@@ -63,5 +64,6 @@ def upsert_leads(table: PublishedTable, leads: DataFrame, feed: DataFrame) -> No
 
 def merge_duplicate_contacts(mapping: PublishedTable, contacts: DataFrame, first_sales: DataFrame) -> DataFrame:
     """Publish the ``GOLDEN_IDS`` of the cleaned contacts, and return the golden records."""
-    mapping.replace(identity.golden_ids(contacts))
+    with scratch_scope():
+        mapping.replace(identity.golden_ids(contacts))
     return identity.golden_records(contacts, mapping.read(), first_sales)

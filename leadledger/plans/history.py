@@ -20,7 +20,7 @@ from leadledger.plans.gate import Outcome, Violations, publish_audited, run_audi
 from leadledger.schemas import HISTORY, PAIR_KEY
 from leadledger.sources.published import BusinessTable
 from leadledger.sources.tables import Sources
-from leadledger.sources.workspace import materialize
+from leadledger.sources.workspace import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -58,6 +58,7 @@ class History:
         """Whether no run for all businesses has been published at or after that time."""
         return self.complete_through is None or as_utc(run_time) > self.complete_through
 
+    @scratch_scope()
     def refresh(
         self,
         sources: Sources,
@@ -87,9 +88,13 @@ class History:
         self, sources_at: Callable[[datetime], Sources], run_times: Iterable[datetime]
     ) -> dict[datetime, Outcome]:
         """Refresh at each run time that is still due, oldest first, from the sources as they then stood."""
-        due = sorted({as_utc(run_time) for run_time in run_times if self.is_due(run_time)})
-        return {run_time: self.refresh(sources_at(run_time), run_time) for run_time in due}
+        outcomes = {}
+        for run_time in sorted({as_utc(run_time) for run_time in run_times if self.is_due(run_time)}):
+            with scratch_scope():
+                outcomes[run_time] = self.refresh(sources_at(run_time), run_time)
+        return outcomes
 
+    @scratch_scope()
     def backfill(
         self, sources: Sources, first_day: date, last_day: date, businesses: Collection[str] | None = None
     ) -> Outcome:
@@ -101,6 +106,7 @@ class History:
         """The businesses whose stored rows fail a blocking audit."""
         return list(run_audits(self.read(), self.audits).blocked)
 
+    @scratch_scope()
     def restate(self, sources: Sources, run_time: datetime, businesses: Collection[str] | None) -> Outcome:
         """Discard the chosen businesses' versions, and start their history anew at ``run_time``."""
         snapshot = build_snapshot(sources.only(businesses), run_time, None, self.model)

@@ -75,6 +75,6 @@ def _converted(field: StructField, old: DataType | None) -> Column:
         return F.lit(None).cast(field.dataType)
     value = F.col(field.name)
     if (old, field.dataType) == (TEXT, DATE):
-        # A plain cast would also accept fragments such as "2021" and "2021-3".
-        value = F.regexp_extract(value, r"^\d{4}-\d{2}-\d{2}", 0)
+        # A plain cast would also accept fragments such as "2021" and "2021-3", and a year zero.
+        value = F.regexp_extract(value, r"^(?!0000)\d{4}-\d{2}-\d{2}", 0)
     return value.try_cast(field.dataType)

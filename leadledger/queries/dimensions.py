@@ -4,8 +4,10 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadledger.operators import scd2
+from leadledger.operators.joins import lookup_join
 from leadledger.operators.records import live_leads
 from leadledger.plans import dimensions
 from leadledger.plans.dimensions import CONTACT_VERSIONS
@@ -14,7 +16,7 @@ from leadledger.queries.inputs import LATER_RUNS, RUN_TIME
 from leadledger.schemas import LEADS, RECORD_KEY
 from leadledger.sources.published import PublishedTable
 from leadledger.sources.tables import Sources, read_table
-from leadledger.sources.workspace import new_folder
+from leadledger.sources.workspace import materialize, new_folder
 
 # Only the ways to reach a contact are tracked, and a contact that an extract lacks stays open.
 CONTACT_CHANNELS = scd2.Dimension(RECORD_KEY, ("email", "phone", "mobile"), close_missing=False)
@@ -38,6 +40,22 @@ def scd2_merge_keep_missing(
     return _merge_extracts(spark, data_dir, target, dimension, *untracked)
 
 
+def scd2_restate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the history of ``scd2_merge_keep_missing`` for each business whose latest extract lacks a known contact.
+
+    Such a business is rebuilt with missing contacts closed. The others keep their versions.
+    """
+    extracts = read_table(spark, data_dir, "contact_extracts")
+    snapshots = materialize(dimensions.extracts_as_snapshots(extracts, CONTACT_CHANNELS, "name").distinct())
+    last_seen = snapshots.groupBy(*RECORD_KEY).agg(F.max("taken_at").alias("seen_at"))
+    outdated = last_seen.groupBy("business_id").agg(F.expr("min(seen_at) < max(seen_at) AS lost")).where("lost")
+    return scd2.restate(
+        scd2.replay(None, snapshots, CONTACT_CHANNELS),
+        lookup_join(snapshots, outdated, ["business_id"], "left_semi"),
+        replace(CONTACT_CHANNELS, close_missing=True),
+    )
+
+
 def lead_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the feed of late and repeated lead changes into the leads, and publish the merged table."""
     table = PublishedTable(spark, target or new_folder(spark, "leads"), dimensions.MERGED_LEADS)

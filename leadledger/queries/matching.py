@@ -88,6 +88,11 @@ def contact_any_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.fillna(False).withColumn("contact_any_match", rules.any_match())
 
 
+def all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every contact against every live lead of its business: how many pairs that makes, and how many meet each rule."""
+    return pair_counts.pairs_per_contact(*contacts_and_leads(spark, data_dir))
+
+
 def all_pairs_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """All contact-lead pairs of each business, matching or not, counted by which rules they meet."""
     return pair_counts.agreement_counts(*contacts_and_leads(spark, data_dir))

@@ -9,7 +9,7 @@ from leadledger.functions.times import midnight_seconds, utc_day
 from leadledger.operators.records import identifier_rows, lead_identifiers
 from leadledger.operators.relational import total
 
-# 2^14 registers give a standard error of 0.8%, and small sets are counted exactly.
+# 2^14 registers give a standard error of 0.8%, and far less for small sets.
 _HLL_PRECISION = 14
 
 # The rank of an estimated percentile is off by at most one part in this many.

@@ -37,13 +37,19 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         raise FileExistsError(f"{folder}/{name}")
 
 
-def new_transient_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a fresh name in ``parent``. It is removed when the application ends."""
-    folder = f"{parent}/transient-{uuid.uuid4().hex}"
-    files, path = _locate(spark, folder)
-    files.mkdirs(path)
-    files.deleteOnExit(path)
-    return folder
+class TransientFolder:
+    """A newly created folder with a fresh name in ``parent``. It lasts until the application ends, at most."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.location = f"{parent}/transient-{uuid.uuid4().hex}"
+        self._files, self._path = _locate(spark, self.location)
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
 
 
 def _locate(spark: SparkSession, location: str):

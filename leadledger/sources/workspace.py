@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadledger.errors import LedgerError
-from leadledger.sources import filesystem
+from leadledger.sources.filesystem import TransientFolder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,9 +35,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, as a Parquet table in the shared folder, and cut their lineage.
 
     Readers of the result get column pruning and true size statistics, and a lost executor costs
-    them a re-read, not a recomputation. The table lasts until the application ends.
+    them a re-read, not a recomputation. The table lasts until the enclosing :func:`scratch_scope`
+    ends, or else the application.
     """
     spark = rows.sparkSession
-    folder = filesystem.new_transient_folder(spark, shared_folder(spark))
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = TransientFolder(spark, shared_folder(spark))
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.remove)
+    rows.write.mode("append").parquet(folder.location)
+    return spark.read.schema(rows.schema).parquet(folder.location)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what is materialized inside a block or a decorated function, which must publish its results."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

@@ -15,6 +15,7 @@ from leadledger.operators.joins import lookup_join
 from leadledger.operators.relational import conform
 from leadledger.schemas import LONG, columns
 from leadledger.sources.published import PublishedTable
+from leadledger.sources.workspace import scratch_scope
 
 BATCH_ID = "batch_id"
 
@@ -51,7 +52,7 @@ class StreamJob(ABC):
         return (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.apply)
+            .foreachBatch(scratch_scope()(self.apply))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start(checkpointLocation=f"{self.root}/checkpoint")
         )

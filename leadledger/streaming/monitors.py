@@ -1,7 +1,9 @@
 """Streams that watch incoming leads: hourly activity, and bursts from one sender."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,14 +31,15 @@ class LeadActivity(StreamJob):
         self._hours = BatchLog(spark, f"{self.root}/hours", _HOURLY, latest_batch_per(["business_id", "hour_start"]))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
+        changes = feed.select(
+            "change_id",
+            "business_id",
+            F.timestamp_seconds(F.floor(F.unix_seconds("changed_at") / 3600) * 3600).alias("hour_start"),
+            F.col("deleted_at").isNotNull().alias("deletion"),
+            (F.unix_micros("arrived_at") - F.unix_micros("changed_at") > self._late_after).alias("late"),
+        )
         return (
-            feed.select(
-                "change_id",
-                "business_id",
-                F.timestamp_seconds(F.floor(F.unix_seconds("changed_at") / 3600) * 3600).alias("hour_start"),
-                F.col("deleted_at").isNotNull().alias("deletion"),
-                (F.unix_micros("arrived_at") - F.unix_micros("changed_at") > self._late_after).alias("late"),
-            )
+            _without_nearby_copies(changes)
             .dropDuplicates(["change_id"])
             .groupBy("business_id", "hour_start")
             .agg(
@@ -97,5 +100,18 @@ class LeadBursts(StreamJob):
         )
 
 
+def _without_nearby_copies(stream: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch.
+
+    Streaming deduplication has no step before its shuffle, so a flood of redeliveries would all reach one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).cast(batch.schema).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema)
+
+
 def _micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)

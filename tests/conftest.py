@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.ui.retainedExecutions": "20",
         },
     )
+    session._jvm.System.setProperty("derby.stream.error.file", str(scratch / "derby.log"))
     yield session
     session.stop()
 

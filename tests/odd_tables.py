@@ -33,7 +33,10 @@ TIMES = [
     day(2),
 ]
 DATES = [None, date(1970, 1, 1), date(2024, 1, 2), date(2024, 1, 29), date(2024, 2, 1), date(2024, 2, 2)]
-STORED_DATES = [None, "", "2021-02-30", "2021-03-04 00:00:00.000", "04/03/2021", "2021", "2021-3-4", " 2021-03-04"]
+STORED_DATES = [
+    *[None, "", "2021-02-30", "2021-03-04 00:00:00.000", "04/03/2021", "2021", "2021-3-4", " 2021-03-04"],
+    *["0000-01-01", "0001-01-01"],
+]
 STORED_TIMES = [day(-2000), *TIMES[2:4], day(-9), day(-9, microseconds=1), day(-7), day(-5)]
 
 

@@ -1,5 +1,7 @@
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -153,6 +155,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scratch_scope_removes_only_what_was_materialized_in_it(spark):
+    outside = workspace.materialize(spark.range(3))
+    with workspace.scratch_scope():
+        inside = [Path(urlparse(file).path) for file in workspace.materialize(outside).inputFiles()]
+        assert inside and all(file.exists() for file in inside)
+    assert not any(file.exists() for file in inside)
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(LedgerError, match="spark.checkpoint.dir"):
