@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from leadledger.functions.keys import surrogate_key
 from leadledger.functions.rules import any_match, rule_flags
 from leadledger.functions.text import normalize_phone, normalize_text
 from leadledger.operators.intervals import merge_intervals, validity_micros
-from leadledger.operators.ordered import has_large_group
+from leadledger.operators.ordered import by_group_size
 from leadledger.operators.relational import duplicate_keys, total, union_all
 from leadledger.operators.scd2 import current_rows
 from leadledger.schemas import CONTACT_KEY, FIRST_MATCH, PAIR_KEY
@@ -55,7 +56,7 @@ def broken_intervals(history: DataFrame) -> DataFrame:
     intervals = history.withColumns(validity_micros())
     bad = intervals.where("end <= start").selectExpr(*PAIR_KEY, "1L AS versions", "1L AS bad_intervals")
     # A version overlaps another exactly if it is merged with one.
-    merged = merge_intervals(intervals, PAIR_KEY, has_large_group(history, PAIR_KEY), touching=False)
+    merged = by_group_size(partial(merge_intervals, group=PAIR_KEY, touching=False), PAIR_KEY, intervals)
     sound = merged.selectExpr(*PAIR_KEY, "members AS versions", "if(members > 1, members, 0) AS overlapping_versions")
     return (
         union_all([bad, sound])

@@ -126,11 +126,12 @@ def _offered_suffixes(number: str, numbers: NumberRule) -> list[_Suffixes]:
 def _expand(records: DataFrame, wanted: list[_Suffixes], keep: Collection[str]) -> DataFrame:
     # Two generators instead of transform(), which would fall out of whole-stage code generation.
     entries = ", ".join(f"struct({', '.join(map(str, suffixes))})" for suffixes in wanted)
-    key = f"if(octet_length(key) <= {_LONGEST_PLAIN_KEY}, key, sha2(key, 256)) AS key"
+    # Written so that Spark sees it is never null. Otherwise each join would compute it again in a null filter.
+    key = f"coalesce(if(octet_length(key) > {_LONGEST_PLAIN_KEY}, sha2(key, 256), NULL), key) AS key"
     return (
         records.selectExpr("*", f"inline(array({entries})) AS (_tag, _text, _fewest, _most, rules)")
         .where("_text IS NOT NULL AND _fewest <= _most")
         .selectExpr("*", "explode(sequence(_fewest, _most)) AS _dropped")
-        .selectExpr("business_id", *keep, "concat(_tag, substr(_text, _dropped + 1)) AS key")
+        .selectExpr("business_id", *keep, "concat_ws('', _tag, substr(_text, _dropped + 1)) AS key")
         .selectExpr("business_id", *keep, key)
     )

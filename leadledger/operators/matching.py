@@ -1,6 +1,6 @@
 """Links between cleaned contacts and cleaned leads of the same business.
 
-Only the first two functions list pairs. The others reduce the leads or contacts of each match
+Only the first three functions list pairs. The others reduce the leads or contacts of each match
 key first, so their cost stays linear even when one value is shared by most records.
 """
 
@@ -13,6 +13,7 @@ from leadledger.functions.rules import NUMBERS, NumberRule
 from leadledger.operators.joins import join_sample, tiled_join
 from leadledger.operators.match_keys import MATCH_KEY, contact_keys, flag_columns, key_lookup, lead_keys
 from leadledger.schemas import CONTACT_KEY, LEAD_KEY, PAIR_KEY, RULES
+from leadledger.settings import BROADCAST_KEYS
 
 
 def rule_hits(
@@ -43,13 +44,23 @@ def match_pairs(
     numbers: NumberRule = NUMBERS,
 ) -> DataFrame:
     """One row per contact and lead that meet one of the ``rules``: the ids, the named columns and the four flags."""
-    pair = [*PAIR_KEY, *contact_columns, *lead_columns]
-    return (
-        rule_hits(contacts, leads, contact_columns, lead_columns, rules, numbers)
-        .groupBy(*pair)
-        .agg(F.bit_or("rules").alias("rules"))
-        .select(*pair, *flag_columns())
-    )
+    return _with_flags(rule_hits(contacts, leads, contact_columns, lead_columns, rules, numbers))
+
+
+def match_batch(contacts: DataFrame, leads: DataFrame, lead_columns: Sequence[str] = ()) -> DataFrame:
+    """The :func:`match_pairs` of a materialized batch of leads.
+
+    If a count shows that the batch has few keys, they are broadcast and the contacts are not shuffled at all.
+    """
+    offered = lead_keys(leads, "lead_id", *lead_columns)
+    if offered.count() > BROADCAST_KEYS.of(leads.sparkSession):
+        return match_pairs(contacts, leads, lead_columns=lead_columns)
+    return _with_flags(contact_keys(contacts, "contact_id").join(F.broadcast(offered), list(MATCH_KEY)).drop("key"))
+
+
+def _with_flags(hits: DataFrame) -> DataFrame:
+    pair = [*PAIR_KEY, *hits.drop(*PAIR_KEY, "rules").columns]
+    return hits.groupBy(*pair).agg(F.bit_or("rules").alias("rules")).select(*pair, *flag_columns())
 
 
 def lead_seniority(*extra: str) -> Column:

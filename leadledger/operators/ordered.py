@@ -1,8 +1,8 @@
 """Running aggregates and ranks over groups of any size.
 
-A window sorts each group in one task. When a sample shows a group that is too large for that, the
-rows are range-partitioned into slices instead. Each slice is then windowed on its own, starting
-from the aggregate of the slices before it.
+A window sorts each group in one task. The groups that a sample shows to be too large for that are
+range-partitioned into slices instead. Each slice is then windowed on its own, starting from the
+aggregate of the slices before it.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadledger.operators.relational import sample
+from leadledger.operators.relational import sample, union_all
 from leadledger.settings import WINDOW_GROUP_ROWS
 from leadledger.sources.workspace import materialize
 
@@ -18,14 +18,31 @@ from leadledger.sources.workspace import materialize
 Running = tuple[Callable[[Column], Column], Column]
 
 _SAMPLED_PER_GROUP = 50
+_MAX_LISTED_GROUPS = 10_000
 
 
-def has_large_group(rows: DataFrame, group: Sequence[str]) -> bool:
-    """Whether a sample suggests that some group is too large for one task to sort."""
-    limit = WINDOW_GROUP_ROWS.of(rows.sparkSession)
+def by_group_size(compute: Callable[..., DataFrame], group: Sequence[str], *tables: DataFrame) -> DataFrame:
+    """Call ``compute(*tables, sliced=...)`` on the rows of ordinary groups, and again on those of large ones.
+
+    ``compute`` must treat each group on its own. The tables are read several times, so pass them
+    as they are stored and leave joins and aggregations to ``compute``.
+    """
+    group_hash = f"xxhash64({', '.join(f'`{name}`' for name in group)})"
+    large = _large_group_hashes(union_all(table.selectExpr(f"{group_hash} AS hash") for table in tables))
+    if not large:
+        return compute(*tables, sliced=False)
+    if len(large) > _MAX_LISTED_GROUPS:
+        return compute(*tables, sliced=True)
+    is_large = F.expr(f"{group_hash} IN ({', '.join(map(str, large))})")
+    ordinary = compute(*(table.where(~is_large) for table in tables), sliced=False)
+    return ordinary.unionByName(compute(*(table.where(is_large) for table in tables), sliced=True))
+
+
+def _large_group_hashes(hashes: DataFrame) -> list[int]:
+    limit = WINDOW_GROUP_ROWS.of(hashes.sparkSession)
     fraction = min(1.0, _SAMPLED_PER_GROUP / limit)
-    sizes = sample(rows.select(*group), fraction).groupBy(*group).agg(F.count("*").alias("_rows"))
-    return not sizes.where(F.col("_rows") > limit * fraction).isEmpty()
+    large = sample(hashes, fraction).groupBy("hash").count().where(F.col("count") > limit * fraction)
+    return [row.hash for row in large.orderBy("hash").take(_MAX_LISTED_GROUPS + 1)]
 
 
 def over_earlier_rows(
@@ -34,8 +51,7 @@ def over_earlier_rows(
     """Add each aggregate over the earlier rows of the row's group. It is null on a group's first row.
 
     ``order`` is ascending with nulls first, and must not tie within a group. ``sliced`` chooses the
-    method, not the result: pass :func:`has_large_group` of the rows, or of a cheaper table that
-    has at least as many rows per group.
+    method, not the result. Unless the groups are known to be small, let :func:`by_group_size` set it.
     """
     inputs = rows.withColumns({name: value for name, (_, value) in aggregates.items()})
 
@@ -73,6 +89,6 @@ def with_position(rows: DataFrame, group: Sequence[str], order: Column, name: st
     return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1).drop(*sort_columns)
 
 
-def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str], *values: str, sliced: bool) -> DataFrame:
-    """Add ``previous``: a struct of the ``order`` and ``values`` columns of the row before, or null."""
-    return over_earlier_rows(rows, group, order, {"previous": (F.max, F.struct(*order, *values))}, sliced)
+def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str], sliced: bool) -> DataFrame:
+    """Add ``previous``: a struct of the ``order`` columns of the row before, or null."""
+    return over_earlier_rows(rows, group, order, {"previous": (F.max, F.struct(*order))}, sliced)

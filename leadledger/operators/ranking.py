@@ -1,15 +1,18 @@
 """The order of a contact's leads, and of the contacts that compete for a lead.
 
-These functions read ``pairs`` more than once, so pass it materialized.
+These functions read their input more than once, so pass it materialized.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions.rules import any_match
 from leadledger.operators.joins import lookup_join
 from leadledger.operators.matching import lead_seniority
-from leadledger.operators.ordered import has_large_group, with_position
+from leadledger.operators.ordered import by_group_size, with_position
 from leadledger.schemas import CONTACT_KEY, FIRST_MATCH, LEAD_KEY
 
 
@@ -20,7 +23,7 @@ def buyer_seniority() -> Column:
 
 def lead_order(pairs: DataFrame) -> DataFrame:
     """Add ``lead_order``: the position of the pair's lead among its contact's leads, earliest first."""
-    return with_position(pairs, CONTACT_KEY, lead_seniority(), "lead_order", has_large_group(pairs, CONTACT_KEY))
+    return _ranked(pairs, CONTACT_KEY, lead_seniority(), "lead_order")
 
 
 def count_matching_leads(pairs: DataFrame) -> DataFrame:
@@ -28,14 +31,14 @@ def count_matching_leads(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy(*CONTACT_KEY).agg(F.count("*").alias("matching_leads"))
 
 
-def contact_order(contacts: DataFrame, sliced: bool) -> DataFrame:
+def contact_order(contacts: DataFrame) -> DataFrame:
     """Add ``contact_first_invoice_order``: the contact's position in its business, earliest buyer first."""
-    return with_position(contacts, ["business_id"], buyer_seniority(), "contact_first_invoice_order", sliced)
+    return _ranked(contacts, ["business_id"], buyer_seniority(), "contact_first_invoice_order")
 
 
 def matched_order(pairs: DataFrame) -> DataFrame:
     """Add ``matched_order``: the position of the pair's contact among its lead's contacts, earliest buyer first."""
-    return with_position(pairs, LEAD_KEY, buyer_seniority(), "matched_order", has_large_group(pairs, LEAD_KEY))
+    return _ranked(pairs, LEAD_KEY, buyer_seniority(), "matched_order")
 
 
 def match_order_contact(pairs: DataFrame) -> DataFrame:
@@ -45,7 +48,7 @@ def match_order_contact(pairs: DataFrame) -> DataFrame:
     order = F.struct(
         (~matched).alias("unmatched"), when_matched.isNull().alias("undated"), when_matched.alias("at"), "lead_id"
     )
-    return with_position(pairs, CONTACT_KEY, order, "match_order_contact", has_large_group(pairs, CONTACT_KEY))
+    return _ranked(pairs, CONTACT_KEY, order, "match_order_contact")
 
 
 def first_lead_ids(pairs: DataFrame) -> DataFrame:
@@ -57,3 +60,7 @@ def mark_first_match(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
     """Join pairs to their ``contacts``, which have a ``first_lead_id``, and flag the pair with that lead."""
     is_first = F.col("lead_id").eqNullSafe(F.col("first_lead_id"))
     return lookup_join(pairs, contacts, CONTACT_KEY).withColumn(FIRST_MATCH, is_first).drop("first_lead_id")
+
+
+def _ranked(rows: DataFrame, group: Sequence[str], order: Column, name: str) -> DataFrame:
+    return by_group_size(partial(with_position, group=group, order=order, name=name), group, rows)

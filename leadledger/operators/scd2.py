@@ -4,9 +4,9 @@ A history has a snapshot's columns, then ``valid_from`` (inclusive) and ``valid_
 null while the version is open). Closed versions never change.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from leadledger.functions.rules import is_true
 from leadledger.functions.times import instant
 from leadledger.operators.intervals import NEVER, merge_intervals, validity_micros
 from leadledger.operators.joins import lookup_join
-from leadledger.operators.ordered import has_large_group
+from leadledger.operators.ordered import by_group_size
 from leadledger.operators.relational import distinct_rows, union_all
 from leadledger.schemas import SNAPSHOT
 from leadledger.sources.workspace import materialize
@@ -177,13 +177,13 @@ def require_already_recorded(history: DataFrame, snapshots: DataFrame, dimension
         raise StaleChangeError(f"{tuple(key)} changes at {taken_at}, which is not after the latest stored time")
 
 
-def compact(history: DataFrame, key: Sequence[str]) -> DataFrame:
+def compact(history: DataFrame) -> DataFrame:
     """Merge equal versions that overlap or touch, and drop empty and reversed ones.
 
-    What was valid at any instant stays the same. ``key`` is used only to look for large groups.
+    What was valid at any instant stays the same.
     """
     values = history.drop(*VALIDITY).columns
-    merged = merge_intervals(history.withColumns(validity_micros()), values, has_large_group(history, key))
+    merged = by_group_size(partial(merge_intervals, group=values), values, history.withColumns(validity_micros()))
     return merged.select(
         *values,
         F.timestamp_micros("start").alias("valid_from"),

@@ -24,7 +24,7 @@ from leadledger.sources.workspace import materialize
 _CHUNK = 64
 
 # The chance of missing a pair of emails whose similarity is exactly the threshold.
-_MISS_CHANCE = 0.005
+_MISS_CHANCE = 0.01
 
 
 def near_miss_names(contacts: DataFrame, leads: DataFrame, min_length: int = 8) -> DataFrame:
@@ -90,7 +90,7 @@ def similar_emails(contacts: DataFrame, leads: DataFrame, threshold: float = 0.7
     """Pairs with different emails whose local parts have a trigram ``similarity`` of at least ``threshold``.
 
     Candidates come from MinHash banding. Every row is exact, and a pair is missed with a chance of
-    at most one in 200.
+    at most one in 100.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
@@ -138,7 +138,7 @@ def _minhash_bands(threshold: float, largest_business: int) -> Callable[[Column]
     Bands get longer as businesses grow, which keeps chance collisions per value about level, and
     more numerous, which keeps the chance of a miss the same.
     """
-    rows = min(max(math.ceil(math.log10(largest_business)) + 1, 3), 10)
+    rows = min(max(math.ceil(math.log10(largest_business)), 3), 10)
     count = math.ceil(math.log(_MISS_CHANCE) / math.log1p(-(threshold**rows)))
     multipliers = np.random.default_rng(0).integers(0, 2**64, (count, rows), dtype=np.uint64) | np.uint64(1)
 

@@ -65,9 +65,9 @@ def evolve(table: PublishedTable, schema: StructType, on_destructive: OnDestruct
     return changes
 
 
-def compact(table: PublishedTable, dimension: scd2.Dimension = scd2.CONTACT_LEADS) -> None:
+def compact(table: PublishedTable) -> None:
     """Publish the history without repeated rows and versions that change nothing."""
-    table.replace(scd2.compact(table.read(), dimension.key))
+    table.replace(scd2.compact(table.read()))
 
 
 def _converted(field: StructField, old: DataType | None) -> Column:

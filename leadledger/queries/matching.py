@@ -10,7 +10,6 @@ from leadledger.operators import feedback, matching, pair_counts, ranking, snaps
 from leadledger.operators.invoices import attach_first_invoice
 from leadledger.operators.joins import lookup_join
 from leadledger.operators.match_keys import has_rule
-from leadledger.operators.ordered import has_large_group
 from leadledger.operators.relational import conform
 from leadledger.queries import inputs
 from leadledger.queries.inputs import RUN_TIME, contacts_and_leads
@@ -124,7 +123,7 @@ def contact_first_invoice_order(spark: SparkSession, data_dir: str, run_time: da
     """The contacts that compete for each lead, ranked by who bought first: in the business, and for the lead."""
     contacts, leads = contacts_and_leads(spark, data_dir)
     dated = attach_first_invoice(contacts.select(*CONTACT_KEY), inputs.first_sales(spark, data_dir, run_time))
-    ranked = ranking.contact_order(dated, sliced=has_large_group(contacts, ["business_id"]))
+    ranked = ranking.contact_order(materialize(dated))
     pairs = materialize(lookup_join(matching.match_pairs(contacts, leads).select(*PAIR_KEY), ranked, CONTACT_KEY))
     return ranking.matched_order(pairs).select(
         *LEAD_KEY, "contact_id", "first_invoice_date", "contact_first_invoice_order", "matched_order"

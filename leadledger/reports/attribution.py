@@ -12,7 +12,7 @@ from leadledger.operators.intervals import best_covering, validity_micros
 from leadledger.operators.invoices import attach_first_invoice
 from leadledger.operators.joins import lookup_join
 from leadledger.operators.matching import first_leads, matched_leads
-from leadledger.operators.ordered import has_large_group
+from leadledger.operators.ordered import by_group_size
 from leadledger.operators.pair_counts import TERM, Labels, record_terms, shared_keys, term_sign
 from leadledger.operators.records import live_leads
 from leadledger.operators.relational import total
@@ -180,12 +180,15 @@ def invoice_attribution_as_of(sales: DataFrame, history: DataFrame) -> DataFrame
 
     Where versions overlap, the latest to open counts, then the smallest lead id and type.
     """
-    first_matches = history.where(FIRST_MATCH).withColumns(validity_micros())
-    updates = sales.groupBy(*CONTACT_KEY, F.unix_micros("updated_at").alias("at")).agg(F.count("*").alias("invoices"))
     preference = "struct(-start AS age, lead_id IS NULL AS no_id, lead_id, lead_type IS NULL AS untyped, lead_type)"
-    sliced = has_large_group(sales.select(*CONTACT_KEY).union(first_matches.select(*CONTACT_KEY)), CONTACT_KEY)
+
+    def with_version(invoices: DataFrame, versions: DataFrame, sliced: bool) -> DataFrame:
+        updates = invoices.groupBy(*CONTACT_KEY, F.unix_micros("updated_at").alias("at"))
+        counted = updates.agg(F.count("*").alias("invoices"))
+        return best_covering(counted, versions, CONTACT_KEY, F.expr(preference), sliced)
+
     return (
-        best_covering(updates, first_matches, CONTACT_KEY, F.expr(preference), sliced)
+        by_group_size(with_version, CONTACT_KEY, sales, history.where(FIRST_MATCH).withColumns(validity_micros()))
         .groupBy(
             "business_id",
             utc_month(F.timestamp_micros("at")).alias("month"),

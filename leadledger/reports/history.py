@@ -1,6 +1,7 @@
 """What a stored contact-lead history says about change over time. The history may be damaged."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from leadledger.functions.rules import any_match
 from leadledger.functions.times import DAY_MICROS, next_run_day, utc_day, utc_month
 from leadledger.operators.intervals import NEVER, merge_intervals
 from leadledger.operators.joins import lookup_join
-from leadledger.operators.ordered import has_large_group, with_previous
+from leadledger.operators.ordered import by_group_size, with_previous
 from leadledger.operators.relational import distinct_rows, union_all
 from leadledger.operators.scd2 import VALIDITY
 from leadledger.schemas import CONTACT_KEY, FIRST_MATCH, PAIR_KEY
@@ -46,7 +47,7 @@ def daily_counts(history: DataFrame, first_day: date, last_day: date) -> DataFra
         F.unix_date(next_run_day("valid_from")).cast("long").alias("start"),
         F.coalesce(F.unix_date(next_run_day("valid_to")), F.lit(NEVER)).alias("end"),
     )
-    spells = merge_intervals(valid_days.dropna(), [*CONTACT_KEY, "measure"], has_large_group(history, CONTACT_KEY))
+    spells = by_group_size(partial(merge_intervals, group=[*CONTACT_KEY, "measure"]), CONTACT_KEY, valid_days.dropna())
     levels = spells.selectExpr("business_id", "measure", "stack(2, start, 1, end, -1) AS (day, change)")
 
     stamps = F.create_map(F.lit("opened"), "valid_from", F.lit("closed"), "valid_to")
@@ -71,11 +72,13 @@ def daily_counts(history: DataFrame, first_day: date, last_day: date) -> DataFra
 
 def first_match_changes(history: DataFrame) -> DataFrame:
     """The moments at which a contact's first lead became another one."""
-    first_matches = history.where(FIRST_MATCH).where("lead_id IS NOT NULL")
-    entries = distinct_rows(first_matches, [*PAIR_KEY, "valid_from"])
-    sliced = has_large_group(first_matches, CONTACT_KEY)
+
+    def in_sequence(versions: DataFrame, sliced: bool) -> DataFrame:
+        entries = distinct_rows(versions, [*PAIR_KEY, "valid_from"])
+        return with_previous(entries, CONTACT_KEY, ["valid_from", "lead_id"], sliced=sliced)
+
     return (
-        with_previous(entries, CONTACT_KEY, ["valid_from", "lead_id"], sliced=sliced)
+        by_group_size(in_sequence, CONTACT_KEY, history.where(FIRST_MATCH).where("lead_id IS NOT NULL"))
         .where("lead_id != previous.lead_id")
         .selectExpr(*CONTACT_KEY, "valid_from AS changed_at", "lead_id", "previous.lead_id AS previous_lead_id")
     )

@@ -1,5 +1,7 @@
 """The sequences of lead types that contacts pass through on the way to a sale."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from leadledger.functions.times import utc_day
 from leadledger.operators.joins import lookup_join
 from leadledger.operators.matching import match_pairs
-from leadledger.operators.ordered import has_large_group, with_previous
+from leadledger.operators.ordered import by_group_size, with_previous
 from leadledger.operators.relational import union_all
 from leadledger.schemas import CONTACT_KEY
 from leadledger.sources.workspace import materialize
@@ -59,9 +61,8 @@ def markov_attribution(touched: DataFrame) -> DataFrame:
 
 def _steps(touched: DataFrame) -> DataFrame:
     """The touches whose type differs from that of the ``previous`` one."""
-    sliced = has_large_group(touched, CONTACT_KEY)
-    in_sequence = with_previous(touched, CONTACT_KEY, _TOUCH_ORDER, "lead_type", sliced=sliced)
-    return in_sequence.where("lead_type IS DISTINCT FROM previous.lead_type")
+    in_sequence = partial(with_previous, group=CONTACT_KEY, order=[*_TOUCH_ORDER, "lead_type"])
+    return by_group_size(in_sequence, CONTACT_KEY, touched).where("lead_type IS DISTINCT FROM previous.lead_type")
 
 
 def _removal_chances(moves: DataFrame) -> DataFrame:

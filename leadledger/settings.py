@@ -24,3 +24,6 @@ WINDOW_GROUP_ROWS = Limit("spark.leadledger.windowGroupRows", 50_000)
 
 # A graph with at most this many edges is solved in the memory of one task.
 TASK_EDGES = Limit("spark.leadledger.taskEdges", 500_000)
+
+# A batch of leads with at most this many match keys is broadcast. A key takes at most 64 bytes.
+BROADCAST_KEYS = Limit("spark.leadledger.broadcastKeys", 500_000)

@@ -7,6 +7,7 @@ readable.
 """
 
 import json
+import posixpath
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
@@ -86,10 +87,15 @@ class PublishedTable:
         self.publish(self.stage(rows), rows.schema.toNullable(), **notes)
 
     def unused_folders(self) -> list[str]:
-        """Data folders of which the latest release uses nothing, for a retention policy to remove."""
-        used = {path.split("/")[1] for path in self.release.parts.values()}
-        names = filesystem.list_names(self.spark, f"{self.root}/data")
-        return [f"{self.root}/data/{name}" for name in names if name not in used]
+        """Folders of replaced, blocked or abandoned rows, for a retention policy to remove while no job is writing."""
+        used = set(self.release.parts.values())
+        partly_used = {posixpath.dirname(path) for path in used}
+
+        def entries(folder: str) -> list[str]:
+            return [f"{folder}/{name}" for name in filesystem.list_names(self.spark, f"{self.root}/{folder}")]
+
+        stored = [path for run in entries("data") for path in (entries(run) if run in partly_used else [run])]
+        return [f"{self.root}/{path}" for path in stored if path not in used]
 
     @staticmethod
     def _new_data_folder() -> str:
@@ -126,6 +132,9 @@ class BusinessTable(PublishedTable):
         folder = self._new_data_folder()
         # Rebalancing gives a small business one file, and shares a large one out among tasks.
         by_business = rows.withColumn(BUSINESS_FOLDER, business_slug("business_id")).hint("rebalance", BUSINESS_FOLDER)
+        if "valid_to" in rows.columns:
+            # Keeping open and closed versions apart lets a reader of either skip the other's row groups.
+            by_business = by_business.sortWithinPartitions(BUSINESS_FOLDER, "valid_to")
         by_business.write.parquet(f"{self.root}/{folder}", partitionBy=BUSINESS_FOLDER, compression="snappy")
         names = filesystem.list_names(self.spark, f"{self.root}/{folder}")
         return {name.removeprefix(f"{BUSINESS_FOLDER}="): f"{folder}/{name}" for name in names}

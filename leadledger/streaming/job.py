@@ -66,7 +66,7 @@ class StreamJob(ABC):
 class BatchLog:
     """A table kept as the rows that each batch added, so that a batch writes only what it changes.
 
-    Reading applies ``fold``. Once the log has more than ``max_parts`` parts, it is stored folded.
+    Reading applies ``fold``. Once the log has ``max_parts`` parts, the next batch first folds them into one.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, fold: Fold, max_parts: int = 32) -> None:
@@ -85,15 +85,23 @@ class BatchLog:
             rows.write.format("noop").mode("append").save()
             return
         table = self._table
-        stamped = conform(rows.withColumn(BATCH_ID, F.lit(batch_id)), table.release.schema)
-        parts = {**table.release.parts, **table.stage(stamped)}
-        if len(parts) > self._max_parts:
-            parts = table.stage(self._fold(table.read_parts(parts)))
-        table.publish(parts, **{BATCH_ID: batch_id})
-
-    def read(self) -> DataFrame:
-        """The rows that count."""
-        return self._fold(self._table.read()).drop(BATCH_ID)
+        earlier = table.release.parts
+        if len(earlier) >= self._max_parts:
+            earlier = table.stage(self._fold(table.read()))
+        added = table.stage(conform(rows.withColumn(BATCH_ID, F.lit(batch_id)), table.release.schema))
+        table.publish({**earlier, **added}, **{BATCH_ID: batch_id})
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The rows that count. Given distinct ``keys``, only their rows are folded and returned."""
+        log = self._table.read()
+        if keys is not None:
+            log = lookup_join(log, keys, keys.columns, "left_semi")
+        return self._fold(log).drop(BATCH_ID)
+
+    def earlier_and_latest(self) -> tuple[DataFrame, DataFrame]:
+        """The rows logged before the latest batch, and those that it added."""
+        *earlier, latest = self._table.release.parts.items()
+        return tuple(self._table.read_parts(dict(parts)).drop(BATCH_ID) for parts in (earlier, [latest]))
 
 
 def latest_batch_per(key: Sequence[str]) -> Fold:

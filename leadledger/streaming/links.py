@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadledger.operators.lead_changes import latest_changes
-from leadledger.operators.matching import match_pairs
+from leadledger.operators.matching import match_batch, match_pairs
 from leadledger.operators.records import live_leads, normalize_leads
 from leadledger.operators.relational import union_all
 from leadledger.schemas import LEAD_KEY, LINKS, LONG, RECORD_KEY, TEXT, TIME, columns
@@ -30,22 +30,21 @@ class LeadMatches(StreamJob):
     def load(self, leads: DataFrame) -> None:
         """Store the links of the leads as they stand before the feed, unless that has been done."""
         if not self._links.holds(_BEFORE_FIRST_BATCH):
-            self._links.add(self._links_of(leads), _BEFORE_FIRST_BATCH)
+            self._links.add(match_pairs(self._contacts, normalize_leads(live_leads(leads))), _BEFORE_FIRST_BATCH)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._applied.holds(batch_id):
             return
+        newest = materialize(latest_changes(batch))
         version = F.struct("changed_at", "change_id")
-        applied = self._applied.read().select(*RECORD_KEY, version.alias("applied"))
-        newest = latest_changes(batch).join(applied, list(RECORD_KEY), "left")
-        changes = materialize(newest.where(F.col("applied").isNull() | (version > F.col("applied"))).drop("applied"))
+        applied = self._applied.read(newest.select(*RECORD_KEY)).select(*RECORD_KEY, version.alias("applied"))
+        is_newer = F.col("applied").isNull() | (version > F.col("applied"))
+        changes = materialize(newest.join(applied, list(RECORD_KEY), "left").where(is_newer).drop("applied"))
         # A row without a contact withdraws the earlier links of a lead that has none now.
         withdrawals = changes.selectExpr("business_id", "id AS lead_id")
-        self._links.add(union_all([self._links_of(changes), withdrawals]), batch_id)
+        links = match_batch(self._contacts, normalize_leads(live_leads(changes)))
+        self._links.add(union_all([links, withdrawals]), batch_id)
         self._applied.add(changes, batch_id)
 
     def read(self) -> DataFrame:
         return self._links.read().where("contact_id IS NOT NULL")
-
-    def _links_of(self, leads: DataFrame) -> DataFrame:
-        return match_pairs(self._contacts, normalize_leads(live_leads(leads)))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadledger.operators.intervals import merge_intervals
-from leadledger.operators.joins import lookup_join
 from leadledger.operators.records import lead_identifiers, live_leads, normalize_leads
 from leadledger.operators.relational import distinct_rows
 from leadledger.schemas import LONG, TEXT, TIME, columns
@@ -84,7 +83,7 @@ class LeadBursts(StreamJob):
             .agg(F.min("at").alias("start"), (F.max("at") + self._gap).alias("end"), F.count("*").alias("members"))
             .drop("slot")
         )
-        affected = lookup_join(self._sessions.read(), distinct_rows(arrived, _SENDER), _SENDER, "left_semi")
+        affected = self._sessions.read(distinct_rows(arrived, _SENDER))
         self._sessions.add(merge_intervals(affected.unionByName(arrived), _SENDER, sliced=False), batch_id)
 
     def read(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadledger.functions.times import utc_day
 from leadledger.operators.invoices import qualifying_invoices, resolve_business
 from leadledger.operators.joins import lookup_join
-from leadledger.operators.matching import match_pairs
+from leadledger.operators.matching import match_batch
 from leadledger.operators.records import live_leads, normalize_leads
 from leadledger.operators.relational import total, union_all
 from leadledger.schemas import CONTACT_KEY, DATE, LONG, PAIR_KEY, TEXT, columns
@@ -52,7 +52,7 @@ class LeadSales(StreamJob):
     Either side may arrive any time after the other, so both are kept for good. They are kept as
     tables, reduced to dated pairs and sales per day, where a stream-stream join would hold every
     row in state and all of a busy contact's in one task. Each batch adds only what its own rows
-    contribute to the result.
+    contribute to the result. A lead must arrive only once.
     """
 
     def __init__(
@@ -76,20 +76,17 @@ class LeadSales(StreamJob):
         return union_all([dated_leads.where("lead_day IS NOT NULL"), sales.dropna()])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self._sales.holds(batch_id):
+        if self._followed.holds(batch_id):
             return
         arrived = materialize(batch)
-        leads = arrived.where("lead_id IS NOT NULL")
-        pairs = materialize(match_pairs(self._contacts, leads, lead_columns=["lead_day"]).select(*_DATED_PAIRS.names))
-        daily = arrived.where("lead_id IS NULL").groupBy("business_mongo_id", "contact_id", "date")
-        sales = resolve_business(daily.agg(F.count("*").alias("invoices")), self._businesses).drop("business_mongo_id")
-
-        # The result goes first: once a side holds this batch, a retry could not tell old rows from new.
-        if not self._followed.holds(batch_id):
-            of_new_pairs = self._following(pairs, self._sales.read().unionByName(sales))
-            self._followed.add(_totals(of_new_pairs.union(self._following(self._pairs.read(), sales))), batch_id)
-        self._pairs.add(pairs, batch_id)
-        self._sales.add(sales, batch_id)
+        self._pairs.add(match_batch(self._contacts, arrived.where("lead_id IS NOT NULL"), ["lead_day"]), batch_id)
+        sales = resolve_business(arrived.select("business_mongo_id", "contact_id", "date"), self._businesses)
+        self._sales.add(sales.groupBy(*CONTACT_KEY, "date").agg(F.count("*").alias("invoices")), batch_id)
+
+        old_pairs, new_pairs = self._pairs.earlier_and_latest()
+        _, new_sales = self._sales.earlier_and_latest()
+        added = self._following(new_pairs, self._sales.read()).union(self._following(old_pairs, new_sales))
+        self._followed.add(_totals(added), batch_id)
 
     def read(self) -> DataFrame:
         return self._followed.read()

@@ -90,6 +90,7 @@ def test_blocked_and_unselected_businesses_keep_their_very_files(spark, tmp_path
     assert outcome.blocked == reopened.table.release.notes["blocked"] == {"bad": {"no_bad_closures": 1}}
     assert [name for name, folder in reopened.table.release.parts.items() if folder != before[name]] == ["good"]
     assert tuples(reopened.read(["good"]).select("valid_to")) == {(None,): 3, (day(1),): 1}
+    assert sorted(folder.split("=")[-1] for folder in reopened.table.unused_folders()) == ["bad", "good"]
     assert (reopened.latest_run, reopened.complete_through) == (day(1), day(0))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from leadledger.operators.intervals import NEVER, best_covering, merge_intervals
 from leadledger.operators.joins import lookup_join, tiled_join
-from leadledger.operators.ordered import has_large_group, over_earlier_rows
+from leadledger.operators.ordered import by_group_size, over_earlier_rows
 from leadledger.settings import JOIN_BAND_ROWS
 from tests.support import final_plan, frame, tuples
 
@@ -54,8 +54,12 @@ def test_spark_can_split_a_lookup_join_between_two_aggregations_on_its_key(spark
 
 def test_a_sample_tells_large_groups_from_small_ones(spark):
     rows = spark.range(600_000).selectExpr("id % 100 AS even", "if(id % 3 = 0, 0, id) AS skewed")
-    assert has_large_group(rows, ["skewed"])
-    assert not has_large_group(rows, ["even"])
+
+    def count(part, sliced):
+        return part.agg(F.lit(sliced), F.count("*")).toDF("sliced", "rows")
+
+    assert tuples(by_group_size(count, ["skewed"], rows)) == Counter([(True, 200_000), (False, 400_000)])
+    assert tuples(by_group_size(count, ["even"], rows)) == Counter([(False, 600_000)])
 
 
 @pytest.mark.parametrize("sliced", [False, True])

@@ -13,6 +13,7 @@ from leadledger.operators.snapshot import Model, build_snapshot
 from leadledger.queries.registry import QUERIES
 from leadledger.reports import match_quality
 from leadledger.schemas import CONTACTS, FLAGS, LEADS
+from leadledger.settings import BROADCAST_KEYS
 from tests import brute_force
 from tests.support import RUN, bag, cleaned, day, dicts, final_plan, record, sources, tuples
 
@@ -44,6 +45,15 @@ def test_snapshot_equals_comparing_every_pair(spark, data_dir, tables):
     assert bag(dicts(found)) == bag(brute_force.snapshot(tables, RUN, tables["match_history"]))
 
 
+@pytest.mark.parametrize("limit", [0, 100_000])
+def test_a_batch_is_broadcast_only_within_the_limit(spark, tables, settings, limit):
+    sides = cleaned(spark, tables["contacts"], tables["leads"])
+    with settings({BROADCAST_KEYS.setting: limit}):
+        batch = matching.match_batch(*sides, ["lead_type"])
+    assert ("Broadcast" in final_plan(batch)) == (limit > 0)
+    assert tuples(batch) == tuples(matching.match_pairs(*sides, lead_columns=["lead_type"]))
+
+
 def test_a_model_applies_only_its_rules(spark):
     contacts = [record("c", email="a@x.example", name="Ann")]
     leads = [record("by name", name="Ann", created_at=day(-9)), record("by both", name="Ann", email="a@x.example")]

@@ -57,6 +57,13 @@ def test_replay_equals_merging_one_snapshot_at_a_time(spark, close_missing):
         assert tuples(scd2.replay(folded[start], later, dimension)) == tuples(folded[-1])
 
 
+def test_restating_discards_only_the_covered_scopes(spark):
+    kept = [("other", "1", "x", "", day(-9), None)] * 2
+    history = frame(spark, VERSIONS, [*kept, ("b", "1", "x", "", day(-9), day(-5)), ("b", "2", "x", "", day(-9), None)])
+    restated = scd2.restate(history, frame(spark, SNAPSHOTS, [("b", "2", "x", "", day(-20))]), EMAILS)
+    assert tuples(restated) == Counter([*kept, ("b", "2", "x", "", day(-20), None)])
+
+
 class TestPublishedVersions:
     FIRST = [("b", "1", "a", "", day(0)), ("b", "2", "a", "", day(0))]
     SECOND = [("b", "1", "b", "", day(1)), ("b", "2", "a", "", day(1))]
@@ -88,10 +95,10 @@ class TestPublishedVersions:
 
 
 def test_compaction_is_idempotent(spark, tables):
-    once = dicts(scd2.compact(frame(spark, "match_history", tables["match_history"]), ["surrogate_id"]))
+    once = dicts(scd2.compact(frame(spark, "match_history", tables["match_history"])))
     stored = frame(spark, "match_history", once)
     assert len(once) < len(tables["match_history"])
-    assert tuples(scd2.compact(stored, ["surrogate_id"])) == tuples(stored)
+    assert tuples(scd2.compact(stored)) == tuples(stored)
 
 
 def test_upserts_ignore_older_changes_and_survive_a_stop(spark, tmp_path, monkeypatch):
