@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from leadledger.operators.records import name_forms
 from leadledger.operators.relational import union_all
 from leadledger.operators.similarity import jaccard, near_miss_names, similar_emails, trigrams, variant_pairs
 from leadledger.schemas import CONTACT_KEY, LEAD_KEY, PAIR_KEY
+from leadledger.session import concurrently
 from leadledger.sources.workspace import materialize
 
 FEATURES = ("email_agreement", "name_agreement", "number_agreement", "name_in_email", "timing")
@@ -60,8 +62,9 @@ def suggest_links(
     The candidates are the pairs with a nearly equal name, email or number. A pair whose latest
     verdict was "not the same person" is not proposed again.
     """
-    searches = (near_miss_names, similar_emails, _loosely_equal)
-    candidates = materialize(union_all(search(contacts, leads).select(*PAIR_KEY) for search in searches).distinct())
+    searches = (partial(search, contacts, leads) for search in (near_miss_names, similar_emails, _loosely_equal))
+    found = concurrently(contacts.sparkSession, *searches)
+    candidates = materialize(union_all(pairs.select(*PAIR_KEY) for pairs in found).distinct())
     rejected = (
         reviews.where("same_person IS NOT NULL")
         .groupBy(*PAIR_KEY)

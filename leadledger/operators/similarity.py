@@ -138,7 +138,7 @@ def _minhash_bands(threshold: float, largest_business: int) -> Callable[[Column]
     Bands get longer as businesses grow, which keeps chance collisions per value about level, and
     more numerous, which keeps the chance of a miss the same.
     """
-    rows = min(max(math.ceil(math.log10(largest_business)), 3), 10)
+    rows = min(max(math.ceil(math.log10(largest_business)) - 1, 3), 10)
     count = math.ceil(math.log(_MISS_CHANCE) / math.log1p(-(threshold**rows)))
     multipliers = np.random.default_rng(0).integers(0, 2**64, (count, rows), dtype=np.uint64) | np.uint64(1)
 

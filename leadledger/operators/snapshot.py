@@ -17,6 +17,7 @@ from leadledger.operators.ranking import first_lead_ids, mark_first_match
 from leadledger.operators.records import contactable_contacts, live_leads, normalize_contacts, normalize_leads
 from leadledger.operators.relational import conform, distinct_rows, require_keys, union_all
 from leadledger.schemas import CONTACT_KEY, FLAGS, LEAD_KEY, PAIR_KEY, RECORD_KEY, RULES, SNAPSHOT
+from leadledger.session import concurrently
 from leadledger.sources.tables import Sources
 from leadledger.sources.workspace import materialize
 
@@ -67,9 +68,13 @@ def build_snapshot(
     ``as_of`` limits the invoices. ``history`` holds the stored versions, or is ``None`` on a first
     load. Raises ``InvalidKeyError`` if a contact, lead or snapshot key is null or repeated.
     """
-    require_source_keys(sources)
     contacts, leads = model.contacts(sources), model.leads(sources)
-    pairs = materialize(match_pairs(contacts, leads, [], ["lead_created_at"], model.rules, model.numbers))
+    _, keys_may_collide, pairs = concurrently(
+        contacts.sparkSession,
+        lambda: require_source_keys(sources),
+        lambda: has_ambiguous_ids(sources),
+        lambda: materialize(match_pairs(contacts, leads, [], ["lead_created_at"], model.rules, model.numbers)),
+    )
 
     links = pairs.drop("lead_created_at")
     if history is not None:
@@ -84,7 +89,7 @@ def build_snapshot(
     unmatched = profiles.where(F.col("first_lead_id").isNull())
     snapshot = union_branches(pair_rows, placeholder_contacts(unmatched, leads, history))
 
-    if has_ambiguous_ids(sources):
+    if keys_may_collide:
         require_keys({"snapshot": snapshot}, ["surrogate_id"])
     return snapshot
 

@@ -1,7 +1,11 @@
-"""A Spark session with the settings that suit the library's jobs."""
+"""Starting a Spark session that suits the library's jobs, and running several steps in it at once."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -11,11 +15,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # No stream may forget a key, so state belongs on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every Column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs repeat the same stages, so keeping their generated classes keeps them compiled.
@@ -23,6 +22,14 @@ SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
+# No stream may forget a key, so on a cluster state belongs on disk, not on the heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # One JVM has no cluster to spread fixed costs over, so these keep small jobs quick.
 LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
@@ -34,7 +41,16 @@ LOCAL_SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch the session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("leadledger").config(map=SETTINGS)
-    if master:
-        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local[") else {})
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    deployment = LOCAL_SETTINGS if master and master.startswith("local") else CLUSTER_SETTINGS
+    builder = SparkSession.builder.appName("leadledger").config(map={**SETTINGS, **deployment, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that each fills the cores that the others' last tasks leave idle.
+
+    Returns their results in order. If several fail, the error of the first in that order is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]

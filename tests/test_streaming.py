@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from leadledger.schemas import FLAGS, LONG, TABLES, TEXT, columns
+from leadledger.session import CLUSTER_SETTINGS
 from leadledger.sources.files import stream_files
 from leadledger.sources.published import PublishedTable
 from leadledger.streaming.histories import ContactVersions, HistoryRefresh
@@ -118,7 +119,13 @@ def test_only_an_observed_business_has_contacts_closed(spark, run):
     assert tuples(versions.select("id", "valid_from", "valid_to")) == Counter(expected)
 
 
-def test_a_redelivered_change_counts_once(spark, run):
+@pytest.fixture(params=[{}, CLUSTER_SETTINGS], ids=["state on the heap", "state on disk"])
+def state_store(request, settings):
+    with settings(request.param):
+        yield
+
+
+def test_a_redelivered_change_counts_once(spark, run, state_store):
     def change(change_id, changed_at, delay, **values):
         return record("l", change_id=change_id, changed_at=changed_at, arrived_at=changed_at + delay, **values)
 
