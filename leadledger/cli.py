@@ -24,6 +24,7 @@ from leadledger.plans.history import History, sources_with_feed
 from leadledger.queries.registry import QUERIES
 from leadledger.schemas import HISTORY, LEAD_FEED, RULES
 from leadledger.session import build_session
+from leadledger.sources.catalog import serve_per_business
 from leadledger.sources.database import Database, extract_sources
 from leadledger.sources.files import read_files
 from leadledger.sources.tables import Sources
@@ -42,6 +43,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command and return its exit status. What the audits found is printed as JSON."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         outcome = options.command(spark or build_session(options.master), options)
     except LedgerError as refusal:
@@ -58,6 +60,12 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     return _history(spark, options).refresh(_sources(spark, options), options.run_time, options.business)
 
 
+def preview(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Count the keys that a refresh would insert, update and delete, without publishing anything."""
+    plan = _history(spark, options).preview(_sources(spark, options), options.run_time, options.business)
+    print(json.dumps(dict(sorted(plan.groupBy("action").count().collect()))))
+
+
 def catch_up(spark: SparkSession, options: argparse.Namespace) -> Outcome | None:
     """Make up the daily refreshes of a range of days that are not yet published."""
     feed = read_files(spark, options.feed, LEAD_FEED)
@@ -89,6 +97,11 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> None:
     maintenance.compact(_published(spark, options).table)
 
 
+def serve(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Point a catalog view, and one view per business, at the latest release of the history."""
+    serve_per_business(_published(spark, options).table, options.view)
+
+
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query, and write its result to a new folder or show its first rows."""
     result = QUERIES[options.name](spark, options.tables)
@@ -141,11 +154,13 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     add(refresh, history, build, chosen, moment)
+    add(preview, history, build, chosen, moment)
     add(catch_up, history, build, days).add_argument("--feed", required=True, help="Parquet files of lead changes")
     add(backfill, history, build, chosen, days)
     add(restate, history, build, chosen, moment)
     add(audit, history, chosen).add_argument("--audit", action="append", choices=AUDITS, help="default: all")
     add(compact, history)
+    add(serve, history).add_argument("--view", required=True, help="name of the view, and prefix of the others")
     queries = add(query)
     queries.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
     queries.add_argument("--tables", required=True, help="folder of Parquet tables")

@@ -71,6 +71,9 @@ class History:
 
         On an empty history this is the first load. Repeating a run changes nothing; if the sources
         have changed in between, or a later run is stored, it raises ``StaleChangeError``.
+
+        ``invoices_as_of`` sets a limit for the invoices other than the run time. ``already_blocked``
+        adds to the outcome the businesses that the caller has ruled out beforehand.
         """
         run_time = self._require_not_before_latest_run(run_time)
         stored = self.read(businesses) if self.table.has_rows else None
@@ -84,6 +87,11 @@ class History:
             candidate = scd2.apply_changes(stored, changes, scd2.CONTACT_LEADS, run_time)
         return self._publish(candidate, run_time, businesses, already_blocked)
 
+    def preview(self, sources: Sources, run_time: datetime, businesses: Collection[str] | None = None) -> DataFrame:
+        """The :func:`change_plan` of a refresh, before its audits. Nothing is published."""
+        stored = self.read(businesses)
+        return change_plan(stored, build_snapshot(sources.only(businesses), run_time, stored, self.model))
+
     def catch_up(
         self, sources_at: Callable[[datetime], Sources], run_times: Iterable[datetime]
     ) -> dict[datetime, Outcome]:

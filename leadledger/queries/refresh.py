@@ -7,9 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from leadledger.operators.snapshot import build_snapshot
 from leadledger.plans import maintenance
-from leadledger.plans.history import History, change_plan, sources_with_feed
+from leadledger.plans.history import History, sources_with_feed
 from leadledger.plans.lead_carry import refresh_with_lead_carry
 from leadledger.queries import inputs
 from leadledger.queries.inputs import FIRST_RUN_DAY, LAST_RUN_DAY, LATER_RUNS, RUN_TIME
@@ -97,10 +96,11 @@ def history_restate(
     return history.read()
 
 
-def history_change_plan(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def history_change_plan(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, target: str | None = None
+) -> DataFrame:
     """Preview a refresh: the keys that it would insert, update or close. Nothing is published."""
-    stored = inputs.stored_history(spark, data_dir)
-    return change_plan(stored, build_snapshot(Sources.read(spark, data_dir), run_time, stored))
+    return _take_over(spark, data_dir, target).preview(Sources.read(spark, data_dir), run_time)
 
 
 def evolve_history(

@@ -19,7 +19,7 @@ from leadledger.sources.workspace import new_folder
 
 def schema_location(spark: SparkSession, schema: str) -> str:
     """The folder in which a catalog schema keeps its tables. A missing schema is created in the shared folder."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_text(new_folder(spark, schema))}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} {_location(spark, new_folder(spark, schema))}")
     return unquote(spark.catalog.getDatabase(schema).locationUri)
 
 
@@ -37,7 +37,7 @@ def register_table(
     Calling it again for the same table makes partition folders visible that were added since.
     """
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    definition = f"({schema.toNullable().toDDL()}) USING parquet {partitioning} LOCATION {_text(folder)}"
+    definition = f"({schema.toNullable().toDDL()}) USING parquet {partitioning} {_location(spark, folder)}"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
     if partition_by and filesystem.list_names(spark, folder):
         spark.catalog.recoverPartitions(name)
@@ -56,14 +56,14 @@ def append_missing(rows: DataFrame, name: str, folder: str, partition_by: str) -
 
     The table is created if need be, and earlier files are never rewritten. Repeated rows are
     compared by count, so a load that is retried, even after a partial write, doubles nothing.
+    The column ``partition_by`` may not be null.
     """
     stored = register_table(rows.sparkSession, name, folder, rows.schema, [partition_by])
     rows = rows.select(*stored.columns)
     shared = [value for (value,) in stored.select(partition_by).intersect(rows.select(partition_by)).collect()]
     if shared:
-        partition = rows[partition_by].isin(shared).eqNullSafe(True) | (rows[partition_by].isNull() & (None in shared))
-        again = rows.where(partition)
-        rows = rows.where(~partition).union(again.exceptAll(stored))
+        loaded_before = rows[partition_by].isin(shared)
+        rows = rows.where(~loaded_before).union(rows.where(loaded_before).exceptAll(stored))
     rows.hint("rebalance", partition_by).write.insertInto(name)
     return rows.sparkSession.table(name)
 
@@ -75,31 +75,35 @@ def create_current_view(spark: SparkSession, view: str, history_table: str) -> D
     return spark.table(view)
 
 
-def serve_per_business(table: BusinessTable, name: str, businesses: Iterable[str]) -> None:
+def serve_per_business(table: BusinessTable, name: str, businesses: Iterable[str] = ()) -> None:
     """Point the view ``name`` at the table's latest release, and give each business a view ``<name>_<slug>``.
 
+    That covers the businesses that have rows, and any further ``businesses``, whose views are empty.
+
     Each business's view reads only that business's folder. All go through the one view ``name``,
-    so a later release reaches them in a single step.
+    so a later release reaches them in a single step. The tables ``<name>__*`` behind earlier releases
+    stay in the catalog for readers that still use them.
     """
     spark, release = table.spark, table.release
     release_table = f"{name}__{uuid.uuid4().hex}"
     definition = columns(release.schema, **{BUSINESS_FOLDER: TEXT}).toDDL()
     spark.sql(
         f"CREATE TABLE {release_table} ({definition}) USING parquet "
-        f"PARTITIONED BY ({BUSINESS_FOLDER}) LOCATION {_text(table.root)}"
+        f"PARTITIONED BY ({BUSINESS_FOLDER}) {_location(spark, table.root)}"
     )
     partitions = [
-        f"PARTITION ({BUSINESS_FOLDER} = '{slug}') LOCATION {_text(f'{table.root}/{path}')}"
+        f"PARTITION ({BUSINESS_FOLDER} = '{slug}') {_location(spark, f'{table.root}/{path}')}"
         for slug, path in release.parts.items()
     ]
     if partitions:
         spark.sql(f"ALTER TABLE {release_table} ADD {' '.join(partitions)}")
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {release_table}")
-    for slug in map(slug_of, businesses):
+    for slug in sorted({*release.parts, *map(slug_of, businesses)}):
         own_rows = f"SELECT * EXCEPT ({BUSINESS_FOLDER}) FROM {name} WHERE {BUSINESS_FOLDER} = '{slug}'"
         spark.sql(f"CREATE OR REPLACE VIEW {name}_{slug} AS {own_rows}")
 
 
-def _text(value: str) -> str:
-    """The value as a SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _location(spark: SparkSession, folder: str) -> str:
+    """A ``LOCATION`` clause. The path is made absolute, or the catalog would look for it in its own warehouse."""
+    escaped = filesystem.qualified(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"

@@ -5,6 +5,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and an absolute path."""
+    files, path = _locate(spark, location)
+    return files.makeQualified(path).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the folder's visible entries, sorted. A missing folder has none."""
     files, path = _locate(spark, folder)

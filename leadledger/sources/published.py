@@ -7,6 +7,7 @@ readable.
 """
 
 import json
+import logging
 import posixpath
 import uuid
 from collections.abc import Collection, Mapping
@@ -22,6 +23,8 @@ from leadledger.operators.records import tenant_filter
 from leadledger.operators.relational import conform
 from leadledger.sources import filesystem
 
+log = logging.getLogger(__name__)
+
 # The partition column of per-business folders. It holds the business's slug.
 BUSINESS_FOLDER = "business"
 
@@ -81,6 +84,7 @@ class PublishedTable:
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"Another job has published {taken}") from None
         self.release = release
+        log.info("Published release %d of %s with %d part(s)", release.number, self.root, len(parts))
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Publish ``rows``, with their schema, in place of the table. They may be derived from it."""

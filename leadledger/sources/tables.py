@@ -21,9 +21,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def with_declared_columns(table: DataFrame, name: str) -> DataFrame:
-    """The table's declared columns. Raises ``SchemaError`` if one is missing or has another type."""
-    found = dict(table.dtypes)
+def require_declared_columns(table: DataFrame, name: str) -> None:
+    """Raise ``SchemaError`` if a declared column is missing or has another type. Times need not carry a zone."""
+    found = {column: kind.removesuffix("_ntz") for column, kind in table.dtypes}
     problems = [
         f"{field.name} is {found.get(field.name, 'missing')}, expected {field.dataType.simpleString()}"
         for field in TABLES[name]
@@ -31,7 +31,6 @@ def with_declared_columns(table: DataFrame, name: str) -> DataFrame:
     ]
     if problems:
         raise SchemaError(f"{name}: {'; '.join(problems)}")
-    return table.select(*TABLES[name].names)
 
 
 @dataclass(frozen=True)
@@ -51,8 +50,9 @@ class Sources:
     @classmethod
     def read_strictly(cls, spark: SparkSession, data_dir: str) -> Self:
         """Read the sources from a folder, after checking the stored columns against the declared ones."""
-        stored = {table.name: spark.read.parquet(table_path(data_dir, table.name)) for table in fields(cls)}
-        return cls(*(with_declared_columns(rows, name) for name, rows in stored.items()))
+        for table in fields(cls):
+            require_declared_columns(spark.read.parquet(table_path(data_dir, table.name)), table.name)
+        return cls.read(spark, data_dir)
 
     def only(self, businesses: Collection[str] | None) -> Self:
         """The sources of the chosen businesses, or of all for ``None``.

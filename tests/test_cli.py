@@ -1,9 +1,10 @@
 import json
+import os
 
 from leadledger import cli
 from leadledger.plans.history import History
 from tests import brute_force
-from tests.support import RUN, bag, day, dicts, record, write_tables
+from tests.support import RUN, bag, day, dicts, frame, record, write_tables
 
 TABLES = {"contacts": [record("c", name="Ann")], "leads": [record("l", name="Ann")]}
 
@@ -35,6 +36,20 @@ def test_catching_up_continues_a_backfill(spark, tmp_path):
     assert versions == {("ann", day(-2), day(1)), ("bo", day(1), None)}
 
 
+def test_a_preview_publishes_nothing(spark, tmp_path, capsys):
+    job = ["--history", str(tmp_path / "history"), "--sources", write_tables(tmp_path, **TABLES)]
+    assert cli.main(["preview", *job, "--run-time", "2024-02-01T13:00"], spark) == cli.SUCCEEDED
+    assert json.loads(capsys.readouterr().out) == {"insert": 1}
+    assert not (tmp_path / "history").exists()
+
+
+def test_serving_gives_each_business_a_view_even_from_a_relative_path(spark, tmp_path):
+    versions = brute_force.refresh(TABLES, [], RUN)
+    History.at(spark, str(tmp_path)).table.replace(frame(spark, "match_history", versions))
+    assert cli.main(["serve", "--history", os.path.relpath(tmp_path), "--view", "served"], spark) == cli.SUCCEEDED
+    assert bag(dicts(spark.table("served_b"))) == bag(versions)
+
+
 def test_a_query_writes_its_result(spark, tmp_path):
     output = str(tmp_path / "result")
     arguments = ["query", "normalize_leads", "--tables", write_tables(tmp_path, **TABLES), "--output", output]

@@ -127,8 +127,12 @@ def test_backfill_equals_refreshing_day_by_day(spark, odd, tmp_path):
     assert bag(dicts(found)) == bag(expected)
 
 
-def test_carrying_by_lead_reports_and_publishes_what_the_full_product_would(spark, data_dir, tables, tmp_path):
-    report = refresh.history_refresh_lead_carry(spark, data_dir, target=str(tmp_path))
+def test_carrying_by_lead_reports_and_publishes_what_the_full_product_would(spark, tables, tmp_path):
+    # This business has no placeholder, so it passes the audits with its carried pairs.
+    all_matched = {"contacts": CONTACTS[:2], "leads": LEADS, "match_history": brute_force.refresh(SMALL, [], day(-1))}
+    tables = {name: rows + all_matched.get(name, []) for name, rows in tables.items()}
+    target = str(tmp_path / "history")
+    report = refresh.history_refresh_lead_carry(spark, write_tables(tmp_path, **tables), target=target)
 
     stored = tables["match_history"]
     wanted = brute_force.snapshot(tables, RUN, stored, carry="lead")
@@ -145,7 +149,7 @@ def test_carrying_by_lead_reports_and_publishes_what_the_full_product_would(spar
     lines = [line(business) for business in {row["business_id"] for row in tables["contacts"] + stored}]
     assert any(carried and published for _, _, carried, _, _, published in lines)
     assert tuples(report) == Counter(lines)
-    assert bag(dicts(History.at(spark, str(tmp_path)).read())) == bag(brute_force.refresh(tables, stored, RUN, "lead"))
+    assert bag(dicts(History.at(spark, target).read())) == bag(brute_force.refresh(tables, stored, RUN, "lead"))
 
 
 def test_each_audit_catches_its_own_faults(spark):
@@ -190,6 +194,7 @@ def test_migration_warns_or_refuses_and_leaves_the_old_release_readable(spark, t
 
     with pytest.raises(SchemaError, match="contact_name is dropped"):
         maintenance.evolve(table, refresh.EVOLVED_HISTORY, on_destructive="error")
+    caplog.clear()
     with caplog.at_level(logging.WARNING):
         changes = maintenance.evolve(table, refresh.EVOLVED_HISTORY)
 

@@ -3,6 +3,8 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,14 +12,15 @@ from leadledger.errors import ConcurrentWriteError, LedgerError, SchemaError
 from leadledger.functions.keys import slug_of
 from leadledger.operators.records import live_leads
 from leadledger.queries import audits, lake
-from leadledger.schemas import HISTORY, LONG, TEXT, columns
+from leadledger.schemas import HISTORY, LEADS, LONG, TEXT, columns
 from leadledger.sources import catalog, workspace
 from leadledger.sources.database import Database, extract_sources
 from leadledger.sources.files import read_files
 from leadledger.sources.published import BusinessTable, PublishedTable
+from leadledger.sources.tables import Sources
 from tests import odd_tables
 from tests.odd_tables import BUSINESS_IDS
-from tests.support import bag, dicts, final_plan, frame, tuples, write_tables
+from tests.support import RUN, arrow_table, bag, dicts, final_plan, frame, record, tuples, write_tables
 
 NUMBERED = columns(business_id=TEXT, number=LONG)
 
@@ -48,6 +51,14 @@ def test_a_source_with_wrong_columns_is_refused(spark, tmp_path):
         audits.source_validation(spark, str(tmp_path))
 
 
+def test_times_without_a_zone_are_read_as_utc(spark, tmp_path, settings):
+    leads = arrow_table(LEADS, [record("l", created_at=RUN)])
+    naive = leads.drop_columns("created_at").append_column("created_at", leads["created_at"].cast(pa.timestamp("us")))
+    pq.write_table(naive, f"{write_tables(tmp_path)}/leads.parquet")
+    with settings({"spark.sql.session.timeZone": "Australia/Sydney"}):
+        assert dicts(Sources.read_strictly(spark, str(tmp_path)).leads) == leads.to_pylist()
+
+
 @pytest.fixture(scope="module")
 def database(spark, odd):
     """The four sources in an embedded database, which runs inside Spark's JVM and opens no port."""
