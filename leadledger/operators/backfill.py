@@ -23,7 +23,7 @@ from leadledger.operators.matching import lead_seniority, match_pairs
 from leadledger.operators.records import normalize_leads
 from leadledger.operators.relational import conform, require_keys, union_all
 from leadledger.operators.snapshot import STANDARD, Model, has_ambiguous_ids, require_source_keys
-from leadledger.schemas import CONTACT_KEY, FIRST_MATCH, HISTORY, LEAD_KEY, PAIR_KEY
+from leadledger.schemas import CONTACT_KEY, FIRST_MATCH, LEAD_KEY, PAIR_KEY, versioned
 from leadledger.sources.tables import Sources
 from leadledger.sources.workspace import materialize
 
@@ -73,7 +73,8 @@ def backfill_history(sources: Sources, first_day: date, last_day: date, model: M
         require_keys({"history": spans.select(*PAIR_KEY, "surrogate_id").distinct()}, ["surrogate_id"])
 
     profiles = contacts.join(_first_sale_steps(sources, model, runs, last_day), list(CONTACT_KEY), "left")
-    return _cut_into_versions(lookup_join(spans, profiles, CONTACT_KEY), runs)
+    versions = _cut_into_versions(lookup_join(spans, profiles, CONTACT_KEY), runs)
+    return conform(versions, versioned(model.schema))
 
 
 def _spells_as_first_lead(pairs: DataFrame) -> DataFrame:
@@ -133,12 +134,11 @@ def _cut_into_versions(spans: DataFrame, runs: _Runs) -> DataFrame:
         "valid_from": _run_time(opened),
         "valid_to": F.when(closed < runs.end, _run_time(closed)),
     }
-    versions = (
+    return (
         spans.withColumn("cuts", F.sort_array(F.array_union(F.array("start"), inside)))
         .select("*", F.posexplode("cuts").alias("position", "opened"))
         .withColumns(values)
     )
-    return conform(versions, HISTORY)
 
 
 def _run_time(run: Column) -> Column:

@@ -4,14 +4,14 @@ Both work the same way. A part of the graph with at most ``TASK_EDGES`` edges is
 task, where long chains cost nothing. Larger parts are shrunk by distributed steps until they fit.
 No edge joins two businesses, so the businesses are the first parts.
 
-The task functions are nested so that they are shipped by value: executors need NumPy and pandas,
+The task functions are nested so that they are shipped by value: executors need NumPy and PyArrow,
 but not this package.
 """
 
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,18 +92,19 @@ def _components(edges: DataFrame, depth: int) -> DataFrame:
 
 
 def _components_in_tasks(edges: DataFrame) -> DataFrame:
-    def label(graph: pd.DataFrame) -> pd.DataFrame:
-        codes, nodes = pd.factorize(np.concatenate([graph["a"], graph["b"]]))
-        a, b = np.split(codes, 2)
+    def label(graph: pa.Table) -> pa.Table:
+        ends = pa.chunked_array([*graph["a"].chunks, *graph["b"].chunks]).combine_chunks().dictionary_encode()
+        nodes, (a, b) = ends.dictionary, np.split(ends.indices.to_numpy(), 2)
         root = np.arange(len(nodes))
         while (apart := root[a] != root[b]).any():
             a, b = root[a[apart]], root[b[apart]]
             np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
             while ((above := root[root]) != root).any():
                 root = above
-        return pd.DataFrame({"business_id": graph["business_id"].iat[0], "node": nodes, "component": nodes[root]})
+        business_id = pa.repeat(graph["business_id"][0], len(nodes))
+        return pa.table({"business_id": business_id, "node": nodes, "component": nodes.take(root)})
 
-    return edges.groupBy("business_id").applyInPandas(label, "business_id string, node string, component string")
+    return edges.groupBy("business_id").applyInArrow(label, "business_id string, node string, component string")
 
 
 def _settle_some(pairs: DataFrame, part: Sequence[str]) -> DataFrame:
@@ -130,11 +131,11 @@ def _with_component(pairs: DataFrame) -> DataFrame:
 def _match_in_tasks(pairs: DataFrame, part: Sequence[str]) -> DataFrame:
     part = list(part)
 
-    def keep_free_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def keep_free_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, contacts, leads = None, set(), set()
         for batch in batches:
             kept = np.zeros(len(batch), dtype=bool)
-            columns = (batch[name] for name in ("contact_id", "lead_id", *part))
+            columns = (batch[name].to_pylist() for name in ("contact_id", "lead_id", *part))
             for row, (contact, lead, *where) in enumerate(zip(*columns)):
                 if where != current:
                     current, contacts, leads = where, set(), set()
@@ -142,7 +143,7 @@ def _match_in_tasks(pairs: DataFrame, part: Sequence[str]) -> DataFrame:
                     kept[row] = True
                     contacts.add(contact)
                     leads.add(lead)
-            yield batch[kept]
+            yield batch.filter(kept)
 
     ordered = pairs.repartition(*part).sortWithinPartitions(*part, "priority").select(*part, "contact_id", "lead_id")
-    return ordered.mapInPandas(keep_free_pairs, ordered.schema).select(*PAIR_KEY)
+    return ordered.mapInArrow(keep_free_pairs, ordered.schema).select(*PAIR_KEY)

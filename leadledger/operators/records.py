@@ -14,6 +14,8 @@ NAME_FORMS = ("nullif(contact_name, '')", "nullif(contact_first_name || ' ' || c
 
 def tenant_filter(rows: DataFrame, businesses: Collection[str] | None, id_column: str = "business_id") -> DataFrame:
     """The rows of the chosen businesses, or all rows for ``None``."""
+    if isinstance(businesses, str):
+        raise TypeError("businesses must be a collection of ids, not a single id")
     return rows if businesses is None else rows.where(F.col(id_column).isin(list(businesses)))
 
 

@@ -4,9 +4,11 @@ A history has a snapshot's columns, then ``valid_from`` (inclusive) and ``valid_
 null while the version is open). Closed versions never change.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +20,6 @@ from leadledger.operators.intervals import NEVER, merge_intervals, validity_micr
 from leadledger.operators.joins import lookup_join
 from leadledger.operators.ordered import by_group_size
 from leadledger.operators.relational import distinct_rows, union_all
-from leadledger.schemas import SNAPSHOT
 from leadledger.sources.workspace import materialize
 
 VALIDITY = ("valid_from", "valid_to")
@@ -39,14 +40,16 @@ class Dimension:
     close_missing: bool = True
     scope: tuple[str, ...] = ("business_id",)
 
+    @classmethod
+    def tracking_all(cls, key: tuple[str, ...], columns: Iterable[str]) -> Self:
+        """The dimension in which every column outside the key is tracked."""
+        return cls(key, tuple(name for name in columns if name not in key))
+
     def tracked_values(self) -> Column:
         """The tracked columns as one struct, in which null equals null."""
         return F.expr(f"struct({', '.join(f'`{name}`' for name in self.tracked)})")
 
 
-CONTACT_LEADS = Dimension(("surrogate_id",), tuple(name for name in SNAPSHOT.names if name != "surrogate_id"))
-
-
 def current_rows(history: DataFrame) -> DataFrame:
     """The open versions."""
     return history.where(F.col("valid_to").isNull())

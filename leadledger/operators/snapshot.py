@@ -6,6 +6,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leadledger.functions.keys import KEY_SEPARATOR, surrogate_key
 from leadledger.functions.rules import NUMBERS, NumberRule
@@ -30,6 +31,7 @@ class Model:
     ``carry`` says what becomes of an earlier match that no longer holds: ``"pair"`` keeps that
     pair with false flags, and ``"lead"`` pairs its lead with every contact of the business.
     ``contactable_only`` leaves out contacts that have no email, phone or mobile.
+    ``schema`` gives the output columns, which may be any of a cleaned contact's or lead's.
     """
 
     rules: tuple[str, ...] = RULES
@@ -37,6 +39,7 @@ class Model:
     sales: SaleRule = SALES
     carry: Literal["pair", "lead"] = "pair"
     contactable_only: bool = False
+    schema: StructType = SNAPSHOT
 
     def __post_init__(self) -> None:
         if not self.rules or not set(self.rules) <= set(RULES):
@@ -87,7 +90,7 @@ def build_snapshot(
 
     pair_rows = mark_first_match(lookup_join(links, leads, LEAD_KEY), profiles)
     unmatched = profiles.where(F.col("first_lead_id").isNull())
-    snapshot = union_branches(pair_rows, placeholder_contacts(unmatched, leads, history))
+    snapshot = union_branches(pair_rows, placeholder_contacts(unmatched, leads, history), model.schema)
 
     if keys_may_collide:
         require_keys({"snapshot": snapshot}, ["surrogate_id"])
@@ -101,10 +104,10 @@ def placeholder_contacts(unmatched: DataFrame, leads: DataFrame, history: DataFr
     return lookup_join(unmatched, distinct_rows(leads, ["business_id"]), ["business_id"], "left_semi")
 
 
-def union_branches(pair_rows: DataFrame, placeholders: DataFrame) -> DataFrame:
+def union_branches(pair_rows: DataFrame, placeholders: DataFrame, schema: StructType = SNAPSHOT) -> DataFrame:
     """Pair rows and placeholders as one keyed snapshot. A placeholder's lead columns and flags are null."""
     rows = union_all([pair_rows, placeholders]).withColumn("surrogate_id", surrogate_key(*PAIR_KEY))
-    return conform(rows, SNAPSHOT)
+    return conform(rows, schema)
 
 
 def require_source_keys(sources: Sources) -> None:

@@ -9,7 +9,7 @@ from leadledger.functions.times import run_time_on
 from leadledger.operators import identity, scd2
 from leadledger.operators.lead_changes import latest_changes
 from leadledger.operators.relational import conform, require_keys
-from leadledger.schemas import CONTACTS, LEADS, LONG, RECORD_KEY, TEXT, TIME, columns
+from leadledger.schemas import CONTACTS, LEADS, LONG, RECORD_KEY, TEXT, TIME, columns, versioned
 from leadledger.sources.published import BusinessTable, PublishedTable
 from leadledger.sources.workspace import materialize, scratch_scope
 
@@ -29,7 +29,7 @@ def extracts_as_snapshots(extracts: DataFrame, dimension: scd2.Dimension, *untra
 def contact_versions_table(spark: SparkSession, root: str, dimension: scd2.Dimension, *untracked: str) -> BusinessTable:
     """The table at ``root`` that holds the history of such snapshots."""
     values = {name: CONTACTS[name].dataType for name in (*dimension.key, *dimension.tracked, *untracked)}
-    return BusinessTable(spark, root, columns(**values, valid_from=TIME, valid_to=TIME))
+    return BusinessTable(spark, root, versioned(columns(**values)))
 
 
 @scratch_scope()

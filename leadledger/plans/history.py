@@ -7,6 +7,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leadledger.errors import StaleChangeError
 from leadledger.functions.times import as_utc, daily_run, instant
@@ -17,7 +18,7 @@ from leadledger.operators.lead_changes import apply_feed
 from leadledger.operators.relational import total
 from leadledger.operators.snapshot import STANDARD, Model, build_snapshot
 from leadledger.plans.gate import Outcome, Violations, publish_audited, run_audits
-from leadledger.schemas import HISTORY, PAIR_KEY
+from leadledger.schemas import PAIR_KEY, versioned
 from leadledger.sources.published import BusinessTable
 from leadledger.sources.tables import Sources
 from leadledger.sources.workspace import materialize, scratch_scope
@@ -38,7 +39,7 @@ class History:
     @classmethod
     def at(cls, spark: SparkSession, root: str, seed: DataFrame | None = None, model: Model = STANDARD) -> Self:
         """The history stored at ``root``. Until it is first published, it is ``seed``, or else empty."""
-        return cls(BusinessTable(spark, root, HISTORY, seed), model)
+        return cls(BusinessTable(spark, root, versioned(model.schema), seed), model)
 
     def read(self, businesses: Collection[str] | None = None) -> DataFrame:
         """All stored versions of the chosen businesses, open and closed."""
@@ -77,20 +78,20 @@ class History:
         """
         run_time = self._require_not_before_latest_run(run_time)
         stored = self.read(businesses) if self.table.has_rows else None
-        snapshot = build_snapshot(sources.only(businesses), invoices_as_of or run_time, stored, self.model)
+        snapshot = build_snapshot(sources.only(businesses), invoices_as_of or run_time, stored, self._model_for_table)
         if stored is None:
             candidate = scd2.open_versions(snapshot, run_time)
         else:
-            changes = scd2.find_changes(stored, snapshot, scd2.CONTACT_LEADS)
+            changes = scd2.find_changes(stored, snapshot, _versioning(snapshot))
             if run_time == self.latest_run:
                 _require_plain_repeat(stored, changes, run_time)
-            candidate = scd2.apply_changes(stored, changes, scd2.CONTACT_LEADS, run_time)
+            candidate = scd2.apply_changes(stored, changes, _versioning(snapshot), run_time)
         return self._publish(candidate, run_time, businesses, already_blocked)
 
     def preview(self, sources: Sources, run_time: datetime, businesses: Collection[str] | None = None) -> DataFrame:
         """The :func:`change_plan` of a refresh, before its audits. Nothing is published."""
         stored = self.read(businesses)
-        return change_plan(stored, build_snapshot(sources.only(businesses), run_time, stored, self.model))
+        return change_plan(stored, build_snapshot(sources.only(businesses), run_time, stored, self._model_for_table))
 
     def catch_up(
         self, sources_at: Callable[[datetime], Sources], run_times: Iterable[datetime]
@@ -107,7 +108,7 @@ class History:
         self, sources: Sources, first_day: date, last_day: date, businesses: Collection[str] | None = None
     ) -> Outcome:
         """Replace the chosen businesses' history by the one that daily runs over these days would have built."""
-        candidate = backfill_history(sources.only(businesses), first_day, last_day, self.model)
+        candidate = backfill_history(sources.only(businesses), first_day, last_day, self._model_for_table)
         return self._publish(candidate, daily_run(last_day), businesses)
 
     def damaged_businesses(self) -> list[str]:
@@ -117,9 +118,15 @@ class History:
     @scratch_scope()
     def restate(self, sources: Sources, run_time: datetime, businesses: Collection[str] | None) -> Outcome:
         """Discard the chosen businesses' versions, and start their history anew at ``run_time``."""
-        snapshot = build_snapshot(sources.only(businesses), run_time, None, self.model)
+        snapshot = build_snapshot(sources.only(businesses), run_time, None, self._model_for_table)
         return self._publish(scd2.open_versions(snapshot, run_time), as_utc(run_time), businesses)
 
+    @property
+    def _model_for_table(self) -> Model:
+        """The model with the table's present columns, so that the jobs carry on after a migration."""
+        values = [field for field in self.table.release.schema if field.name not in scd2.VALIDITY]
+        return replace(self.model, schema=StructType(values))
+
     def _publish(
         self,
         candidate: DataFrame,
@@ -157,7 +164,7 @@ def change_plan(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
     """
     action = "CASE WHEN open_rows = 0 THEN 'insert' WHEN wanted THEN 'update' ELSE 'delete' END AS action"
     return (
-        scd2.compare(stored, snapshot, scd2.CONTACT_LEADS)
+        scd2.compare(stored, snapshot, _versioning(snapshot))
         .groupBy(*PAIR_KEY)
         .agg(
             F.expr("sum(if(wanted, 0, open_rows)) AS rows_closed"),
@@ -170,6 +177,10 @@ def change_plan(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
     )
 
 
+def _versioning(snapshot: DataFrame) -> scd2.Dimension:
+    return scd2.Dimension.tracking_all(("surrogate_id",), snapshot.columns)
+
+
 def _require_plain_repeat(stored: DataFrame, changes: DataFrame, run_time: datetime) -> None:
     """A business that already has changes stamped with this run time may not get further ones."""
     stamped = stored.where(F.greatest(*scd2.VALIDITY) == instant(run_time)).select("business_id").distinct()

@@ -19,7 +19,7 @@ from leadledger.sources.workspace import new_folder
 # Only the ways to reach a contact are tracked, and a contact that an extract lacks stays open.
 CONTACT_CHANNELS = scd2.Dimension(RECORD_KEY, ("email", "phone", "mobile"), close_missing=False)
 
-LEAD_VERSIONS = scd2.Dimension(RECORD_KEY, tuple(name for name in LEADS.names if name not in RECORD_KEY))
+LEAD_VERSIONS = scd2.Dimension.tracking_all(RECORD_KEY, LEADS.names)
 
 
 def daily_replay(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -19,6 +19,11 @@ def columns(base: StructType | None = None, /, **types: DataType) -> StructType:
     return StructType([*(base or ()), *(StructField(name, kind) for name, kind in types.items())])
 
 
+def versioned(values: StructType) -> StructType:
+    """The schema of a type-2 history of rows with these columns."""
+    return columns(values, valid_from=TIME, valid_to=TIME)
+
+
 RECORD_KEY = ("business_id", "id")
 CONTACT_KEY = ("business_id", "contact_id")
 LEAD_KEY = ("business_id", "lead_id")
@@ -104,7 +109,7 @@ SNAPSHOT = columns(
     **dict.fromkeys(FLAGS, FLAG),
 )
 
-HISTORY = columns(SNAPSHOT, valid_from=TIME, valid_to=TIME)
+HISTORY = versioned(SNAPSHOT)
 
 TABLES = {
     "businesses": BUSINESSES,

@@ -203,3 +203,20 @@ def test_migration_warns_or_refuses_and_leaves_the_old_release_readable(spark, t
     assert [message.split(": ")[-1] for message in caplog.messages] == destructive
     assert History.at(spark, str(tmp_path)).read().schema == refresh.EVOLVED_HISTORY
     assert bag(dicts(old_reader.read())) == bag(FIRST_LOAD)
+
+
+def test_refreshes_follow_a_migrated_schema(spark, tmp_path):
+    history = History.at(spark, str(tmp_path), seed=frame(spark, HISTORY, FIRST_LOAD))
+    maintenance.evolve(history.table, refresh.EVOLVED_HISTORY)
+    history.refresh(sources(spark, **SMALL), day(1))
+
+    # Only the two dated leads gain a value in the added column, and with it a version.
+    expected = [("l1", None, day(1)), ("l1", day(-5), None), ("l2", None, day(1)), ("l2", day(-9), None)]
+    expected += [("l3", None, None), (None, None, None)]
+    assert history.read().schema == refresh.EVOLVED_HISTORY
+    assert tuples(history.read().select("lead_id", "lead_created_at", "valid_to")) == Counter(expected)
+
+
+def test_a_single_id_is_not_taken_for_a_list_of_businesses(spark, tmp_path):
+    with pytest.raises(TypeError):
+        History.at(spark, str(tmp_path)).restate(sources(spark, **SMALL), RUN, "acme")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from leadledger.operators.intervals import NEVER, best_covering, merge_intervals
 from leadledger.operators.joins import lookup_join, tiled_join
 from leadledger.operators.ordered import by_group_size, over_earlier_rows
-from leadledger.settings import JOIN_BAND_ROWS
+from leadledger.settings import JOIN_BAND_ROWS, WINDOW_GROUP_ROWS
 from tests.support import final_plan, frame, tuples
 
 few_examples = hypothesis_settings(
@@ -52,14 +52,18 @@ def test_spark_can_split_a_lookup_join_between_two_aggregations_on_its_key(spark
         assert "skew=true" in final_plan(joined)
 
 
-def test_a_sample_tells_large_groups_from_small_ones(spark):
-    rows = spark.range(600_000).selectExpr("id % 100 AS even", "if(id % 3 = 0, 0, id) AS skewed")
+def test_a_sample_tells_large_groups_from_small_ones(spark, settings):
+    rows = spark.range(600_000).selectExpr(
+        "id % 100 AS even", "if(id % 3 = 0, 0, id) AS skewed", "id % 20000 AS too_many_to_list"
+    )
 
     def count(part, sliced):
         return part.agg(F.lit(sliced), F.count("*")).toDF("sliced", "rows")
 
     assert tuples(by_group_size(count, ["skewed"], rows)) == Counter([(True, 200_000), (False, 400_000)])
     assert tuples(by_group_size(count, ["even"], rows)) == Counter([(False, 600_000)])
+    with settings({WINDOW_GROUP_ROWS.setting: 10}):
+        assert tuples(by_group_size(count, ["too_many_to_list"], rows)) == Counter([(True, 600_000)])
 
 
 @pytest.mark.parametrize("sliced", [False, True])

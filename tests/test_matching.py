@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from leadledger.errors import InvalidKeyError
 from leadledger.functions.rules import NumberRule
-from leadledger.operators import identity, matching, pair_counts
+from leadledger.operators import identity, matching, pair_counts, similarity
 from leadledger.operators.records import normalize_contacts, normalize_leads
 from leadledger.operators.relational import conform
 from leadledger.operators.snapshot import Model, build_snapshot
@@ -87,7 +87,7 @@ def test_null_and_repeated_keys_are_refused(spark, contacts, leads, table):
 
 
 class TestOneValueSharedByAllRecords:
-    """Listing these 900 million pairs would take hours, so passing shows that they are never listed."""
+    """Listing these 900 million pairs would not finish, so passing shows that they are never listed."""
 
     RECORDS = 30_000
 
@@ -109,6 +109,15 @@ class TestOneValueSharedByAllRecords:
         lost = match_quality.rule_ablation(*sides).where(F.col("rule") == "name")
         assert tuples(lost) == Counter([("b", "name", self.RECORDS**2 - self.RECORDS, 0, self.RECORDS - 1)])
 
+    def test_duplicates(self, sides):
+        others = identity.duplicate_contacts(sides[0]).groupBy("other_id").count()
+        assert tuples(others) == Counter([("0", self.RECORDS - 1), ("1", 1)])
+
+    def test_equal_emails_are_not_similar(self, sides):
+        filler = F.lit("nobody@x.example")
+        contacts, leads = sides[0].withColumn("contact_email", filler), sides[1].withColumn("lead_email", filler)
+        assert similarity.similar_emails(contacts, leads).count() == 0
+
     def test_clusters(self, sides):
         clusters = identity.identity_clusters(*sides).select("cluster_id", "cluster_contacts", "cluster_leads")
         assert tuples(clusters.distinct()) == Counter([("0", self.RECORDS, self.RECORDS)])
