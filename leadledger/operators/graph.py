@@ -1,14 +1,10 @@
-"""Connected components and greedy matching on graphs of any size.
+"""Connected components of graphs of any size.
 
-Both work the same way. A part of the graph with at most ``TASK_EDGES`` edges is finished in one
-task, where long chains cost nothing. Larger parts are shrunk by distributed steps until they fit.
-No edge joins two businesses, so the businesses are the first parts.
-
-The task functions are nested so that they are shipped by value: executors need NumPy and PyArrow,
-but not this package.
+No edge joins two businesses. A business with at most ``TASK_EDGES`` edges is finished in one task,
+where long chains cost nothing. A larger one is contracted by distributed steps until it fits.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.operators.joins import lookup_join
-from leadledger.operators.ordered import with_position
-from leadledger.operators.relational import union_all
-from leadledger.schemas import CONTACT_KEY, LEAD_KEY, PAIR_KEY
 from leadledger.settings import TASK_EDGES
 from leadledger.sources.workspace import materialize
 
@@ -35,39 +28,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return _components(edges, depth=0)
 
 
-def greedy_matching(pairs: DataFrame) -> DataFrame:
-    """The keys of the pairs that remain if each, in ascending ``priority``, is kept when both its ends are free.
-
-    ``priority`` is a struct that differs between any two pairs of a business. Pass ``pairs`` materialized.
-    """
-    chosen = []
-    remaining = pairs.select(*PAIR_KEY, "priority")
-    part = ["business_id"]
-    while True:
-        small, large = _split_by_size(remaining, part)
-        chosen.append(_match_in_tasks(small, part))
-        if large is None:
-            return union_all(chosen)
-        settled = materialize(_settle_some(large, part))
-        chosen.append(settled)
-        free = lookup_join(large, settled, CONTACT_KEY, "left_anti")
-        free = lookup_join(free, settled, LEAD_KEY, "left_anti")
-        remaining = _with_component(materialize(free.select(*PAIR_KEY, "priority")))
-        part = ["business_id", "component"]
-
-
-def _split_by_size(edges: DataFrame, part: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The edges of the parts that fit in one task, and those of the other parts if there are any."""
-    limit = TASK_EDGES.of(edges.sparkSession)
-    too_large = edges.groupBy(*part).count().where(F.col("count") > limit).drop("count")
+def split_by_size(rows: DataFrame, part: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the parts that fit in one task, by an exact count, and those of the other parts if there are any."""
+    limit = TASK_EDGES.of(rows.sparkSession)
+    too_large = rows.groupBy(*part).count().where(F.col("count") > limit).drop("count")
     if too_large.isEmpty():
-        return edges, None
+        return rows, None
     too_large = materialize(too_large)
-    return lookup_join(edges, too_large, part, "left_anti"), lookup_join(edges, too_large, part, "left_semi")
+    return lookup_join(rows, too_large, part, "left_anti"), lookup_join(rows, too_large, part, "left_semi")
 
 
 def _components(edges: DataFrame, depth: int) -> DataFrame:
-    small, large = _split_by_size(materialize(edges), ["business_id"])
+    small, large = split_by_size(materialize(edges), ["business_id"])
     finished = _components_in_tasks(small)
     if large is None:
         return materialize(finished)
@@ -92,6 +64,8 @@ def _components(edges: DataFrame, depth: int) -> DataFrame:
 
 
 def _components_in_tasks(edges: DataFrame) -> DataFrame:
+    """Label each business's graph. The task function is nested so that executors need not import it."""
+
     def label(graph: pa.Table) -> pa.Table:
         ends = pa.chunked_array([*graph["a"].chunks, *graph["b"].chunks]).combine_chunks().dictionary_encode()
         nodes, (a, b) = ends.dictionary, np.split(ends.indices.to_numpy(), 2)
@@ -105,45 +79,3 @@ def _components_in_tasks(edges: DataFrame) -> DataFrame:
         return pa.table({"business_id": business_id, "node": nodes, "component": nodes.take(root)})
 
     return edges.groupBy("business_id").applyInArrow(label, "business_id string, node string, component string")
-
-
-def _settle_some(pairs: DataFrame, part: Sequence[str]) -> DataFrame:
-    """Pairs that the greedy order certainly keeps.
-
-    A pair that comes first at both of its ends is kept, which settles most of a sparse graph at
-    once. So is whatever the first pairs of a part yield on their own, which makes headway in a
-    dense block or a long chain.
-    """
-    best = F.min_by(F.struct("contact_id", "lead_id"), "priority").alias("best")
-    best_at = [pairs.groupBy(*end).agg(best).select("business_id", "best.*") for end in (CONTACT_KEY, LEAD_KEY)]
-    uncontested = best_at[0].join(best_at[1], list(PAIR_KEY))
-    queue = with_position(pairs, part, F.col("priority"), "_turn", sliced=True)
-    front = queue.where(F.col("_turn") <= TASK_EDGES.of(pairs.sparkSession))
-    return uncontested.unionByName(_match_in_tasks(front, part)).distinct()
-
-
-def _with_component(pairs: DataFrame) -> DataFrame:
-    ends = pairs.selectExpr("*", "'contact ' || contact_id AS node", "'lead ' || lead_id AS b")
-    components = connected_components(ends.selectExpr("business_id", "node AS a", "b"))
-    return materialize(lookup_join(ends, components, _NODE).drop("node", "b"))
-
-
-def _match_in_tasks(pairs: DataFrame, part: Sequence[str]) -> DataFrame:
-    part = list(part)
-
-    def keep_free_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, contacts, leads = None, set(), set()
-        for batch in batches:
-            kept = np.zeros(len(batch), dtype=bool)
-            columns = (batch[name].to_pylist() for name in ("contact_id", "lead_id", *part))
-            for row, (contact, lead, *where) in enumerate(zip(*columns)):
-                if where != current:
-                    current, contacts, leads = where, set(), set()
-                if contact not in contacts and lead not in leads:
-                    kept[row] = True
-                    contacts.add(contact)
-                    leads.add(lead)
-            yield batch.filter(kept)
-
-    ordered = pairs.repartition(*part).sortWithinPartitions(*part, "priority").select(*part, "contact_id", "lead_id")
-    return ordered.mapInArrow(keep_free_pairs, ordered.schema).select(*PAIR_KEY)

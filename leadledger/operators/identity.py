@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from leadledger.functions.rules import NUMBERS
 from leadledger.functions.text import non_empty
-from leadledger.operators.graph import connected_components, greedy_matching
+from leadledger.operators.graph import connected_components
 from leadledger.operators.invoices import attach_first_invoice
 from leadledger.operators.joins import lookup_join
 from leadledger.operators.match_keys import MATCH_KEY
-from leadledger.operators.matching import first_leads, match_pairs
+from leadledger.operators.matching import first_leads
 from leadledger.operators.pair_counts import shared_keys
-from leadledger.operators.ranking import buyer_seniority, lead_order
+from leadledger.operators.ranking import buyer_seniority
 from leadledger.operators.records import contact_identifiers, identifier_rows
-from leadledger.schemas import CONTACT_KEY, LEAD_KEY, PAIR_KEY
+from leadledger.schemas import CONTACT_KEY, LEAD_KEY
 from leadledger.sources.workspace import materialize
 
 _VALUE = ("business_id", "kind", "value")
@@ -96,18 +96,6 @@ def one_to_one_links(contacts: DataFrame, leads: DataFrame, first_sales: DataFra
     )
 
 
-def stable_assignment(contacts: DataFrame, leads: DataFrame, first_sales: DataFrame) -> DataFrame:
-    """Let contacts choose, earliest buyer first, their earliest lead that is still free.
-
-    ``choice`` is the position of the chosen lead among all of the contact's leads.
-    """
-    pairs = materialize(match_pairs(contacts, leads, lead_columns=["lead_created_at"]))
-    ranked = lead_order(pairs).select(*PAIR_KEY, F.col("lead_order").alias("choice"))
-    priority = buyer_seniority().withField("choice", F.col("choice")).alias("priority")
-    queued = materialize(lookup_join(ranked, first_sales, CONTACT_KEY, "left").select(*ranked.columns, priority))
-    return queued.join(greedy_matching(queued), list(PAIR_KEY), "left_semi").drop("priority")
-
-
 def _anchors(held: DataFrame) -> DataFrame:
     """The smallest contact id of each value that several contacts hold."""
     return (

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadledger.operators import identity, similarity
+from leadledger.operators import assignment, identity, similarity
 from leadledger.plans.dimensions import GOLDEN_IDS, merge_duplicate_contacts
 from leadledger.queries.inputs import RUN_TIME, clean_contacts, contacts_and_leads, first_sales
 from leadledger.sources.published import PublishedTable
@@ -36,7 +36,7 @@ def one_to_one_links(spark: SparkSession, data_dir: str, run_time: datetime = RU
 
 def stable_lead_assignment(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Leads assigned to contacts one to one, where a contact that loses its first lead takes its next."""
-    return identity.stable_assignment(*contacts_and_leads(spark, data_dir), first_sales(spark, data_dir, run_time))
+    return assignment.stable_assignment(*contacts_and_leads(spark, data_dir), first_sales(spark, data_dir, run_time))
 
 
 def near_miss_names(spark: SparkSession, data_dir: str) -> DataFrame:

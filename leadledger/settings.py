@@ -22,7 +22,7 @@ JOIN_BAND_ROWS = Limit("spark.leadledger.joinBandRows", 2_000)
 # A window group with more rows than this is sorted in slices, by several tasks.
 WINDOW_GROUP_ROWS = Limit("spark.leadledger.windowGroupRows", 50_000)
 
-# A graph with at most this many edges is solved in the memory of one task.
+# A graph with at most this many edges, or an assignment with this many records, is solved in one task.
 TASK_EDGES = Limit("spark.leadledger.taskEdges", 500_000)
 
 # A batch of leads with at most this many match keys is broadcast. A key takes at most 64 bytes.

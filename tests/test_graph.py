@@ -2,14 +2,15 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
-from leadledger.operators.graph import connected_components, greedy_matching
+from leadledger.operators.assignment import stable_assignment
+from leadledger.operators.graph import connected_components
 from leadledger.queries.identity import golden_contacts, stable_lead_assignment
 from leadledger.schemas import columns
+from leadledger.settings import TASK_EDGES
 from leadledger.sources.published import PublishedTable
 from tests import brute_force
-from tests.support import RUN, dicts, frame, tuples
+from tests.support import RUN, cleaned, dicts, frame, record, tuples
 
 
 @pytest.fixture(params=["in one task", "distributed"])
@@ -32,19 +33,21 @@ def test_components_of_chains_stars_and_cycles(spark, either_way):
     assert all(component in nodes for (_, component), nodes in members.items())
 
 
-def test_greedy_matching_of_a_displacement_chain_and_a_dense_block(spark, either_way):
-    chain = [(contact, lead) for contact in range(35) for lead in (contact - 1, contact) if lead >= 0]
-    block = [(contact, lead) for contact in range(100, 109) for lead in range(100, 107)]
-    pairs = frame(spark, "contact int, lead int", chain + block).select(
-        F.lit("b").alias("business_id"),
-        F.col("contact").cast("string").alias("contact_id"),
-        F.col("lead").cast("string").alias("lead_id"),
-        F.struct("contact", "lead").alias("priority"),
-    )
-    assert tuples(greedy_matching(pairs)) == Counter(("b", str(n), str(n)) for n in [*range(35), *range(100, 107)])
+def test_assignment_in_a_displacement_chain_and_a_dense_block(spark, either_way):
+    # Each contact of the chain prefers the lead that the contact before it takes.
+    contacts = [record(f"{n:03}", email=f"{n - 1}@x.example", name=f"name {n}") for n in range(30)]
+    leads = [record(f"{n:03}", email=f"{n}@x.example", name=f"name {n}") for n in range(30)]
+    contacts += [record(str(n), name="filler") for n in range(100, 130)]
+    leads += [record(str(n), name="filler") for n in range(100, 125)]
+    no_sales = frame(spark, "business_id string, contact_id string, first_invoice_date date", [])
 
+    expected = [("b", f"{n:03}", f"{n:03}", min(n + 1, 2)) for n in range(30)]
+    expected += [("b", str(n), str(n), n - 99) for n in range(100, 125)]
+    assert tuples(stable_assignment(*cleaned(spark, contacts, leads), no_sales)) == Counter(expected)
 
-def test_stable_assignment_equals_choosing_in_turn(spark, data_dir, tables):
+
+@pytest.mark.parametrize("task_size", [TASK_EDGES.default, 6])
+def test_stable_assignment_equals_choosing_in_turn(spark, data_dir, tables, settings, task_size):
     sales = brute_force.first_sales(tables, RUN)
 
     def turn(match):
@@ -59,7 +62,8 @@ def test_stable_assignment_equals_choosing_in_turn(spark, data_dir, tables):
                 taken[business, lead["id"]] = (business, contact["id"], lead["id"], choice)
                 break
     assert max(choice for *_, choice in taken.values()) > 2
-    assert tuples(stable_lead_assignment(spark, data_dir)) == Counter(taken.values())
+    with settings({TASK_EDGES.setting: task_size, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        assert tuples(stable_lead_assignment(spark, data_dir)) == Counter(taken.values())
 
 
 def test_every_contact_is_mapped_to_its_golden_record(spark, data_dir, tables, tmp_path):

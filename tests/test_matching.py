@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from leadledger.errors import InvalidKeyError
 from leadledger.functions.rules import NumberRule
-from leadledger.operators import identity, matching, pair_counts, similarity
+from leadledger.operators import assignment, identity, matching, pair_counts, similarity
 from leadledger.operators.records import normalize_contacts, normalize_leads
 from leadledger.operators.relational import conform
 from leadledger.operators.snapshot import Model, build_snapshot
@@ -15,7 +15,7 @@ from leadledger.reports import match_quality
 from leadledger.schemas import CONTACTS, FLAGS, LEADS
 from leadledger.settings import BROADCAST_KEYS
 from tests import brute_force
-from tests.support import RUN, bag, cleaned, day, dicts, final_plan, record, sources, tuples
+from tests.support import RUN, bag, cleaned, day, dicts, final_plan, frame, record, sources, tuples
 
 
 @pytest.mark.parametrize("numbers", [NumberRule(), NumberRule(min_digits=3, trunk_prefix="1")], ids=str)
@@ -109,6 +109,11 @@ class TestOneValueSharedByAllRecords:
         lost = match_quality.rule_ablation(*sides).where(F.col("rule") == "name")
         assert tuples(lost) == Counter([("b", "name", self.RECORDS**2 - self.RECORDS, 0, self.RECORDS - 1)])
 
+    def test_assignment(self, spark, sides):
+        no_sales = frame(spark, "business_id string, contact_id string, first_invoice_date date", [])
+        totals = ["count_if(contact_id = lead_id)", "count(DISTINCT choice)", "max(choice)"]
+        assert tuple(assignment.stable_assignment(*sides, no_sales).selectExpr(*totals).first()) == (self.RECORDS,) * 3
+
     def test_duplicates(self, sides):
         others = identity.duplicate_contacts(sides[0]).groupBy("other_id").count()
         assert tuples(others) == Counter([("0", self.RECORDS - 1), ("1", 1)])

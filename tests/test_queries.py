@@ -21,30 +21,49 @@ SIZE_DEPENDENT = [
     "lead_paths",
 ]
 
+TIME_DEPENDENT = ["history_as_of", "history_daily_counts", "placeholder_resolution", "daily_replay"]
+
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
-    """The results of the selected queries. Small queries leave cores idle, so a few run at a time."""
-    selected = [item for item in request.session.items if item.originalname == test_query_equals_its_sql.__name__]
-    with ThreadPoolExecutor(4) as pool:
-        names = [item.callspec.params["name"] for item in selected]
-        return {name: pool.submit(lambda query: dicts(query(spark, data_dir)), QUERIES[name]) for name in names}
+def computed():
+    return {}
+
+
+@pytest.fixture
+def result(request, spark, data_dir, computed):
+    """A function that gives a query's rows.
+
+    Small queries leave cores idle, so the first call in a test runs all its selected cases, a few at a time.
+    """
+    test = request.node.originalname
+
+    def rows(name):
+        if test not in computed:
+            cases = [item.callspec.params["name"] for item in request.session.items if item.originalname == test]
+            with ThreadPoolExecutor(4) as pool:
+                computed[test] = {case: pool.submit(run, case) for case in cases}
+        return computed[test][name].result()
+
+    def run(name):
+        return dicts(QUERIES[name](spark, data_dir))
+
+    return rows
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql(results, duck, name):
-    found, expected = results[name].result(), dicts(duck.sql(sql.statement(name)))
+def test_query_equals_its_sql(result, duck, name):
+    found, expected = result(name), dicts(duck.sql(sql.statement(name)))
     assert expected, "the tables do not exercise this query"
     assert bag(found) == bag(expected)
     assert list(found[0]) == list(expected[0])
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_paths_for_large_groups_give_the_same_rows(spark, data_dir, duck, tight_limits, many_slices, name):
-    assert bag(dicts(QUERIES[name](spark, data_dir))) == bag(dicts(duck.sql(sql.statement(name))))
+def test_paths_for_large_groups_give_the_same_rows(result, duck, tight_limits, many_slices, name):
+    assert bag(result(name)) == bag(dicts(duck.sql(sql.statement(name))))
 
 
-@pytest.mark.parametrize("name", ["history_as_of", "history_daily_counts", "placeholder_resolution", "daily_replay"])
-def test_results_ignore_the_session_time_zone_and_ansi_mode(spark, data_dir, duck, settings, name):
+@pytest.mark.parametrize("name", TIME_DEPENDENT)
+def test_results_ignore_the_session_time_zone_and_ansi_mode(result, duck, settings, name):
     with settings({"spark.sql.session.timeZone": "Pacific/Auckland", "spark.sql.ansi.enabled": False}):
-        assert bag(dicts(QUERIES[name](spark, data_dir))) == bag(dicts(duck.sql(sql.statement(name))))
+        assert bag(result(name)) == bag(dicts(duck.sql(sql.statement(name))))
