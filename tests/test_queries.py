@@ -35,11 +35,11 @@ def result(request, spark, data_dir, computed):
 
     Small queries leave cores idle, so the first call in a test runs all its selected cases, a few at a time.
     """
-    test = request.node.originalname
+    test = request.function
 
     def rows(name):
         if test not in computed:
-            cases = [item.callspec.params["name"] for item in request.session.items if item.originalname == test]
+            cases = [item.callspec.params["name"] for item in request.session.items if item.function is test]
             with ThreadPoolExecutor(4) as pool:
                 computed[test] = {case: pool.submit(run, case) for case in cases}
         return computed[test][name].result()
