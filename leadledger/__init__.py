@@ -1 +1,8 @@
 """Lead attribution and change history for multi-tenant CRM data, on Apache Spark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Task functions travel with their jobs, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -28,6 +28,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return _components(edges, depth=0)
 
 
+def component_roots(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The least node of each node's component, in a graph of numbered nodes that one task holds."""
+    root = np.arange(nodes)
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while ((above := root[root]) != root).any():
+            root = above
+    return root
+
+
 def split_by_size(rows: DataFrame, part: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the parts that fit in one task, by an exact count, and those of the other parts if there are any."""
     limit = TASK_EDGES.of(rows.sparkSession)
@@ -64,17 +75,10 @@ def _components(edges: DataFrame, depth: int) -> DataFrame:
 
 
 def _components_in_tasks(edges: DataFrame) -> DataFrame:
-    """Label each business's graph. The task function is nested so that executors need not import it."""
-
     def label(graph: pa.Table) -> pa.Table:
         ends = pa.chunked_array([*graph["a"].chunks, *graph["b"].chunks]).combine_chunks().dictionary_encode()
-        nodes, (a, b) = ends.dictionary, np.split(ends.indices.to_numpy(), 2)
-        root = np.arange(len(nodes))
-        while (apart := root[a] != root[b]).any():
-            a, b = root[a[apart]], root[b[apart]]
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while ((above := root[root]) != root).any():
-                root = above
+        nodes = ends.dictionary
+        root = component_roots(len(nodes), *np.split(ends.indices.to_numpy(), 2))
         business_id = pa.repeat(graph["business_id"][0], len(nodes))
         return pa.table({"business_id": business_id, "node": nodes, "component": nodes.take(root)})
 
