@@ -10,12 +10,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from leadledger.llm.backtracking import BacktrackingEncoder
-from leadledger.llm.batches import binaries, byte_view, map_slices, per_worker
+from leadledger.llm.batches import binaries, byte_view, lists, map_slices, per_worker
 from leadledger.llm.columns import with_fields
 from leadledger.llm.segments import ID, SegmentedEncoder, framed
 
@@ -63,12 +64,16 @@ class PieceModel:
         ids, bounds = data.view(ID).astype(np.int32), byte_bounds // ID.itemsize
 
         # The first piece that shows loses the space that encoding put before the text.
-        showing = np.flatnonzero(np.diff(byte_view(self._surfaces)[1]).astype(bool)[ids])
+        is_control = (np.diff(byte_view(self._surfaces)[1]) == 0)[ids]
+        showing = np.flatnonzero(~is_control)
         firsts = np.searchsorted(showing, bounds)
         ids[showing[firsts[:-1][np.diff(firsts) > 0]]] += size
 
+        # The bytes of one character never reach across a control id.
+        stretches = np.union1d(bounds, np.flatnonzero(is_control))
         surfaces, surface_bounds = byte_view(self._surfaces.take(ids))
-        return pa.array(map(_utf8, binaries(surfaces, surface_bounds[bounds]).to_pylist()), pa.string())
+        texts = pa.array(map(_utf8, binaries(surfaces, surface_bounds[stretches]).to_pylist()), pa.string())
+        return pc.binary_join(lists(texts, np.searchsorted(stretches, bounds)), "")
 
     def _segment_ids(self, segment: str) -> list[int]:
         ids = []
