@@ -62,10 +62,10 @@ def format_preferences(
     masks mark something. The prompt followed by a completion is that whole conversation. So that no
     row grows without bound, turn numbers from ``part_turns`` on continue in further parts.
 
-    Turns are compared by role and text, in the order of their numbers. Those that share a number are
-    ordered by role and text, those without one come first, and repeated rows count once. A null role
-    is ``unknown``, a null text is empty, and a null id is an id like any other. A conversation that one
-    table lacks is empty there; equal conversations are all prompt. Other columns are not read.
+    Within a part, turns are compared by role and text, in the order of their numbers. Those that share
+    a number are ordered by role and text, those without one come first, and repeated rows count once.
+    A null role is ``unknown``, a null text is empty, and a null id is an id like any other. A conversation
+    that one table lacks is empty there; equal conversations are all prompt. Other columns are not read.
     """
     turns = _turns(chosen, "chosen", part_turns).union(_turns(rejected, "rejected", part_turns))
     collected = (F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side) for side in _SIDES)
