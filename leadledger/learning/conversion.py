@@ -9,14 +9,13 @@ from leadledger.functions.rules import NUMBERS, is_true
 from leadledger.functions.text import non_empty
 from leadledger.functions.times import instant, utc_day
 from leadledger.learning.logistic import fit_logistic
+from leadledger.operators.joins import lookup_join
 from leadledger.operators.match_keys import MATCH_KEY, contact_keys, key_lookup, lead_keys
 from leadledger.schemas import CONTACT_KEY, LEAD_KEY
 from leadledger.sources.workspace import materialize
 
-# Rarer values of a free-text feature share one level, which bounds the size of the model.
-_COMMON_TYPES = 50
-_COMMON_DOMAINS = 10
-_MIN_LEADS_PER_LEVEL = 20
+# For each free-text feature, how many ordinary leads a value's own leads are weighed against.
+_PRIOR_LEADS = {"channel": 10.0, "email_domain": 200.0}
 
 
 def with_conversion(contacts: DataFrame, leads: DataFrame, first_sales: DataFrame, within_days: int = 90) -> DataFrame:
@@ -35,29 +34,49 @@ def with_conversion(contacts: DataFrame, leads: DataFrame, first_sales: DataFram
 
 
 def score_later_leads(contacts: DataFrame, leads: DataFrame, first_sales: DataFrame, cutoff: datetime) -> DataFrame:
-    """Train on the leads created before ``cutoff``, and give each later lead its outcome and ``score``."""
-    outcomes = materialize(with_conversion(contacts, leads.where("lead_created_at IS NOT NULL"), first_sales))
-    earlier = F.col("lead_created_at") < instant(cutoff)
-    features = _features(outcomes.where(earlier))
-    described = outcomes.withColumns(features)
-    model = fit_logistic(described.where(earlier), list(features), "converted", ridge=4.0)
-    return described.where(~earlier).select(*LEAD_KEY, "converted", model.score().alias("score"))
+    """Train on the leads created before ``cutoff``, and give each later lead its outcome and ``score``.
+
+    A small logistic model judges which details a lead gives. Every channel and every email domain,
+    however many there are, then shifts the log-odds by how its own leads fared against that estimate.
+    """
+    outcomes = with_conversion(contacts, leads.where("lead_created_at IS NOT NULL"), first_sales)
+    details = _given_details()
+    described = materialize(
+        outcomes.select(
+            *LEAD_KEY,
+            "converted",
+            (F.col("lead_created_at") < instant(cutoff)).alias("earlier"),
+            # Inside a struct, a missing value is a level like any other.
+            F.struct("lead_type").alias("channel"),
+            F.struct(F.substring_index(non_empty("lead_email"), "@", -1).alias("domain")).alias("email_domain"),
+            *(level.alias(name) for name, level in details.items()),
+        )
+    )
+    model = fit_logistic(described.where("earlier"), list(details), "converted", ridge=4.0)
+    scored = described.withColumn("score", model.score())
+    for feature, prior_leads in _PRIOR_LEADS.items():
+        scored = _shifted_by(scored, feature, prior_leads)
+    return scored.where("NOT earlier").select(*LEAD_KEY, "converted", "score")
 
 
-def _features(training: DataFrame) -> dict[str, Column]:
-    domain = F.substring_index(non_empty("lead_email"), "@", -1)
+def _given_details() -> dict[str, Column]:
     name, number = non_empty("lead_name"), NUMBERS.usable("lead_phone")
     return {
-        "channel": _common_values(training, F.col("lead_type"), _COMMON_TYPES),
-        "email_domain": _common_values(training, domain, _COMMON_DOMAINS),
         "name_given": F.when(name.isNull(), "none").when(name.contains(" "), "full").otherwise("one_word"),
         "number_given": F.when(number.isNull(), "none").when(F.length(number) >= 8, "full").otherwise("short"),
     }
 
 
-def _common_values(training: DataFrame, value: Column, most: int) -> Column:
-    """The value as a level of its own if it is among the ``most`` common in training, else "other" or "none"."""
-    counts = training.where(value.isNotNull()).groupBy(value.alias("value")).count()
-    common = counts.where(F.col("count") >= _MIN_LEADS_PER_LEVEL).orderBy(F.desc("count"), "value").take(most)
-    own_level = F.concat(F.lit("="), value)
-    return F.when(value.isNull(), "none").when(value.isin([row.value for row in common]), own_level).otherwise("other")
+def _shifted_by(scored: DataFrame, feature: str, prior_leads: float) -> DataFrame:
+    """Multiply each score's odds by the smoothed ratio of seen to expected odds among its level's training leads."""
+
+    def odds(chance: Column) -> Column:
+        return chance / (1 - chance)
+
+    # Decimals add up alike in any order, so reruns agree to the last digit.
+    score = F.greatest(F.least("score", F.lit(1 - 1e-9)), F.lit(1e-9))
+    expected = F.avg(score.cast("decimal(16, 15)")).cast("double")
+    seen = (F.count_if("converted") + prior_leads * expected) / (F.count("*") + prior_leads)
+    factors = scored.where("earlier").groupBy(feature).agg((odds(seen) / odds(expected)).alias("factor"))
+    shifted = odds(score) * F.coalesce("factor", F.lit(1.0))
+    return lookup_join(scored, factors, [feature], "left").withColumn("score", shifted / (1 + shifted)).drop("factor")

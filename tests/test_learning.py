@@ -8,8 +8,10 @@ import pytest
 from leadledger.learning import conversion
 from leadledger.learning.logistic import fit_logistic
 from leadledger.learning.rule_weights import fit_mixture, rule_weights
+from leadledger.operators.records import normalize_contacts, normalize_leads
+from leadledger.operators.relational import conform
 from leadledger.queries import inputs, learning
-from leadledger.schemas import FLAG, FLAGS, LONG, columns
+from leadledger.schemas import CONTACTS, FLAG, FLAGS, LEADS, LONG, columns
 from tests import brute_force
 from tests.support import RUN, bag, dicts, frame, load_tables, write_tables
 
@@ -125,6 +127,25 @@ def test_conversion_scores_beat_the_rate_of_the_lead_type(spark, large_sample_di
     assert area_under_curve(mature.score, mature.converted) > baseline
 
 
+def test_each_of_many_lead_types_keeps_its_own_rate(spark):
+    rows = spark.range(24_000).selectExpr(
+        "string(id) AS id",
+        "'b' AS business_id",
+        "id || '@' || pmod(hash(id, 1), 700) || '.example' AS email",
+        "string(id % 400) AS type",
+        "if(id < 16000, timestamp'2023-01-01', timestamp'2023-06-01') AS created_at",
+    )
+    buyers = rows.where("pmod(hash(id), 500) < int(type)")
+    sales = buyers.selectExpr("business_id", "id AS contact_id", "date(created_at) AS first_invoice_date")
+    contacts, leads = normalize_contacts(conform(rows, CONTACTS)), normalize_leads(conform(rows, LEADS))
+
+    known = conversion.with_conversion(contacts, leads, sales).toArrow().to_pandas()
+    rates = known[known.lead_created_at < learning.LEAD_CUTOFF].groupby("lead_type").converted.mean()
+    scored = known.merge(conversion.score_later_leads(contacts, leads, sales, learning.LEAD_CUTOFF).toPandas())
+    baseline = area_under_curve(scored.lead_type.map(rates), scored.converted)
+    assert baseline > 0.7 and area_under_curve(scored.score, scored.converted) > baseline - 0.01
+
+
 def test_the_mixture_fit_recovers_planted_chances():
     patterns = np.array(list(np.ndindex(2, 2, 2, 2)), dtype=float)
     planted = np.array([[0.7, 0.4, 0.5, 0.8], [0.001, 0.002, 0.001, 0.01]])
