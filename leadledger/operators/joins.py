@@ -2,17 +2,16 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.operators.relational import sample
 from leadledger.settings import JOIN_BAND_ROWS
+from leadledger.sources.workspace import materialize
 
 _HASH = "_key_hash"
 _SAMPLED_PER_BAND = 20
-_MAX_BANDS = 4_096
-_MAX_TILED_KEYS = 10_000
+_MAX_BROADCAST_KEYS = 10_000
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -36,11 +35,10 @@ def tiled_join(
 
     Where a side is costly to derive, derive it from a :func:`join_sample` too and pass that in ``samples``.
     """
-    bands = _bands_of_frequent_keys(*(samples or map(join_sample, (left, right))), keys)
+    grid = _bands_of_frequent_keys(*(samples or map(join_sample, (left, right))), keys)
     left, right = _hashed(left, keys), _hashed(right, keys)
     on = [_HASH, *keys]
-    if bands.num_rows:
-        grid = F.broadcast(left.sparkSession.createDataFrame(bands))
+    if grid is not None:
         left, right = _tiles(left, grid, "_left", "_right"), _tiles(right, grid, "_right", "_left")
         on += ["_left_band", "_right_band"]
     # Spark underestimates exploded inputs, so it must not choose to broadcast one.
@@ -64,25 +62,25 @@ def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys)}) AS {_HASH}"
 
 
-def _bands_of_frequent_keys(left_sample: DataFrame, right_sample: DataFrame, keys: Sequence[str]) -> pa.Table:
-    """Bands per side for the most frequent keys. Keys that are not listed join in a single tile."""
+def _bands_of_frequent_keys(left_sample: DataFrame, right_sample: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Bands per side for every frequent key, if there is any. A short list is broadcast, a long one is stored."""
     sampled_per_band = JOIN_BAND_ROWS.of(left_sample.sparkSession) * _sample_fraction(left_sample)
 
     def bands(side: str) -> Column:
         needed = f"ceil(count_if(side = '{side}') / {sampled_per_band}D)"
-        return F.expr(f"least(greatest({needed}, 1), {_MAX_BANDS}) AS {side}_bands")
+        return F.expr(f"greatest({needed}, 1) AS {side}_bands")
 
-    tiles = F.expr("_left_bands * _right_bands")
-    return (
+    frequent = (
         left_sample.selectExpr(_key_hash(keys), "'_left' AS side")
         .union(right_sample.selectExpr(_key_hash(keys), "'_right' AS side"))
         .groupBy(_HASH)
         .agg(bands("_left"), bands("_right"))
-        .where(tiles > 1)
-        .orderBy(tiles.desc())
-        .limit(_MAX_TILED_KEYS)
-        .toArrow()
+        .where("_left_bands > 1 OR _right_bands > 1")
     )
+    listed = frequent.orderBy(_HASH).limit(_MAX_BROADCAST_KEYS + 1).toArrow()
+    if listed.num_rows > _MAX_BROADCAST_KEYS:
+        return materialize(frequent)
+    return F.broadcast(frequent.sparkSession.createDataFrame(listed)) if listed.num_rows else None
 
 
 def _tiles(rows: DataFrame, grid: DataFrame, own: str, other: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from leadledger.functions.rules import any_match
 from leadledger.functions.times import DAY_MICROS, next_run_day, utc_day, utc_month
 from leadledger.operators.intervals import NEVER, merge_intervals
-from leadledger.operators.joins import lookup_join
+from leadledger.operators.joins import join_sample, tiled_join
 from leadledger.operators.ordered import by_group_size, with_previous
 from leadledger.operators.relational import distinct_rows, union_all
 from leadledger.operators.scd2 import VALIDITY
@@ -19,15 +19,18 @@ from leadledger.schemas import CONTACT_KEY, FIRST_MATCH, PAIR_KEY
 def column_changes(history: DataFrame) -> DataFrame:
     """One row per column that differs between a version and one of the same pair that opens as it closes."""
     compared = history.drop(*PAIR_KEY, "surrogate_id", *VALIDITY).columns
-    versions = history.where("valid_to IS NULL OR valid_to > valid_from").distinct()
+    versions = history.where("valid_to IS NULL OR valid_to > valid_from")
     as_text = f"array({', '.join(f'CAST({name} AS STRING)' for name in compared)})"
     # The struct lets the null lead ids of placeholders join each other.
     pair = [*CONTACT_KEY, "struct(lead_id) AS lead"]
-    older = versions.selectExpr(*pair, "valid_to AS changed_at", f"{as_text} AS old_value")
-    newer = versions.selectExpr(*pair, "valid_from AS changed_at", f"{as_text} AS new_value")
+
+    def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        older = rows.selectExpr(*pair, "valid_to AS changed_at", f"{as_text} AS old_value").dropna(subset="changed_at")
+        return older, rows.selectExpr(*pair, "valid_from AS changed_at", f"{as_text} AS new_value")
+
     side_by_side = F.arrays_zip("column_name", "old_value", "new_value")
     return (
-        lookup_join(older, newer, [*CONTACT_KEY, "lead", "changed_at"])
+        tiled_join(*sides(versions.distinct()), [*CONTACT_KEY, "lead", "changed_at"], sides(join_sample(versions)))
         .withColumn("column_name", F.lit(compared))
         .select(*CONTACT_KEY, "lead.lead_id", "changed_at", F.inline(side_by_side))
         .where("old_value IS DISTINCT FROM new_value")

@@ -30,7 +30,9 @@ def test_tiled_join_equals_a_plain_join(spark, tight_limits):
     assert tuples(joined) == Counter((key, a, b) for key, a in left for other, b in right if key and key == other)
 
 
-def test_tiled_join_spreads_one_key_over_the_tasks(spark, settings, many_slices):
+@pytest.mark.parametrize("broadcast_keys", [10, 0], ids=["short list of keys", "long list of keys"])
+def test_tiled_join_spreads_one_key_over_the_tasks(spark, settings, many_slices, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("leadledger.operators.joins._MAX_BROADCAST_KEYS", broadcast_keys)
     side = spark.range(1000).withColumn("key", F.expr("if(id < 0, 'cold', 'hot')"))
     with settings({JOIN_BAND_ROWS.setting: 100}):
         joined = tiled_join(side, side.withColumnRenamed("id", "other"), ["key"])
