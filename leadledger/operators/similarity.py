@@ -4,11 +4,8 @@ Both searches compare distinct values, not records, and only values that share a
 Each candidate is then measured exactly on its whole text.
 """
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,15 +13,17 @@ from leadledger.functions.rules import any_match, rule_flags
 from leadledger.functions.text import ColumnOrName, column, local_part
 from leadledger.operators.joins import lookup_join, tiled_join
 from leadledger.operators.records import name_forms
-from leadledger.operators.relational import distinct_rows
+from leadledger.operators.relational import distinct_rows, union_all
 from leadledger.schemas import CONTACT_KEY, LEAD_KEY, PAIR_KEY
 from leadledger.sources.workspace import materialize
 
 # Names are hashed in chunks of this many characters, so a long one is not re-read for every position.
 _CHUNK = 64
 
-# The chance of missing a pair of emails whose similarity is exactly the threshold.
-_MISS_CHANCE = 0.01
+# Sets of more trigrams than this are signed by single trigrams, since their pairs would be too many.
+_MOST_PAIRED_TRIGRAMS = 64
+
+_ROUNDING = 1e-9
 
 
 def near_miss_names(contacts: DataFrame, leads: DataFrame, min_length: int = 8) -> DataFrame:
@@ -89,8 +88,8 @@ def jaccard(one: ColumnOrName, other: ColumnOrName) -> Column:
 def similar_emails(contacts: DataFrame, leads: DataFrame, threshold: float = 0.7, min_length: int = 5) -> DataFrame:
     """Pairs with different emails whose local parts have a trigram ``similarity`` of at least ``threshold``.
 
-    Candidates come from MinHash banding. Every row is exact, and a pair is missed with a chance of
-    at most one in 100.
+    The result is exact and complete. Candidates must share some of their rarest trigrams, so a stem
+    that thousands of addresses have in common does not make them candidates.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
@@ -100,23 +99,14 @@ def similar_emails(contacts: DataFrame, leads: DataFrame, threshold: float = 0.7
         return parts.where(F.length("form") >= max(min_length, 3))
 
     held, sent = addresses(contacts, CONTACT_KEY, "contact_email"), addresses(leads, LEAD_KEY, "lead_email")
-    bands = _minhash_bands(threshold, contacts.groupBy("business_id").count().agg(F.max("count")).first()[0] or 1)
-
-    def buckets(rows: DataFrame, name: str) -> DataFrame:
-        hashes = F.transform(trigrams(name), lambda gram: F.xxhash64(gram))
-        forms = rows.select("business_id", F.col("form").alias(name)).distinct()
-        return forms.withColumn("band", F.explode(bands(hashes)))
-
-    # Stored before the filter, which Spark would otherwise evaluate once for every band that two forms share.
-    measured = materialize(
-        buckets(held, "form")
-        .hint("merge")
-        .join(buckets(sent, "lead_form"), ["band", "business_id"])
-        .drop("band")
-        .distinct()
-        .withColumn("similarity", jaccard(trigrams("form"), trigrams("lead_form")))
+    forms = materialize(_with_rarest_first(held, sent))
+    candidates = lookup_join(_candidates(forms, threshold), forms.select("form_id", "business_id", "form"), ["form_id"])
+    similar = materialize(
+        lookup_join(candidates, forms.selectExpr("form_id AS lead_form_id", "form AS lead_form"), ["lead_form_id"])
+        .select("business_id", "form", "lead_form", jaccard(trigrams("form"), trigrams("lead_form")).alias("similarity"))
+        .where(F.col("similarity") >= threshold)
     )
-    wanted = lookup_join(held, measured.where(F.col("similarity") >= threshold), ["business_id", "form"])
+    wanted = lookup_join(held, similar, ["business_id", "form"])
     return variant_pairs(wanted.drop("form").withColumnRenamed("lead_form", "form"), sent, "similarity")
 
 
@@ -132,25 +122,63 @@ def variant_pairs(held: DataFrame, sent: DataFrame, *keep: str) -> DataFrame:
     return tiled_join(materialize(others), sent, variant).select(*PAIR_KEY, *keep)
 
 
-def _minhash_bands(threshold: float, largest_business: int) -> Callable[[Column], Column]:
-    """A function from a set of hashes to its band hashes.
+def _with_rarest_first(held: DataFrame, sent: DataFrame) -> DataFrame:
+    """Each distinct form, whether it is ``held`` or ``sent``, and its hashed trigrams, the ``rarest`` first."""
+    sides = (rows.select("business_id", "form", F.lit(rows is held).alias("held")) for rows in (held, sent))
+    forms = materialize(
+        union_all(sides)
+        .groupBy("business_id", "form")
+        .agg(F.bool_or("held").alias("held"), F.bool_or(~F.col("held")).alias("sent"))
+        .withColumn("form_id", F.monotonically_increasing_id())
+    )
+    grams = forms.select("form_id", "business_id", F.explode(trigrams("form")).alias("gram"))
+    grams = grams.select("form_id", F.xxhash64("business_id", "gram").alias("gram"))
+    rarest = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("rarest")
+    ranked = lookup_join(grams, grams.groupBy("gram").count(), ["gram"]).groupBy("form_id").agg(rarest)
+    return forms.join(ranked, "form_id")
+
+
+def _candidates(forms: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of a held and a sent form that share a signature, and whose sizes and bitmaps allow the threshold.
+
+    Each bit in which two bitmaps differ proves a trigram that only one of the forms has.
+    """
+    held = _signatures(forms.where("held"), threshold)
+    sent = _signatures(forms.where("sent"), threshold).selectExpr(
+        "form_id AS lead_form_id", "size AS lead_size", "bitmap AS lead_bitmap", "NOT smaller AS smaller", "signature"
+    )
+    most_different = (F.col("size") + F.col("lead_size")) * ((1 - threshold) / (1 + threshold)) + _ROUNDING
+    return (
+        tiled_join(held, sent, ["signature", "smaller"])
+        .where("smaller = (size <= lead_size)")
+        .where(F.expr("greatest(bit_count(bitmap ^ lead_bitmap), abs(size - lead_size))") <= most_different)
+        .select("form_id", "lead_form_id")
+        .distinct()
+    )
 
-    Bands get longer as businesses grow, which keeps chance collisions per value about level, and
-    more numerous, which keeps the chance of a miss the same.
+
+def _signatures(forms: DataFrame, threshold: float) -> DataFrame:
+    """Signatures of which any two similar sets share one, the first as the ``smaller`` and the second not.
+
+    Two sets that share ``overlap`` trigrams share one among all but the ``overlap - 1`` commonest of
+    each, and two if one more is admitted. The smaller set knows of a greater overlap, and so leaves out
+    more (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008).
+    Pairs are far more selective, so they are used wherever the smaller set is neither tiny nor huge.
     """
-    rows = min(max(math.ceil(math.log10(largest_business)) - 1, 3), 10)
-    count = math.ceil(math.log(_MISS_CHANCE) / math.log1p(-(threshold**rows)))
-    multipliers = np.random.default_rng(0).integers(0, 2**64, (count, rows), dtype=np.uint64) | np.uint64(1)
-
-    @F.arrow_udf("array<bigint>")
-    def band_hashes(sets: pa.Array) -> pa.Array:
-        members = sets.flatten().to_numpy().view(np.uint64)
-        offsets = sets.offsets.to_numpy()
-        starts = offsets[:-1] - offsets[0]
-        hashes = np.zeros((count, len(sets)), dtype=np.uint64)
-        for (band, _), multiplier in np.ndenumerate(multipliers):
-            hashes[band] += np.minimum.reduceat(members * multiplier, starts) * multiplier
-        bounds = np.arange(len(sets) + 1, dtype=np.int32) * count
-        return pa.ListArray.from_arrays(bounds, hashes.T.ravel().view(np.int64))
-
-    return band_hashes
+    own_share = 2 * threshold / (1 + threshold)
+    least_paired = int(1 / own_share + _ROUNDING) + 1
+    least_partner = f"if(smaller, size, ceil(size * {threshold}D - {_ROUNDING}D))"
+    by_pairs = f"size >= {least_paired} AND {least_partner} <= {_MOST_PAIRED_TRIGRAMS}"
+    by_singles = f"{least_partner} < {least_paired} OR size > {_MOST_PAIRED_TRIGRAMS}"
+    overlap = f"int(ceil(size * if(smaller, {own_share}D, {threshold}D) - {_ROUNDING}D))"
+    bitmap = "aggregate(rarest, 0L, (bits, gram) -> bits ^ shiftleft(1L, int(gram & 63))) AS bitmap"
+    return (
+        forms.selectExpr("form_id", "rarest", "size(rarest) AS size", bitmap)
+        .selectExpr("*", "explode(array(true, false)) AS smaller")
+        .selectExpr("*", "explode(array(0, 1)) AS paired")
+        .where(f"if(paired = 1, {by_pairs}, {by_singles})")
+        .selectExpr("*", f"least(size - {overlap} + paired, size - 1) AS last")
+        .selectExpr("*", "explode(sequence(0, last - paired)) AS one")
+        .selectExpr("*", "explode(sequence(one + paired, if(paired = 1, last, one))) AS other")
+        .selectExpr("form_id", "size", "bitmap", "smaller", "xxhash64(rarest[one], rarest[other]) AS signature")
+    )

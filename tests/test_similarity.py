@@ -45,9 +45,10 @@ def test_near_miss_names_equals_comparing_every_pair(spark, tables, tmp_path):
     assert tuples(near_miss_names(spark, write_tables(tmp_path, **both))) == Counter(expected)
 
 
-def test_similar_emails_are_exact_and_nearly_complete(spark, tables, tmp_path):
+@pytest.mark.parametrize("threshold", [0.7, 0.25])
+def test_similar_emails_equal_comparing_every_pair(spark, tables, tmp_path, threshold):
     rng, alphabet = random.Random(8), "abcdefgh.😀\n"
-    mailboxes = ["".join(rng.choices(alphabet, k=rng.randrange(4, 40))) for _ in range(60)] + ["aaaaa", "x" * 900]
+    mailboxes = ["".join(rng.choices(alphabet, k=rng.randrange(4, 100))) for _ in range(60)] + ["aaaaa", "x" * 900]
     domains = ["@x.example", "@y.example", "@y@z", ""]
     contacts = [record(f"{n}", email=mailbox + "@x.example") for n, mailbox in enumerate(mailboxes * 2)]
     emails = [mistyped(rng, mailbox, alphabet) + rng.choice(domains) for mailbox in mailboxes * 8]
@@ -63,13 +64,30 @@ def test_similar_emails_are_exact_and_nearly_complete(spark, tables, tmp_path):
         for lead in candidates:
             held, sent = brute_force.text(contact["email"]), brute_force.text(lead["email"])
             likeness = len(grams(held) & grams(sent)) / max(len(grams(held) | grams(sent)), 1)
-            if held != sent and likeness >= 0.7:
+            if held != sent and likeness >= threshold:
                 wanted[contact["business_id"], contact["id"], lead["id"], likeness] = 1
 
-    found = tuples(approx_similar_emails(spark, write_tables(tmp_path, **both)))
+    found = tuples(approx_similar_emails(spark, write_tables(tmp_path, **both), threshold))
     assert len(wanted) > 200
-    assert found <= Counter(wanted)
-    assert len(found) >= 0.98 * len(wanted)
+    assert found == Counter(wanted)
+
+
+def tagged_addresses(count, seed):
+    tags = random.Random(seed).sample(range(10**8), count)
+    return [record(str(tag), "busy", email=f"customer.enquiry+{tag:08}@x.example") for tag in tags]
+
+
+def test_a_shared_stem_gives_few_candidates_and_leaves_other_businesses_alone(spark, monkeypatch):
+    contacts = [record("c", email="annabel.leeson@x.example")]
+    leads = [record(f"l{n}", email=f"annabel.leeson{'123456'[:n]}@y.example") for n in range(7)]
+    alone = tuples(similarity.similar_emails(*cleaned(spark, contacts, leads)))
+
+    candidates, search = [], similarity._candidates
+    monkeypatch.setattr(similarity, "_candidates", lambda *given: candidates.append(search(*given)) or candidates[0])
+    crowded = cleaned(spark, contacts + tagged_addresses(20_000, 1), leads + tagged_addresses(20_000, 2))
+    found = similarity.similar_emails(*crowded)
+    assert alone.total() == 6 and tuples(found.where("business_id = 'b'")) == alone
+    assert candidates[0].count() < 5 * (40_000 + found.count())
 
 
 def test_searches_accept_empty_tables(spark):
