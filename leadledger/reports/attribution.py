@@ -15,7 +15,7 @@ from leadledger.operators.matching import first_leads, matched_leads
 from leadledger.operators.ordered import by_group_size
 from leadledger.operators.pair_counts import TERM, Labels, record_terms, shared_keys, term_sign
 from leadledger.operators.records import live_leads
-from leadledger.operators.relational import total
+from leadledger.operators.relational import distinct_rows, total, union_all
 from leadledger.schemas import CONTACT_KEY, FIRST_MATCH, LEAD_KEY
 from leadledger.sources.workspace import materialize
 
@@ -144,7 +144,8 @@ def multi_touch_credit(contacts: DataFrame, leads: DataFrame, first_sales: DataF
 def _touches_by_type(buyers: DataFrame, leads: DataFrame) -> DataFrame:
     """Per buyer and lead type: the number of ``touches`` up to the first sale, and the ``first`` and ``last``.
 
-    Leads are summed up once per term and sale date, however many buyers share the two.
+    Leads are summed up day by day for each term and type, and each sale date reads off the running
+    totals. That window holds at most two rows per calendar day, however many records share the term.
     """
     labels = Labels(contact=["first_invoice_date"], lead=["lead_created_at", "lead_type"])
     terms = record_terms(shared_keys(buyers, leads.where("lead_created_at IS NOT NULL"), labels))
@@ -160,13 +161,14 @@ def _touches_by_type(buyers: DataFrame, leads: DataFrame) -> DataFrame:
         .groupBy(*term, "lead_type", utc_day("lead_created_at").alias("day"))
         .agg(F.count("*").alias("touches"), F.min(order).alias("first"), F.max(order).alias("last"))
     )
+    dates = distinct_rows(asked, question).withColumn("day", F.col("first_invoice_date"))
+    probes = lookup_join(dates, distinct_rows(daily, [*term, "lead_type"]), term)
+    so_far = Window.partitionBy(*term, "lead_type").orderBy("day")
+    running = {"touches": F.sum, "first": F.min, "last": F.max}
     answers = (
-        asked.select(*question)
-        .distinct()
-        .join(daily, term)
-        .where("day <= first_invoice_date")
-        .groupBy(*question, "lead_type")
-        .agg(total("touches"), *extremes)
+        union_all([daily, probes])
+        .select(*question, "lead_type", *(add(name).over(so_far).alias(name) for name, add in running.items()))
+        .where("first_invoice_date IS NOT NULL AND touches IS NOT NULL")
     )
     return (
         lookup_join(asked, answers, question)

@@ -4,33 +4,49 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadledger.functions.times import utc_day
-from leadledger.operators.joins import lookup_join
-from leadledger.operators.matching import match_pairs
+from leadledger.operators.joins import tiled_join
+from leadledger.operators.match_keys import MATCH_KEY, key_lookup
 from leadledger.operators.ordered import by_group_size, with_previous
+from leadledger.operators.pair_counts import Labels, shared_keys
 from leadledger.operators.relational import union_all
-from leadledger.schemas import CONTACT_KEY
+from leadledger.schemas import CONTACT_KEY, LEAD_KEY
 from leadledger.sources.workspace import materialize
 
 UNTYPED = "(none)"
 PATH_SEPARATOR = " > "
 
+_JOURNEY = (*CONTACT_KEY, "buyer", "contacts")
+_BUYERS = "sum(if(buyer, contacts, 0))"
 _TOUCH_ORDER = ("lead_created_at", "lead_id")
 _NEGLIGIBLE = 1e-9
 
 
 def touches(contacts: DataFrame, leads: DataFrame, first_sales: DataFrame) -> DataFrame:
-    """Each contact's dated matching leads, up to the day of its first sale if it is a ``buyer``."""
+    """Each contact's dated matching leads, up to the day of its first sale if it is a ``buyer``.
+
+    Contacts that reach their leads by the same keys and have the same first sale make the same
+    journey. It is listed once, under the least of their ids, with the number of ``contacts``.
+    """
     dated = leads.where("lead_created_at IS NOT NULL").fillna({"lead_type": UNTYPED})
-    pairs = match_pairs(contacts, dated, lead_columns=["lead_created_at", "lead_type"])
+    keys = materialize(shared_keys(contacts, dated, Labels(lead=["lead_created_at", "lead_type"])))
+    offered = keys.where("NOT is_contact").selectExpr(*MATCH_KEY, "id AS lead_id", "lead_created_at", "lead_type")
+    journeys = materialize(
+        _essential_keys(keys.where("is_contact").selectExpr(*MATCH_KEY, "id AS contact_id"), offered)
+        .join(first_sales, list(CONTACT_KEY), "left")
+        .groupBy("business_id", "keys", "first_invoice_date")
+        .agg(F.min("contact_id").alias("contact_id"), F.count("*").alias("contacts"))
+        .select(*CONTACT_KEY, "contacts", "first_invoice_date", F.explode("keys").alias("key"))
+    )
     buyer = F.col("first_invoice_date").isNotNull()
     return materialize(
-        lookup_join(pairs, first_sales, CONTACT_KEY, "left")
+        tiled_join(journeys, offered, MATCH_KEY)
         .where(~buyer | (utc_day("lead_created_at") <= F.col("first_invoice_date")))
-        .select(*CONTACT_KEY, *_TOUCH_ORDER, "lead_type", buyer.alias("buyer"))
+        .select(*CONTACT_KEY, *_TOUCH_ORDER, "lead_type", buyer.alias("buyer"), "contacts")
+        .distinct()
     )
 
 
@@ -39,26 +55,44 @@ def lead_paths(touched: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct(*_TOUCH_ORDER, "lead_type")))
     return (
         _steps(touched)
-        .groupBy(*CONTACT_KEY, "buyer")
+        .groupBy(*_JOURNEY)
         .agg(F.array_join(in_order["lead_type"], PATH_SEPARATOR).alias("path"))
         .groupBy("business_id", "path")
-        .agg(F.count("*").alias("contacts"), F.count_if("buyer").alias("buyers"))
+        .agg(F.sum("contacts").alias("contacts"), F.expr(_BUYERS).alias("buyers"))
     )
 
 
 def markov_attribution(touched: DataFrame) -> DataFrame:
     """Per lead type, how far the chance of a sale falls in a first-order Markov chain without that type."""
-    onward = _steps(touched).selectExpr("business_id", "previous.lead_type AS origin", "lead_type AS target")
-    endings = touched.groupBy(*CONTACT_KEY, "buyer").agg(F.max_by("lead_type", F.struct(*_TOUCH_ORDER)).alias("origin"))
+    onward = _steps(touched).selectExpr("business_id", "previous.lead_type AS origin", "lead_type AS target", "contacts")
+    endings = touched.groupBy(*_JOURNEY).agg(F.max_by("lead_type", F.struct(*_TOUCH_ORDER)).alias("origin"))
     moves = (
         union_all([onward, endings.drop("contact_id")])
         .groupBy("business_id", "origin", "target")
-        .agg(F.count("*").alias("moves"), F.count_if("buyer").alias("sales"))
+        .agg(F.sum("contacts").alias("moves"), F.expr(_BUYERS).alias("sales"))
     )
     effect = 1 - F.try_divide("chance_without", "sale_chance")
     return _removal_chances(moves).withColumn("removal_effect", F.when(effect < _NEGLIGIBLE, 0.0).otherwise(effect))
 
 
+def _essential_keys(asked: DataFrame, offered: DataFrame) -> DataFrame:
+    """Each contact's sorted ``keys``, less those whose leads it also reaches through a commoner key of its own."""
+    sized = key_lookup(offered, offered.groupBy(*MATCH_KEY).count())
+    commonest = F.max(F.struct("count", "key")).over(Window.partitionBy(*LEAD_KEY))["key"]
+    covers = (
+        sized.withColumn("cover", commonest)
+        .groupBy(*MATCH_KEY)
+        .agg(F.expr("if(min(cover) = max(cover), min(cover), key) AS cover"))
+    )
+    essential = "filter(own, item -> item.cover = item.key OR NOT array_contains(own.key, item.cover))"
+    return (
+        key_lookup(asked, covers)
+        .groupBy(*CONTACT_KEY)
+        .agg(F.collect_set(F.struct("key", "cover")).alias("own"))
+        .selectExpr(*CONTACT_KEY, f"sort_array({essential}.key) AS keys")
+    )
+
+
 def _steps(touched: DataFrame) -> DataFrame:
     """The touches whose type differs from that of the ``previous`` one."""
     in_sequence = partial(with_previous, group=CONTACT_KEY, order=[*_TOUCH_ORDER, "lead_type"])
