@@ -8,12 +8,13 @@ from leadledger.errors import InvalidKeyError
 from leadledger.functions.rules import NumberRule
 from leadledger.operators import assignment, identity, matching, pair_counts, similarity
 from leadledger.operators.records import normalize_contacts, normalize_leads
-from leadledger.operators.relational import conform
+from leadledger.operators.relational import conform, union_all
 from leadledger.operators.snapshot import Model, build_snapshot
 from leadledger.queries.registry import QUERIES
-from leadledger.reports import match_quality
+from leadledger.reports import attribution, journeys, match_quality
 from leadledger.schemas import CONTACTS, FLAGS, LEADS
 from leadledger.settings import BROADCAST_KEYS
+from leadledger.streaming.sales import LeadSales
 from tests import brute_force
 from tests.support import RUN, bag, cleaned, day, dicts, final_plan, frame, record, sources, tuples
 
@@ -114,6 +115,34 @@ class TestOneValueSharedByAllRecords:
         totals = ["count_if(contact_id = lead_id)", "count(DISTINCT choice)", "max(choice)"]
         assert tuple(assignment.stable_assignment(*sides, no_sales).selectExpr(*totals).first()) == (self.RECORDS,) * 3
 
+    @pytest.fixture
+    def journey_inputs(self, sides):
+        """Calls on a thousand days and then chats on five hundred. A third of the contacts buy between the two."""
+        contacts, leads = sides
+        created = F.expr("timestamp'2020-01-01' + make_interval(0, 0, 0, int(lead_id) % 1500)")
+        kind = F.expr("if(int(lead_id) % 1500 < 1000, 'call', 'chat')")
+        buyers = contacts.where("int(contact_id) % 3 = 0")
+        sales = buyers.selectExpr("business_id", "contact_id", "date'2020-01-01' + 999 AS first_invoice_date")
+        return contacts, leads.withColumns({"lead_created_at": created, "lead_type": kind}), sales
+
+    def test_journeys(self, journey_inputs):
+        touched, buyers = journeys.touches(*journey_inputs), self.RECORDS // 3
+        paths = [("b", "call", buyers, buyers), ("b", "call > chat", 2 * buyers, 0)]
+        assert tuples(journeys.lead_paths(touched)) == Counter(paths)
+        effects = journeys.markov_attribution(touched).select("lead_type", "removal_effect")
+        assert tuples(effects) == Counter([("call", 1.0), ("chat", 0.0)])
+
+    def test_multi_touch_credit(self, journey_inputs):
+        buyers = self.RECORDS // 3
+        assert tuples(attribution.multi_touch_credit(*journey_inputs)) == Counter([("b", "call", *[buyers] * 3)])
+
+    def test_sales_following_leads(self, spark, journey_inputs, tmp_path):
+        contacts, leads, _ = journey_inputs
+        job = LeadSales(spark, str(tmp_path), contacts, frame(spark, "businesses", [("b", "m")]), RUN)
+        sale = spark.sql("SELECT 'm' AS business_mongo_id, '7' AS contact_id, date'2020-01-10' AS date")
+        job.apply(union_all([leads.withColumn("lead_day", F.to_date("lead_created_at")), sale]), 0)
+        assert tuples(job.read().select("contact_id", "invoices")) == {("7", 1): self.RECORDS // 150}
+
     def test_duplicates(self, sides):
         others = identity.duplicate_contacts(sides[0]).groupBy("other_id").count()
         assert tuples(others) == Counter([("0", self.RECORDS - 1), ("1", 1)])
