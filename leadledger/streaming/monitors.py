@@ -1,33 +1,36 @@
 """Streams that watch incoming leads: hourly activity, and bursts from one sender."""
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadledger.operators.intervals import merge_intervals
 from leadledger.operators.records import lead_identifiers, live_leads, normalize_leads
-from leadledger.operators.relational import distinct_rows
+from leadledger.operators.relational import distinct_rows, total
 from leadledger.schemas import LONG, TEXT, TIME, columns
 from leadledger.sources.workspace import materialize
-from leadledger.streaming.job import BatchLog, StreamJob, latest_batch_per
+from leadledger.streaming.job import BATCH_ID, BatchLog, StreamJob, latest_batch_per
 
 _HOURLY = columns(business_id=TEXT, hour_start=TIME, changes=LONG, deletions=LONG, late_changes=LONG)
 _SESSIONS = columns(business_id=TEXT, sender=TEXT, start=LONG, end=LONG, members=LONG)
+_HOUR = ("business_id", "hour_start")
 _SENDER = ("business_id", "sender")
 
 
 class LeadActivity(StreamJob):
-    """Count lead changes, deletions and late changes per business and UTC hour. A redelivery counts once."""
+    """Count lead changes, deletions and late changes per business and UTC hour. A redelivery counts once.
+
+    Changes are deduplicated by a streaming aggregate, which unlike ``dropDuplicates`` merges copies
+    before its shuffle, so a flood of redeliveries does not all reach one task.
+    """
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str, late_after: timedelta = timedelta(hours=1)) -> None:
         super().__init__(spark, root)
         self._late_after = _micros(late_after)
-        self._hours = BatchLog(spark, f"{self.root}/hours", _HOURLY, latest_batch_per(["business_id", "hour_start"]))
+        self._hours = BatchLog(spark, f"{self.root}/hours", _HOURLY, _add_up_hours)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         changes = feed.select(
@@ -37,19 +40,14 @@ class LeadActivity(StreamJob):
             F.col("deleted_at").isNotNull().alias("deletion"),
             (F.unix_micros("arrived_at") - F.unix_micros("changed_at") > self._late_after).alias("late"),
         )
-        return (
-            _without_nearby_copies(changes)
-            .dropDuplicates(["change_id"])
-            .groupBy("business_id", "hour_start")
-            .agg(
-                F.count("*").alias("changes"),
-                F.count_if("deletion").alias("deletions"),
-                F.count_if("late").alias("late_changes"),
-            )
-        )
+        # A batch has one time, also when it is retried. A change is new if it was seen at no other.
+        stamped = changes.withColumn("batch_time", F.current_timestamp())
+        return stamped.groupBy(*changes.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("new"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._hours.add(batch, batch_id)
+        counts = {"changes": "new", "deletions": "deletion", "late_changes": "late"}
+        added = batch.where("new").groupBy(*_HOUR).agg(*(F.count_if(flag).alias(name) for name, flag in counts.items()))
+        self._hours.add(added, batch_id)
 
     def read(self) -> DataFrame:
         return self._hours.read()
@@ -99,17 +97,8 @@ class LeadBursts(StreamJob):
         )
 
 
-def _without_nearby_copies(stream: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch.
-
-    Streaming deduplication has no step before its shuffle, so a flood of redeliveries would all reach one task.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).cast(batch.schema).to_batches()
-
-    return stream.mapInArrow(distinct, stream.schema)
+def _add_up_hours(log: DataFrame) -> DataFrame:
+    return log.groupBy(*_HOUR).agg(*map(total, _HOURLY.names[len(_HOUR) :]), F.max(BATCH_ID).alias(BATCH_ID))
 
 
 def _micros(duration: timedelta) -> int:
