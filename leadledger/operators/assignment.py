@@ -1,13 +1,13 @@
 """One-to-one assignment of leads to contacts, without listing the pairs that could be chosen.
 
-Contacts choose in turn, each taking its earliest lead that is still free. With a queue of leads per
-match key, that takes time linear in the records, so any part of a business that fits in one task is
-simply played through. A larger part is shrunk by settling the choices that are already certain,
-and is then split into its connected components.
+Contacts choose in turn, each taking its earliest lead that is still free. Most choices are certain
+from the start, and plain aggregates settle them. What is still contested is split into connected
+components. With a queue of leads per match key, playing one through takes time linear in its
+records, so a task does that for each component that fits. A larger one is shrunk and split again.
 """
 
 from collections import defaultdict, deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -24,6 +24,7 @@ from leadledger.schemas import CONTACT_KEY, LEAD_KEY, PAIR_KEY
 from leadledger.settings import TASK_EDGES
 from leadledger.sources.workspace import materialize
 
+_PART = ("business_id", "component")
 _RECORD = ("business_id", "is_contact", "id")
 
 # The order of the contacts, by first sale, and of the leads, by creation time.
@@ -42,7 +43,9 @@ def stable_assignment(contacts: DataFrame, leads: DataFrame, first_sales: DataFr
         .withColumn("at", F.coalesce(F.unix_date("first_invoice_date"), F.unix_micros("lead_created_at")))
         .selectExpr(*_RECORD, "at IS NULL AS undated", "at", "key", "rules")
     )
-    return _with_choice(_assign(materialize(_as_records(keys))), keys)
+    first_choices = materialize(_uncontested(keys))
+    contested = materialize(_assign(_still_competing(keys, first_choices)))
+    return first_choices.withColumn("choice", F.lit(1).cast("long")).union(_with_choice(contested, keys))
 
 
 def _as_records(keys: DataFrame) -> DataFrame:
@@ -54,22 +57,19 @@ def _as_keys(records: DataFrame) -> DataFrame:
 
 
 def _assign(records: DataFrame) -> DataFrame:
-    chosen, part = [], ["business_id"]
+    chosen = []
     while True:
-        small, large = split_by_size(records, part)
-        chosen.append(_play_through(small, part))
+        small, large = split_by_size(_with_component(records), _PART)
+        chosen.append(_play_through(small))
         if large is None:
             return union_all(chosen)
-        settled = _uncontested(large)
-        if "component" in part:
-            settled = settled.union(_play_through(_front(large, part), part)).distinct()
-        chosen.append(materialize(settled))
-        records, part = _with_component(_still_competing(large, chosen[-1])), ["business_id", "component"]
+        chosen.append(materialize(_uncontested(_as_keys(large)).union(_play_through(_front(large))).distinct()))
+        records = _still_competing(_as_keys(large), chosen[-1])
 
 
-def _play_through(records: DataFrame, part: Sequence[str]) -> DataFrame:
-    """The pairs chosen within each part. The task function is nested so that executors need not import it."""
-    names = ["is_contact", "id", "keys", *part]
+def _play_through(records: DataFrame) -> DataFrame:
+    """The pairs chosen within each component."""
+    names = ["is_contact", "id", "keys", *_PART]
     output = pa.schema([(name, pa.string()) for name in PAIR_KEY])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,13 +93,12 @@ def _play_through(records: DataFrame, part: Sequence[str]) -> DataFrame:
                     free[best] = None
             yield pa.RecordBatch.from_pylist(pairs, output)
 
-    leads_then_contacts = records.repartition(*part).sortWithinPartitions(*part, "is_contact", *_TURN).select(*names)
-    return leads_then_contacts.mapInArrow(choose, "business_id string, contact_id string, lead_id string")
+    leads_then_contacts = records.repartition(*_PART).sortWithinPartitions(*_PART, "is_contact", *_TURN)
+    return leads_then_contacts.select(*names).mapInArrow(choose, "business_id string, contact_id string, lead_id string")
 
 
-def _uncontested(records: DataFrame) -> DataFrame:
+def _uncontested(keys: DataFrame) -> DataFrame:
     """The pairs whose contact and lead each come first for the other. They settle most of a sparse part at once."""
-    keys = _as_keys(records)
     first = keys.groupBy(*MATCH_KEY, (~F.col("is_contact")).alias("is_contact"))
     return duplicate_keys(
         lookup_join(keys, first.agg(F.min(F.struct(*_TURN)).alias("other")), [*MATCH_KEY, "is_contact"])
@@ -110,7 +109,7 @@ def _uncontested(records: DataFrame) -> DataFrame:
     ).select(*PAIR_KEY)
 
 
-def _front(records: DataFrame, part: Sequence[str]) -> DataFrame:
+def _front(records: DataFrame) -> DataFrame:
     """As many of each part's first contacts, and of the first leads that they want, as one task takes.
 
     Later records cannot change the choices among these, so they make headway in a dense block or a long chain.
@@ -118,7 +117,7 @@ def _front(records: DataFrame, part: Sequence[str]) -> DataFrame:
     room = max(TASK_EDGES.of(records.sparkSession) // 2, 1)
 
     def first(side: DataFrame) -> DataFrame:
-        placed = with_position(side, part, F.struct(*_TURN), "_place", sliced=True)
+        placed = with_position(side, _PART, F.struct(*_TURN), "_place", sliced=True)
         return placed.where(F.col("_place") <= room).drop("_place")
 
     contacts, leads = materialize(first(records.where("is_contact"))), records.where("NOT is_contact")
@@ -126,10 +125,10 @@ def _front(records: DataFrame, part: Sequence[str]) -> DataFrame:
     return contacts.unionByName(first(leads.join(wanted, list(_RECORD), "left_semi")))
 
 
-def _still_competing(records: DataFrame, settled: DataFrame) -> DataFrame:
+def _still_competing(keys: DataFrame, settled: DataFrame) -> DataFrame:
     """The records that are not settled, with those of their keys that are left on both sides."""
     taken = settled.selectExpr("business_id", "stack(2, true, contact_id, false, lead_id) AS (is_contact, id)")
-    keys = _as_keys(records.join(taken, list(_RECORD), "left_anti"))
+    keys = keys.join(taken, list(_RECORD), "left_anti")
     sides = keys.groupBy(*MATCH_KEY).agg(F.expr("min(is_contact) != max(is_contact) AS both_sides"))
     return materialize(_as_records(lookup_join(keys, sides.where("both_sides"), MATCH_KEY, "left_semi")))
 
@@ -144,10 +143,12 @@ def _with_component(records: DataFrame) -> DataFrame:
 
 def _with_choice(chosen: DataFrame, keys: DataFrame) -> DataFrame:
     """Count each contact's leads up to the chosen one, as a signed sum of running counts over its terms."""
-    turns = keys.where("NOT is_contact").selectExpr("business_id", "id AS lead_id", *_TURN).distinct()
-    asked = record_terms(keys.where("is_contact").selectExpr("business_id", "id AS contact_id", "key", "rules"))
-    questions = asked.join(chosen.join(turns, list(LEAD_KEY)), list(CONTACT_KEY))
-    queues = materialize(union_all([record_terms(keys.where("NOT is_contact")), questions]))
+    offered = keys.where("NOT is_contact")
+    turns = offered.selectExpr("business_id", "id AS lead_id", *_TURN).distinct()
+    asked = keys.where("is_contact").selectExpr("business_id", "id AS contact_id", "key", "rules")
+    asked = asked.join(chosen, list(CONTACT_KEY))
+    wanted = lookup_join(offered, distinct_rows(asked, MATCH_KEY), MATCH_KEY, "left_semi")
+    queues = materialize(record_terms(union_all([wanted, asked.join(turns, list(LEAD_KEY))])))
 
     # A lead has no contact id, so it sorts before the questions that are asked at its turn.
     leads_so_far = {"leads": (F.sum, F.col("contact_id").isNull().cast("long"))}
