@@ -15,9 +15,10 @@ from leadledger.sources.tables import read_table
 
 
 def tenant_filter(spark: SparkSession, data_dir: str, businesses: Collection[str] | None = None) -> DataFrame:
-    """The contacts of the chosen businesses, by default of all, as far as those are on record as tenants."""
+    """The contacts of the chosen businesses, by default the two largest, as far as those are on record as tenants."""
+    chosen = inputs.largest_businesses(spark, data_dir) if businesses is None else businesses
     tenants = read_table(spark, data_dir, "businesses").select(F.col("id").alias("business_id"))
-    contacts = records.tenant_filter(read_table(spark, data_dir, "contacts"), businesses)
+    contacts = records.tenant_filter(read_table(spark, data_dir, "contacts"), chosen)
     return contacts.join(tenants, "business_id", "left_semi").select(*contacts.columns)
 
 

@@ -1,4 +1,3 @@
-WITH chosen AS (SELECT business_id FROM contacts GROUP BY ALL ORDER BY count(*) DESC, business_id LIMIT 2)
-FROM $contact_lead_history SEMI JOIN chosen USING (business_id)
+FROM $contact_lead_history SEMI JOIN $largest_businesses USING (business_id)
 UNION ALL BY NAME
-FROM match_history ANTI JOIN chosen USING (business_id)
+FROM match_history ANTI JOIN $largest_businesses USING (business_id)

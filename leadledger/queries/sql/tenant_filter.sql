@@ -1 +1 @@
-SELECT * FROM contacts WHERE business_id IN (SELECT id FROM businesses)
+FROM contacts SEMI JOIN $largest_businesses USING (business_id) WHERE business_id IN (SELECT id FROM businesses)

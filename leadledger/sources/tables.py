@@ -57,11 +57,16 @@ class Sources:
     def only(self, businesses: Collection[str] | None) -> Self:
         """The sources of the chosen businesses, or of all for ``None``.
 
-        Invoices name their business indirectly, so they follow from the join to ``businesses``.
+        Invoices name their business by its ``mongo_id``. Those few ids are looked up first, so that
+        every table gets a plain filter, which its files or its database can apply.
         """
+        if businesses is None:
+            return self
+        chosen = tenant_filter(self.businesses, businesses, "id")
+        mongo_ids = sorted({row.mongo_id for row in chosen.select("mongo_id").dropna().collect()})
         return type(self)(
-            tenant_filter(self.businesses, businesses, "id"),
+            chosen,
             tenant_filter(self.contacts, businesses),
             tenant_filter(self.leads, businesses),
-            self.invoices,
+            tenant_filter(self.invoices, mongo_ids, "business_mongo_id"),
         )
