@@ -1,6 +1,5 @@
 """Working storage that every executor can reach and that outlives any one of them."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -15,13 +14,16 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may go without one. It gets a folder in its warehouse, for as long as it runs.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise LedgerError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="leadledger-"))
+        context.setCheckpointDir(TransientFolder(spark, spark.conf.get("spark.sql.warehouse.dir")).location)
         folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
