@@ -85,17 +85,26 @@ def inconsistent_values(history: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Audit:
-    """A named check. A violation of a ``blocking`` one keeps the business from being published."""
+    """A named check. A violation of a ``blocking`` one keeps the business from being published.
+
+    ``per_contact`` may give the number of a contact's violations as an aggregate of ``lead_id``,
+    ``open_rows`` and ``first_rows`` over its leads. All audits that do are counted in one pass.
+    """
 
     name: str
     violations: Callable[[DataFrame], DataFrame]
     blocking: bool = True
+    per_contact: str | None = None
 
 
 BLOCKING_AUDITS = (
-    Audit("detect_active_records", several_open_versions),
-    Audit("detect_contact_matched_but_not_matched", matched_and_unmatched),
-    Audit("detect_more_than_one_first_match", repeated_first_match),
+    Audit("detect_active_records", several_open_versions, per_contact="count_if(open_rows > 1)"),
+    Audit(
+        "detect_contact_matched_but_not_matched",
+        matched_and_unmatched,
+        per_contact="bigint(bool_or(lead_id IS NULL) AND bool_or(lead_id IS NOT NULL))",
+    ),
+    Audit("detect_more_than_one_first_match", repeated_first_match, per_contact="count_if(first_rows > 1)"),
 )
 
 ADVISORY_AUDITS = (
@@ -110,27 +119,27 @@ AUDITS = {audit.name: audit for audit in (*BLOCKING_AUDITS, *ADVISORY_AUDITS)}
 def audits_named(names: Iterable[str]) -> list[Audit]:
     """The audits with these names. Raises ``ValueError`` for a name that none has."""
     try:
-        return [AUDITS[name] for name in names]
+        return [AUDITS[name] for name in dict.fromkeys(names)]
     except KeyError as unknown:
         raise ValueError(f"No audit is named {unknown}; choose from {', '.join(AUDITS)}") from None
 
 
 def violation_counts(history: DataFrame, audits: Sequence[Audit] = BLOCKING_AUDITS) -> DataFrame:
     """One row per business and ``audit`` that it fails, with the number of ``violations``."""
-    found = (audit.violations(history).select("business_id", F.lit(audit.name).alias("audit")) for audit in audits)
-    return union_all(found).groupBy("business_id", "audit").agg(F.count("*").alias("violations"))
-
-
-def audit_report(history: DataFrame, audits: Sequence[Audit] = BLOCKING_AUDITS) -> DataFrame:
-    """One row per business and audit: its ``violations``, and whether the business may be ``published``."""
-    failed = F.map_from_entries(F.collect_list(F.struct("audit", "violations"))).alias("failed")
-    blocked = F.bool_or(F.col("audit").isin([audit.name for audit in audits if audit.blocking])).alias("blocked")
-    failures = violation_counts(history, audits).groupBy("business_id").agg(failed, blocked)
-    verdict = ["coalesce(try_element_at(failed, audit), 0) AS violations", "blocked IS NOT TRUE AS published"]
-    return (
-        history.select("business_id")
-        .distinct()
-        .join(failures, "business_id", "left")
-        .withColumn("audit", F.explode(F.lit([audit.name for audit in audits])))
-        .selectExpr("business_id", "audit", *verdict)
-    )
+    found = [
+        audit.violations(history).select("business_id", F.lit(audit.name).alias("audit"), F.lit(1).alias("violations"))
+        for audit in audits
+        if audit.per_contact is None
+    ]
+    if counted := [audit for audit in audits if audit.per_contact is not None]:
+        counts = F.create_map(*(item for audit in counted for item in (F.lit(audit.name), F.expr(audit.per_contact))))
+        found.append(
+            current_rows(history)
+            .groupBy(*PAIR_KEY)
+            .agg(F.count("*").alias("open_rows"), F.count_if(FIRST_MATCH).alias("first_rows"))
+            .groupBy(*CONTACT_KEY)
+            .agg(counts.alias("counts"))
+            .select("business_id", F.explode("counts").alias("audit", "violations"))
+            .where("violations > 0")
+        )
+    return union_all(found).groupBy("business_id", "audit").agg(total("violations"))

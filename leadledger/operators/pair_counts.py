@@ -7,12 +7,13 @@ then gives the pairs that meet at least one rule, or exactly some rules. A value
 contacts and a million leads share costs two million rows, not a trillion.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadledger.functions.rules import NUMBERS, NumberRule
 from leadledger.operators.joins import lookup_join
 from leadledger.operators.match_keys import (
     MATCH_KEY,
@@ -24,7 +25,7 @@ from leadledger.operators.match_keys import (
     lead_keys,
 )
 from leadledger.operators.relational import union_all
-from leadledger.schemas import CONTACT_KEY
+from leadledger.schemas import CONTACT_KEY, RULES
 
 TERM = ("business_id", "rules", *(f"{rule}_key" for rule in RULE_BITS))
 
@@ -39,15 +40,24 @@ class Labels:
     lead: Sequence[str] = ()
 
 
-def shared_keys(contacts: DataFrame, leads: DataFrame, labels: Labels = Labels()) -> DataFrame:
+def shared_keys(
+    contacts: DataFrame,
+    leads: DataFrame,
+    labels: Labels = Labels(),
+    rules: Collection[str] = RULES,
+    numbers: NumberRule = NUMBERS,
+) -> DataFrame:
     """The match keys of both sides that the other side has too.
 
     Each row has the ``business_id``, ``key``, ``is_contact``, the record's ``id`` and labels, and the
     ``rules`` that the record meets through that key.
     """
-    asked = contact_keys(contacts, "contact_id", *labels.contact).withColumnRenamed("contact_id", "id")
-    offered = lead_keys(leads, "lead_id", *labels.lead).withColumnRenamed("lead_id", "id")
-    keys = union_all([asked.withColumn("is_contact", F.lit(True)), offered.withColumn("is_contact", F.lit(False))])
+    asked = contact_keys(contacts, "contact_id", *labels.contact, rules=rules, numbers=numbers)
+    offered = lead_keys(leads, "lead_id", *labels.lead, rules=rules, numbers=numbers)
+    keys = union_all(
+        side.withColumnRenamed(name, "id").withColumn("is_contact", F.lit(name == "contact_id"))
+        for side, name in ((asked, "contact_id"), (offered, "lead_id"))
+    )
     on_both_sides = (
         keys.groupBy(*MATCH_KEY)
         .agg(F.bit_or("rules").alias("asked_rules"), F.bool_or(~F.col("is_contact")).alias("offered"))

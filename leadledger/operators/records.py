@@ -1,4 +1,4 @@
-"""Row filters and cleaning for contacts and leads. Nothing here shuffles."""
+"""Row filters and cleaning for contacts and leads."""
 
 from collections.abc import Collection
 
@@ -19,6 +19,11 @@ def tenant_filter(rows: DataFrame, businesses: Collection[str] | None, id_column
     return rows if businesses is None else rows.where(F.col(id_column).isin(list(businesses)))
 
 
+def business_ids(rows: DataFrame) -> list[str]:
+    """The businesses that have rows, sorted."""
+    return sorted(row.business_id for row in rows.select("business_id").dropna().distinct().collect())
+
+
 def live_leads(leads: DataFrame) -> DataFrame:
     """Leads that are not soft-deleted."""
     return leads.where(F.col("deleted_at").isNull())

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from leadledger.errors import StaleChangeError
 from leadledger.functions.rules import is_true
-from leadledger.functions.times import instant
+from leadledger.functions.times import as_utc, instant
 from leadledger.operators.intervals import NEVER, merge_intervals, validity_micros
 from leadledger.operators.joins import lookup_join
 from leadledger.operators.ordered import by_group_size
-from leadledger.operators.relational import distinct_rows, union_all
+from leadledger.operators.relational import distinct_rows, require_keys, union_all
 from leadledger.sources.workspace import materialize
 
 VALIDITY = ("valid_from", "valid_to")
@@ -114,15 +114,41 @@ def apply_changes(history: DataFrame, changes: DataFrame, dimension: Dimension,
     )
 
 
-def merge(history: DataFrame | None, snapshot: DataFrame, dimension: Dimension, run_time: datetime) -> DataFrame:
-    """The history after one complete snapshot of all its scopes, taken at ``run_time``.
+def latest_change(history: DataFrame) -> datetime | None:
+    """The latest time at which a version opened or closed."""
+    return history.agg(F.max(F.greatest(*VALIDITY))).toArrow()[0][0].as_py()
 
-    The snapshot needs unique keys. The history may be damaged: each of a key's open versions is
-    compared on its own, and repeats stay repeated.
+
+def merge(
+    history: DataFrame | None,
+    snapshot: DataFrame,
+    dimension: Dimension,
+    run_time: datetime,
+    also_covered: DataFrame | None = None,
+) -> DataFrame:
+    """The history after a complete snapshot of some scopes, taken at ``run_time``. Other scopes stay as they are.
+
+    The snapshot covers the scopes that it has rows of, and those in ``also_covered``, which were
+    observed to be empty. A null or repeated key raises ``InvalidKeyError``, and a change that is not
+    later than all stored ones ``StaleChangeError``. The history may be damaged: each of a key's open
+    versions is compared on its own, and repeats stay repeated.
     """
+    require_keys({"snapshot": snapshot}, dimension.key)
     if history is None:
         return open_versions(snapshot, run_time)
-    return apply_changes(history, find_changes(history, snapshot, dimension), dimension, run_time)
+
+    observed = union_all(rows.select(*dimension.scope) for rows in (snapshot, also_covered) if rows is not None)
+    covered = lookup_join(history, observed.distinct(), dimension.scope, "left_semi") if dimension.scope else history
+    changes = find_changes(covered, snapshot, dimension)
+    latest = latest_change(history)
+    if latest is not None and as_utc(run_time) <= latest and not changes.isEmpty():
+        raise StaleChangeError(f"The snapshot of {run_time} has changes, but the history reaches to {latest}")
+    return apply_changes(history, changes, dimension, run_time)
+
+
+def changed_scopes(history: DataFrame, snapshots: DataFrame, dimension: Dimension) -> DataFrame:
+    """The scopes in which :func:`replay` of the snapshots would open or close a version."""
+    return distinct_rows(_differences(current_rows(history), snapshots, dimension), dimension.scope)
 
 
 def replay(history: DataFrame | None, snapshots: DataFrame, dimension: Dimension) -> DataFrame:
@@ -171,11 +197,7 @@ def restate(history: DataFrame, snapshots: DataFrame, dimension: Dimension) -> D
 
 def require_already_recorded(history: DataFrame, snapshots: DataFrame, dimension: Dimension) -> None:
     """Raise ``StaleChangeError`` unless each snapshot equals what the history shows at its ``taken_at``."""
-    runs = distinct_rows(snapshots, [*dimension.scope, "taken_at"])
-    recorded = lookup_join(history, runs, dimension.scope).where(valid_at(F.col("taken_at")))
-    per_run = replace(dimension, key=("taken_at", *dimension.key))
-    compared = compare(recorded.withColumn("valid_to", F.lit(None)), snapshots, per_run)
-    differences = compared.where("open_rows = 0 OR NOT wanted" if dimension.close_missing else "open_rows = 0")
+    differences = _differences(history, snapshots, dimension)
     for taken_at, *key in differences.select(F.col("taken_at").cast("string"), *dimension.key).take(1):
         raise StaleChangeError(f"{tuple(key)} changes at {taken_at}, which is not after the latest stored time")
 
@@ -192,3 +214,12 @@ def compact(history: DataFrame) -> DataFrame:
         F.timestamp_micros("start").alias("valid_from"),
         F.timestamp_micros(F.nullif(F.col("end"), F.lit(NEVER))).alias("valid_to"),
     )
+
+
+def _differences(history: DataFrame, snapshots: DataFrame, dimension: Dimension) -> DataFrame:
+    """The keys on which a snapshot departs from what the history shows at its ``taken_at``."""
+    runs = distinct_rows(snapshots, [*dimension.scope, "taken_at"])
+    recorded = lookup_join(history, runs, dimension.scope).where(valid_at(F.col("taken_at")))
+    per_run = replace(dimension, key=("taken_at", *dimension.key))
+    compared = compare(recorded.withColumn("valid_to", F.lit(None)), snapshots, per_run)
+    return compared.where("open_rows = 0 OR NOT wanted" if dimension.close_missing else "open_rows = 0")

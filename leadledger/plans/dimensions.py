@@ -1,13 +1,15 @@
 """Jobs that keep the contact and lead tables themselves: versions, upserts and golden records."""
 
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadledger.functions.times import run_time_on
+from leadledger.functions.times import instant, run_time_on
 from leadledger.operators import identity, scd2
 from leadledger.operators.lead_changes import latest_changes
+from leadledger.operators.records import business_ids, tenant_filter
 from leadledger.operators.relational import conform, require_keys
 from leadledger.schemas import CONTACTS, LEADS, LONG, RECORD_KEY, TEXT, TIME, columns, versioned
 from leadledger.sources.published import BusinessTable, PublishedTable
@@ -33,23 +35,28 @@ def contact_versions_table(spark: SparkSession, root: str, dimension: scd2.Dimen
 
 
 @scratch_scope()
-def merge_snapshots(table: PublishedTable, snapshots: DataFrame, dimension: scd2.Dimension, **notes: Any) -> None:
+def merge_snapshots(table: BusinessTable, snapshots: DataFrame, dimension: scd2.Dimension, **notes: Any) -> None:
     """Extend a published type-2 history by any number of snapshots. Repeated rows count once.
 
     A snapshot from the latest stored time or before must agree with the history, and then changes
     nothing; otherwise ``StaleChangeError`` is raised. A key that is null, or has two different rows
-    in one snapshot, raises ``InvalidKeyError``.
+    in one snapshot, raises ``InvalidKeyError``. Only the open versions of businesses that change are rewritten.
     """
     snapshots = materialize(snapshots.distinct())
     require_keys({"snapshot": snapshots}, [*dimension.key, "taken_at"])
-    stored = table.read() if table.exists else None
-    latest = None if stored is None else stored.agg(F.unix_micros(F.max(F.greatest(*scd2.VALIDITY)))).first()[0]
-    if latest is not None:
-        is_new = F.col("taken_at") > F.timestamp_micros(F.lit(latest))
+    if not table.exists:
+        table.replace(scd2.replay(None, snapshots, dimension), **notes)
+        return
+
+    stored = table.read()
+    if (latest := scd2.latest_change(stored)) is not None:
+        is_new = F.col("taken_at") > instant(latest)
         repeated, snapshots = snapshots.where(~is_new), snapshots.where(is_new)
         if not repeated.isEmpty():
             scd2.require_already_recorded(stored, repeated, dimension)
-    table.replace(scd2.replay(stored, snapshots, dimension), **notes)
+    changed = business_ids(scd2.changed_scopes(stored, snapshots, dimension))
+    advance = partial(scd2.replay, snapshots=tenant_filter(snapshots, changed), dimension=dimension)
+    table.publish(table.stage_versions(advance, changed, covered=None), **notes)
 
 
 def upsert_leads(table: PublishedTable, leads: DataFrame, feed: DataFrame) -> None:

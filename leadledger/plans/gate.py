@@ -1,5 +1,6 @@
-"""The audit gate: stage a candidate history, audit it, and publish the businesses that pass."""
+"""The audit gate: audit a staged history, and publish the businesses that pass."""
 
+import json
 import logging
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
@@ -7,8 +8,10 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leadledger.operators.audits import BLOCKING_AUDITS, Audit, violation_counts
+from leadledger.sources.catalog import update_views
 from leadledger.sources.published import BusinessTable
 
 log = logging.getLogger(__name__)
@@ -24,6 +27,20 @@ class Outcome:
     blocked: Violations
     warned: Violations
 
+    def report(self, candidate: DataFrame, audits: Sequence[Audit]) -> DataFrame:
+        """One row per business of the candidate and audit: its ``violations``, and whether it was ``published``."""
+        businesses = {*self.blocked, *self.warned}
+        failing = {name: {**self.blocked.get(name, {}), **self.warned.get(name, {})} for name in businesses}
+        counts = F.from_json(F.lit(json.dumps(failing)), "map<string, map<string, bigint>>")
+        violations = F.try_element_at(F.try_element_at(counts, "business_id"), "audit")
+        return (
+            candidate.select("business_id")
+            .distinct()
+            .withColumn("audit", F.explode(F.lit([audit.name for audit in audits])))
+            .withColumn("violations", F.coalesce(violations, F.lit(0)))
+            .withColumn("published", ~F.col("business_id").isin(list(self.blocked)))
+        )
+
 
 def run_audits(history: DataFrame, audits: Sequence[Audit] = BLOCKING_AUDITS) -> Outcome:
     """Run the audits in one job. At most one count per business and audit is collected."""
@@ -36,21 +53,21 @@ def run_audits(history: DataFrame, audits: Sequence[Audit] = BLOCKING_AUDITS) ->
 
 def publish_audited(
     table: BusinessTable,
-    candidate: DataFrame,
+    staged: Mapping[str, str],
     businesses: Collection[str] | None = None,
     audits: Sequence[Audit] = BLOCKING_AUDITS,
     already_blocked: Violations | None = None,
     **notes: Any,
 ) -> Outcome:
-    """Make ``candidate`` the history of ``businesses`` (``None`` for all), as far as each passes the audits.
+    """Make the ``staged`` parts the history of ``businesses`` (``None`` for all), as far as each passes the audits.
 
     The audits read the staged files, which are the very ones that get published. One business
     never blocks another. ``already_blocked`` names businesses that an earlier check has ruled out.
     """
-    staged = table.stage(candidate)
     found = run_audits(table.read_parts(staged), audits)
     outcome = Outcome({**found.blocked, **(already_blocked or {})}, found.warned)
     table.publish_businesses(staged, businesses, outcome.blocked, blocked=outcome.blocked, **notes)
+    update_views(table)
     for business, violations in outcome.blocked.items():
         log.warning("Business %s is blocked and keeps its stored history: %s", business, violations)
     for business, violations in outcome.warned.items():

@@ -1,13 +1,14 @@
 """The jobs that build and refresh the contact-lead history."""
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+import logging
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from leadledger.errors import StaleChangeError
 from leadledger.functions.times import as_utc, daily_run, instant
@@ -15,14 +16,18 @@ from leadledger.operators import scd2
 from leadledger.operators.audits import BLOCKING_AUDITS, Audit
 from leadledger.operators.backfill import backfill_history
 from leadledger.operators.lead_changes import apply_feed
+from leadledger.operators.records import business_ids
 from leadledger.operators.relational import total
 from leadledger.operators.snapshot import STANDARD, Model, build_snapshot
 from leadledger.plans.gate import Outcome, Violations, publish_audited, run_audits
-from leadledger.schemas import PAIR_KEY, versioned
+from leadledger.plans.maintenance import OnDestructive, evolve, migrate_rows, schema_changes
+from leadledger.schemas import PAIR_KEY, columns, versioned
 from leadledger.sources.published import BusinessTable
 from leadledger.sources.tables import Sources
 from leadledger.sources.workspace import materialize, scratch_scope
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class History:
@@ -30,16 +35,30 @@ class History:
 
     Every job publishes in one step and notes its run time in the same release. So a job that stops
     leaves the history as it was, and may simply be started again.
+
+    If the model's columns differ from the stored ones, a job first migrates the stored rows.
+    ``on_destructive`` says what happens when that drops or retypes a column.
     """
 
     table: BusinessTable
     model: Model = STANDARD
     audits: Sequence[Audit] = BLOCKING_AUDITS
+    on_destructive: OnDestructive = "warn"
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str, seed: DataFrame | None = None, model: Model = STANDARD) -> Self:
-        """The history stored at ``root``. Until it is first published, it is ``seed``, or else empty."""
-        return cls(BusinessTable(spark, root, versioned(model.schema), seed), model)
+    def at(cls, spark: SparkSession, root: str, seed: DataFrame | None = None, model: Model | None = None) -> Self:
+        """The history stored at ``root``. Until it is first published, it is ``seed``, or else empty.
+
+        Without a ``model``, the standard one applies with the stored columns, so nothing is migrated unasked.
+        """
+        schema = versioned((model or STANDARD).schema) if seed is None else seed.schema.toNullable()
+        table = BusinessTable(spark, root, schema, seed)
+        if model is None:
+            values = {field.name: field.dataType for field in table.release.schema if field.name not in scd2.VALIDITY}
+            model = replace(STANDARD, schema=columns(**values))
+            for change in schema_changes(STANDARD.schema, model.schema):
+                log.warning("The history %s keeps columns of its own: %s", root, change)
+        return cls(table, model)
 
     def read(self, businesses: Collection[str] | None = None) -> DataFrame:
         """All stored versions of the chosen businesses, open and closed."""
@@ -70,28 +89,36 @@ class History:
     ) -> Outcome:
         """Rebuild the snapshot of the chosen businesses, merge it as new versions, audit and publish.
 
-        On an empty history this is the first load. Repeating a run changes nothing; if the sources
-        have changed in between, or a later run is stored, it raises ``StaleChangeError``.
+        On an empty history this is the first load. Later runs write only the open versions of the
+        businesses that changed, and the versions that they close. Repeating a run changes nothing; if
+        the sources have changed in between, or a later time is stored, it raises ``StaleChangeError``.
 
         ``invoices_as_of`` sets a limit for the invoices other than the run time. ``already_blocked``
-        adds to the outcome the businesses that the caller has ruled out beforehand.
+        is for a caller that has examined all businesses and ruled out those that it does not choose:
+        they are added to the outcome, and the run counts as complete.
         """
-        run_time = self._require_not_before_latest_run(run_time)
+        run_time = as_utc(run_time)
+        latest = self.latest_run or (scd2.latest_change(self.read()) if self.table.has_rows else None)
+        if latest is not None and run_time < latest:
+            raise StaleChangeError(f"The run at {run_time} is older than the history, which reaches to {latest}")
+        self._adopt_model_schema()
+
         stored = self.read(businesses) if self.table.has_rows else None
-        snapshot = build_snapshot(sources.only(businesses), invoices_as_of or run_time, stored, self._model_for_table)
+        snapshot = build_snapshot(sources.only(businesses), invoices_as_of or run_time, stored, self.model)
         if stored is None:
-            candidate = scd2.open_versions(snapshot, run_time)
+            staged = self.table.stage(scd2.open_versions(snapshot, run_time))
         else:
             changes = scd2.find_changes(stored, snapshot, _versioning(snapshot))
-            if run_time == self.latest_run:
+            if run_time == latest:
                 _require_plain_repeat(stored, changes, run_time)
-            candidate = scd2.apply_changes(stored, changes, _versioning(snapshot), run_time)
-        return self._publish(candidate, run_time, businesses, already_blocked)
+            advance = partial(scd2.apply_changes, changes=changes, dimension=_versioning(snapshot), run_time=run_time)
+            staged = self.table.stage_versions(advance, business_ids(changes), businesses)
+        return self._publish(staged, run_time, businesses, already_blocked)
 
     def preview(self, sources: Sources, run_time: datetime, businesses: Collection[str] | None = None) -> DataFrame:
         """The :func:`change_plan` of a refresh, before its audits. Nothing is published."""
-        stored = self.read(businesses)
-        return change_plan(stored, build_snapshot(sources.only(businesses), run_time, stored, self._model_for_table))
+        stored = migrate_rows(self.read(businesses), versioned(self.model.schema))
+        return change_plan(stored, build_snapshot(sources.only(businesses), run_time, stored, self.model))
 
     def catch_up(
         self, sources_at: Callable[[datetime], Sources], run_times: Iterable[datetime]
@@ -108,8 +135,9 @@ class History:
         self, sources: Sources, first_day: date, last_day: date, businesses: Collection[str] | None = None
     ) -> Outcome:
         """Replace the chosen businesses' history by the one that daily runs over these days would have built."""
-        candidate = backfill_history(sources.only(businesses), first_day, last_day, self._model_for_table)
-        return self._publish(candidate, daily_run(last_day), businesses)
+        self._adopt_model_schema()
+        candidate = backfill_history(sources.only(businesses), first_day, last_day, self.model)
+        return self._publish(self.table.stage(candidate), daily_run(last_day), businesses)
 
     def damaged_businesses(self) -> list[str]:
         """The businesses whose stored rows fail a blocking audit."""
@@ -118,38 +146,32 @@ class History:
     @scratch_scope()
     def restate(self, sources: Sources, run_time: datetime, businesses: Collection[str] | None) -> Outcome:
         """Discard the chosen businesses' versions, and start their history anew at ``run_time``."""
-        snapshot = build_snapshot(sources.only(businesses), run_time, None, self._model_for_table)
-        return self._publish(scd2.open_versions(snapshot, run_time), as_utc(run_time), businesses)
+        self._adopt_model_schema()
+        snapshot = build_snapshot(sources.only(businesses), run_time, None, self.model)
+        return self._publish(self.table.stage(scd2.open_versions(snapshot, run_time)), as_utc(run_time), businesses)
 
-    @property
-    def _model_for_table(self) -> Model:
-        """The model with the table's present columns, so that the jobs carry on after a migration."""
-        values = [field for field in self.table.release.schema if field.name not in scd2.VALIDITY]
-        return replace(self.model, schema=StructType(values))
+    def _adopt_model_schema(self) -> None:
+        wanted = versioned(self.model.schema)
+        if schema_changes(self.table.release.schema, wanted):
+            evolve(self.table, wanted, self.on_destructive)
 
     def _publish(
         self,
-        candidate: DataFrame,
+        staged: Mapping[str, str],
         run_time: datetime,
         businesses: Collection[str] | None,
         already_blocked: Violations | None = None,
     ) -> Outcome:
-        if businesses is None:
+        if businesses is None or already_blocked is not None:
             notes = {"latest_run": run_time.isoformat(), "complete_through": run_time.isoformat()}
         else:
             notes = {"latest_run": max(run_time, self.latest_run or run_time).isoformat()}
-        return publish_audited(self.table, candidate, businesses, self.audits, already_blocked, **notes)
+        return publish_audited(self.table, staged, businesses, self.audits, already_blocked, **notes)
 
     def _noted_time(self, note: str) -> datetime | None:
         text = self.table.release.notes.get(note)
         return datetime.fromisoformat(text) if text else None
 
-    def _require_not_before_latest_run(self, run_time: datetime) -> datetime:
-        run_time = as_utc(run_time)
-        if self.latest_run is not None and run_time < self.latest_run:
-            raise StaleChangeError(f"The run at {run_time} is older than the published one at {self.latest_run}")
-        return run_time
-
 
 def sources_with_feed(sources: Sources, feed: DataFrame, run_time: datetime) -> Sources:
     """The sources as a run sees them: with the lead changes that had arrived by its time."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from leadledger.operators import feedback
 from leadledger.operators.pair_counts import Labels, matching_pair_counts, shared_keys
 from leadledger.operators.relational import total, union_all
-from leadledger.operators.snapshot import placeholder_contacts, require_source_keys
+from leadledger.operators.snapshot import Model, placeholder_contacts, require_source_keys
 from leadledger.plans.history import History
 from leadledger.schemas import CONTACT_KEY, LEAD_KEY
 from leadledger.sources.tables import Sources
@@ -25,7 +25,7 @@ def refresh_with_lead_carry(history: History, sources: Sources, run_time: dateti
     """Refresh all businesses, and report for each the size of its snapshot and whether it was ``published``."""
     history = replace(history, model=replace(history.model, carry="lead"))
     require_source_keys(sources)
-    sizes = materialize(snapshot_sizes(history.model.contacts(sources), history.model.leads(sources), history.read()))
+    sizes = materialize(snapshot_sizes(sources, history.read(), history.model))
 
     conflicts = dict(sizes.select("business_id", "conflicting_contacts").collect())
     doomed = {
@@ -37,11 +37,11 @@ def refresh_with_lead_carry(history: History, sources: Sources, run_time: dateti
     return sizes.withColumn("published", ~F.col("business_id").isin(list(outcome.blocked)))
 
 
-def snapshot_sizes(contacts: DataFrame, leads: DataFrame, stored: DataFrame) -> DataFrame:
+def snapshot_sizes(sources: Sources, stored: DataFrame, model: Model) -> DataFrame:
     """Per business, the rows of each kind that its snapshot would have, and the contacts in conflict."""
     carried = feedback.ever_matched_leads(stored).withColumn("carried", F.lit(True))
-    leads = materialize(leads.join(carried, list(LEAD_KEY), "left"))
-    keys = materialize(shared_keys(contacts, leads, Labels(lead=["carried"])))
+    contacts, leads = model.contacts(sources), materialize(model.leads(sources).join(carried, list(LEAD_KEY), "left"))
+    keys = materialize(shared_keys(contacts, leads, Labels(lead=["carried"]), model.rules, model.numbers))
     matched = keys.where("is_contact").selectExpr("business_id", "id AS contact_id")
     unmatched = contacts.join(matched, list(CONTACT_KEY), "left_anti")
 

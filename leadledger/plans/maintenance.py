@@ -11,6 +11,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from leadledger.errors import SchemaError
 from leadledger.operators import scd2
 from leadledger.schemas import DATE, TEXT
+from leadledger.sources.catalog import update_views
 from leadledger.sources.published import PublishedTable
 
 log = logging.getLogger(__name__)
@@ -62,12 +63,14 @@ def evolve(table: PublishedTable, schema: StructType, on_destructive: OnDestruct
         for change in destructive:
             log.warning("Destructive change to %s: %s", table.root, change)
     table.replace(migrate_rows(stored, schema))
+    update_views(table)
     return changes
 
 
 def compact(table: PublishedTable) -> None:
-    """Publish the history without repeated rows and versions that change nothing."""
+    """Publish the history without repeated rows and versions that change nothing, in two parts per business."""
     table.replace(scd2.compact(table.read()))
+    update_views(table)
 
 
 def _converted(field: StructField, old: DataType | None) -> Column:

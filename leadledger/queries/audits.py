@@ -22,8 +22,8 @@ def audit_gate(
 ) -> DataFrame:
     """Publish the businesses of the stored history that pass the named audits, and report on all."""
     candidate, chosen = stored_history(spark, data_dir), audits.audits_named(audit_names)
-    publish_audited(BusinessTable(spark, target or new_folder(spark, "history"), HISTORY), candidate, audits=chosen)
-    return audits.audit_report(candidate, chosen)
+    table = BusinessTable(spark, target or new_folder(spark, "history"), HISTORY)
+    return publish_audited(table, table.stage(candidate), audits=chosen).report(candidate, chosen)
 
 
 def audit_active_records(spark: SparkSession, data_dir: str) -> DataFrame:

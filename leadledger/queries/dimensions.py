@@ -47,7 +47,7 @@ def lead_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -
 
 def scd2_initial_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Start a type-2 history of the live leads, with one open version each."""
-    return scd2.open_versions(live_leads(read_table(spark, data_dir, "leads")), run_time)
+    return scd2.merge(None, live_leads(read_table(spark, data_dir, "leads")), LEAD_VERSIONS, run_time)
 
 
 def scd2_merge(spark: SparkSession, data_dir: str, merged_at: datetime = LATER_RUNS[-1]) -> DataFrame:
@@ -71,4 +71,5 @@ def _merge_extracts(
 
 def _merge_feed(spark: SparkSession, data_dir: str, merged_at: datetime, dimension: scd2.Dimension) -> DataFrame:
     sources = sources_with_feed(Sources.read(spark, data_dir), read_table(spark, data_dir, "lead_feed"), merged_at)
-    return scd2.merge(scd2_initial_load(spark, data_dir), live_leads(sources.leads), dimension, merged_at)
+    history = scd2_initial_load(spark, data_dir)
+    return scd2.merge(history, live_leads(sources.leads), dimension, merged_at, also_covered=sources.leads)

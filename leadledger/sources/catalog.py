@@ -3,19 +3,25 @@
 Table, view and schema names are SQL identifiers, and are used as given.
 """
 
+import logging
+import posixpath
 import uuid
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leadledger.errors import LedgerError
 from leadledger.functions.keys import slug_of
 from leadledger.schemas import TEXT, columns
 from leadledger.sources import filesystem
-from leadledger.sources.published import BUSINESS_FOLDER, BusinessTable
+from leadledger.sources.published import BUSINESS_FOLDER, BusinessTable, PublishedTable, slug_of_part
 from leadledger.sources.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 
 def schema_location(spark: SparkSession, schema: str) -> str:
     """The folder in which a catalog schema keeps its tables. A missing schema is created in the shared folder."""
@@ -75,32 +81,82 @@ def create_current_view(spark: SparkSession, view: str, history_table: str) -> D
     return spark.table(view)
 
 
+def replace_table(rows: DataFrame, name: str, root: str) -> DataFrame:
+    """Make ``rows`` the whole content of a catalog table with one folder per business, and return them as stored.
+
+    The table's location is a new folder below ``root``, which any Parquet reader can open, so nobody
+    sees a half-written or doubled table. Rows equal to the stored ones are not written again.
+    """
+    spark = rows.sparkSession
+    table = BusinessTable(spark, root, rows.schema)
+    # A hash skips nulls, so their places are hashed as well.
+    row_hash = F.xxhash64(*rows.columns, *(rows[column].isNull() for column in rows.columns)).cast("decimal(38)")
+    content = f"{rows.schema.simpleString()} {tuple(rows.agg(F.count('*'), F.sum(row_hash)).first())}"
+    if table.release.notes.get("content") != content:
+        table.replace(rows, content=content)
+
+    folder = f"{table.root}/{next(map(posixpath.dirname, table.release.parts.values()), 'empty')}"
+    _drop_unmanaged(spark, name)
+    schema = columns(table.release.schema, **{BUSINESS_FOLDER: TEXT})
+    return register_table(spark, name, folder, schema, [BUSINESS_FOLDER]).drop(BUSINESS_FOLDER)
+
+
 def serve_per_business(table: BusinessTable, name: str, businesses: Iterable[str] = ()) -> None:
-    """Point the view ``name`` at the table's latest release, and give each business a view ``<name>_<slug>``.
+    """Serve the table as the view ``name``, and each business's rows as a view ``<name>_<slug>``.
 
     That covers the businesses that have rows, and any further ``businesses``, whose views are empty.
+    The name is noted in the table, so every job that publishes it later brings the views up to date.
+    """
+    if table.release.notes.get("view") != name:
+        table.publish_businesses({}, businesses=[], held_back=[], view=name)
+    update_views(table, businesses)
+
+
+def update_views(table: PublishedTable, businesses: Iterable[str] = ()) -> None:
+    """Point the views of a table that is served at its latest release.
 
-    Each business's view reads only that business's folder. All go through the one view ``name``,
-    so a later release reaches them in a single step. The tables ``<name>__*`` behind earlier releases
-    stay in the catalog for readers that still use them.
+    Each business's view reads only that business's folders. All go through one view, so a release
+    reaches them in a single step. That view alternates between two catalog tables, of which the
+    other keeps the release before for readers that still use it.
     """
     spark, release = table.spark, table.release
-    release_table = f"{name}__{uuid.uuid4().hex}"
-    definition = columns(release.schema, **{BUSINESS_FOLDER: TEXT}).toDDL()
-    spark.sql(
-        f"CREATE TABLE {release_table} ({definition}) USING parquet "
-        f"PARTITIONED BY ({BUSINESS_FOLDER}) {_location(spark, table.root)}"
-    )
+    if (name := release.notes.get("view")) is None:
+        return
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("The catalog is in memory, so the views %s* will not outlast this session", name)
+
+    served = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()) if spark.catalog.tableExists(name) else {}
+    idle, live = ("b", "a") if served.get("slot") == "a" else ("a", "b")
+    definition = columns(release.schema, **{BUSINESS_FOLDER: TEXT, "part": TEXT}).toDDL()
+    _drop_unmanaged(spark, f"{name}__{idle}")
+    for slot in (idle, live):
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name}__{slot} ({definition}) USING parquet "
+            f"PARTITIONED BY ({BUSINESS_FOLDER}, part) {_location(spark, table.root)}"
+        )
     partitions = [
-        f"PARTITION ({BUSINESS_FOLDER} = '{slug}') {_location(spark, f'{table.root}/{path}')}"
-        for slug, path in release.parts.items()
+        f"PARTITION ({BUSINESS_FOLDER} = '{slug_of_part(part)}', part = '{number}') "
+        + _location(spark, f"{table.root}/{path}")
+        for number, (part, path) in enumerate(release.parts.items())
     ]
     if partitions:
-        spark.sql(f"ALTER TABLE {release_table} ADD {' '.join(partitions)}")
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {release_table}")
-    for slug in sorted({*release.parts, *map(slug_of, businesses)}):
-        own_rows = f"SELECT * EXCEPT ({BUSINESS_FOLDER}) FROM {name} WHERE {BUSINESS_FOLDER} = '{slug}'"
-        spark.sql(f"CREATE OR REPLACE VIEW {name}_{slug} AS {own_rows}")
+        spark.sql(f"ALTER TABLE {name}__{idle} ADD {' '.join(partitions)}")
+
+    same_columns = bool(served) and spark.table(name).drop(BUSINESS_FOLDER).schema == release.schema
+    all_rows = f"SELECT * EXCEPT (part) FROM {name}__{idle}"
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES (slot = '{idle}') AS {all_rows}")
+    for slug in sorted({*map(slug_of_part, release.parts), *map(slug_of, businesses)}):
+        if not (same_columns and spark.catalog.tableExists(f"{name}_{slug}")):
+            own_rows = f"SELECT * EXCEPT ({BUSINESS_FOLDER}) FROM {name} WHERE {BUSINESS_FOLDER} = '{slug}'"
+            spark.sql(f"CREATE OR REPLACE VIEW {name}_{slug} AS {own_rows}")
+
+
+def _drop_unmanaged(spark: SparkSession, name: str) -> None:
+    """Free a table name. A managed table is refused, because dropping it would delete somebody's files."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise LedgerError(f"The name {name} is taken by a managed table or a view")
+        spark.sql(f"DROP TABLE {name}")
 
 
 def _location(spark: SparkSession, folder: str) -> str:

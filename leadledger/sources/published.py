@@ -8,13 +8,15 @@ readable.
 
 import json
 import logging
-import posixpath
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadledger.errors import ConcurrentWriteError
@@ -28,15 +30,19 @@ log = logging.getLogger(__name__)
 # The partition column of per-business folders. It holds the business's slug.
 BUSINESS_FOLDER = "business"
 
+# The partition column that keeps a history's closed versions apart from its open ones.
+_CLOSED_FOLDER = "closed"
+
 
 @dataclass(frozen=True)
 class Release:
-    """One state of a table: its folders by part name, and what jobs noted about their progress."""
+    """One state of a table: its folders by part name, what jobs noted about their progress, and its ISO time."""
 
     number: int
     schema: StructType
     parts: Mapping[str, str] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
+    published_at: str | None = None
 
 
 class PublishedTable:
@@ -50,8 +56,11 @@ class PublishedTable:
         self.root = root.rstrip("/")
         self.release = Release(0, schema)
         if names := filesystem.list_names(spark, f"{self.root}/releases"):
-            stored = json.loads(filesystem.read_text(spark, f"{self.root}/releases/{names[-1]}"))
-            self.release = Release(**stored | {"schema": StructType.fromJson(stored["schema"])})
+            self.release = self._read_release(names[-1])
+
+    def releases(self) -> Iterator[Release]:
+        """All stored releases, oldest first."""
+        return map(self._read_release, filesystem.list_names(self.spark, f"{self.root}/releases"))
 
     @property
     def exists(self) -> bool:
@@ -76,8 +85,8 @@ class PublishedTable:
 
     def publish(self, parts: Mapping[str, str], schema: StructType | None = None, **notes: Any) -> None:
         """Make ``parts`` the whole table in one step. Notes carry over to later releases until replaced."""
-        last = self.release
-        release = Release(last.number + 1, schema or last.schema, dict(parts), {**last.notes, **notes})
+        last, now = self.release, datetime.now(UTC).isoformat()
+        release = Release(last.number + 1, schema or last.schema, dict(parts), {**last.notes, **notes}, now)
         text = json.dumps(vars(release) | {"schema": release.schema.jsonValue()}, indent=1)
         try:
             filesystem.create_text(self.spark, f"{self.root}/releases", f"{release.number:010}.json", text)
@@ -90,16 +99,23 @@ class PublishedTable:
         """Publish ``rows``, with their schema, in place of the table. They may be derived from it."""
         self.publish(self.stage(rows), rows.schema.toNullable(), **notes)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced, blocked or abandoned rows, for a retention policy to remove while no job is writing."""
-        used = set(self.release.parts.values())
-        partly_used = {posixpath.dirname(path) for path in used}
+    def unused_folders(self, also_kept: Iterable[Release] = ()) -> list[str]:
+        """Folders that neither the latest release nor those ``also_kept`` need. They may go while no job is writing."""
+        used = {path for release in (self.release, *also_kept) for path in release.parts.values()}
+        partly_used = {str(parent) for path in used for parent in PurePosixPath(path).parents}
+
+        def unused(folder: str) -> Iterator[str]:
+            for name in filesystem.list_names(self.spark, f"{self.root}/{folder}"):
+                if (path := f"{folder}/{name}") in partly_used:
+                    yield from unused(path)
+                elif path not in used:
+                    yield f"{self.root}/{path}"
 
-        def entries(folder: str) -> list[str]:
-            return [f"{folder}/{name}" for name in filesystem.list_names(self.spark, f"{self.root}/{folder}")]
+        return list(unused("data"))
 
-        stored = [path for run in entries("data") for path in (entries(run) if run in partly_used else [run])]
-        return [f"{self.root}/{path}" for path in stored if path not in used]
+    def _read_release(self, name: str) -> Release:
+        stored = json.loads(filesystem.read_text(self.spark, f"{self.root}/releases/{name}"))
+        return Release(**stored | {"schema": StructType.fromJson(stored["schema"])})
 
     @staticmethod
     def _new_data_folder() -> str:
@@ -109,6 +125,9 @@ class PublishedTable:
 class BusinessTable(PublishedTable):
     """A published table with one folder per business, so that each is read and replaced on its own.
 
+    In a type-2 history that folder holds only the open versions. Closed ones never change, so each
+    job adds those that it closes as a further part, and they are not written again.
+
     ``seed`` takes over rows that are stored elsewhere. It stands for the table until the first
     release, which copies whatever part of it is not being replaced.
     """
@@ -126,22 +145,38 @@ class BusinessTable(PublishedTable):
         """The rows of the chosen businesses, or of all. Other businesses' folders are not even listed."""
         if self._is_seeded:
             return tenant_filter(self._seed, businesses)
-        parts = self.release.parts
-        if businesses is not None:
-            parts = {slug: parts[slug] for slug in map(slug_of, businesses) if slug in parts}
-        return self.read_parts(parts)
+        return self.read_parts(_of_businesses(self.release.parts, businesses))
 
     def stage(self, rows: DataFrame) -> dict[str, str]:
-        """Write rows where no reader looks, and return one part per business, named by its slug."""
+        """Write rows where no reader looks. A part is named by its business's slug, plus an id if it is closed."""
         folder = self._new_data_folder()
-        # Rebalancing gives a small business one file, and shares a large one out among tasks.
-        by_business = rows.withColumn(BUSINESS_FOLDER, business_slug("business_id")).hint("rebalance", BUSINESS_FOLDER)
+        levels = {BUSINESS_FOLDER: business_slug("business_id")}
+        suffixes = {folder: ""}
         if "valid_to" in rows.columns:
-            # Keeping open and closed versions apart lets a reader of either skip the other's row groups.
-            by_business = by_business.sortWithinPartitions(BUSINESS_FOLDER, "valid_to")
-        by_business.write.parquet(f"{self.root}/{folder}", partitionBy=BUSINESS_FOLDER, compression="snappy")
-        names = filesystem.list_names(self.spark, f"{self.root}/{folder}")
-        return {name.removeprefix(f"{BUSINESS_FOLDER}="): f"{folder}/{name}" for name in names}
+            levels = {_CLOSED_FOLDER: F.col("valid_to").isNotNull(), **levels}
+            suffixes = {f"{folder}/{_CLOSED_FOLDER}=false": "", f"{folder}/{_CLOSED_FOLDER}=true": f"/{uuid.uuid4().hex}"}
+        # Rebalancing gives a small business one file, and shares a large one out among tasks.
+        by_business = rows.withColumns(levels).hint("rebalance", BUSINESS_FOLDER)
+        by_business.write.parquet(f"{self.root}/{folder}", partitionBy=list(levels), compression="snappy")
+        return {
+            name.removeprefix(f"{BUSINESS_FOLDER}=") + suffix: f"{parent}/{name}"
+            for parent, suffix in suffixes.items()
+            for name in filesystem.list_names(self.spark, f"{self.root}/{parent}")
+        }
+
+    def stage_versions(
+        self, advance: Callable[[DataFrame], DataFrame], changed: Collection[str], covered: Collection[str] | None
+    ) -> dict[str, str]:
+        """All parts of the ``covered`` businesses once ``advance`` has been applied to the ``changed`` ones.
+
+        ``advance`` turns a history into the next one, and must leave closed versions and other businesses
+        as they are. It is given open versions only, except that a seed passes through it once in full.
+        """
+        if self._is_seeded:
+            return self.stage(advance(self.read(covered)))
+        open_parts = {slug: self.release.parts[slug] for slug in map(slug_of, changed) if slug in self.release.parts}
+        kept = {name: path for name, path in self.release.parts.items() if name not in open_parts}
+        return _of_businesses(kept, covered) | (self.stage(advance(self.read_parts(open_parts))) if changed else {})
 
     def publish_businesses(
         self, staged: Mapping[str, str], businesses: Collection[str] | None, held_back: Collection[str], **notes: Any
@@ -150,15 +185,14 @@ class BusinessTable(PublishedTable):
 
         Every other business keeps the rows it has.
         """
-        held = set(map(slug_of, held_back))
-        chosen = None if businesses is None else set(map(slug_of, businesses))
 
-        def is_replaced(slug: str) -> bool:
-            return slug not in held and (chosen is None or slug in chosen)
+        def replaced(parts: Mapping[str, str]) -> dict[str, str]:
+            held = _of_businesses(parts, held_back)
+            return {name: path for name, path in _of_businesses(parts, businesses).items() if name not in held}
 
-        kept = self._stage_seed(businesses, held_back) if self._is_seeded else self.release.parts
-        parts = {slug: path for slug, path in kept.items() if not is_replaced(slug)}
-        self.publish(parts | {slug: path for slug, path in staged.items() if is_replaced(slug)}, **notes)
+        stored = self._stage_seed(businesses, held_back) if self._is_seeded else self.release.parts
+        outdated = replaced(stored)
+        self.publish({name: path for name, path in stored.items() if name not in outdated} | replaced(staged), **notes)
 
     @property
     def _is_seeded(self) -> bool:
@@ -169,3 +203,13 @@ class BusinessTable(PublishedTable):
             return self.stage(tenant_filter(self._seed, held_back)) if held_back else {}
         replaced = sorted(set(businesses) - set(held_back))
         return self.stage(self._seed.where(~self._seed["business_id"].isin(replaced)))
+
+
+def slug_of_part(name: str) -> str:
+    """The slug of the business to which a part of a :class:`BusinessTable` belongs."""
+    return name.partition("/")[0]
+
+
+def _of_businesses(parts: Mapping[str, str], businesses: Collection[str] | None) -> dict[str, str]:
+    slugs = None if businesses is None else set(map(slug_of, businesses))
+    return {name: path for name, path in parts.items() if slugs is None or slug_of_part(name) in slugs}

@@ -4,11 +4,16 @@ from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from leadledger.functions.times import as_utc
+from leadledger.operators.invoices import qualifying_invoices
+from leadledger.operators.records import business_ids, tenant_filter
 from leadledger.operators.scd2 import Dimension
 from leadledger.plans.dimensions import CONTACT_VERSIONS, contact_versions_table, extracts_as_snapshots, merge_snapshots
 from leadledger.plans.history import History
-from leadledger.schemas import LEADS, RECORD_KEY
+from leadledger.schemas import INVOICES, LEADS, RECORD_KEY
+from leadledger.sources.published import PublishedTable
 from leadledger.sources.tables import Sources
 from leadledger.sources.workspace import materialize
 from leadledger.streaming.job import BATCH_ID, BatchLog, StreamJob, latest_batch_per
@@ -20,6 +25,8 @@ class HistoryRefresh(StreamJob):
     A batch is not a snapshot, so it is first added to the leads received so far; a lead that comes
     again replaces its earlier self. The other ``sources`` are static, as of ``first_run``. Batch *n*
     runs at ``first_run + n * interval``, so a retry has the same run time and adds nothing.
+
+    Only the businesses that a batch mentions are matched again, and the invoices are read only once.
     """
 
     def __init__(
@@ -32,14 +39,27 @@ class HistoryRefresh(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._received.add(batch.distinct(), batch_id)
-        run_time = self._first_run + batch_id * self._interval
-        if self.history.is_due(run_time):
-            sources = replace(self._sources, leads=materialize(self._received.read()))
-            self.history.refresh(sources, run_time, invoices_as_of=self._first_run)
+        run_time = as_utc(self._first_run) + batch_id * self._interval
+        if self.history.latest_run is None or self.history.latest_run < run_time:
+            _, arrived = self._received.earlier_and_latest()
+            businesses = business_ids(arrived)
+            leads = materialize(tenant_filter(self._received.read(), businesses))
+            sources = replace(self._sources, leads=leads, invoices=self._first_invoices())
+            self.history.refresh(sources, run_time, businesses, invoices_as_of=self._first_run)
 
     def read(self) -> DataFrame:
         return self.history.read()
 
+    def _first_invoices(self) -> DataFrame:
+        """The one invoice of each buyer that decides its first sale date, stored on first use."""
+        table = PublishedTable(self.spark, f"{self.root}/first_invoices", INVOICES)
+        if not table.exists:
+            sales = qualifying_invoices(self._sources.invoices, self._first_run, self.history.model.sales)
+            first = F.min_by(F.struct(*INVOICES.names), "date").alias("first")
+            buyers = sales.dropna(subset="date").groupBy("business_mongo_id", "contact_id")
+            table.replace(buyers.agg(first).select("first.*"))
+        return table.read()
+
 
 class ContactVersions(StreamJob):
     """Extend a type-2 history of contacts with daily extracts, which arrive whole and in date order."""

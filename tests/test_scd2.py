@@ -8,7 +8,7 @@ from leadledger.errors import InvalidKeyError, StaleChangeError
 from leadledger.operators import scd2
 from leadledger.plans.dimensions import MERGED_LEADS, merge_snapshots, upsert_leads
 from leadledger.schemas import columns
-from leadledger.sources.published import PublishedTable
+from leadledger.sources.published import BusinessTable, PublishedTable
 from tests.support import Stop, day, dicts, frame, record, stop_at_call, tuples
 
 VALUES = "business_id string, id string, email string, note string"
@@ -44,8 +44,13 @@ def test_merge_handles_each_kind_of_key(spark, close_missing):
 def test_replay_equals_merging_one_snapshot_at_a_time(spark, close_missing):
     rng, dimension = random.Random(4), replace(EMAILS, close_missing=close_missing)
     days = [
-        [("b", str(key), rng.choice([None, None, ""]), str(number)) for key in range(60) if rng.random() < 0.7]
-        for number in range(4)
+        [
+            (business, str(key), rng.choice([None, None, ""]), str(number))
+            for business in observed
+            for key in range(60)
+            if rng.random() < 0.7
+        ]
+        for number, observed in enumerate(["ab", "ab", "b", "ab"])
     ]
     folded = [None]
     for number, rows in enumerate(days):
@@ -57,6 +62,27 @@ def test_replay_equals_merging_one_snapshot_at_a_time(spark, close_missing):
         assert tuples(scd2.replay(folded[start], later, dimension)) == tuples(folded[-1])
 
 
+def test_merge_refuses_bad_keys_and_backdated_changes(spark):
+    row, edited = ("b", "1", "x", ""), ("b", "1", "y", "")
+    history = frame(spark, VERSIONS, [(*row, day(-9), None), ("other", "1", "x", "", day(-9), day(0))])
+    for stored in (None, history):
+        for rows in ([row, row], [row, edited], [("b", None, "x", "")]):
+            with pytest.raises(InvalidKeyError):
+                scd2.merge(stored, frame(spark, VALUES, rows), EMAILS, day(1))
+    for run_time in (day(-10), day(0)):
+        with pytest.raises(StaleChangeError):
+            scd2.merge(history, frame(spark, VALUES, [edited]), EMAILS, run_time)
+    assert tuples(scd2.merge(history, frame(spark, VALUES, [row]), EMAILS, day(0))) == tuples(history)
+
+
+def test_merge_closes_only_in_businesses_that_it_covers(spark):
+    history = frame(spark, VERSIONS, [(business, "1", "x", "", day(-9), None) for business in ("seen", "empty", "unseen")])
+    snapshot, empty = frame(spark, VALUES, [("seen", "2", "x", "")]), frame(spark, "business_id string", [("empty",)])
+    merged = scd2.merge(history, snapshot, EMAILS, day(0), also_covered=empty).select("business_id", "id", "valid_to")
+    expected = [("seen", "1", day(0)), ("seen", "2", None), ("empty", "1", day(0)), ("unseen", "1", None)]
+    assert tuples(merged) == Counter(expected)
+
+
 def test_restating_discards_only_the_covered_scopes(spark):
     kept = [("other", "1", "x", "", day(-9), None)] * 2
     history = frame(spark, VERSIONS, [*kept, ("b", "1", "x", "", day(-9), day(-5)), ("b", "2", "x", "", day(-9), None)])
@@ -70,7 +96,7 @@ class TestPublishedVersions:
 
     @pytest.fixture
     def table(self, spark, tmp_path):
-        table = PublishedTable(spark, str(tmp_path), columns())
+        table = BusinessTable(spark, str(tmp_path), columns())
         merge_snapshots(table, frame(spark, SNAPSHOTS, self.FIRST + self.SECOND * 2), EMAILS)
         return table
 
@@ -80,6 +106,12 @@ class TestPublishedVersions:
         assert tuples(table.read()) == before
         assert before.total() == 3
 
+    def test_only_changed_businesses_are_written(self, spark, table):
+        before = table.release.parts
+        unchanged = [(*row[:4], day(2)) for row in self.SECOND]
+        merge_snapshots(table, frame(spark, SNAPSHOTS, [*unchanged, ("new", "1", "a", "", day(2))]), EMAILS)
+        assert [name for name, _ in table.release.parts.items() ^ before.items()] == ["new"]
+
     def test_bad_snapshots_are_refused(self, spark, table):
         refusals = [
             (StaleChangeError, [("b", "1", "c", "", day(1)), self.SECOND[1]]),

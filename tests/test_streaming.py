@@ -73,6 +73,15 @@ def test_a_late_older_lead_takes_over_as_first_match(spark, run):
     assert bag(dicts(history)) == bag(expected)
 
 
+def test_a_batch_leaves_the_files_of_other_businesses_alone(spark, tmp_path):
+    contacts = [record("c", business, name="Ann") for business in ("quiet", "busy")]
+    job = HistoryRefresh(spark, str(tmp_path), sources(spark, contacts=contacts), RUN, timedelta(days=1))
+    job.apply(frame(spark, "leads", [record("l", "quiet", name="Ann")]), 0)
+    before = job.history.table.release.parts
+    job.apply(frame(spark, "leads", [record("l", "busy", name="Ann")]), 1)
+    assert [name for name, _ in job.history.table.release.parts.items() ^ before.items()] == ["busy"]
+
+
 def test_links_follow_a_feed_that_arrives_in_any_order(spark, run):
     odd = odd_tables.generate(seed=3)
 
