@@ -8,26 +8,28 @@ import json
 import logging
 import os
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date, datetime, timedelta
 from functools import partial
+from typing import get_args
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from leadledger.errors import LedgerError
 from leadledger.functions.times import daily_run
 from leadledger.operators.audits import AUDITS, audits_named
-from leadledger.operators.snapshot import Model
-from leadledger.plans import maintenance
+from leadledger.plans import maintenance, retention
 from leadledger.plans.gate import Outcome, run_audits
 from leadledger.plans.history import History, sources_with_feed
 from leadledger.queries.registry import QUERIES
-from leadledger.schemas import HISTORY, LEAD_FEED, RULES
+from leadledger.schemas import HISTORY, LEAD_FEED, RULES, versioned
 from leadledger.session import build_session
 from leadledger.sources.catalog import serve_per_business
 from leadledger.sources.database import Database, extract_sources
 from leadledger.sources.files import read_files
 from leadledger.sources.tables import Sources
+from leadledger.sources.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +47,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        outcome = options.command(spark or build_session(options.master), options)
+        with scratch_scope():
+            outcome = options.command(spark or build_session(options.master), options)
     except LedgerError as refusal:
         log.error("%s", refusal)
         return REFUSED
@@ -97,8 +100,25 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> None:
     maintenance.compact(_published(spark, options).table)
 
 
+def evolve(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Migrate the history to other columns, which later refreshes then fill."""
+    schema = versioned(StructType.fromDDL(options.columns))
+    maintenance.evolve(_published(spark, options).table, schema, options.on_destructive)
+
+
+def retain(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Drop the old versions that no refresh needs, and list the folders that only expired releases use."""
+    period = timedelta(days=options.days)
+    print(json.dumps(asdict(retention.apply_retention(_published(spark, options).table, options.run_time, period))))
+
+
+def erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Erase the details of removed contacts and deleted leads, and list the old folders that still hold them."""
+    print(json.dumps(asdict(retention.erase_details(_published(spark, options).table, _sources(spark, options)))))
+
+
 def serve(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Point a catalog view, and one view per business, at the latest release of the history."""
+    """Serve the history as a catalog view, and one view per business. Later jobs keep them current."""
     serve_per_business(_published(spark, options).table, options.view)
 
 
@@ -113,8 +133,9 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _history(spark: SparkSession, options: argparse.Namespace) -> History:
     seed = read_files(spark, options.seed, HISTORY) if options.seed else None
-    model = Model(rules=tuple(options.rule or RULES), contactable_only=options.contactable_only)
-    return History.at(spark, options.history, seed, model)
+    history = History.at(spark, options.history, seed)
+    model = replace(history.model, rules=tuple(options.rule or RULES), contactable_only=options.contactable_only)
+    return replace(history, model=model)
 
 
 def _published(spark: SparkSession, options: argparse.Namespace) -> History:
@@ -128,14 +149,15 @@ def _sources(spark: SparkSession, options: argparse.Namespace) -> Sources:
     if not options.sources.startswith("jdbc:"):
         return Sources.read_strictly(spark, options.sources)
     credentials = {option: os.environ[variable] for option, variable in _CREDENTIALS.items() if variable in os.environ}
-    return extract_sources(spark, Database(options.sources, credentials), options.db_schema)
+    return extract_sources(spark, Database(options.sources, credentials), options.db_schema, options.business)
 
 
 def _parser() -> argparse.ArgumentParser:
-    history, build, chosen, moment, days = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    history, sources, chosen, moment, days = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     history.add_argument("--history", required=True, help="folder of the published history")
-    build.add_argument("--sources", required=True, help="folder of Parquet tables, or JDBC URL")
-    build.add_argument("--db-schema", default="public", help="database schema of the sources (default: %(default)s)")
+    sources.add_argument("--sources", required=True, help="folder of Parquet tables, or JDBC URL")
+    sources.add_argument("--db-schema", default="public", help="database schema of the sources (default: %(default)s)")
+    build = argparse.ArgumentParser(add_help=False, parents=[sources])
     build.add_argument("--seed", help="Parquet history to start from if none is published yet")
     build.add_argument("--rule", action="append", choices=RULES, help="match rule to apply (default: all)")
     build.add_argument("--contactable-only", action="store_true", help="skip contacts with no email or number")
@@ -150,7 +172,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(command: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, parents=shared)
-        added.set_defaults(command=command)
+        added.set_defaults(command=command, business=None)
         return added
 
     add(refresh, history, build, chosen, moment)
@@ -160,6 +182,11 @@ def _parser() -> argparse.ArgumentParser:
     add(restate, history, build, chosen, moment)
     add(audit, history, chosen).add_argument("--audit", action="append", choices=AUDITS, help="default: all")
     add(compact, history)
+    migration = add(evolve, history)
+    migration.add_argument("--columns", required=True, help="names and types of all columns but the validity times")
+    migration.add_argument("--on-destructive", choices=get_args(maintenance.OnDestructive), default="warn")
+    add(retain, history, moment).add_argument("--days", required=True, type=int, help="the retention period")
+    add(erase, history, sources)
     add(serve, history).add_argument("--view", required=True, help="name of the view, and prefix of the others")
     queries = add(query)
     queries.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")

@@ -1,26 +1,29 @@
 """Jobs that store tables in the lake and serve them under catalog names. Each returns what a reader then sees."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadledger.functions.keys import business_slug
 from leadledger.operators.invoices import resolve_business
-from leadledger.queries.inputs import stored_history
+from leadledger.operators.records import business_ids
+from leadledger.plans.extracts import Extracts
+from leadledger.plans.history import History
+from leadledger.queries.inputs import RUN_TIME, largest_businesses, stored_history
 from leadledger.schemas import HISTORY
 from leadledger.sources import catalog
 from leadledger.sources.published import BusinessTable
-from leadledger.sources.tables import read_table, table_path
-from leadledger.sources.workspace import new_folder
+from leadledger.sources.tables import Sources, read_table, table_path
+from leadledger.sources.workspace import materialize, new_folder
 
 SCHEMA = "attribution"
 
 
 def parquet_sink(spark: SparkSession, data_dir: str, schema: str = SCHEMA) -> DataFrame:
-    """Store the invoices of known businesses below the schema's location, one folder per business."""
+    """Store the invoices of known businesses as the schema's table ``invoices``, one folder per business."""
     invoices = resolve_business(read_table(spark, data_dir, "invoices"), read_table(spark, data_dir, "businesses"))
-    table = BusinessTable(spark, f"{catalog.schema_location(spark, schema)}/invoices", invoices.schema)
-    table.replace(invoices)
-    return table.read()
+    return catalog.replace_table(invoices, f"{schema}.invoices", f"{catalog.schema_location(spark, schema)}/invoices")
 
 
 def tenant_fanout(spark: SparkSession, data_dir: str, schema: str = SCHEMA) -> DataFrame:
@@ -30,19 +33,42 @@ def tenant_fanout(spark: SparkSession, data_dir: str, schema: str = SCHEMA) -> D
     table.replace(stored_history(spark, data_dir).join(businesses, "business_id", "left_semi"))
 
     name = f"{schema}.contact_lead_history"
-    catalog.serve_per_business(table, name, [row.business_id for row in businesses.collect()])
-    contents = (
-        spark.table(name)
-        .groupBy("business_id")
-        .agg(
-            F.count("*").alias("versions"),
-            F.count_if(F.col("valid_to").isNull()).alias("open_versions"),
-            F.count_distinct("contact_id").alias("contacts"),
-            F.max("valid_from").alias("last_opened"),
-        )
-    )
-    named = businesses.withColumn("output_name", F.concat(F.lit(f"{name}_"), business_slug("business_id")))
-    return named.join(contents, "business_id", "left").fillna(0)
+    catalog.serve_per_business(table, name, business_ids(businesses))
+    return _describe_views(businesses, name).drop("last_closed")
+
+
+def tenant_tables_current(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, schema: str = SCHEMA, target: str | None = None
+) -> DataFrame:
+    """Describe every business's named view before and after a refresh, which brings the views up to date itself."""
+    sources = Sources.read(spark, data_dir)
+    businesses = sources.businesses.select(F.col("id").alias("business_id"))
+    history = History.at(spark, target or new_folder(spark, "history"), stored_history(spark, data_dir))
+    catalog.schema_location(spark, schema)
+    name = f"{schema}.current_history"
+
+    def described(stage: str) -> DataFrame:
+        views = _describe_views(businesses, name).drop("contacts")
+        return materialize(views.select("business_id", F.lit(stage).alias("stage"), *views.columns[1:]))
+
+    catalog.serve_per_business(history.table, name, business_ids(businesses))
+    before = described("before")
+    history.refresh(sources, run_time)
+    return before.union(described("after"))
+
+
+def tenant_source_extract(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    businesses: list[str] | None = None,
+    target: str | None = None,
+) -> DataFrame:
+    """Extract what a refresh needs for the chosen businesses, by default the two largest, and describe it."""
+    chosen = largest_businesses(spark, data_dir) if businesses is None else businesses
+    extracts = Extracts(spark, target or new_folder(spark, "extracts"))
+    extracts.write(Sources.read(spark, data_dir), chosen, run_time)
+    return extracts.describe(chosen)
 
 
 def view_scan(spark: SparkSession, data_dir: str, schema: str = SCHEMA) -> DataFrame:
@@ -62,3 +88,20 @@ def external_table_write(
     is_earliest = F.col("extract_date") == F.lit(extracts.agg(F.min("extract_date")).first()[0])
     catalog.append_missing(extracts.where(is_earliest), name, target, "extract_date")
     return catalog.append_missing(extracts.where(~is_earliest), name, target, "extract_date")
+
+
+def _describe_views(businesses: DataFrame, name: str) -> DataFrame:
+    """Each business's ``output_name`` and what it shows, read through the one view that all of them filter."""
+    contents = (
+        businesses.sparkSession.table(name)
+        .groupBy("business_id")
+        .agg(
+            F.count("*").alias("versions"),
+            F.count_if(F.col("valid_to").isNull()).alias("open_versions"),
+            F.count_distinct("contact_id").alias("contacts"),
+            F.max("valid_from").alias("last_opened"),
+            F.max("valid_to").alias("last_closed"),
+        )
+    )
+    named = businesses.withColumn("output_name", F.concat(F.lit(f"{name}_"), business_slug("business_id")))
+    return named.join(contents, "business_id", "left").fillna(0)

@@ -1,13 +1,15 @@
 """Jobs that publish the contact-lead history, run from start to finish. Most return what they published."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from leadledger.plans import maintenance
+from leadledger.operators.scd2 import VALIDITY
+from leadledger.operators.snapshot import Model
+from leadledger.plans import maintenance, retention
 from leadledger.plans.history import History, sources_with_feed
 from leadledger.plans.lead_carry import refresh_with_lead_carry
 from leadledger.queries import inputs
@@ -112,6 +114,41 @@ def evolve_history(
     return history.read()
 
 
+def history_refresh_evolving(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    schema: StructType = EVOLVED_HISTORY,
+    target: str | None = None,
+) -> DataFrame:
+    """Refresh with a model whose columns have changed. The refresh notices, warns and migrates the stored rows."""
+    model = Model(schema=StructType([field for field in schema if field.name not in VALIDITY]))
+    history = _take_over(spark, data_dir, target, model)
+    history.refresh(Sources.read(spark, data_dir), run_time)
+    return history.read().select(*schema.names)
+
+
+def history_retention(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    period: timedelta = timedelta(days=365),
+    target: str | None = None,
+) -> DataFrame:
+    """Publish the history without the old versions that no later refresh needs, and tell the fate of every version."""
+    history = _take_over(spark, data_dir, target)
+    decisions = retention.retention_decisions(history.read(), run_time - period)
+    retention.apply_retention(history.table, run_time, period)
+    return decisions
+
+
+def history_erasure(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the history without the personal details of removed contacts and deleted leads."""
+    history = _take_over(spark, data_dir, target)
+    retention.erase_details(history.table, Sources.read(spark, data_dir))
+    return history.read()
+
+
 def history_compaction(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Shrink the stored history by merging repeated rows and versions that change nothing."""
     history = _take_over(spark, data_dir, target)
@@ -119,6 +156,6 @@ def history_compaction(spark: SparkSession, data_dir: str, target: str | None =
     return history.read()
 
 
-def _take_over(spark: SparkSession, data_dir: str, target: str | None) -> History:
+def _take_over(spark: SparkSession, data_dir: str, target: str | None, model: Model | None = None) -> History:
     """The history at ``target``, which starts out as the one stored with the sources."""
-    return History.at(spark, target or new_folder(spark, "history"), seed=inputs.stored_history(spark, data_dir))
+    return History.at(spark, target or new_folder(spark, "history"), inputs.stored_history(spark, data_dir), model)

@@ -3,6 +3,7 @@ import os
 
 from leadledger import cli
 from leadledger.plans.history import History
+from leadledger.schemas import SNAPSHOT
 from tests import brute_force
 from tests.support import RUN, bag, day, dicts, frame, record, write_tables
 
@@ -50,6 +51,21 @@ def test_serving_gives_each_business_a_view_even_from_a_relative_path(spark, tmp
     assert bag(dicts(spark.table("served_b"))) == bag(versions)
 
 
+def test_a_history_can_be_migrated_erased_and_thinned(spark, tmp_path, capsys):
+    root = str(tmp_path / "history")
+    History.at(spark, root).table.replace(frame(spark, "match_history", brute_force.refresh(TABLES, [], RUN)))
+    wanted = f"{SNAPSHOT.toDDL()}, lead_created_at timestamp"
+    strict = ["evolve", "--history", root, "--on-destructive", "error", "--columns"]
+    assert cli.main([*strict, "business_id string"], spark) == cli.REFUSED
+    assert cli.main([*strict, wanted], spark) == cli.SUCCEEDED
+
+    assert cli.main(["erase", "--history", root, "--sources", write_tables(tmp_path)], spark) == cli.SUCCEEDED
+    assert len(json.loads(capsys.readouterr().out)["folders"]) == 2
+    assert cli.main(["retain", "--history", root, "--run-time", "2024-02-01", "--days", "9"], spark) == cli.SUCCEEDED
+    (version,) = dicts(History.at(spark, root).read())
+    assert (version["lead_id"], version["lead_name"], version["lead_created_at"]) == ("l", None, None)
+
+
 def test_a_query_writes_its_result(spark, tmp_path):
     output = str(tmp_path / "result")
     arguments = ["query", "normalize_leads", "--tables", write_tables(tmp_path, **TABLES), "--output", output]

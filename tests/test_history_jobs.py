@@ -2,18 +2,35 @@ import logging
 from collections import Counter
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from leadledger.errors import SchemaError, StaleChangeError
-from leadledger.operators.audits import AUDITS, Audit, audits_named
+from leadledger.operators.audits import AUDITS, Audit, audits_named, violation_counts
+from leadledger.operators.snapshot import Model
 from leadledger.plans import maintenance
 from leadledger.plans.gate import run_audits
 from leadledger.plans.history import History
-from leadledger.queries import audits, refresh
+from leadledger.plans.lead_carry import refresh_with_lead_carry
+from leadledger.queries import audits, inputs, refresh
 from leadledger.schemas import FIRST_MATCH, FLAGS, HISTORY
-from leadledger.sources.published import PublishedTable
+from leadledger.sources.catalog import serve_per_business
+from leadledger.sources.published import PublishedTable, slug_of_part
 from tests import brute_force, odd_tables
-from tests.support import RUN, Stop, bag, day, dicts, frame, record, sources, stop_at_call, tuples, write_tables
+from tests.support import (
+    RUN,
+    Stop,
+    bag,
+    day,
+    dicts,
+    final_plan,
+    frame,
+    record,
+    sources,
+    stop_at_call,
+    tuples,
+    write_tables,
+)
 
 CONTACTS = [record("c1", email="a@x.example"), record("c2", mobile="0412 345 678"), record("c3", name="Cy Doe")]
 LEADS = [
@@ -74,10 +91,53 @@ def test_a_load_may_be_stopped_and_repeated_but_not_backdated(spark, tmp_path, m
     assert bag(dicts(History.at(spark, str(tmp_path)).read())) == bag(FIRST_LOAD)
 
 
-def test_blocked_and_unselected_businesses_keep_their_very_files(spark, tmp_path):
-    def everywhere(rows):
-        return [row | {"business_id": business} for row in rows for business in ("good", "bad", "idle")]
+def test_a_seeded_history_cannot_be_backdated(spark, tmp_path):
+    history = History.at(spark, str(tmp_path), seed=frame(spark, HISTORY, FIRST_LOAD))
+    for run_time in (day(-1), day(0)):
+        with pytest.raises(StaleChangeError):
+            history.refresh(sources(spark, contacts=CONTACTS, leads=LEADS[1:]), run_time)
+    assert not history.table.exists
+
+
+def everywhere(rows):
+    return [row | {"business_id": business} for row in rows for business in ("good", "bad", "idle")]
+
+
+def test_a_refresh_writes_only_what_changed(spark, tmp_path):
+    def files_added(leads, run_time):
+        before = set(tmp_path.rglob("part-*"))
+        History.at(spark, str(tmp_path)).refresh(sources(spark, contacts=everywhere(CONTACTS), leads=leads), run_time)
+        added = set(tmp_path.rglob("part-*")) - before
+        return sorted((*file.parts[-3:-1], pq.read_metadata(file).num_rows) for file in added)
+
+    leads = everywhere(LEADS)
+    assert len(files_added(leads, day(0))) == 3
+    assert files_added(leads, day(1)) == []
+    for number in (2, 3):
+        edited = [leads[0] | {"type": f"type {number}"}, *leads[1:]]
+        expected = [("closed=false", "business=good", 4), ("closed=true", "business=good", 1)]
+        assert files_added(edited, day(number)) == expected
+    assert History.at(spark, str(tmp_path)).read(["good"]).count() == 6
+
+
+def test_served_views_follow_every_job_without_adding_names(spark, tmp_path, caplog):
+    def names():
+        return {row.tableName for row in spark.sql("SHOW TABLES LIKE 'followed*'").collect()}
+
+    serve_per_business(History.at(spark, str(tmp_path), seed=frame(spark, HISTORY, FIRST_LOAD)).table, "followed")
+    before = names()
+    assert "will not outlast this session" in caplog.text
+
+    later = {"contacts": CONTACTS, "leads": LEADS[1:]}
+    history = History.at(spark, str(tmp_path))
+    history.refresh(sources(spark, **later), day(1))
+    assert bag(dicts(spark.table("followed_b"))) == bag(brute_force.refresh(later, FIRST_LOAD, day(1)))
+    maintenance.evolve(history.table, refresh.EVOLVED_HISTORY)
+    assert tuples(spark.table("followed_b")) == tuples(history.read())
+    assert names() == before
+
 
+def test_blocked_and_unselected_businesses_keep_their_very_files(spark, tmp_path):
     history = History.at(spark, str(tmp_path))
     history.refresh(sources(spark, contacts=everywhere(CONTACTS), leads=everywhere(LEADS)), day(0))
     before = history.table.release.parts
@@ -88,9 +148,9 @@ def test_blocked_and_unselected_businesses_keep_their_very_files(spark, tmp_path
 
     reopened = History.at(spark, str(tmp_path))
     assert outcome.blocked == reopened.table.release.notes["blocked"] == {"bad": {"no_bad_closures": 1}}
-    assert [name for name, folder in reopened.table.release.parts.items() if folder != before[name]] == ["good"]
+    assert {slug_of_part(name) for name, _ in reopened.table.release.parts.items() ^ before.items()} == {"good"}
     assert tuples(reopened.read(["good"]).select("valid_to")) == {(None,): 3, (day(1),): 1}
-    assert sorted(folder.split("=")[-1] for folder in reopened.table.unused_folders()) == ["bad", "good"]
+    assert sorted(folder.split("=")[-1] for folder in reopened.table.unused_folders()) == ["bad", "bad", "good"]
     assert (reopened.latest_run, reopened.complete_through) == (day(1), day(0))
 
 
@@ -152,6 +212,18 @@ def test_carrying_by_lead_reports_and_publishes_what_the_full_product_would(spar
     assert bag(dicts(History.at(spark, target).read())) == bag(brute_force.refresh(tables, stored, RUN, "lead"))
 
 
+def test_carrying_by_lead_follows_the_rules_in_force_and_completes_the_run(spark, tmp_path):
+    history = History.at(spark, str(tmp_path), model=Model(rules=("email",)))
+    report = refresh_with_lead_carry(history, sources(spark, contacts=CONTACTS[1:2], leads=LEADS), day(0))
+    assert tuples(report) == Counter([("b", 0, 0, 1, 0, True)])
+    assert [row["lead_id"] for row in dicts(history.read())] == [None]
+    assert not history.is_due(day(0))
+
+
+def test_the_blocking_audits_share_one_scan(spark, sample_dir):
+    assert final_plan(violation_counts(inputs.stored_history(spark, sample_dir))).count("FileScan") == 1
+
+
 def test_each_audit_catches_its_own_faults(spark):
     repeated, conflict, first_twice, first_count, intervals, flags = AUDITS
     closed_earlier = {"valid_from": day(-2), "valid_to": day(0)}
@@ -206,8 +278,9 @@ def test_migration_warns_or_refuses_and_leaves_the_old_release_readable(spark, t
 
 
 def test_refreshes_follow_a_migrated_schema(spark, tmp_path):
-    history = History.at(spark, str(tmp_path), seed=frame(spark, HISTORY, FIRST_LOAD))
-    maintenance.evolve(history.table, refresh.EVOLVED_HISTORY)
+    seeded = History.at(spark, str(tmp_path), seed=frame(spark, HISTORY, FIRST_LOAD))
+    maintenance.evolve(seeded.table, refresh.EVOLVED_HISTORY)
+    history = History.at(spark, str(tmp_path))
     history.refresh(sources(spark, **SMALL), day(1))
 
     # Only the two dated leads gain a value in the added column, and with it a version.
@@ -217,6 +290,19 @@ def test_refreshes_follow_a_migrated_schema(spark, tmp_path):
     assert tuples(history.read().select("lead_id", "lead_created_at", "valid_to")) == Counter(expected)
 
 
+def test_a_refresh_notices_a_changed_model_once(spark, tmp_path, caplog):
+    data_dir, target = write_tables(tmp_path, **SMALL, match_history=FIRST_LOAD), str(tmp_path / "history")
+    first = tuples(refresh.history_refresh_evolving(spark, data_dir, day(1), target=target))
+    assert "contact_name is dropped" in caplog.text and "changes from string to date" in caplog.text
+    caplog.clear()
+    assert tuples(refresh.history_refresh_evolving(spark, data_dir, day(1), target=target)) == first
+    assert "Destructive" not in caplog.text
+
+    strict = replace(History.at(spark, target, model=Model()), on_destructive="error")
+    with pytest.raises(SchemaError, match="lead_created_at is dropped"):
+        strict.refresh(sources(spark, **SMALL), day(2))
+
+
 def test_a_single_id_is_not_taken_for_a_list_of_businesses(spark, tmp_path):
     with pytest.raises(TypeError):
         History.at(spark, str(tmp_path)).restate(sources(spark, **SMALL), RUN, "acme")

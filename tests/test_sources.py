@@ -1,7 +1,7 @@
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from leadledger.errors import ConcurrentWriteError, LedgerError, SchemaError
 from leadledger.functions.keys import slug_of
 from leadledger.operators.records import live_leads
-from leadledger.queries import audits, lake
+from leadledger.operators.snapshot import build_snapshot
+from leadledger.plans.extracts import Extracts
+from leadledger.queries import audits, cleaning, inputs, lake
 from leadledger.schemas import HISTORY, LEADS, LONG, TEXT, columns
 from leadledger.sources import catalog, workspace
-from leadledger.sources.database import Database, extract_sources
+from leadledger.sources.database import Database, database_sources, extract_sources
 from leadledger.sources.files import read_files
 from leadledger.sources.published import BusinessTable, PublishedTable
 from leadledger.sources.tables import Sources
-from tests import odd_tables
+from tests import brute_force, odd_tables
 from tests.odd_tables import BUSINESS_IDS
-from tests.support import RUN, arrow_table, bag, dicts, final_plan, frame, record, tuples, write_tables
+from tests.support import RUN, arrow_table, bag, day, dicts, final_plan, frame, record, tuples, write_tables
 
 NUMBERED = columns(business_id=TEXT, number=LONG)
 
@@ -71,7 +73,47 @@ def database(spark, odd):
 def test_a_database_table_is_read_in_slices_and_filtered_at_the_source(spark, database, odd):
     leads = live_leads(database.read(spark, "crm.leads", split_on="created_at", slices=4))
     assert bag(dicts(leads)) == bag(lead for lead in odd["leads"] if lead["deleted_at"] is None)
-    assert "numPartitions=4" in final_plan(leads) and "*IsNull(deleted_at)" in final_plan(leads)
+    assert "numPartitions=5" in final_plan(leads) and "*IsNull(deleted_at)" in final_plan(leads)
+
+
+def test_an_outlier_and_many_nulls_leave_the_slices_even(spark, database):
+    times = [day(-90_000), *(day(-offset) for offset in range(79)), *[None] * 20]
+    leads = frame(spark, "leads", [record(str(number), created_at=time) for number, time in enumerate(times)])
+    leads.withColumn("number", F.col("id").cast("int")).coalesce(1).write.jdbc(database.url, "crm.uneven_leads")
+    for column, sizes in (("created_at", [20] * 5), ("number", [25] * 4)):
+        found = database.read(spark, "crm.uneven_leads", column, slices=4).groupBy(F.spark_partition_id()).count()
+        assert [row["count"] for row in found.collect()] == pytest.approx(sizes, abs=2)
+
+
+def test_every_file_scan_filters_by_business(spark, sample_dir, settings):
+    chosen = inputs.largest_businesses(spark, sample_dir)
+    columns_by_table = {"businesses": "id", "invoices": "business_mongo_id"}
+    with settings({"spark.sql.maxMetadataStringLength": 2000}):
+        for name, rows in vars(Sources.read(spark, sample_dir).only(chosen)).items():
+            assert f"PushedFilters: [In({columns_by_table.get(name, 'business_id')}, " in final_plan(rows)
+        contacts = cleaning.tenant_filter(spark, sample_dir)
+        assert "In(business_id, " in final_plan(contacts)
+    assert {row["business_id"] for row in dicts(contacts)} == set(chosen)
+
+
+def test_the_database_filters_every_source_by_business(spark, database, settings):
+    id_columns = {"businesses": "id", "contacts": "business_id", "leads": "business_id", "invoices": "business_mongo_id"}
+    for name, column in id_columns.items():
+        rows = frame(spark, name, [{column: business, "mongo_id": business} for business in "abc"]).coalesce(1)
+        rows.write.option("createTableColumnTypes", f"{column} VARCHAR(9)").jdbc(database.url, f"shop.{name}")
+
+    with settings({"spark.sql.maxMetadataStringLength": 2000}):
+        for name, rows in vars(database_sources(spark, database, "shop").only(["a", "b"])).items():
+            assert f"*In({id_columns[name]}, " in final_plan(rows)
+    assert [rows.count() for rows in vars(extract_sources(spark, database, "shop", ["a", "b"])).values()] == [2] * 4
+
+
+def test_an_extract_replaces_the_earlier_one_and_gives_the_same_snapshot(spark, odd, tmp_path):
+    everything, root = Sources.read(spark, write_tables(tmp_path, **odd)), str(tmp_path / "extracts")
+    for run_time in (day(-3000), RUN):
+        Extracts(spark, root).write(everything, ["Shop", "007"], run_time)
+    expected = [row for row in brute_force.snapshot(odd, RUN) if row["business_id"] == "Shop"]
+    assert expected and bag(dicts(build_snapshot(Extracts(spark, root).read("Shop"), RUN))) == bag(expected)
 
 
 def test_an_empty_database_table_can_be_sliced(spark, database):
@@ -114,8 +156,25 @@ def test_rewriting_the_lake_replaces_the_invoices(spark, odd, tmp_path):
     spark.sql(f"CREATE SCHEMA finance LOCATION '{tmp_path}/my lake'")
     data_dir = write_tables(tmp_path, **odd)
     first = tuples(lake.parquet_sink(spark, data_dir, "finance"))
+    files = data_files(tmp_path / "my lake" / "invoices")
     assert tuples(lake.parquet_sink(spark, data_dir, "finance")) == first
-    assert data_files(tmp_path / "my lake" / "invoices")
+    assert files and data_files(tmp_path / "my lake" / "invoices") == files
+
+    write_tables(tmp_path, **odd | {"invoices": odd["invoices"][::2]})
+    fewer = tuples(lake.parquet_sink(spark, data_dir, "finance"))
+    described = {row.col_name: row.data_type for row in spark.sql("DESCRIBE EXTENDED finance.invoices").collect()}
+    location = Path(unquote(urlparse(described["Location"]).path))
+    assert fewer < first
+    assert tuples(spark.read.parquet(str(location)).drop("business")) == fewer
+    assert tuples(spark.table("finance.invoices").drop("business")) == fewer
+    assert {folder.name for folder in location.glob("business=*")} == {f"business={slug_of(row[0])}" for row in fewer}
+
+
+def test_a_managed_table_is_never_dropped_to_free_its_name(spark, tmp_path):
+    spark.range(3).write.saveAsTable("precious")
+    with pytest.raises(LedgerError, match="managed"):
+        catalog.replace_table(frame(spark, NUMBERED, []), "precious", str(tmp_path))
+    assert spark.table("precious").count() == 3
 
 
 def test_each_business_has_a_view_of_its_own_rows_also_after_a_rerun(spark, odd, tmp_path):
