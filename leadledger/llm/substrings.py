@@ -29,6 +29,7 @@ from leadledger.operators.joins import lookup_join
 _DOCUMENT = ["rank", "checksum"]
 _BLOCK = ["source_rank", "source_checksum", "source_block"]
 _LINKS = "rank long, checksum int, source_rank long, source_checksum int, source_block int"
+_LINK_TYPES = dict(zip(_DOCUMENT + _BLOCK, [np.int64, np.int32, np.int64, np.int32, np.int32], strict=True))
 _ENTRY_TYPES = {"fingerprint": np.uint64, "rank": np.int64, "checksum": np.int32, "block": np.int32}
 _PARSED = "n_words long, n_removed long, spans array<struct<start: long, end: long>>, kept_text string"
 _ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -37,7 +38,7 @@ _ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _SHARD_TEXT_BYTES = 6 << 20
 _SHARD_ENTRIES = 1_500_000
 
-Entries = dict[str, np.ndarray]
+Arrays = dict[str, np.ndarray]
 
 
 def find_repeated_passages(docs: DataFrame, window: int = 20, block_windows: int = 256) -> DataFrame:
@@ -82,7 +83,7 @@ def _links(texts: DataFrame, window: int, block_windows: int) -> DataFrame:
     """Pairs of a document and a block such that each window that an earlier document has is in a linked block.
 
     Each slice of texts first settles its own repeats, so that even the commonest window reaches the
-    index only once per slice. Entries travel as packed arrays, not as one row per window.
+    index only once per slice. Entries, and the at most one link that each gives, travel as packed arrays.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -91,26 +92,38 @@ def _links(texts: DataFrame, window: int, block_windows: int) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 2 * SLICE_BYTES):
-                yield _shard_rows(*_earliest(_index_entries(part, window, block_windows)), shards)
+                entries, links = _earliest(_index_entries(part, window, block_windows))
+                rows = _packed(entries, entries["fingerprint"], shards)
+                # The links found so far ride along, spread evenly over the rows.
+                shares = np.linspace(0, len(links), len(rows) + 1, dtype=np.int64)
+                yield rows.append_column("links", lists(links.to_struct_array(), shares))
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, room = [], _SHARD_ENTRIES
         for batch in batches:
-            yield pa.RecordBatch.from_struct_array(batch["links"].flatten())
-            held.append({name: byte_view(batch[name])[0].view(kind) for name, kind in _ENTRY_TYPES.items()})
+            yield by_document(pa.RecordBatch.from_struct_array(batch["links"].flatten()))
+            held.append(_unpacked(batch, _ENTRY_TYPES))
             room -= len(held[-1]["rank"])
             if room < 0:
                 earliest, links = _earliest(*held)
                 held, room = [earliest], max(_SHARD_ENTRIES, len(earliest["rank"]))
-                yield links
-        yield _earliest(*held)[1]
+                yield by_document(links)
+        yield by_document(_earliest(*held)[1])
 
-    packed = ", ".join(f"{name} binary" for name in _ENTRY_TYPES)
-    dealt = texts.mapInArrow(deal, f"shard int, links array<struct<{_LINKS}>>, {packed}")
-    return dealt.groupBy("shard").applyInArrow(settle, _LINKS).distinct()
+    def by_document(links: pa.RecordBatch) -> pa.RecordBatch:
+        arrays = {name: links[name].to_numpy() for name in _LINK_TYPES}
+        return _packed(arrays, mix((arrays["rank"] ^ arrays["checksum"]).view(np.uint64)), shards)
 
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [_distinct(pa.record_batch(_unpacked(batch, _LINK_TYPES))) for batch in batches]
+        yield _distinct(pa.concat_batches(parts))
 
-def _index_entries(part: pa.RecordBatch, window: int, block_windows: int) -> Entries:
+    entries = texts.mapInArrow(deal, f"{_packed_schema(_ENTRY_TYPES)}, links array<struct<{_LINKS}>>")
+    links = entries.groupBy("shard").applyInArrow(settle, _packed_schema(_LINK_TYPES))
+    return links.groupBy("shard").applyInArrow(merge, _LINKS)
+
+
+def _index_entries(part: pa.RecordBatch, window: int, block_windows: int) -> Arrays:
     words = Words.of(part["text"])
     text, starts = words.windows(window)
     return {
@@ -121,7 +134,7 @@ def _index_entries(part: pa.RecordBatch, window: int, block_windows: int) -> Ent
     }
 
 
-def _earliest(*parts: Entries) -> tuple[Entries, pa.RecordBatch]:
+def _earliest(*parts: Arrays) -> tuple[Arrays, pa.RecordBatch]:
     """The earliest entry of each fingerprint, and links to it from the other documents that have one."""
     entries = {name: np.concatenate([part[name] for part in parts]) for name in _ENTRY_TYPES}
     fingerprint, rank, checksum, block = entries.values()
@@ -135,27 +148,32 @@ def _earliest(*parts: Entries) -> tuple[Entries, pa.RecordBatch]:
     leads = run_starts(fingerprint[shared])
     later, source = shared[~leads], shared[leads][np.cumsum(leads)[~leads] - 1]
     foreign = (rank[later] != rank[source]) | (checksum[later] != checksum[source])
-    links = pa.table(
-        [rank[later], checksum[later], rank[source], checksum[source], block[source]], names=_DOCUMENT + _BLOCK
-    )
-    links = links.filter(foreign).group_by(links.column_names, use_threads=False).aggregate([])
-    distinct_links = pa.record_batch([column.combine_chunks() for column in links.columns], schema=links.schema)
-    return {name: np.delete(values, later) for name, values in entries.items()}, distinct_links
+    columns = [rank[later], checksum[later], rank[source], checksum[source], block[source]]
+    links = _distinct(pa.record_batch(columns, names=list(_LINK_TYPES)).filter(foreign))
+    return {name: np.delete(values, later) for name, values in entries.items()}, links
+
+
+def _distinct(rows: pa.RecordBatch) -> pa.RecordBatch:
+    found = pa.table(rows).group_by(rows.column_names, use_threads=False).aggregate([])
+    return pa.record_batch([column.combine_chunks() for column in found.columns], schema=found.schema)
 
 
-def _shard_rows(entries: Entries, links: pa.RecordBatch, shards: int) -> pa.RecordBatch:
-    """One row for each shard that gets entries. The links found so far ride along, spread evenly over those rows."""
-    shard = (entries["fingerprint"] % shards).astype(np.min_scalar_type(shards))
+def _packed(arrays: Arrays, hashes: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Deal the items out by their hashes: one row per shard that gets any, with a binary value per array."""
+    shard = (hashes % shards).astype(np.min_scalar_type(shards))
     order = np.argsort(shard, kind="stable")
     firsts = np.flatnonzero(run_starts(shard[order]))
     bounds = np.append(firsts, len(order))
-    return pa.record_batch(
-        {
-            "shard": shard[order[firsts]].astype(np.int32),
-            "links": lists(links.to_struct_array(), np.linspace(0, len(links), len(bounds), dtype=np.int64)),
-            **{name: binaries(values[order], bounds).cast(pa.binary()) for name, values in entries.items()},
-        }
-    )
+    columns = {name: binaries(values[order], bounds).cast(pa.binary()) for name, values in arrays.items()}
+    return pa.record_batch({"shard": shard[order[firsts]].astype(np.int32), **columns})
+
+
+def _unpacked(rows: pa.RecordBatch, types: dict[str, type]) -> Arrays:
+    return {name: byte_view(rows[name])[0].view(kind) for name, kind in types.items()}
+
+
+def _packed_schema(types: dict[str, type]) -> str:
+    return ", ".join(["shard int", *(f"{name} binary" for name in types)])
 
 
 def _linked_blocks(texts: DataFrame, links: DataFrame, window: int, block_windows: int) -> DataFrame:
