@@ -57,7 +57,8 @@ def signatures(bags: Bags, components: int) -> np.ndarray:
     for first in range(0, bags.size, texts_at_once):
         own = slice(*np.searchsorted(bags.text, [first, first + texts_at_once]))
         size = min(texts_at_once, bags.size - first)
-        parts.append(_earliest_points(Bags(size, bags.text[own] - first, bags.shingle[own], bags.weight[own]), components))
+        part = Bags(size, bags.text[own] - first, bags.shingle[own], bags.weight[own])
+        parts.append(_earliest_points(part, components))
     return np.concatenate(parts)
 
 

@@ -26,9 +26,9 @@ import zstandard
 MIN_BASE64 = 16
 
 # Characters that show nothing: the soft hyphen, zero-width marks and the byte order mark.
-_INVISIBLE = "­​‌‍⁠﻿"
+_INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 # Variants of ASCII characters: wide spaces, and circled, full-width and mathematical forms.
-_LOOK_ALIKE = "  - ①-⓪　！-～\U0001d400-\U0001d7ff"
+_LOOK_ALIKE = "\u00a0\u2000-\u200a\u2460-\u24ea\u3000\uff01-\uff5e\U0001d400-\U0001d7ff"
 
 _ESCAPES = {
     "url": r"%[c-fC-F][0-9a-fA-F](?:%[89abAB][0-9a-fA-F]){1,3}|%[0-7][0-9a-fA-F]",

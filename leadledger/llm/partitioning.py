@@ -46,7 +46,8 @@ def neighbour_graph(directions: np.ndarray) -> np.ndarray:
     """For each point, the points nearest to it, itself included."""
     count = min(GRAPH_NEIGHBOURS, len(directions))
     blocks = np.array_split(directions, len(directions) // 256 + 1)
-    return np.concatenate([np.argpartition(block @ directions.T, -count, axis=1)[:, -count:].copy() for block in blocks])
+    nearest = [np.argpartition(block @ directions.T, -count, axis=1)[:, -count:].copy() for block in blocks]
+    return np.concatenate(nearest)
 
 
 def balanced_parts(graph: np.ndarray, parts: int) -> np.ndarray:

@@ -33,7 +33,7 @@ class ChatTemplate:
         return F.array_join(rendered, "")
 
     def mask(self, turns: Column) -> Column:
-        """The trained spans of that text, in code points with ends exclusive. Markers inside a text cannot move them."""
+        """The trained spans of that text, in code points with ends exclusive. Markers in a text cannot move them."""
 
         def advance(state: Column, turn: Column) -> Column:
             start = state["at"] + F.length(self._heading(turn))
@@ -68,8 +68,8 @@ def format_preferences(
     that one table lacks is empty there; equal conversations are all prompt. Other columns are not read.
     """
     turns = _turns(chosen, "chosen", part_turns).union(_turns(rejected, "rejected", part_turns))
-    collected = (F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side) for side in _SIDES)
-    parts = turns.groupBy("pair", "part").agg(*collected)
+    own = {side: F.when(F.col("side") == side, F.col("turn")) for side in _SIDES}
+    parts = turns.groupBy("pair", "part").agg(*(F.sort_array(F.collect_set(own[side])).alias(side) for side in _SIDES))
 
     same = F.zip_with(*_SIDES, lambda a, b: a["role"].eqNullSafe(b["role"]) & a["text"].eqNullSafe(b["text"]))
     parts = parts.withColumn("first_difference", F.array_position(same, False).cast("int"))

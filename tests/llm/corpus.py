@@ -17,9 +17,9 @@ AWKWARD_TEXTS = [
     " \t\n\v\f\r",
     "one",
     "  leading and trailing  ",
-    "no break and\u0085other spaces\x1c\x1f",
-    "émoji 😀😀 é 中文没有空格 ß İ",
-    "nul\x00byte � ▁marked <s> </s> <unk> <|endoftext|>",
+    "no\u00a0break\u2003and\u0085other\u2028spaces\x1c\x1f",
+    "émoji 😀😀 e\u0301 中文没有空格 ß İ",
+    "nul\x00byte \ufffd ▁marked <s> </s> <unk> <|endoftext|>",
     "line\r\nline\r\n\n\nline\nline",
     # These credentials are made up for the tests.
     f"😀 Token = '{'0a' * 20}' AKIA{'MADEUP00' * 2} passwd:short AKIASHORT {'f' * 31}",

@@ -22,7 +22,8 @@ SENTENCES = {
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return LanguageModel.train(frame(spark, "lang string, text string", [*SENTENCES.items(), (None, "x"), ("xx", None)]))
+    rows = [*SENTENCES.items(), (None, "x"), ("xx", None)]
+    return LanguageModel.train(frame(spark, "lang string, text string", rows))
 
 
 def page(body="", declared=None):
@@ -60,14 +61,15 @@ def test_a_page_without_text_follows_its_context(spark, model):
         (None, page(declared="tlh")): "en",
     }
     rows = identified(spark, model, [*blank, *known])[: len(blank)]
-    assert [(row["text_language"], row["language"]) for row in rows] == [(None, language) for language in blank.values()]
+    assert [(row["text_language"], row["language"]) for row in rows] == [(None, code) for code in blank.values()]
 
 
 def test_text_outweighs_a_wrong_declaration_and_ignores_code_and_menus(spark, model):
     furniture = "".join(f"<{tag}>{SENTENCES['en'] * 9}</{tag}>" for tag in ("script", "nav", "footer"))
     long = page(SENTENCES["fr"] * 20_000) + "<script" * 20_000
     pages = [page(SENTENCES["de"].replace("ü", "&uuml;") + furniture, "en"), long]
-    assert [row["language"] for row in identified(spark, model, [("//a.example", html) for html in pages])] == ["de", "fr"]
+    rows = identified(spark, model, [("//a.example", html) for html in pages])
+    assert [row["language"] for row in rows] == ["de", "fr"]
 
 
 def test_the_posterior_equals_the_formula_page_by_page(spark, model, rng):

@@ -68,11 +68,11 @@ def test_two_pieces_replace_the_smallest_where_greed_would_need_another_sequence
     assert list(best_two_fit({5: 1, 4: 1, 3: 3, 2: 1}, 10)) == [([5, 3, 2], 1), ([4, 3, 3], 1)]
 
 
-FRAGMENTS = ["a", "The", "é", "中", "7", " ", "  ", "\n", "\t", " ", " ", ".", "...", ",", "'s", "<|endoftext|>"]
+FRAGMENTS = st.sampled_from([*"aé中7 \n\t\u00a0\u2003.,", "The", "  ", "...", "'s", "<|endoftext|>"])
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join), min_size=1, max_size=3))
+@given(st.lists(st.lists(FRAGMENTS | st.characters(codec="utf-8")).map("".join), min_size=1, max_size=3))
 def test_encoding_by_segments_gives_the_ids_of_the_whole_text(encoder_and_library, texts):
     encoder, library = encoder_and_library
     ids, bounds = encoder.encode(pa.array(texts))

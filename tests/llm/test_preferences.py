@@ -28,7 +28,8 @@ def test_the_common_turns_are_rendered_once_and_only_replies_are_trained(spark):
     common = [(1, 0, "user", "Hi 😀"), (1, 1, "assistant", "Hello"), (1, 2, "user", "2+2?")]
     chosen = [*common, (1, 3, "assistant", "😀4"), (1, 4, "user", "Sure?"), (1, 5, "assistant", "Yes")]
     rejected = [*common, (1, 3, "assistant", "5"), (1, 4, "user", "Sure?")]
-    pairs = format_preferences(frame(spark, TURNS, chosen), frame(spark, TURNS, rejected), ChatTemplate("[", "]", "$", " "))
+    template = ChatTemplate(opening="[", heading_end="]", closing="$", gap=" ")
+    pairs = format_preferences(frame(spark, TURNS, chosen), frame(spark, TURNS, rejected), template)
     assert dicts(pairs) == [
         {
             "conv_id": 1,

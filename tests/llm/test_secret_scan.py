@@ -65,7 +65,7 @@ def test_plain_spans_of_the_corpus_equal_a_direct_search(spark, corpus_dir, text
         assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(expected)
 
 
-FRAGMENTS = ["token", "API_KEY", "ſecret", "toKen", "=", ":", " ", "'", "😀", "AKIA", "ABCD1234", "ab12" * 4, "%41", "\n"]
+FRAGMENTS = [*"=: '😀\n", "token", "API_KEY", "\u017fecret", "to\u212aen", "AKIA", "ABCD1234", "ab12" * 4, "%41"]
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -85,7 +85,7 @@ def test_a_secret_is_found_under_any_nesting_and_mapped_back(layers):
 
 
 def test_a_partly_escaped_secret_maps_to_its_own_characters():
-    hidden = "%2541KIA\\u004dADE​UP00MADEUP0&#48;"
+    hidden = "%2541KIA\\u004dADE\u200bUP00MADEUP0&#48;"
     assert scan(f"a%20b {hidden} c") == [Span("access", 6, 6 + len(hidden), True)]
 
 
@@ -111,10 +111,11 @@ def test_a_compression_bomb_is_reported_not_expanded():
 
 
 def test_redaction_merges_overlaps_and_leaves_other_rows_alone(spark):
-    texts = [f"a token={'ab' * 16} b {WRAPPERS['gzip'](ACCESS_KEY)}", "é " * 200_000 + ACCESS_KEY, "100% clean", "", None]
+    filler = "é " * 200_000
+    texts = [f"a token={'ab' * 16} b {WRAPPERS['gzip'](ACCESS_KEY)}", filler + ACCESS_KEY, "100% clean", "", None]
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts * 2]))
     redacted = dicts(redact_secrets(docs))
-    expected = ["a token=[REDACTED] b [REDACTED]", "é " * 200_000 + "[REDACTED]", *texts[2:]] * 2
+    expected = ["a token=[REDACTED] b [REDACTED]", filler + "[REDACTED]", *texts[2:]] * 2
     assert redacted == dicts(with_clashing_columns(documents(spark, [(None, text) for text in expected])))
     assert [row["secrets"] for row in dicts(find_secrets(redact_secrets(docs)))] == [[]] * 10
     assert dicts(find_secrets(docs.limit(0))) == []

@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from leadledger.llm import queries, sentence_pieces
 from leadledger.llm.backtracking import BacktrackingEncoder
 from tests.llm.corpus import documents, with_clashing_columns
-from tests.support import dicts
+from tests.support import dicts, tuples
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +43,10 @@ def merged(text, scores):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.dictionaries(st.text("ab", min_size=1, max_size=5), st.integers(0, 4), min_size=1), st.text("aabbc", max_size=40))
+@given(
+    st.dictionaries(st.text("ab", min_size=1, max_size=5), st.integers(0, 4), min_size=1),
+    st.text("abc", max_size=40),
+)
 def test_backtracking_equals_merging_for_any_vocabulary(scores, text):
     assert BacktrackingEncoder(scores).split(text) == merged(text, scores)
 
@@ -87,5 +90,5 @@ def test_ids_outside_the_model_are_refused(model, ids):
 def test_encoding_and_decoding_are_separate_steps(spark, model_file):
     docs = with_clashing_columns(documents(spark, [(None, " a  b\n😀"), (1, None), (1, None)]))
     decoded = sentence_pieces.decode(sentence_pieces.encode(docs, model_file, end=False), model_file)
-    assert [(row["decoded"], row["rank"]) for row in dicts(decoded)] == [(" a  b\n😀", "mine"), ("", "mine"), ("", "mine")]
+    assert tuples(decoded.select("decoded", "rank")) == {(" a  b\n😀", "mine"): 1, ("", "mine"): 2}
     assert dicts(sentence_pieces.round_trip(docs.limit(0), model_file)) == []
