@@ -22,8 +22,9 @@ from leadledger.operators.joins import lookup_join
 from leadledger.operators.matching import lead_seniority, match_pairs
 from leadledger.operators.records import normalize_leads
 from leadledger.operators.relational import conform, require_keys, union_all
-from leadledger.operators.snapshot import STANDARD, Model, has_ambiguous_ids, require_source_keys
+from leadledger.operators.snapshot import STANDARD, Model, check_source_keys
 from leadledger.schemas import CONTACT_KEY, FIRST_MATCH, LEAD_KEY, PAIR_KEY, versioned
+from leadledger.session import concurrently
 from leadledger.sources.tables import Sources
 from leadledger.sources.workspace import materialize
 
@@ -52,7 +53,6 @@ def backfill_history(sources: Sources, first_day: date, last_day: date, model: M
         raise ValueError(f"The last run date, {last_day}, is before the first, {first_day}")
     if model.carry != "pair":
         raise ValueError("A backfill supports only the carry rule by pair")
-    require_source_keys(sources)
 
     runs = _Runs((first_day - _EPOCH).days, (last_day - _EPOCH).days + 1)
     contacts = model.contacts(sources).withColumn("contact_from", runs.first_to_see("contact_created_at", runs.first))
@@ -62,14 +62,18 @@ def backfill_history(sources: Sources, first_day: date, last_day: date, model: M
     }
     leads = normalize_leads(sources.leads, "deleted_at").withColumns(lifetime).where("lead_from < lead_until")
 
-    pairs = match_pairs(contacts, leads, ["contact_from"], ["lead_created_at", *lifetime], model.rules, model.numbers)
-    pairs = pairs.withColumns({"start": F.greatest("contact_from", "lead_from"), "end": F.col("lead_until")})
-    pairs = materialize(pairs.where("start < end").drop("contact_from", *lifetime))
+    def live_pairs() -> DataFrame:
+        lead_columns = ["lead_created_at", *lifetime]
+        found = match_pairs(contacts, leads, ["contact_from"], lead_columns, model.rules, model.numbers)
+        found = found.withColumns({"start": F.greatest("contact_from", "lead_from"), "end": F.col("lead_until")})
+        return materialize(found.where("start < end").drop("contact_from", *lifetime))
+
+    keys_may_collide, pairs = concurrently(contacts.sparkSession, lambda: check_source_keys(sources), live_pairs)
 
     pair_spans = pairs.drop("lead_created_at").join(_spells_as_first_lead(pairs), list(PAIR_KEY), "left")
     spans = union_all([lookup_join(pair_spans, leads, LEAD_KEY), _placeholder_spans(contacts, leads, pairs)])
     spans = spans.withColumn("surrogate_id", surrogate_key(*PAIR_KEY))
-    if has_ambiguous_ids(sources):
+    if keys_may_collide:
         require_keys({"history": spans.select(*PAIR_KEY, "surrogate_id").distinct()}, ["surrogate_id"])
 
     profiles = contacts.join(_first_sale_steps(sources, model, runs, last_day), list(CONTACT_KEY), "left")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadledger.functions.keys import KEY_SEPARATOR, surrogate_key
-from leadledger.functions.rules import NUMBERS, NumberRule
+from leadledger.functions.rules import NUMBERS, NumberRule, is_true
 from leadledger.operators import feedback
 from leadledger.operators.invoices import SALES, SaleRule, attach_first_invoice, first_invoice_dates
 from leadledger.operators.joins import lookup_join
@@ -72,10 +72,9 @@ def build_snapshot(
     load. Raises ``InvalidKeyError`` if a contact, lead or snapshot key is null or repeated.
     """
     contacts, leads = model.contacts(sources), model.leads(sources)
-    _, keys_may_collide, pairs = concurrently(
+    keys_may_collide, pairs = concurrently(
         contacts.sparkSession,
-        lambda: require_source_keys(sources),
-        lambda: has_ambiguous_ids(sources),
+        lambda: check_source_keys(sources),
         lambda: materialize(match_pairs(contacts, leads, [], ["lead_created_at"], model.rules, model.numbers)),
     )
 
@@ -110,19 +109,19 @@ def union_branches(pair_rows: DataFrame, placeholders: DataFrame, schema: Struct
     return conform(rows, schema)
 
 
-def require_source_keys(sources: Sources) -> None:
-    """Raise ``InvalidKeyError`` unless business and id identify every contact and every lead."""
-    require_keys({"contacts": sources.contacts, "leads": sources.leads}, RECORD_KEY)
+def check_source_keys(sources: Sources) -> bool:
+    """Raise ``InvalidKeyError`` unless business and id identify every contact and every lead.
 
-
-def has_ambiguous_ids(sources: Sources) -> bool:
-    """Whether some id is empty or holds the key separator.
-
-    Otherwise different ids give different surrogate keys, which saves shuffling a snapshot to check them.
+    Returns whether some id is empty or holds the key separator. Otherwise different ids give different
+    surrogate keys, which saves shuffling a snapshot to check them. Sound sources are read only once.
     """
-    ambiguous = F.concat(*RECORD_KEY).contains(KEY_SEPARATOR) | (F.col("id") == "")
-    ids = sources.contacts.select(*RECORD_KEY).union(sources.leads.select(*RECORD_KEY))
-    return not ids.where(ambiguous).isEmpty()
+    tables = {"contacts": sources.contacts, "leads": sources.leads}
+    ids = union_all(rows.select(F.lit(name).alias("table"), *RECORD_KEY) for name, rows in tables.items())
+    plain = ~F.concat(*RECORD_KEY).contains(KEY_SEPARATOR) & (F.col("id") != "") & (F.col("count") == 1)
+    if not ids.groupBy(*ids.columns).count().where(~is_true(plain)).count():
+        return False
+    require_keys(tables, RECORD_KEY)
+    return True
 
 
 def _carried_links(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from leadledger.operators import feedback
 from leadledger.operators.pair_counts import Labels, matching_pair_counts, shared_keys
 from leadledger.operators.relational import total, union_all
-from leadledger.operators.snapshot import Model, placeholder_contacts, require_source_keys
+from leadledger.operators.snapshot import Model, check_source_keys, placeholder_contacts
 from leadledger.plans.history import History
 from leadledger.schemas import CONTACT_KEY, LEAD_KEY
 from leadledger.sources.tables import Sources
@@ -24,7 +24,7 @@ from leadledger.sources.workspace import materialize
 def refresh_with_lead_carry(history: History, sources: Sources, run_time: datetime) -> DataFrame:
     """Refresh all businesses, and report for each the size of its snapshot and whether it was ``published``."""
     history = replace(history, model=replace(history.model, carry="lead"))
-    require_source_keys(sources)
+    check_source_keys(sources)
     sizes = materialize(snapshot_sizes(sources, history.read(), history.model))
 
     conflicts = dict(sizes.select("business_id", "conflicting_contacts").collect())
