@@ -93,8 +93,8 @@ def _play_through(records: DataFrame) -> DataFrame:
                     free[best] = None
             yield pa.RecordBatch.from_pylist(pairs, output)
 
-    leads_then_contacts = records.repartition(*_PART).sortWithinPartitions(*_PART, "is_contact", *_TURN)
-    return leads_then_contacts.select(*names).mapInArrow(choose, "business_id string, contact_id string, lead_id string")
+    leads_first = records.repartition(*_PART).sortWithinPartitions(*_PART, "is_contact", *_TURN)
+    return leads_first.select(*names).mapInArrow(choose, "business_id string, contact_id string, lead_id string")
 
 
 def _uncontested(keys: DataFrame) -> DataFrame:

@@ -103,7 +103,8 @@ def similar_emails(contacts: DataFrame, leads: DataFrame, threshold: float = 0.7
     candidates = lookup_join(_candidates(forms, threshold), forms.select("form_id", "business_id", "form"), ["form_id"])
     similar = materialize(
         lookup_join(candidates, forms.selectExpr("form_id AS lead_form_id", "form AS lead_form"), ["lead_form_id"])
-        .select("business_id", "form", "lead_form", jaccard(trigrams("form"), trigrams("lead_form")).alias("similarity"))
+        .select("business_id", "form", "lead_form")
+        .withColumn("similarity", jaccard(trigrams("form"), trigrams("lead_form")))
         .where(F.col("similarity") >= threshold)
     )
     wanted = lookup_join(held, similar, ["business_id", "form"])

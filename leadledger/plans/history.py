@@ -24,7 +24,7 @@ from leadledger.plans.maintenance import OnDestructive, evolve, migrate_rows, sc
 from leadledger.schemas import PAIR_KEY, columns, versioned
 from leadledger.sources.published import BusinessTable
 from leadledger.sources.tables import Sources
-from leadledger.sources.workspace import materialize, scratch_scope
+from leadledger.sources.workspace import distil, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -113,12 +113,13 @@ class History:
                 _require_plain_repeat(stored, changes, run_time)
             advance = partial(scd2.apply_changes, changes=changes, dimension=_versioning(snapshot), run_time=run_time)
             staged = self.table.stage_versions(advance, business_ids(changes), businesses)
-        return self._publish(staged, run_time, businesses, already_blocked)
+        return self._publish(staged, sources, run_time, businesses, already_blocked)
 
     def preview(self, sources: Sources, run_time: datetime, businesses: Collection[str] | None = None) -> DataFrame:
         """The :func:`change_plan` of a refresh, before its audits. Nothing is published."""
         stored = migrate_rows(self.read(businesses), versioned(self.model.schema))
-        return change_plan(stored, build_snapshot(sources.only(businesses), run_time, stored, self.model))
+        chosen = sources.only(businesses)
+        return distil(lambda: change_plan(stored, build_snapshot(chosen, run_time, stored, self.model)))
 
     def catch_up(
         self, sources_at: Callable[[datetime], Sources], run_times: Iterable[datetime]
@@ -137,7 +138,7 @@ class History:
         """Replace the chosen businesses' history by the one that daily runs over these days would have built."""
         self._adopt_model_schema()
         candidate = backfill_history(sources.only(businesses), first_day, last_day, self.model)
-        return self._publish(self.table.stage(candidate), daily_run(last_day), businesses)
+        return self._publish(self.table.stage(candidate), sources, daily_run(last_day), businesses)
 
     def damaged_businesses(self) -> list[str]:
         """The businesses whose stored rows fail a blocking audit."""
@@ -148,7 +149,8 @@ class History:
         """Discard the chosen businesses' versions, and start their history anew at ``run_time``."""
         self._adopt_model_schema()
         snapshot = build_snapshot(sources.only(businesses), run_time, None, self.model)
-        return self._publish(self.table.stage(scd2.open_versions(snapshot, run_time)), as_utc(run_time), businesses)
+        staged = self.table.stage(scd2.open_versions(snapshot, run_time))
+        return self._publish(staged, sources, as_utc(run_time), businesses)
 
     def _adopt_model_schema(self) -> None:
         wanted = versioned(self.model.schema)
@@ -158,6 +160,7 @@ class History:
     def _publish(
         self,
         staged: Mapping[str, str],
+        sources: Sources,
         run_time: datetime,
         businesses: Collection[str] | None,
         already_blocked: Violations | None = None,
@@ -166,6 +169,9 @@ class History:
             notes = {"latest_run": run_time.isoformat(), "complete_through": run_time.isoformat()}
         else:
             notes = {"latest_run": max(run_time, self.latest_run or run_time).isoformat()}
+        if (viewed := self.table.release.notes.get("viewed_businesses")) is not None:
+            on_record = business_ids(sources.businesses.withColumnRenamed("id", "business_id"))
+            notes["viewed_businesses"] = sorted({*viewed, *on_record})
         return publish_audited(self.table, staged, businesses, self.audits, already_blocked, **notes)
 
     def _noted_time(self, note: str) -> datetime | None:

@@ -64,7 +64,8 @@ def lead_paths(touched: DataFrame) -> DataFrame:
 
 def markov_attribution(touched: DataFrame) -> DataFrame:
     """Per lead type, how far the chance of a sale falls in a first-order Markov chain without that type."""
-    onward = _steps(touched).selectExpr("business_id", "previous.lead_type AS origin", "lead_type AS target", "contacts")
+    steps = _steps(touched)
+    onward = steps.selectExpr("business_id", "previous.lead_type AS origin", "lead_type AS target", "contacts")
     endings = touched.groupBy(*_JOURNEY).agg(F.max_by("lead_type", F.struct(*_TOUCH_ORDER)).alias("origin"))
     moves = (
         union_all([onward, endings.drop("contact_id")])

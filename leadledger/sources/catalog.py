@@ -101,18 +101,19 @@ def replace_table(rows: DataFrame, name: str, root: str) -> DataFrame:
     return register_table(spark, name, folder, schema, [BUSINESS_FOLDER]).drop(BUSINESS_FOLDER)
 
 
-def serve_per_business(table: BusinessTable, name: str, businesses: Iterable[str] = ()) -> None:
+def serve_per_business(table: BusinessTable, name: str, businesses: Iterable[str] | None = None) -> None:
     """Serve the table as the view ``name``, and each business's rows as a view ``<name>_<slug>``.
 
-    That covers the businesses that have rows, and any further ``businesses``, whose views are empty.
-    The name is noted in the table, so every job that publishes it later brings the views up to date.
+    That covers the given ``businesses``, with or without rows, or else all that have rows. The choice
+    is noted in the table, so every job that publishes it later brings the views up to date.
     """
-    if table.release.notes.get("view") != name:
-        table.publish_businesses({}, businesses=[], held_back=[], view=name)
-    update_views(table, businesses)
+    wanted = {"view": name, "viewed_businesses": None if businesses is None else sorted(businesses)}
+    if any(table.release.notes.get(note) != value for note, value in wanted.items()):
+        table.publish_businesses({}, businesses=[], held_back=[], **wanted)
+    update_views(table)
 
 
-def update_views(table: PublishedTable, businesses: Iterable[str] = ()) -> None:
+def update_views(table: PublishedTable) -> None:
     """Point the views of a table that is served at its latest release.
 
     Each business's view reads only that business's folders. All go through one view, so a release
@@ -145,7 +146,8 @@ def update_views(table: PublishedTable, businesses: Iterable[str] = ()) -> None:
     same_columns = bool(served) and spark.table(name).drop(BUSINESS_FOLDER).schema == release.schema
     all_rows = f"SELECT * EXCEPT (part) FROM {name}__{idle}"
     spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES (slot = '{idle}') AS {all_rows}")
-    for slug in sorted({*map(slug_of_part, release.parts), *map(slug_of, businesses)}):
+    businesses = release.notes["viewed_businesses"]
+    for slug in sorted({*map(slug_of_part, release.parts)} if businesses is None else map(slug_of, businesses)):
         if not (same_columns and spark.catalog.tableExists(f"{name}_{slug}")):
             own_rows = f"SELECT * EXCEPT ({BUSINESS_FOLDER}) FROM {name} WHERE {BUSINESS_FOLDER} = '{slug}'"
             spark.sql(f"CREATE OR REPLACE VIEW {name}_{slug} AS {own_rows}")

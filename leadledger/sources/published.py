@@ -154,7 +154,8 @@ class BusinessTable(PublishedTable):
         suffixes = {folder: ""}
         if "valid_to" in rows.columns:
             levels = {_CLOSED_FOLDER: F.col("valid_to").isNotNull(), **levels}
-            suffixes = {f"{folder}/{_CLOSED_FOLDER}=false": "", f"{folder}/{_CLOSED_FOLDER}=true": f"/{uuid.uuid4().hex}"}
+            by_state = f"{folder}/{_CLOSED_FOLDER}"
+            suffixes = {f"{by_state}=false": "", f"{by_state}=true": f"/{uuid.uuid4().hex}"}
         # Rebalancing gives a small business one file, and shares a large one out among tasks.
         by_business = rows.withColumns(levels).hint("rebalance", BUSINESS_FOLDER)
         by_business.write.parquet(f"{self.root}/{folder}", partitionBy=list(levels), compression="snappy")

@@ -1,9 +1,9 @@
 """Working storage that every executor can reach and that outlives any one of them."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,3 +54,10 @@ def scratch_scope() -> Iterator[None]:
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield
+
+
+def distil(build: Callable[[], DataFrame], store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+    """Store what ``build`` returns, and remove the tables that it materialized on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(store, build())

@@ -76,7 +76,7 @@ def test_merge_refuses_bad_keys_and_backdated_changes(spark):
 
 
 def test_merge_closes_only_in_businesses_that_it_covers(spark):
-    history = frame(spark, VERSIONS, [(business, "1", "x", "", day(-9), None) for business in ("seen", "empty", "unseen")])
+    history = frame(spark, VERSIONS, [(name, "1", "x", "", day(-9), None) for name in ("seen", "empty", "unseen")])
     snapshot, empty = frame(spark, VALUES, [("seen", "2", "x", "")]), frame(spark, "business_id string", [("empty",)])
     merged = scd2.merge(history, snapshot, EMAILS, day(0), also_covered=empty).select("business_id", "id", "valid_to")
     expected = [("seen", "1", day(0)), ("seen", "2", None), ("empty", "1", day(0)), ("unseen", "1", None)]

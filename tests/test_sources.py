@@ -97,7 +97,7 @@ def test_every_file_scan_filters_by_business(spark, sample_dir, settings):
 
 
 def test_the_database_filters_every_source_by_business(spark, database, settings):
-    id_columns = {"businesses": "id", "contacts": "business_id", "leads": "business_id", "invoices": "business_mongo_id"}
+    id_columns = dict(businesses="id", contacts="business_id", leads="business_id", invoices="business_mongo_id")
     for name, column in id_columns.items():
         rows = frame(spark, name, [{column: business, "mongo_id": business} for business in "abc"]).coalesce(1)
         rows.write.option("createTableColumnTypes", f"{column} VARCHAR(9)").jdbc(database.url, f"shop.{name}")
@@ -234,6 +234,13 @@ def test_a_scratch_scope_removes_only_what_was_materialized_in_it(spark):
     assert outside.count() == 3
 
 
+def test_distilling_keeps_the_result_and_nothing_else(spark):
+    steps = []
+    result = workspace.distil(lambda: steps.append(workspace.materialize(spark.range(3))) or steps[0])
+    assert not any(Path(urlparse(file).path).exists() for file in steps[0].inputFiles())
+    assert result.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(LedgerError, match="spark.checkpoint.dir"):
