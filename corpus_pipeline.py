@@ -5,6 +5,8 @@ one before it kept, and its result is stored as Parquet in the shared folder bef
 All but the last keep the columns of the documents.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from leadledger.llm.queries import BYTE_LEVEL_TOKENIZER, END_OF_DOCUMENT, SEQUEN
 from leadledger.llm.secret_scan import redact_secrets
 from leadledger.llm.stages import finish_stage
 from leadledger.llm.substrings import remove_repeated_passages
+from leadledger.sources.workspace import distil
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +60,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in the folder. An empty table gives no pieces."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = finish_stage(stage(spark, docs, sf_dir))
+        docs = distil(partial(stage, spark, docs, sf_dir), finish_stage)
     return docs
