@@ -25,8 +25,10 @@ def finish_stage(rows: DataFrame) -> DataFrame:
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     """The at most ``size`` distinct rows that hash lowest, however the table is partitioned.
 
-    Only hashes are ranked, so the rows themselves stay spread over the cluster.
+    An estimate of their number sets a first cut, so that not many more than ``size`` are shuffled or ranked.
     """
     draw = F.xxhash64(*rows.columns).alias("draw")
-    highest = rows.select(draw).distinct().orderBy("draw").limit(size).agg(F.max("draw")).first()[0]
-    return rows.where(draw <= F.lit(highest).cast("long")).distinct()
+    share = (1.3 * size + 100) / max(rows.agg(F.approx_count_distinct(draw)).first()[0], 1)
+    thinned = finish_stage(rows.where(draw / 2.0**64 + 0.5 <= share).distinct())
+    highest = thinned.select(draw).orderBy("draw").limit(size).agg(F.max("draw")).first()[0]
+    return thinned.where(draw <= F.lit(highest).cast("long"))

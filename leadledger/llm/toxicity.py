@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from leadledger.llm.batches import lists, map_slices, run_numbers, run_starts
 from leadledger.llm.columns import text_or_empty
 from leadledger.llm.descent import minimise, sigmoid
-from leadledger.llm.stages import bounded_sample, finish_stage
+from leadledger.llm.stages import bounded_sample
 from leadledger.llm.words import Words, hash_each, mix
 from leadledger.sources.workspace import scratch_scope
 
@@ -71,9 +71,9 @@ def train(positives: DataFrame, unlabelled: DataFrame, prior: float, training: T
     def sample(rows: DataFrame, size: int, positive: bool) -> DataFrame:
         return bounded_sample(rows.select(text_or_empty().alias("text")), size).withColumn("positive", F.lit(positive))
 
-    both = sample(positives, training.max_positives, True).union(sample(unlabelled, training.max_unlabelled, False))
     with scratch_scope():
-        examples = finish_stage(both)
+        toxic = sample(positives, training.max_positives, True)
+        examples = toxic.union(sample(unlabelled, training.max_unlabelled, False))
         sizes = dict(examples.groupBy("positive").count().collect())
         if len(sizes) < 2:
             return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(prior / (1 - prior))))
