@@ -1,5 +1,6 @@
 """Working storage that every executor can reach and that outlives any one of them."""
 
+import os
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
@@ -16,14 +17,16 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a local session may go without one. It gets a folder in its warehouse, for as long as it runs.
+    Only a local session may go without one. For as long as it runs, it gets a folder in
+    ``$LEADLEDGER_SCRATCH_DIR``, or else in its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise LedgerError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(TransientFolder(spark, spark.conf.get("spark.sql.warehouse.dir")).location)
+        parent = os.environ.get("LEADLEDGER_SCRATCH_DIR") or spark.conf.get("spark.sql.warehouse.dir")
+        context.setCheckpointDir(TransientFolder(spark, parent).location)
         folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
