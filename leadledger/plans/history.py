@@ -98,7 +98,7 @@ class History:
         they are added to the outcome, and the run counts as complete.
         """
         run_time = as_utc(run_time)
-        latest = self.latest_run or (scd2.latest_change(self.read()) if self.table.has_rows else None)
+        latest = self._latest_time()
         if latest is not None and run_time < latest:
             raise StaleChangeError(f"The run at {run_time} is older than the history, which reaches to {latest}")
         self._adopt_model_schema()
@@ -168,12 +168,16 @@ class History:
         if businesses is None or already_blocked is not None:
             notes = {"latest_run": run_time.isoformat(), "complete_through": run_time.isoformat()}
         else:
-            notes = {"latest_run": max(run_time, self.latest_run or run_time).isoformat()}
+            notes = {"latest_run": max(run_time, self._latest_time() or run_time).isoformat()}
         if (viewed := self.table.release.notes.get("viewed_businesses")) is not None:
             on_record = business_ids(sources.businesses.withColumnRenamed("id", "business_id"))
             notes["viewed_businesses"] = sorted({*viewed, *on_record})
         return publish_audited(self.table, staged, businesses, self.audits, already_blocked, **notes)
 
+    def _latest_time(self) -> datetime | None:
+        """The latest run or, for a history that was taken over and so has none, its latest change."""
+        return self.latest_run or (scd2.latest_change(self.read()) if self.table.has_rows else None)
+
     def _noted_time(self, note: str) -> datetime | None:
         text = self.table.release.notes.get(note)
         return datetime.fromisoformat(text) if text else None

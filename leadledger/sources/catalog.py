@@ -86,6 +86,7 @@ def replace_table(rows: DataFrame, name: str, root: str) -> DataFrame:
 
     The table's location is a new folder below ``root``, which any Parquet reader can open, so nobody
     sees a half-written or doubled table. Rows equal to the stored ones are not written again.
+    A type-2 history has two folders per business, and is served by :func:`serve_per_business` instead.
     """
     spark = rows.sparkSession
     table = BusinessTable(spark, root, rows.schema)
