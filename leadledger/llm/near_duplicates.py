@@ -5,8 +5,8 @@ connected component of the links. No link inside a bucket is lost, yet its pairs
 
 1. Equal texts become one node, however many copies there are.
 2. Each member of a bucket is verified against the bucket's leader, which connects nearly all groups.
-3. Where a bucket still spans several components, the members outside its largest one are compared
-   with the rest in tiles of bounded size. Each tile returns only a spanning forest.
+3. Where a leader's followers, from all its buckets, still span several components, those outside the
+   largest one are compared with the rest in tiles of bounded size. A tile returns only a spanning forest.
 
 A null text is an empty one, and all texts without words are copies of each other. Ids are only
 labels: rows with null or repeated ids are classed by their text like any other.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from leadledger.llm.bag_minhash import Bags, crossed_similarities, paired_similarities, signatures
 from leadledger.llm.batches import bounds_of, lists, map_slices, matrix_rows
-from leadledger.llm.columns import free_name, text_or_empty
+from leadledger.llm.columns import text_or_empty
 from leadledger.llm.stages import finish_stage
 from leadledger.llm.words import mix
 from leadledger.operators.graph import component_roots, connected_components
@@ -91,10 +91,10 @@ def _first_of_class(docs: DataFrame, signed: DataFrame, likeness: Likeness) -> D
     wanted = members.select("rank", "node").distinct()
     texts = finish_stage(lookup_join(rows, wanted, ["rank", "node"], "left_semi").select("node", "text").distinct())
 
-    to_leaders = finish_stage(_similarities(members.select("node", "leader").distinct(), texts, likeness))
+    to_leaders = finish_stage(_similarities(members.select("node", "bytes", "leader").distinct(), texts, likeness))
     links = to_leaders.where(F.col("similarity") >= likeness.threshold).selectExpr("node AS a", "leader AS b")
     components = _components(links)
-    unsettled = _unsettled(_in_components(lookup_join(members, to_leaders, ["node", "leader"]), components), likeness)
+    unsettled = _unsettled(_in_components(to_leaders, components), likeness)
     further = finish_stage(_links_in_tiles(unsettled, texts, likeness))
     if not further.isEmpty():
         components = _components(links.union(further))
@@ -121,7 +121,7 @@ def _similarities(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> Dat
     with_text = lookup_join(pairs.where("node != leader"), texts, ["node"])
     with_both = lookup_join(with_text, texts.toDF("leader", "leader_text"), ["leader"])
     similarity = map_slices(compare, F.struct("text", "leader_text"), "double")
-    return with_both.select("node", "leader", similarity.alias("similarity"))
+    return with_both.select("node", "bytes", "leader", similarity.alias("similarity"))
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -133,33 +133,33 @@ def _in_components(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _unsettled(followers: DataFrame, likeness: Likeness) -> DataFrame:
-    """The followers that may still link two components. A ``probe`` is one outside its bucket's largest.
+    """The followers that may still link two components. A ``probe`` lies outside the largest under its leader.
 
     Jaccard distance is a metric, so two followers can only be linked if they are about as similar to
-    the leader. That spares a large group from being compared with a stranger in its bucket.
+    the leader. That spares a large group from being compared with a stranger among it.
     """
-    followers = finish_stage(followers.select("bucket", "node", "component", "bytes", "similarity"))
-    parts = followers.groupBy("bucket", "component").count()
+    followers = finish_stage(followers)
+    parts = followers.groupBy("leader", "component").count()
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-    mixed = parts.groupBy("bucket").agg(largest, F.count("*").alias("parts")).where("parts > 1")
-    marked = finish_stage(lookup_join(followers, mixed, ["bucket"]).selectExpr("*", "component != largest AS probe"))
+    mixed = parts.groupBy("leader").agg(largest, F.count("*").alias("parts")).where("parts > 1")
+    marked = finish_stage(lookup_join(followers, mixed, ["leader"]).selectExpr("*", "component != largest AS probe"))
 
     reach = 1 - likeness.threshold + _ROUNDING
     limits = (F.min("similarity") - reach).alias("lowest"), (F.max("similarity") + reach).alias("highest")
-    reachable = lookup_join(marked, marked.where("probe").groupBy("bucket").agg(*limits), ["bucket"])
+    reachable = lookup_join(marked, marked.where("probe").groupBy("leader").agg(*limits), ["leader"])
     # Short texts count as longer, which bounds the number of texts in a tile as well as their size.
     load = F.least(F.greatest(F.col("bytes") / likeness.tile_bytes, F.lit(1e-3)), F.lit(1.0)).alias("load")
-    kept = reachable.where("similarity BETWEEN lowest AND highest").select("bucket", "node", "component", "probe", load)
+    kept = reachable.where("similarity BETWEEN lowest AND highest").select("leader", "node", "component", "probe", load)
     return finish_stage(kept)
 
 
 def _without_hopeless(unsettled: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Thin out the buckets that need several tiles, which mostly come from a passage that many texts share.
+    """Thin out the groups that need several tiles, which mostly come from a passage that many texts share.
 
     A text can link to another component only if other components hold enough of its shingles between
     them. Counting that takes linear work, and rules out texts that merely share boilerplate.
     """
-    crowded = finish_stage(unsettled.groupBy("bucket").agg(F.sum("load").alias("total")).where("total > 1"))
+    crowded = finish_stage(unsettled.groupBy("leader").agg(F.sum("load").alias("total")).where("total > 1"))
     if crowded.isEmpty():
         return unsettled
 
@@ -167,29 +167,30 @@ def _without_hopeless(unsettled: DataFrame, texts: DataFrame, likeness: Likeness
         bags = Bags.of(part, likeness.shingle_words)
         return lists(bags.elements()[1].view(np.int64), bounds_of(bags.masses))
 
-    crowd = lookup_join(unsettled, crowded, ["bucket"], "left_semi")
+    crowd = lookup_join(unsettled, crowded, ["leader"], "left_semi")
     element = F.explode(map_slices(elements_of, F.col("text"), "array<long>")).alias("element")
-    held = lookup_join(texts, crowd.select("node", "component").distinct(), ["node"]).select("node", "component", element)
+    holders = crowd.select("node", "component").distinct()
+    held = lookup_join(texts, holders, ["node"]).select("node", "component", element)
     holder = F.xxhash64("component")
     spread = held.groupBy("element").agg((F.min(holder) != F.max(holder)).cast("int").alias("foreign"))
     shares = lookup_join(held, spread, ["element"]).groupBy("node").agg(F.avg("foreign").alias("share"))
     hopeful = lookup_join(crowd, shares.where(F.col("share") >= likeness.threshold - _ROUNDING), ["node"], "left_semi")
-    return finish_stage(lookup_join(unsettled, crowded, ["bucket"], "left_anti").unionByName(hopeful))
+    return finish_stage(lookup_join(unsettled, crowded, ["leader"], "left_anti").unionByName(hopeful))
 
 
 def _links_in_tiles(unsettled: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links ``(a, b)`` that connect the same components as comparing each probe with its whole bucket would."""
+    """Links ``(a, b)`` that connect the same components as comparing each probe with all its fellow followers would."""
     unsettled = _without_hopeless(unsettled, texts, likeness)
-    grids = unsettled.groupBy("bucket").agg(
+    grids = unsettled.groupBy("leader").agg(
         F.ceil(F.sum(F.when(F.col("probe"), F.col("load")))).alias("rows"),
         F.ceil(F.sum("load")).alias("columns"),
         (F.min("component") != F.max("component")).alias("mixed"),
     )
-    placed = lookup_join(unsettled, grids.where("mixed"), ["bucket"])
+    placed = lookup_join(unsettled, grids.where("mixed"), ["leader"])
 
     def side(rows: DataFrame, own: str, other: str) -> DataFrame:
         return rows.selectExpr(
-            *("bucket", "node", "component", f"{own == 'row'} AS probing"),
+            *("leader", "node", "component", f"{own == 'row'} AS probing"),
             f"pmod(xxhash64(node), {own}s) AS {own}",
             f"explode(sequence(0L, {other}s - 1)) AS {other}",
         )
@@ -205,5 +206,5 @@ def _links_in_tiles(unsettled: DataFrame, texts: DataFrame, likeness: Likeness)
         return pa.table({"a": names, "b": names.take(root)}).filter(root != np.arange(len(names)))
 
     sides = side(placed.where("probe"), "row", "column").unionByName(side(placed, "column", "row"))
-    tiles = lookup_join(sides, texts, ["node"]).groupBy("bucket", "row", "column")
+    tiles = lookup_join(sides, texts, ["node"]).groupBy("leader", "row", "column")
     return tiles.applyInArrow(spanning_forest, "a string, b string").distinct()
