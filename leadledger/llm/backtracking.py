@@ -23,15 +23,15 @@ class BacktrackingEncoder:
         self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._survive_merging)
         self._automaton = ahocorasick.Automaton()
         for token in scores:
-            self._automaton.add_word(token, token)
+            self._automaton.add_word(token, (len(token) - 1, token))
         self._automaton.make_automaton()
 
     def split(self, text: str) -> list[str]:
         """The tokens of the text. A character that the vocabulary lacks is a token of its own."""
-        untried = self._matches(text)
-        failed = bytearray(len(text) // 8 + 1)
+        untried, size, compatible = self._matches(text), len(text), self._compatible
+        failed = bytearray(size // 8 + 1)
         tokens, at = [""], 0
-        while at < len(text):
+        while at < size:
             if not untried[at]:
                 # Only one valid sequence reaches this position, so no other route need try it again.
                 failed[at >> 3] |= 1 << (at & 7)
@@ -39,7 +39,7 @@ class BacktrackingEncoder:
                 continue
             token = untried[at].pop()
             end = at + len(token)
-            if not failed[end >> 3] >> (end & 7) & 1 and self._compatible(tokens[-1], token):
+            if not failed[end >> 3] >> (end & 7) & 1 and compatible(tokens[-1], token):
                 tokens.append(token)
                 at = end
         return tokens[1:]
@@ -47,9 +47,9 @@ class BacktrackingEncoder:
     def _matches(self, text: str) -> list[list[str]]:
         """For each position the tokens that start there, with the longest last."""
         starting = [[character] for character in text]
-        for last, token in self._automaton.iter(text):
-            if len(token) > 1:
-                starting[last + 1 - len(token)].append(token)
+        for last, (reach, token) in self._automaton.iter(text):
+            if reach:
+                starting[last - reach].append(token)
         return starting
 
     def _survive_merging(self, left: str, right: str) -> bool:

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from leadledger.llm.batches import binaries, bounds_of, lists, map_slices, per_worker, places_in_runs, run_numbers
 from leadledger.llm.segments import SegmentedEncoder, framed
 
+_SEGMENTS_PER_CALL = 256
 _PIECES = "array<struct<piece: int, start: long, length: long, ids: binary>>"
 
 
@@ -45,8 +46,19 @@ def text_encoder(definition: str) -> SegmentedEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+
+    def encode_segments(segments: list[str]) -> tuple[list[int], list[int]]:
+        """Given as pre-split words, segments are still encoded one by one, but without a call for each."""
+        ids, counts = [], []
+        for first in range(0, len(segments), _SEGMENTS_PER_CALL):
+            words = segments[first : first + _SEGMENTS_PER_CALL]
+            encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            counts += np.diff(np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))).tolist()
+        return ids, counts
+
     cuts = _byte_level_cuts if _is_plain_byte_level(json.loads(definition)) else _no_cuts
-    return SegmentedEncoder(cuts, lambda texts: (tokenizer.encode(text, add_special_tokens=False).ids for text in texts))
+    return SegmentedEncoder(cuts, encode_segments, max(tokenizer.get_vocab().values()) + 1)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:

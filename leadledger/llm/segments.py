@@ -4,33 +4,39 @@ Prose repeats its words, so cutting texts at places that no token can span saves
 Token ids are kept as little-endian unsigned 32-bit integers, the layout that trainers read.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 
-from leadledger.llm.batches import binaries, byte_view
+from leadledger.llm.batches import binaries, bounds_of, byte_view
+from leadledger.llm.words import mix
 
 ID = np.dtype("<u4")
 
-_REMEMBERED_SEGMENTS = 500_000
-_REMEMBERED_LENGTH = 48
+# The memo has this many slots, each for one short segment and its ids: 94 MB in all for 16-bit ids.
+_SLOTS = 1 << 21
+_SLOT_BYTES = 24
+_SLOT_IDS = 10
 
 
 class SegmentedEncoder:
-    """Encodes segments through a memo of bounded size.
+    """Encodes segments through a memo of fixed size, in which each has a first and a second slot.
 
-    ``safe_cuts`` tells for each of the given UTF-8 bytes whether a segment may start there, and
-    ``encode_segments`` gives the ids of each segment.
+    ``safe_cuts`` tells for each of the given UTF-8 bytes whether a segment may start there.
+    ``encode_segments`` gives the ids of some segments end to end, and how many each has.
     """
 
     def __init__(
         self,
         safe_cuts: Callable[[np.ndarray], np.ndarray],
-        encode_segments: Callable[[list[str]], Iterable[Sequence[int]]],
+        encode_segments: Callable[[list[str]], tuple[list[int], list[int]]],
+        vocabulary_size: int,
     ) -> None:
         self._safe_cuts, self._encode_segments = safe_cuts, encode_segments
-        self._memo: dict[bytes, bytes] = {}
+        ids = "ids", np.min_scalar_type(vocabulary_size), _SLOT_IDS
+        self._memo = np.zeros(_SLOTS, [("key", np.uint64, _SLOT_BYTES // 8), ("count", np.uint8), ids])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts end to end, and the bounds of each text in them. Null is empty."""
@@ -40,20 +46,32 @@ class SegmentedEncoder:
         segment_bounds = np.flatnonzero(cuts)
         segments = binaries(data, segment_bounds).dictionary_encode()
 
-        encoded = pa.array(self._encode(segments.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        packed, byte_bounds = byte_view(encoded.take(segments.indices))
+        packed, byte_bounds = byte_view(self._encode_distinct(segments.dictionary).take(segments.indices))
         return packed.view(ID), byte_bounds[np.searchsorted(segment_bounds, text_bounds)] // ID.itemsize
 
-    def _encode(self, segments: Sequence[bytes]) -> list[bytes]:
-        encoded = list(map(self._memo.get, segments))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        if len(self._memo) + len(new) > _REMEMBERED_SEGMENTS:
-            self._memo.clear()
-        for place, ids in zip(new, self._encode_segments([segments[place].decode() for place in new]), strict=True):
-            encoded[place] = np.array(ids, ID).tobytes()
-            if len(segments[place]) <= _REMEMBERED_LENGTH:
-                self._memo[segments[place]] = encoded[place]
-        return encoded
+    def _encode_distinct(self, segments: pa.Array) -> pa.Array:
+        data, bounds = byte_view(segments)
+        sizes, keys = np.diff(bounds), _padded(data, bounds, _SLOT_BYTES)
+        keys[:, -1] = np.minimum(sizes, _SLOT_BYTES)
+        keys = keys.view(np.uint64)
+        hashes = reduce(lambda hashed, part: mix(hashed ^ part), keys.T, 0)
+        first = self._memo.take(hashes % _SLOTS)
+        taken = (first["count"] > 0) & (first["key"] != keys).any(axis=1)
+        slots = np.where(taken, hashes >> 32, hashes) % _SLOTS
+        found = self._memo.take(slots)
+        known = (found["key"] == keys).all(axis=1)
+        found, new = found[known], np.flatnonzero(~known)
+
+        ids, counts = self._encode_segments(segments.take(new).cast(pa.large_string()).to_pylist())
+        ids, counts = np.array(ids, ID), np.array(counts, np.int64)
+        entries = np.zeros(len(new), self._memo.dtype)
+        entries["key"], entries["count"], entries["ids"] = keys[new], counts, _padded(ids, bounds_of(counts), _SLOT_IDS)
+        fits = (sizes[new] < _SLOT_BYTES) & (counts <= _SLOT_IDS)
+        self._memo[slots[new[fits]]] = entries[fits]
+
+        known_ids = found["ids"][np.arange(_SLOT_IDS) < found["count"][:, None]]
+        known_then_new = binaries(np.append(known_ids, ids), bounds_of(np.append(found["count"], counts)))
+        return known_then_new.take(np.where(known, np.cumsum(known), len(found) + np.cumsum(~known)) - 1)
 
 
 def framed(
@@ -65,3 +83,9 @@ def framed(
     if end is not None:
         ids, bounds = np.insert(ids, bounds[1:], end), bounds + np.arange(len(bounds))
     return ids, bounds
+
+
+def _padded(values: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
+    """The start of each run of values as a row of a matrix, filled up with zeros."""
+    windows = np.lib.stride_tricks.sliding_window_view(np.pad(values, (0, width)), width)
+    return windows[bounds[:-1]] * (np.arange(width) < np.diff(bounds)[:, None])

@@ -6,6 +6,7 @@ one binary value of little-endian unsigned 32-bit integers. New columns replace
 """
 
 from collections.abc import Callable
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +24,7 @@ from leadledger.llm.segments import ID, SegmentedEncoder, framed
 SPACE_MARK = "▁"
 
 # Python reads each byte that is not valid UTF-8 as one of these code points.
-_INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+_INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
 class PieceModel:
@@ -40,7 +41,7 @@ class PieceModel:
 
         self._splitter = BacktrackingEncoder({piece: library.get_score(at) for piece, at in self._ids.items()})
         self._separable = self._separable_byte_pairs()
-        self._segments = SegmentedEncoder(self._safe_cuts, lambda segments: map(self._segment_ids, segments))
+        self._segments = SegmentedEncoder(self._safe_cuts, self._encode_segments, len(library))
         self._surfaces = self._surface_table(pieces)
 
     def check(self) -> None:
@@ -75,6 +76,10 @@ class PieceModel:
         texts = pa.array(map(_utf8, binaries(surfaces, surface_bounds[stretches]).to_pylist()), pa.string())
         return pc.binary_join(lists(texts, np.searchsorted(stretches, bounds)), "")
 
+    def _encode_segments(self, segments: list[str]) -> tuple[list[int], list[int]]:
+        encoded = list(map(self._segment_ids, segments))
+        return list(chain.from_iterable(encoded)), list(map(len, encoded))
+
     def _segment_ids(self, segment: str) -> list[int]:
         ids = []
         for token in self._splitter.split(segment):
