@@ -19,7 +19,7 @@ from leadledger.llm.pieces import cut_into_pieces
 from leadledger.llm.quality import BASE_RULES, assess_quality
 from leadledger.llm.secret_scan import RULES, find_secrets
 from leadledger.llm.segments import ID
-from leadledger.llm.stages import bounded_sample
+from leadledger.llm.stages import bounded_sample, finish_stage
 from leadledger.llm.substrings import find_repeated_passages
 
 BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
@@ -32,6 +32,12 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents. A table that is not tiny, but has too few splits for half of the cores, is first dealt out."""
+    docs, cores = read_table(spark, sf_dir, "documents"), spark.sparkContext.defaultParallelism
+    return finish_stage(docs.repartition(cores)) if 1 < docs.rdd.getNumPartitions() <= cores // 2 else docs
+
+
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -41,7 +47,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str, threshold: float = 0.3) ->
 
     Labels give the confirmed toxic examples and the class prior; no document is shown to the model as clean.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     labels = read_table(spark, sf_dir, "labels").dropna(subset=["doc_id", "toxic"]).where(~held_out)
     prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
@@ -64,7 +70,7 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.size(F.filter(plain, lambda span: span["kind"] == kind)).cast("long")
 
     plain = F.filter("secrets", lambda span: ~span["encoded"])
-    return find_secrets(read_table(spark, sf_dir, "documents")).select(
+    return find_secrets(read_documents(spark, sf_dir)).select(
         "doc_id",
         *(count(rule.kind).alias(f"n_{rule.kind}") for rule in RULES),
         F.sha2(listed(plain), 256).alias("base_sha256"),
@@ -80,13 +86,13 @@ def embedding_neighbours(spark: SparkSession, sf_dir: str, every: int = 20, k: i
 
 def duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the least id among its exact and near copies."""
-    return near_duplicate_classes(read_table(spark, sf_dir, "documents"))
+    return near_duplicate_classes(read_documents(spark, sf_dir))
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's main counts, whether it is too short or too repetitive, and whether it passes all rules."""
     base_failed = F.arrays_overlap("failed_rules", F.lit([rule.measure for rule in BASE_RULES]))
-    return assess_quality(read_table(spark, sf_dir, "documents")).select(
+    return assess_quality(read_documents(spark, sf_dir)).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *(base_failed.alias("base_failed"), "kept", "failed_rules"),
     )
@@ -94,27 +100,27 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     pieces = cut_into_pieces(docs, tokenizer_file(BYTE_LEVEL_TOKENIZER), END_OF_DOCUMENT, SEQUENCE_TOKENS)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every web page, by a text model trained on all documents and by the page's context."""
-    model = LanguageModel.train(read_table(spark, sf_dir, "documents"))
+    model = LanguageModel.train(read_documents(spark, sf_dir))
     return identify_languages(read_table(spark, sf_dir, "pages"), model)
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many of every document's words repeat an earlier passage, and a digest of the other words."""
     kept_words = F.concat_ws(" ", words_of(F.col("kept_text")))
-    found = find_repeated_passages(read_table(spark, sf_dir, "documents"))
+    found = find_repeated_passages(read_documents(spark, sf_dir))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
 def piece_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's number of SentencePiece ids, with digests of the ids and of the text decoded from them."""
-    return sentence_pieces.round_trip(read_table(spark, sf_dir, "documents"), tokenizer_file(PIECE_MODEL)).select(
+    return sentence_pieces.round_trip(read_documents(spark, sf_dir), tokenizer_file(PIECE_MODEL)).select(
         "doc_id",
         (F.length("ids") / ID.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
