@@ -14,7 +14,13 @@ from leadledger.llm.near_duplicates import drop_near_duplicates
 from leadledger.llm.packing import pack_pieces
 from leadledger.llm.pieces import cut_into_pieces
 from leadledger.llm.quality import filter_quality
-from leadledger.llm.queries import BYTE_LEVEL_TOKENIZER, END_OF_DOCUMENT, SEQUENCE_TOKENS, read_table, tokenizer_file
+from leadledger.llm.queries import (
+    BYTE_LEVEL_TOKENIZER,
+    END_OF_DOCUMENT,
+    SEQUENCE_TOKENS,
+    read_documents,
+    tokenizer_file,
+)
 from leadledger.llm.secret_scan import redact_secrets
 from leadledger.llm.stages import finish_stage
 from leadledger.llm.substrings import remove_repeated_passages
@@ -58,7 +64,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in the folder. An empty table gives no pieces."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = distil(partial(stage, spark, docs, sf_dir), finish_stage)
     return docs
