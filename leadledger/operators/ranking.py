@@ -6,7 +6,7 @@ These functions read their input more than once, so pass it materialized.
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadledger.functions.rules import any_match
@@ -22,13 +22,16 @@ def buyer_seniority() -> Column:
 
 
 def lead_order(pairs: DataFrame) -> DataFrame:
-    """Add ``lead_order``: the position of the pair's lead among its contact's leads, earliest first."""
-    return _ranked(pairs, CONTACT_KEY, lead_seniority(), "lead_order")
+    """Add ``lead_order``, the position of the pair's lead among its contact's ``matching_leads``, earliest first."""
 
+    def compute(rows: DataFrame, sliced: bool) -> DataFrame:
+        ranked = with_position(rows, CONTACT_KEY, lead_seniority(), "lead_order", sliced)
+        if sliced:
+            counts = rows.groupBy(*CONTACT_KEY).agg(F.count("*").alias("matching_leads"))
+            return lookup_join(ranked, counts, CONTACT_KEY)
+        return ranked.withColumn("matching_leads", F.count("*").over(Window.partitionBy(*CONTACT_KEY)))
 
-def count_matching_leads(pairs: DataFrame) -> DataFrame:
-    """One row per contact with ``matching_leads``, its number of pairs."""
-    return pairs.groupBy(*CONTACT_KEY).agg(F.count("*").alias("matching_leads"))
+    return by_group_size(compute, CONTACT_KEY, pairs)
 
 
 def contact_order(contacts: DataFrame) -> DataFrame:

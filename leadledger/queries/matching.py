@@ -101,7 +101,7 @@ def lead_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contact's matching leads, numbered in time order from its first touch."""
     columns = ["lead_type", "lead_created_at"]
     pairs = materialize(matching.match_pairs(*contacts_and_leads(spark, data_dir), lead_columns=columns).drop(*FLAGS))
-    return lookup_join(ranking.lead_order(pairs), ranking.count_matching_leads(pairs), CONTACT_KEY)
+    return ranking.lead_order(pairs)
 
 
 def first_match(spark: SparkSession, data_dir: str) -> DataFrame:
