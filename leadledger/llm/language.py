@@ -41,9 +41,15 @@ _GRAM_BITS = 16
 _GRAM_BYTES = 3
 _SPACE_FOR_NON_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 
-# Elements that hold code or the site's furniture, which is often in another language than the page.
-_NOT_CONTENT = ("script", "style", "nav", "footer", "aside")
-_MARKUP = "(?is)<!--.*?-->|" + "".join(rf"<{name}\b.*?</{name}\s*>|" for name in _NOT_CONTENT) + "<[a-z/!?][^>]*>"
+# What is not content: comments, code, the site's furniture, which is often in another language, and tags.
+_MARKUP = "(?is)" + "|".join(
+    [
+        "<!--.*?(?:-->|$)",
+        *(rf"<{name}\b.*?(?:</{name}\s*>|$)" for name in ("script", "style")),
+        *(rf"<{name}\b.*?</{name}\s*>" for name in ("nav", "footer", "aside")),
+        "<[a-z/!?][^>]*>",
+    ]
+)
 # A domain is the last two labels of a host, or three where a country has second levels, as in co.uk.
 _DOMAIN = r"([^.]*(?:\.(?:ac|co|com|edu|gov|net|org)(?=\.[a-z]{2}$))?(?:\.[^.]*)?)$"
 _DECLARATIONS = (
