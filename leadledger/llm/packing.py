@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadledger.llm.stages import finish_stage
+from leadledger.operators.relational import union_all
 
 _PLAN = ("length", "first_number", "end_number", "per_sequence", "first_sequence", "first_offset")
 
@@ -110,13 +111,21 @@ def _plan(histogram: Mapping[int, int], capacity: int) -> pa.Table:
 
 
 def _numbered_by_length(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0. They are dealt into shards, so a common length is no burden."""
+    """Number the pieces of each length from 0, with an equal share of every length in each task.
+
+    In each task, a row that stands for the pieces of that length in earlier tasks starts the count.
+    """
     shards = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards))
-    dealt = pieces.select(F.struct("*").alias("row"), "length", shard.alias("shard"))
+    shard = F.pmod(F.xxhash64("*"), F.lit(shards)).cast("int")
+    dealt = pieces.select(F.struct("*").alias("row"), "length", shard.alias("shard"), F.lit(1).alias("weight"))
 
     before = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
-    firsts = dealt.groupBy("length", "shard").count().select("length", "shard", before.alias("before"))
-    in_shard = Window.partitionBy("length", "shard").orderBy("row.doc_id", "row.piece", F.xxhash64("row"))
-    number = F.col("before") + F.row_number().over(in_shard) - 1
-    return dealt.join(firsts, ["length", "shard"]).select("row", "length", number.alias("number"))
+    starts = dealt.groupBy("length", "shard").count().select("length", "shard", before.alias("weight"))
+    order = F.col("row").isNotNull(), "row.doc_id", "row.piece", F.xxhash64("row")
+    so_far = Window.partitionBy("length", "shard").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        union_all([dealt, starts])
+        .repartitionById(shards, "shard")
+        .select("row", "length", (F.sum("weight").over(so_far) - 1).alias("number"))
+        .where("row IS NOT NULL")
+    )

@@ -8,9 +8,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from leadledger.llm import queries
+from leadledger.llm import queries, segments
 from leadledger.llm.packing import assemble_sequences, best_two_fit, pack_pieces
 from leadledger.llm.pieces import cut_into_pieces, text_encoder
 from tests.llm.corpus import documents, with_clashing_columns
@@ -80,6 +81,13 @@ def test_encoding_by_segments_gives_the_ids_of_the_whole_text(encoder_and_librar
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_a_memo_that_overflows_changes_no_id(texts, tokenizer_file, monkeypatch):
+    monkeypatch.setattr(segments, "_SLOTS", 64)
+    encoder, library = text_encoder(Path(tokenizer_file).read_text("utf-8")), Tokenizer.from_file(tokenizer_file)
+    for text in [*texts[:20], *["x" * 23, "x" * 24, "x" * 25, "a\x00", "a", "😀" * 5, "\x01\x02" * 9] * 2]:
+        assert encoder.encode(pa.array([text]))[0].tolist() == library.encode(text).ids
+
+
 def test_the_corpus_is_cut_exactly_and_packed_tightly(spark, corpus_dir, texts, tokenizer_file):
     library, expected = Tokenizer.from_file(tokenizer_file), []
     for doc_id, text in enumerate(texts):
@@ -97,6 +105,8 @@ def test_the_corpus_is_cut_exactly_and_packed_tightly(spark, corpus_dir, texts,
 def test_a_common_length_packs_alike_on_any_partitioning(spark, settings, many_slices):
     pieces = frame(spark, LENGTHS, [(number // 2, 0, 3 if number % 3 else 1 + number % 10) for number in range(900)])
     packed = pack_pieces(pieces, 10)
+    per_task = Counter(row["task"] for row in dicts(packed.withColumn("task", F.spark_partition_id())))
+    assert len(per_task) == 8 and max(per_task.values()) < 1.5 * 900 / 8
     assert tuples(pack_pieces(pieces.repartition(5), 10)) == tuples(packed)
     with settings({"spark.sql.shuffle.partitions": 3}):
         assert sorted(filled_lengths(dicts(pack_pieces(pieces, 10)), 10)) == sorted(filled_lengths(dicts(packed), 10))
