@@ -73,13 +73,17 @@ def format_preferences(
 
     same = F.zip_with(*_SIDES, lambda a, b: a["role"].eqNullSafe(b["role"]) & a["text"].eqNullSafe(b["text"]))
     parts = parts.withColumn("first_difference", F.array_position(same, False).cast("int"))
-    forks = parts.where("first_difference > 0").groupBy("pair").agg(F.min("part").alias("fork"))
+    differing_part = F.when(F.col("first_difference") > 0, F.col("part"))
+    if turns.where("part > 0").isEmpty():
+        parts = parts.withColumn("fork", differing_part)
+    else:
+        parts = lookup_join(parts, parts.groupBy("pair").agg(F.min(differing_part).alias("fork")), ["pair"], "left")
     shared = (
         F.when(F.col("part") > F.col("fork"), 0)
         .when(F.col("part") == F.col("fork"), F.col("first_difference") - 1)
         .otherwise(F.size("chosen"))
     )
-    split = lookup_join(parts, forks, ["pair"], "left").withColumn("prompt_turns", shared)
+    split = parts.withColumn("prompt_turns", shared)
 
     rests = {side: F.slice(side, F.col("prompt_turns") + 1, F.size(side)) for side in _SIDES}
     formatted = split.select(
