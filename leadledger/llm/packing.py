@@ -15,11 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadledger.llm.stages import finish_stage
+from leadledger.llm.stages import finish_stage, shard_count
 from leadledger.operators.relational import union_all
 
 _PLAN = ("length", "first_number", "end_number", "per_sequence", "first_sequence", "first_offset")
 
+# One task numbers the pieces of at most about this many tokens, 32 MB of ids.
+_TASK_TOKENS = 8 << 20
+
 
 def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Give each row a ``sequence_id`` and an ``offset`` in that sequence, replacing columns of those names.
@@ -37,7 +40,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
     # Each pattern all but uses up a length, so the plan's size depends on the capacity alone.
     plan = F.broadcast(spark.createDataFrame(_plan(histogram, capacity)))
-    placed = _numbered_by_length(pieces).join(plan, "length").where("number >= first_number AND number < end_number")
+    tokens = sum(length * count for length, count in histogram.items())
+    numbered = _numbered_by_length(pieces, shard_count(spark, tokens, _TASK_TOKENS))
+    placed = numbered.join(plan, "length").where("number >= first_number AND number < end_number")
     return placed.selectExpr(
         "row.*",
         "first_sequence + (number - first_number) div per_sequence AS sequence_id",
@@ -110,12 +115,11 @@ def _plan(histogram: Mapping[int, int], capacity: int) -> pa.Table:
     return pa.table(list(np.array(rows, np.int64).reshape(-1, len(_PLAN)).T), names=_PLAN)
 
 
-def _numbered_by_length(pieces: DataFrame) -> DataFrame:
+def _numbered_by_length(pieces: DataFrame, shards: int) -> DataFrame:
     """Number the pieces of each length from 0, with an equal share of every length in each task.
 
     In each task, a row that stands for the pieces of that length in earlier tasks starts the count.
     """
-    shards = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shard = F.pmod(F.xxhash64("*"), F.lit(shards)).cast("int")
     dealt = pieces.select(F.struct("*").alias("row"), "length", shard.alias("shard"), F.lit(1).alias("weight"))
 

@@ -1,6 +1,6 @@
-"""Storing the result of one stage of a long job, and sampling rows for models."""
+"""Sizing one stage of a long job, storing its result, and sampling rows for models."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadledger.sources.workspace import materialize
@@ -22,6 +22,11 @@ def finish_stage(rows: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def shard_count(spark: SparkSession, total: int, per_shard: int) -> int:
+    """Enough shards for each to get at most ``per_shard`` of the total, and for every shuffle partition to get one."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // per_shard))
+
+
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     """The at most ``size`` distinct rows that hash lowest, however the table is partitioned.
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from leadledger.llm import queries, segments
+from leadledger.llm import packing, queries, segments
 from leadledger.llm.packing import assemble_sequences, best_two_fit, pack_pieces
 from leadledger.llm.pieces import cut_into_pieces, text_encoder
 from tests.llm.corpus import documents, with_clashing_columns
@@ -112,6 +112,15 @@ def test_a_common_length_packs_alike_on_any_partitioning(spark, settings, many_s
         assert sorted(filled_lengths(dicts(pack_pieces(pieces, 10)), 10)) == sorted(filled_lengths(dicts(packed), 10))
 
 
+def test_more_tokens_get_more_tasks_and_no_more_sequences(spark, monkeypatch):
+    pieces = frame(spark, LENGTHS, [(number, 0, 1 + number % 9) for number in range(900)])
+    expected = sorted(filled_lengths(dicts(pack_pieces(pieces, 10)), 10))
+    monkeypatch.setattr(packing, "_TASK_TOKENS", 150)
+    rows = dicts(pack_pieces(pieces, 10).withColumn("task", F.spark_partition_id()))
+    assert len({row["task"] for row in rows}) == 900 * 5 // 150
+    assert sorted(filled_lengths(rows, 10)) == expected
+
+
 def test_sequences_hold_every_document_also_for_odd_rows(spark, tokenizer_file):
     docs = with_clashing_columns(documents(spark, [(None, None), (1, "a b c d e"), (1, "a b c d e")]))
     pieces = cut_into_pieces(docs, tokenizer_file, end_id=2, capacity=4)
