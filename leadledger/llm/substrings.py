@@ -12,7 +12,6 @@ A null text has no words.
 """
 
 from collections.abc import Iterator
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,26 +19,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.llm.batches import SLICE_BYTES, binaries, bounds_of, byte_view, lists, map_slices, run_starts, slices
+from leadledger.llm.batches import bounds_of, map_slices, run_starts
 from leadledger.llm.columns import free_name, let, text_or_empty, with_fields, with_text, words_of
 from leadledger.llm.stages import finish_stage
+from leadledger.llm.window_index import BLOCK, DOCUMENT, earlier_blocks
 from leadledger.llm.words import Words, mix
 from leadledger.operators.joins import lookup_join
 
-_DOCUMENT = ["rank", "checksum"]
-_BLOCK = ["source_rank", "source_checksum", "source_block"]
-_LINKS = "rank long, checksum int, source_rank long, source_checksum int, source_block int"
-_LINK_TYPES = dict(zip(_DOCUMENT + _BLOCK, [np.int64, np.int32, np.int64, np.int32, np.int32], strict=True))
-_ENTRY_TYPES = {"fingerprint": np.uint64, "rank": np.int64, "checksum": np.int32, "block": np.int32}
 _PARSED = "n_words long, n_removed long, spans array<struct<start: long, end: long>>, kept_text string"
 _ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
-# A shard of the index takes the windows of this much text, about a million of them.
-_SHARD_TEXT_BYTES = 6 << 20
-_SHARD_ENTRIES = 1_500_000
-
-Arrays = dict[str, np.ndarray]
-
 
 def find_repeated_passages(docs: DataFrame, window: int = 20, block_windows: int = 256) -> DataFrame:
     """Mark each word that lies in a run of ``window`` words which also starts earlier in the corpus.
@@ -69,116 +58,19 @@ def _with_references(docs: DataFrame, window: int, block_windows: int) -> tuple[
     if min(window, block_windows) < 1:
         raise ValueError("Windows and blocks must not be empty")
     texts = docs.select(*_identity(), "text")
-    links = finish_stage(_links(texts, window, block_windows))
+    links = finish_stage(earlier_blocks(texts, window, block_windows))
     blocks = finish_stage(_linked_blocks(texts, links, window, block_windows))
 
     key, column = free_name(docs, "document"), free_name(docs, "references")
-    references = lookup_join(links, blocks, _BLOCK).groupBy(*_DOCUMENT).agg(F.collect_list("words").alias(column))
-    references = references.select(F.struct(*_DOCUMENT).alias(key), column)
-    same = [own == F.col(key)[name] for own, name in zip(_identity(), _DOCUMENT, strict=True)]
+    references = lookup_join(links, blocks, BLOCK).groupBy(*DOCUMENT).agg(F.collect_list("words").alias(column))
+    references = references.select(F.struct(*DOCUMENT).alias(key), column)
+    same = [own == F.col(key)[name] for own, name in zip(_identity(), DOCUMENT, strict=True)]
     return docs.join(finish_stage(references), same, "left").drop(key), column
 
 
-def _links(texts: DataFrame, window: int, block_windows: int) -> DataFrame:
-    """Pairs of a document and a block such that each window that an earlier document has is in a linked block.
-
-    Each slice of texts first settles its own repeats, so that even the commonest window reaches the
-    index only once per slice. Entries, and the at most one link that each gives, travel as packed arrays.
-    """
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = max(partitions, ceil(size / _SHARD_TEXT_BYTES))
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, 2 * SLICE_BYTES):
-                entries, links = _earliest(_index_entries(part, window, block_windows))
-                rows = _packed(entries, entries["fingerprint"], shards)
-                # The links found so far ride along, spread evenly over the rows.
-                shares = np.linspace(0, len(links), len(rows) + 1, dtype=np.int64)
-                yield rows.append_column("links", lists(links.to_struct_array(), shares))
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, room = [], _SHARD_ENTRIES
-        for batch in batches:
-            yield by_document(pa.RecordBatch.from_struct_array(batch["links"].flatten()))
-            held.append(_unpacked(batch, _ENTRY_TYPES))
-            room -= len(held[-1]["rank"])
-            if room < 0:
-                earliest, links = _earliest(*held)
-                held, room = [earliest], max(_SHARD_ENTRIES, len(earliest["rank"]))
-                yield by_document(links)
-        yield by_document(_earliest(*held)[1])
-
-    def by_document(links: pa.RecordBatch) -> pa.RecordBatch:
-        arrays = {name: links[name].to_numpy() for name in _LINK_TYPES}
-        return _packed(arrays, mix((arrays["rank"] ^ arrays["checksum"]).view(np.uint64)), shards)
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [_distinct(pa.record_batch(_unpacked(batch, _LINK_TYPES))) for batch in batches]
-        yield _distinct(pa.concat_batches(parts))
-
-    entries = texts.mapInArrow(deal, f"{_packed_schema(_ENTRY_TYPES)}, links array<struct<{_LINKS}>>")
-    links = entries.groupBy("shard").applyInArrow(settle, _packed_schema(_LINK_TYPES))
-    return links.groupBy("shard").applyInArrow(merge, _LINKS)
-
-
-def _index_entries(part: pa.RecordBatch, window: int, block_windows: int) -> Arrays:
-    words = Words.of(part["text"])
-    text, starts = words.windows(window)
-    return {
-        "fingerprint": words.fingerprints(starts, starts + window),
-        "rank": part["rank"].to_numpy()[text],
-        "checksum": part["checksum"].to_numpy()[text],
-        "block": ((starts - words.bounds[text]) // block_windows).astype(np.int32),
-    }
-
-
-def _earliest(*parts: Arrays) -> tuple[Arrays, pa.RecordBatch]:
-    """The earliest entry of each fingerprint, and links to it from the other documents that have one."""
-    entries = {name: np.concatenate([part[name] for part in parts]) for name in _ENTRY_TYPES}
-    fingerprint, rank, checksum, block = entries.values()
-
-    order = np.argsort(fingerprint)
-    alone = run_starts(fingerprint[order])
-    alone[:-1] &= alone[1:]
-    shared = order[~alone]
-    shared = shared[np.lexsort((checksum[shared], rank[shared], fingerprint[shared]))]
-
-    leads = run_starts(fingerprint[shared])
-    later, source = shared[~leads], shared[leads][np.cumsum(leads)[~leads] - 1]
-    foreign = (rank[later] != rank[source]) | (checksum[later] != checksum[source])
-    columns = [rank[later], checksum[later], rank[source], checksum[source], block[source]]
-    links = _distinct(pa.record_batch(columns, names=list(_LINK_TYPES)).filter(foreign))
-    return {name: np.delete(values, later) for name, values in entries.items()}, links
-
-
-def _distinct(rows: pa.RecordBatch) -> pa.RecordBatch:
-    found = pa.table(rows).group_by(rows.column_names, use_threads=False).aggregate([])
-    return pa.record_batch([column.combine_chunks() for column in found.columns], schema=found.schema)
-
-
-def _packed(arrays: Arrays, hashes: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Deal the items out by their hashes: one row per shard that gets any, with a binary value per array."""
-    shard = (hashes % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
-    firsts = np.flatnonzero(run_starts(shard[order]))
-    bounds = np.append(firsts, len(order))
-    columns = {name: binaries(values[order], bounds).cast(pa.binary()) for name, values in arrays.items()}
-    return pa.record_batch({"shard": shard[order[firsts]].astype(np.int32), **columns})
-
-
-def _unpacked(rows: pa.RecordBatch, types: dict[str, type]) -> Arrays:
-    return {name: byte_view(rows[name])[0].view(kind) for name, kind in types.items()}
-
-
-def _packed_schema(types: dict[str, type]) -> str:
-    return ", ".join(["shard int", *(f"{name} binary" for name in types)])
-
-
 def _linked_blocks(texts: DataFrame, links: DataFrame, window: int, block_windows: int) -> DataFrame:
     """The words of each block that is linked to. Blocks overlap, so that every window lies whole in one."""
-    wanted = links.groupBy(*_BLOCK[:2]).agg(F.collect_set("source_block").alias("blocks"))
+    wanted = links.groupBy(*BLOCK[:2]).agg(F.collect_set("source_block").alias("blocks"))
 
     def cut(words: Column) -> Column:
         def block(number: Column) -> Column:
@@ -187,8 +79,8 @@ def _linked_blocks(texts: DataFrame, links: DataFrame, window: int, block_window
 
         return F.transform("blocks", block)
 
-    sources = lookup_join(texts.toDF(*_BLOCK[:2], "text"), wanted, _BLOCK[:2])
-    return sources.select(*_BLOCK[:2], F.inline(let(words_of(F.col("text")), cut))).distinct()
+    sources = lookup_join(texts.toDF(*BLOCK[:2], "text"), wanted, BLOCK[:2])
+    return sources.select(*BLOCK[:2], F.inline(let(words_of(F.col("text")), cut))).distinct()
 
 
 def _parsed(references: str, window: int) -> Column:

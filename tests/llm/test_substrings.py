@@ -2,7 +2,7 @@ import zlib
 
 import pytest
 
-from leadledger.llm import queries, sql, substrings
+from leadledger.llm import queries, sql, window_index
 from leadledger.llm.substrings import find_repeated_passages, remove_repeated_passages
 from tests.llm.corpus import documents, prose, with_clashing_columns, words
 from tests.support import bag, dicts, tuples
@@ -27,14 +27,15 @@ def test_the_corpus_equals_its_sql(spark, corpus_dir, corpus_views):
     assert bag(dicts(queries.repeated_passages(spark, corpus_dir))) == bag(expected)
 
 
-@pytest.mark.parametrize("window, block_windows", [(1, 1), (7, 3), (10, 256)])
-def test_texts_full_of_short_overlapping_repeats(spark, rng, settings, monkeypatch, window, block_windows):
+@pytest.mark.parametrize("window, block_windows, fan_out", [(1, 1, 8), (7, 3, 8), (10, 256, 8), (7, 3, 2), (10, 4, 3)])
+def test_texts_full_of_short_overlapping_repeats(spark, rng, settings, monkeypatch, window, block_windows, fan_out):
     def text():
         return "".join(rng.choice("ab") + rng.choice([" ", " ", "\n\t"]) for _ in range(rng.randrange(40)))
 
     rows = [(rng.choice([None, -3, *range(40)]), text()) for _ in range(80)] + [(50, None), (51, "")]
     rows += rows[:10]
-    monkeypatch.setattr(substrings, "_SHARD_ENTRIES", 5)
+    monkeypatch.setattr(window_index, "_SHARD_ENTRIES", 5)
+    monkeypatch.setattr(window_index, "_FAN_OUT", fan_out)
     with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
         found = dicts(find_repeated_passages(documents(spark, rows), window, block_windows))
 
