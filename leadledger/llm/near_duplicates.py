@@ -195,16 +195,22 @@ def _links_in_tiles(unsettled: DataFrame, texts: DataFrame, likeness: Likeness)
             f"explode(sequence(0L, {other}s - 1)) AS {other}",
         )
 
-    def spanning_forest(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("probing", "descending")])
-        probes = pc.sum(tile["probing"]).as_py()
-        bags = Bags.of(tile["text"].combine_chunks(), likeness.shingle_words)
-        probe, target = np.nonzero(crossed_similarities(bags, probes) >= likeness.threshold)
-        components = tile["component"].combine_chunks().dictionary_encode()
-        names, codes = components.dictionary, components.indices.to_numpy()
-        root = component_roots(len(names), codes[probe], codes[probes + target])
-        return pa.table({"a": names, "b": names.take(root)}).filter(root != np.arange(len(names)))
-
     sides = side(placed.where("probe"), "row", "column").unionByName(side(placed, "column", "row"))
     tiles = lookup_join(sides, texts, ["node"]).groupBy("leader", "row", "column")
-    return tiles.applyInArrow(spanning_forest, "a string, b string").distinct()
+    return tiles.applyInArrow(lambda tile: _spanning_forest(tile, likeness), "a string, b string").distinct()
+
+
+def _spanning_forest(tile: pa.Table, likeness: Likeness) -> pa.Table:
+    """The fewest links that connect what is similar in a tile.
+
+    They do not depend on the order of the rows, since after a lost executor the next stage may read
+    some links from a task's first run and the others from its second.
+    """
+    tile = tile.sort_by([("probing", "descending"), ("component", "ascending")])
+    probes = pc.sum(tile["probing"]).as_py()
+    bags = Bags.of(tile["text"].combine_chunks(), likeness.shingle_words)
+    probe, target = np.nonzero(crossed_similarities(bags, probes) >= likeness.threshold)
+    components = tile["component"].combine_chunks().dictionary_encode()
+    names, codes = components.dictionary, components.indices.to_numpy()
+    root = component_roots(len(names), codes[probe], codes[probes + target])
+    return pa.table({"a": names, "b": names.take(root)}).filter(root != np.arange(len(names)))

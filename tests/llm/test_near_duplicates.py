@@ -7,7 +7,7 @@ import pytest
 
 from leadledger.llm import near_duplicates, queries
 from leadledger.llm.bag_minhash import Bags, crossed_similarities, paired_similarities, signatures
-from leadledger.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
+from leadledger.llm.near_duplicates import Likeness, _spanning_forest, drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpus import documents, edited, prose, with_clashing_columns, words
 from tests.support import dicts, tuples
 
@@ -104,3 +104,11 @@ def test_one_row_of_each_class_stays_whatever_its_id(spark, rng):
 
 def test_an_empty_table_has_no_classes(spark):
     assert dicts(near_duplicate_classes(with_clashing_columns(documents(spark, [])))) == []
+
+
+def test_a_recomputed_tile_gives_the_same_links_whatever_the_order(rng):
+    originals = [prose(rng, 300) for _ in range(3)]
+    members = [{"component": f"c{number}", "text": edited(rng, originals[number % 3], 1)} for number in range(12)]
+    rows = [{**member, "probing": probing} for member in members for probing in (True, False)]
+    forests = [_spanning_forest(pa.Table.from_pylist(rng.sample(rows, len(rows))), Likeness()) for _ in range(5)]
+    assert len(forests[0]) == 9 and all(forest == forests[0] for forest in forests)
