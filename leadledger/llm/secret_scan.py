@@ -6,7 +6,7 @@ result. A null or empty text has no secrets. Positions count code points, and en
 
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,16 +26,20 @@ _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "en
 
 @dataclass(frozen=True)
 class SecretRule:
-    """A kind of secret: the given group of each match that is long enough. Both ``re`` and RE2 must accept it."""
+    """A kind of secret: each match whose value, the given group, is long enough.
+
+    Both ``re`` and RE2 must accept the pattern.
+    """
 
     kind: str
     pattern: str
     min_length: int
     group: int = 0
 
-    def find(self, text: str) -> Iterator[tuple[int, int]]:
-        spans = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return ((start, end) for start, end in spans if end - start >= self.min_length)
+    def find(self, text: str, values_only: bool = False) -> Iterator[tuple[int, int]]:
+        for match in re.finditer(self.pattern, text, re.ASCII):
+            if match.end(self.group) - match.start(self.group) >= self.min_length:
+                yield match.span(self.group if values_only else 0)
 
 
 RULES = (
@@ -63,18 +67,20 @@ class Scanner:
 
     The layers of one text may total ``max_expansion`` times its length, and ``min_budget``
     characters in any case. What would take more is reported as a span of kind ``undecoded``.
+    A span is a whole match, such as an assignment with its name, unless ``values_only`` is set.
     """
 
     rules: Sequence[SecretRule] = RULES
     max_expansion: int = 64
     min_budget: int = 1 << 20
+    values_only: bool = False
 
     def scan(self, texts: pa.Array) -> list[list[Span]]:
         """The spans of each text. A quick pass over the whole slice tells which texts need which steps."""
         found: list[dict[tuple[str, int, int], bool]] = [{} for _ in range(len(texts))]
         for rule in self.rules:
             for row, text in _matching(texts, rule.pattern):
-                found[row].update({(rule.kind, *span): False for span in rule.find(text)})
+                found[row].update({(rule.kind, *span): False for span in rule.find(text, self.values_only)})
         for row, text in _matching(texts, ENCODED):
             found[row] = dict.fromkeys(self._encoded_secrets(text), True) | found[row]
 
@@ -86,7 +92,7 @@ class Scanner:
         unwrapping = Unwrapping(text, max(self.min_budget, self.max_expansion * len(text)))
         for layer in unwrapping:
             for rule in self.rules:
-                yield from ((rule.kind, *layer.source(*span)) for span in rule.find(layer.text))
+                yield from ((rule.kind, *layer.source(*span)) for span in rule.find(layer.text, self.values_only))
         yield from ((UNFINISHED, *span) for span in unwrapping.unfinished)
 
 
@@ -101,7 +107,11 @@ def find_secrets(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, scanner: Scanner = Scanner(), placeholder: str = "[REDACTED]") -> DataFrame:
-    """Replace each stretch of ``text`` that spans cover by one placeholder. All rows stay, and null stays null."""
+    """Replace each stretch of secret values in ``text`` by one placeholder.
+
+    The names that they are assigned to stay, as do all rows, and null stays null.
+    """
+    scanner = replace(scanner, values_only=True)
 
     def redact(texts: pa.Array) -> pa.Array:
         found = scanner.scan(texts)

@@ -47,7 +47,7 @@ def plain_spans(text):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -65,6 +65,12 @@ def test_plain_spans_of_the_corpus_equal_a_direct_search(spark, corpus_dir, text
         assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(expected)
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long():
+    text = f"😀 {ASSIGNMENT} password = short"
+    assert [text[span.start : span.end] for span in scan(text)] == ['password = "made-up-value']
+    assert [text[span.start : span.end] for span in scan(text, Scanner(values_only=True))] == ["made-up-value"]
+
+
 FRAGMENTS = [*"=: '😀\n", "token", "API_KEY", "\u017fecret", "to\u212aen", "AKIA", "ABCD1234", "ab12" * 4, "%41"]
 
 
