@@ -20,7 +20,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from leadledger.llm.batches import SLICE_BYTES, binaries, bounds_of, byte_view, lists, run_starts, slices
@@ -52,6 +52,11 @@ def earlier_blocks(texts: DataFrame, window: int, block_windows: int) -> DataFra
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     reaches = _reaches(shard_count(texts.sparkSession, size, _SHARD_TEXT_BYTES))
 
+    def by_shard(rows: DataFrame) -> GroupedData:
+        """Shards go to the tasks in turn. Hashing would give some tasks several times their share."""
+        tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _FAN_OUT)
+        return rows.repartitionById(min(reaches[-1], tasks), "shard").groupBy("shard")
+
     def deal(batches: Batches) -> Batches:
         origins = np.random.default_rng(TaskContext.get().partitionId())
         for batch in batches:
@@ -69,11 +74,11 @@ def earlier_blocks(texts: DataFrame, window: int, block_windows: int) -> DataFra
     in_fixed_order = texts.sortWithinPartitions(*DOCUMENT)
     entries = in_fixed_order.mapInArrow(deal, f"{_packed_schema(_ENTRY_TYPES)}, links array<struct<{_LINKS}>>")
     for reach in reaches[1:]:
-        entries = _hop(entries, _pass_entries_on, reach)
-    links = entries.groupBy("shard").applyInArrow(settle, _packed_schema(_LINK_TYPES))
+        entries = by_shard(entries).applyInArrow(_hop(_pass_entries_on, reach), entries.schema)
+    links = by_shard(entries).applyInArrow(settle, _packed_schema(_LINK_TYPES))
     for reach in reaches[1:]:
-        links = _hop(links, _pass_links_on, reach)
-    return links.groupBy("shard").applyInArrow(merge, _LINKS)
+        links = by_shard(links).applyInArrow(_hop(_pass_links_on, reach), links.schema)
+    return by_shard(links).applyInArrow(merge, _LINKS)
 
 
 def _reaches(shards: int) -> list[int]:
@@ -82,11 +87,11 @@ def _reaches(shards: int) -> list[int]:
     return [ceil(shards ** (1 / hops)) ** hop for hop in range(1, hops + 1)]
 
 
-def _hop(rows: DataFrame, pass_on: Callable[[Batches, int, int], pa.RecordBatch], reach: int) -> DataFrame:
+def _hop(pass_on: Callable[[Batches, int, int], pa.RecordBatch], reach: int) -> Callable[[Key, Batches], Batches]:
     def run(shard: Key, batches: Batches) -> Batches:
         yield pass_on(batches, shard[0].as_py(), reach)
 
-    return rows.groupBy("shard").applyInArrow(run, rows.schema)
+    return run
 
 
 def _pass_entries_on(batches: Batches, origin: int, reach: int) -> pa.RecordBatch:

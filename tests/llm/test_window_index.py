@@ -5,7 +5,7 @@ import pytest
 
 from leadledger.llm import window_index
 from tests.llm.corpus import prose
-from tests.support import frame, tuples
+from tests.support import final_plan, frame, tuples
 
 TEXTS = "rank long, checksum int, text string"
 
@@ -49,6 +49,11 @@ def test_links_do_not_depend_on_the_order_of_a_partition(spark, rng, settings):
     assert (found := links(rows)) and links(rng.sample(rows, len(rows))) == found
 
 
+def test_shards_are_dealt_to_tasks_by_number_and_not_shuffled_again(spark, rng):
+    plan = final_plan(window_index.earlier_blocks(frame(spark, TEXTS, overlapping_texts(rng, 10)), 5, 256))
+    assert "shufflepartitionidpassthrough" in plan and "hashpartitioning" not in plan
+
+
 def test_texts_without_windows_give_no_links_over_several_hops(spark, monkeypatch):
     monkeypatch.setattr(window_index, "_FAN_OUT", 3)
     assert window_index.earlier_blocks(frame(spark, TEXTS, [(1, 0, None), (2, 0, "a"), (3, 0, "a")]), 5, 256).isEmpty()
