@@ -28,11 +28,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def positions(size: Column) -> Column:
-    """The numbers from 0 up to but excluding ``size``."""
-    return F.when(size > 0, F.sequence(F.lit(0), size - 1)).otherwise(F.array().cast("array<int>"))
-
-
 def free_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in rows.columns}

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.llm.columns import WORD, let, positions, text_or_empty, with_fields, words_of
+from leadledger.llm.columns import WORD, let, text_or_empty, with_fields, words_of
 
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 8
@@ -148,7 +148,13 @@ def _trails_off(line: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting puts equal windows side by side. Most texts repeat none and skip the sort."""
+    """Sorting puts equal windows side by side, where their words are compared.
+
+    Hashes only make the sort cheap, and spare it for the many texts in which they all differ.
+    """
+
+    def numbered(window: Column, start: Column) -> Column:
+        return F.struct(F.xxhash64(window).alias("hash"), window.alias("window"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(item: Column, place: Column) -> Column:
@@ -161,9 +167,9 @@ def _repeated_words(words: Column) -> Column:
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(let(F.sort_array(numbered), repeated_starts), covered))
+        hashes = F.array_distinct(F.transform(windows, lambda window: F.xxhash64(window)))
+        ordered = F.sort_array(F.transform(windows, numbered))
+        return F.when(F.size(hashes) == F.size(windows), 0).otherwise(let(let(ordered, repeated_starts), covered))
 
-    starts = positions(F.size(words) - REPEAT_WINDOW + 1)
-    return let(F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW))), count)
+    size = F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0))
+    return let(F.arrays_zip(*(F.slice(words, shift + 1, size) for shift in range(REPEAT_WINDOW))), count)

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 from leadledger.llm import queries, sql
@@ -36,6 +38,18 @@ def test_a_share_exactly_at_its_limit_passes(spark, rng):
     assert (row["n_words"], row["n_repeat_words"], row["kept"]) == (100, 30, True)
 
 
+def test_repeated_words_equal_counting_every_window(spark, rng):
+    def repeated(words):
+        windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
+        counts = Counter(windows)
+        return len({start + at for start, window in enumerate(windows) if counts[window] > 1 for at in range(8)})
+
+    # Without their spaces, many different windows of these two words would read alike.
+    texts = [rng.choices(["a", "aa"], k=size) for size in range(80)] + [["a"] * size for size in (7, 8, 9, 200_000)]
+    found = dicts(assess_quality(documents(spark, map(" ".join, texts))).select("n_repeat_words"))
+    assert [row["n_repeat_words"] for row in found] == list(map(repeated, texts))
+
+
 def test_filtering_keeps_rows_and_columns_as_they_are(spark, rng):
     clean = prose(rng, 40)
     docs = with_clashing_columns(documents(spark, [(None, clean), (1, clean), (1, clean), (2, None), (3, "")]))
