@@ -1,17 +1,23 @@
 """Equi-joins that stay parallel when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadledger.operators.relational import sample
-from leadledger.settings import JOIN_BAND_ROWS
+from leadledger.operators.relational import sample, union_all
+from leadledger.settings import BROADCAST_KEYS, JOIN_BAND_ROWS
 from leadledger.sources.workspace import materialize
 
 _HASH = "_key_hash"
 _SAMPLED_PER_BAND = 20
 _MAX_BROADCAST_KEYS = 10_000
+_GATHERED_PER_TASK = 150_000
+_FEWEST_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 32
+
+# The column that names a row's tile in the result of gather_tiles.
+TILE = "_tile"
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -45,6 +51,49 @@ def tiled_join(
     return left.hint("merge").join(right, on).drop(_HASH, "_left_band", "_right_band")
 
 
+def gather_tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], samples: tuple[DataFrame, DataFrame]
+) -> DataFrame:
+    """The rows of both sides, partitioned by ``TILE``, without the ``keys`` columns.
+
+    A left and a right row with equal keys share exactly one tile, as in :func:`tiled_join`; other rows
+    may share one too. The caller can expand the rows and pair them within a tile with no further shuffle.
+    """
+    grid = _bands_of_frequent_keys(*samples, keys)
+    left, right = _hashed(left, keys), _hashed(right, keys)
+    if grid is None:
+        return _gather(union_all([left, right]), F.hash(_HASH), keys, samples)
+    tiled = union_all([_tiles(left, grid, "_left", "_right"), _tiles(right, grid, "_right", "_left")])
+    bands = ["_left_band", "_right_band"]
+    return _gather(tiled, F.concat_ws(" ", F.hash(_HASH), *bands), [*keys, *bands], samples)
+
+
+def split_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them, split ``rows`` into those whose key may be in ``wanted`` and those whose key is not.
+
+    Only the first part then needs an exact join. It holds a few other rows too, since the test is a
+    Bloom filter of bounded size, and all rows if there are too many keys. ``wanted`` is read more than once.
+    """
+    count = wanted.count()
+    if not count:
+        return rows.limit(0), rows
+    if count > filter_capacity(rows.sparkSession) or rows.select(*keys).dtypes != wanted.select(*keys).dtypes:
+        return rows, rows.limit(0)
+    words = min(math.ceil(count / _FEWEST_KEYS_PER_WORD), BROADCAST_KEYS.of(rows.sparkSession))
+    word = f"pmod(shiftright({_HASH}, 18), {words}) AS _word"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({_HASH}, {low}) & 63))" for low in (0, 6, 12))
+    probe = [word, f"{bits} AS _bits"]
+    bloom = _hashed(wanted, keys).selectExpr(*probe).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    probed = _hashed(rows, keys).selectExpr("*", *probe).join(F.broadcast(bloom), "_word", "left")
+    passes = F.expr("coalesce(_set, 0L) & _bits = _bits")
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+
+
+def filter_capacity(spark: SparkSession) -> int:
+    """The most keys by which :func:`split_by_keys` can rule rows out."""
+    return BROADCAST_KEYS.of(spark) * _MOST_KEYS_PER_WORD
+
+
 def join_sample(rows: DataFrame) -> DataFrame:
     """A sample just large enough to show which keys need tiles."""
     return sample(rows, _sample_fraction(rows))
@@ -83,6 +132,13 @@ def _bands_of_frequent_keys(left_sample: DataFrame, right_sample: DataFrame, key
     return F.broadcast(frequent.sparkSession.createDataFrame(listed)) if listed.num_rows else None
 
 
+def _gather(rows: DataFrame, tile: Column, spent: Sequence[str], samples: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Shuffle by tile. Tasks are sized by rows: adaptive execution cannot know that these are yet to be expanded."""
+    estimate = union_all(samples).count() / _sample_fraction(rows)
+    tasks = max(math.ceil(estimate / _GATHERED_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.withColumn(TILE, tile).drop(_HASH, *spent).repartition(tasks, TILE)
+
+
 def _tiles(rows: DataFrame, grid: DataFrame, own: str, other: str) -> DataFrame:
     """Put each row in one band of its own side, once for every band of the other side."""
     own_bands, other_bands = (F.coalesce(f"{side}_bands", F.lit(1)) for side in (own, other))

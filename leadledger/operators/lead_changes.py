@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadledger.operators.joins import split_by_keys
 from leadledger.operators.relational import union_all
 from leadledger.schemas import LEADS, RECORD_KEY
 
@@ -17,5 +18,6 @@ def latest_changes(feed: DataFrame) -> DataFrame:
 def apply_feed(leads: DataFrame, feed: DataFrame) -> DataFrame:
     """The leads after the feed, with the ``change_id`` that last set each. A change replaces the whole lead."""
     changed = latest_changes(feed).select(*LEADS.names, "change_id")
-    untouched = leads.join(feed.select(*RECORD_KEY).distinct(), list(RECORD_KEY), "left_anti")
-    return union_all([changed, untouched])
+    suspects, others = split_by_keys(leads, feed, RECORD_KEY)
+    untouched = suspects.join(feed.select(*RECORD_KEY).distinct(), list(RECORD_KEY), "left_anti")
+    return union_all([changed, untouched, others])

@@ -15,6 +15,9 @@ tag        the lead offers                the contact asks for
 ``whole``  its number                     every suffix, if not in national form
 ``rest``   its number less one digit      every suffix shorter by two or more, if in national form
 =========  =============================  ========================================================
+
+All keys of a number end in the same few digits. So whole values can be shuffled by that ending,
+their *stem*, and turned into keys afterwards, which moves a number once instead of once per suffix.
 """
 
 from collections.abc import Collection
@@ -34,6 +37,8 @@ MATCH_KEY = ("key", "business_id")
 # A set of rules is stored as the sum of their bits.
 RULE_BITS = {rule: 1 << position for position, rule in enumerate(RULES)}
 
+_IS_NUMBER = f"rule IN ({RULE_BITS['phone']}, {RULE_BITS['mobile']})"
+
 # The tags, as SQL literals.
 _EMAIL, _NAME, _TAIL, _WHOLE, _REST = "'e'", "'n'", "'t'", "'w'", "'r'"
 
@@ -78,6 +83,44 @@ def lead_keys(leads: DataFrame, *keep: str, rules: Collection[str] = RULES, numb
     return _expand(leads, wanted, keep)
 
 
+def contact_values(
+    contacts: DataFrame, *keep: str, rules: Collection[str] = RULES, numbers: NumberRule = NUMBERS
+) -> DataFrame:
+    """One row per usable value of each cleaned contact, with the ``keep`` columns as the struct ``contact``.
+
+    The other columns are ``business_id``, ``rule`` (its bit), ``value``, and ``stem``, which is equal for
+    all values that share a key.
+    """
+    by_rule = {"email": ["nullif(contact_email, '')"], "phone": ["contact_phone"], "mobile": ["contact_mobile"]}
+    by_rule["name"] = NAME_FORMS
+    values = [(rule, value) for rule in RULES if rule in rules for value in by_rule[rule]]
+    return _values(contacts, values, F.struct(*keep).alias("contact"), numbers)
+
+
+def lead_values(
+    leads: DataFrame, *keep: str, rules: Collection[str] = RULES, numbers: NumberRule = NUMBERS
+) -> DataFrame:
+    """Like :func:`contact_values`, for cleaned leads and with the struct ``lead``."""
+    by_rule = {"email": "nullif(lead_email, '')", "phone": "lead_phone", "name": "nullif(lead_name, '')"}
+    needed = {"phone" if rule == "mobile" else rule for rule in rules}
+    values = [(rule, value) for rule, value in by_rule.items() if rule in needed]
+    return _values(leads, values, F.struct(*keep).alias("lead"), numbers)
+
+
+def value_keys(values: DataFrame, *keep: str, numbers: NumberRule = NUMBERS) -> DataFrame:
+    """One row per key of a union of contact and lead values, with its ``contact`` or ``lead`` and ``keep``."""
+
+    def value_if(condition: str) -> str:
+        return f"if({condition}, value, NULL)"
+
+    wanted = [
+        _Suffixes(f"if(rule = {RULE_BITS['email']}, {_EMAIL}, {_NAME})", value_if(f"NOT {_IS_NUMBER}")),
+        *_asked_suffixes(value_if(f"{_IS_NUMBER} AND lead IS NULL"), numbers),
+        *_offered_suffixes(value_if(f"{_IS_NUMBER} AND contact IS NULL"), numbers),
+    ]
+    return _expand(values, wanted, ["contact", "lead", *keep])
+
+
 def contact_number_keys(rows: DataFrame, number: str, *keep: str) -> DataFrame:
     """The keys of one column of contact numbers."""
     return _expand(rows, _asked_suffixes(number, NUMBERS), keep)
@@ -103,6 +146,17 @@ def flag_columns() -> list[Column]:
     return [has_rule(rule).alias(flag) for rule, flag in RULE_FLAGS.items()]
 
 
+def _values(records: DataFrame, values: list[tuple[str, str]], record: Column, numbers: NumberRule) -> DataFrame:
+    entries = ", ".join(f"struct({RULE_BITS[rule]} AS rule, {value} AS value)" for rule, value in values)
+    ending = f"if({_IS_NUMBER}, right(value, {numbers.min_digits - 1}), value)"
+    return (
+        records.where("business_id IS NOT NULL")
+        .select("business_id", record, F.expr(f"inline(array({entries}))"))
+        .where(f"value IS NOT NULL AND (NOT {_IS_NUMBER} OR length(value) >= {numbers.min_digits})")
+        .selectExpr("*", f"xxhash64(business_id, {ending}) AS stem")
+    )
+
+
 def _asked_suffixes(number: str, numbers: NumberRule) -> list[_Suffixes]:
     usable = f"if(length({number}) >= {numbers.min_digits}, {number}, NULL)"
     national = f"startswith({number}, '{numbers.trunk_prefix}')"

@@ -6,12 +6,27 @@ key first, so their cost stays linear even when one value is shared by most reco
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadledger.functions.rules import NUMBERS, NumberRule
-from leadledger.operators.joins import join_sample, tiled_join
-from leadledger.operators.match_keys import MATCH_KEY, contact_keys, flag_columns, key_lookup, lead_keys
+from leadledger.operators.joins import (
+    TILE,
+    gather_tiles,
+    join_sample,
+    tiled_join,
+)
+from leadledger.operators.match_keys import (
+    MATCH_KEY,
+    contact_keys,
+    contact_values,
+    flag_columns,
+    key_lookup,
+    lead_keys,
+    lead_values,
+    value_keys,
+)
+from leadledger.operators.relational import union_all
 from leadledger.schemas import CONTACT_KEY, LEAD_KEY, PAIR_KEY, RULES
 from leadledger.settings import BROADCAST_KEYS
 
@@ -25,14 +40,27 @@ def rule_hits(
     numbers: NumberRule = NUMBERS,
 ) -> DataFrame:
     """One row per pair and rule that it meets: the ids, the named columns, and the rule's bit as ``rules``."""
+    by_number = {"phone", "mobile"}.intersection(rules)
+    by_text = set(rules) - by_number
 
     def keys(contacts: DataFrame, leads: DataFrame) -> tuple[DataFrame, DataFrame]:
         return (
-            contact_keys(contacts, "contact_id", *contact_columns, rules=rules, numbers=numbers),
-            lead_keys(leads, "lead_id", *lead_columns, rules=rules, numbers=numbers),
+            contact_keys(contacts, "contact_id", *contact_columns, rules=by_text),
+            lead_keys(leads, "lead_id", *lead_columns, rules=by_text),
         )
 
-    return tiled_join(*keys(contacts, leads), MATCH_KEY, keys(join_sample(contacts), join_sample(leads))).drop("key")
+    def values(contacts: DataFrame, leads: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return (
+            contact_values(contacts, "contact_id", *contact_columns, rules=by_number, numbers=numbers),
+            lead_values(leads, "lead_id", *lead_columns, rules=by_number, numbers=numbers),
+        )
+
+    samples, hits = (join_sample(contacts), join_sample(leads)), []
+    if by_text:
+        hits.append(tiled_join(*keys(contacts, leads), MATCH_KEY, keys(*samples)).drop("key"))
+    if by_number:
+        hits.append(_hits_in_tiles(gather_tiles(*values(contacts, leads), ["stem"], values(*samples)), numbers))
+    return union_all(hits)
 
 
 def match_pairs(
@@ -58,6 +86,18 @@ def match_batch(contacts: DataFrame, leads: DataFrame, lead_columns: Sequence[st
     return _with_flags(contact_keys(contacts, "contact_id").join(F.broadcast(offered), list(MATCH_KEY)).drop("key"))
 
 
+def _hits_in_tiles(values: DataFrame, numbers: NumberRule) -> DataFrame:
+    """Pair contact and lead values that share a key. A key's list of contacts is no longer than a tile's band."""
+    holder = F.when(F.col("lead").isNull(), F.struct("contact", "rule"))
+    return (
+        value_keys(values, TILE, "rule", numbers=numbers)
+        .withColumn("holders", F.collect_list(holder).over(Window.partitionBy(TILE, *MATCH_KEY)))
+        .where("lead IS NOT NULL")
+        .select("business_id", "lead", F.inline("holders"))
+        .selectExpr("business_id", "contact.*", "rule AS rules", "lead.*")
+    )
+
+
 def _with_flags(hits: DataFrame) -> DataFrame:
     pair = [*PAIR_KEY, *hits.drop(*PAIR_KEY, "rules").columns]
     return hits.groupBy(*pair).agg(F.bit_or("rules").alias("rules")).select(*pair, *flag_columns())

@@ -117,8 +117,10 @@ def check_source_keys(sources: Sources) -> bool:
     """
     tables = {"contacts": sources.contacts, "leads": sources.leads}
     ids = union_all(rows.select(F.lit(name).alias("table"), *RECORD_KEY) for name, rows in tables.items())
-    plain = ~F.concat(*RECORD_KEY).contains(KEY_SEPARATOR) & (F.col("id") != "") & (F.col("count") == 1)
-    if not ids.groupBy(*ids.columns).count().where(~is_true(plain)).count():
+    plain = ~F.concat(*RECORD_KEY).contains(KEY_SEPARATOR) & (F.col("id") != "")
+    # Only hashes are shuffled. Should two different keys share one, the exact check below clears them.
+    sound = ids.groupBy(F.xxhash64(*ids.columns)).agg((F.bool_and(is_true(plain)) & (F.count("*") == 1)).alias("ok"))
+    if not sound.where("NOT ok").count():
         return False
     require_keys(tables, RECORD_KEY)
     return True

@@ -15,6 +15,7 @@ from leadledger.functions.times import as_utc, daily_run, instant
 from leadledger.operators import scd2
 from leadledger.operators.audits import BLOCKING_AUDITS, Audit
 from leadledger.operators.backfill import backfill_history
+from leadledger.operators.joins import split_by_keys
 from leadledger.operators.lead_changes import apply_feed
 from leadledger.operators.records import business_ids
 from leadledger.operators.relational import total
@@ -112,7 +113,8 @@ class History:
             if run_time == latest:
                 _require_plain_repeat(stored, changes, run_time)
             advance = partial(scd2.apply_changes, changes=changes, dimension=_versioning(snapshot), run_time=run_time)
-            staged = self.table.stage_versions(advance, business_ids(changes), businesses)
+            may_close = partial(split_by_keys, wanted=changes.where("NOT wanted"), keys=_versioning(snapshot).key)
+            staged = self.table.stage_versions(advance, business_ids(changes), businesses, may_close)
         return self._publish(staged, sources, run_time, businesses, already_blocked)
 
     def preview(self, sources: Sources, run_time: datetime, businesses: Collection[str] | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Limit:
-    """A row count that a Spark session setting can override."""
+    """A size that a Spark session setting can override."""
 
     setting: str
     default: int
@@ -26,4 +26,8 @@ WINDOW_GROUP_ROWS = Limit("spark.leadledger.windowGroupRows", 50_000)
 TASK_EDGES = Limit("spark.leadledger.taskEdges", 500_000)
 
 # A batch of leads with at most this many match keys is broadcast. A key takes at most 64 bytes.
+# A broadcast Bloom filter has at most this many 64-bit words.
 BROADCAST_KEYS = Limit("spark.leadledger.broadcastKeys", 500_000)
+
+# A refresh merges a business's files of fewer bytes than this, and copies from larger ones without a shuffle.
+SMALL_FILE_BYTES = Limit("spark.leadledger.smallFileBytes", 1 << 20)

@@ -23,6 +23,7 @@ from leadledger.errors import ConcurrentWriteError
 from leadledger.functions.keys import business_slug, slug_of
 from leadledger.operators.records import tenant_filter
 from leadledger.operators.relational import conform
+from leadledger.settings import SMALL_FILE_BYTES
 from leadledger.sources import filesystem
 
 log = logging.getLogger(__name__)
@@ -147,8 +148,11 @@ class BusinessTable(PublishedTable):
             return tenant_filter(self._seed, businesses)
         return self.read_parts(_of_businesses(self.release.parts, businesses))
 
-    def stage(self, rows: DataFrame) -> dict[str, str]:
-        """Write rows where no reader looks. A part is named by its business's slug, plus an id if it is closed."""
+    def stage(self, rows: DataFrame, copied: DataFrame | None = None) -> dict[str, str]:
+        """Write rows where no reader looks. A part is named by its business's slug, plus an id if it is closed.
+
+        ``copied`` holds further rows that come from files of one business each, and so need no shuffle.
+        """
         folder = self._new_data_folder()
         levels = {BUSINESS_FOLDER: business_slug("business_id")}
         suffixes = {folder: ""}
@@ -158,6 +162,8 @@ class BusinessTable(PublishedTable):
             suffixes = {f"{by_state}=false": "", f"{by_state}=true": f"/{uuid.uuid4().hex}"}
         # Rebalancing gives a small business one file, and shares a large one out among tasks.
         by_business = rows.withColumns(levels).hint("rebalance", BUSINESS_FOLDER)
+        if copied is not None:
+            by_business = by_business.unionByName(copied.withColumns(levels))
         by_business.write.parquet(f"{self.root}/{folder}", partitionBy=list(levels), compression="snappy")
         return {
             name.removeprefix(f"{BUSINESS_FOLDER}=") + suffix: f"{parent}/{name}"
@@ -166,18 +172,29 @@ class BusinessTable(PublishedTable):
         }
 
     def stage_versions(
-        self, advance: Callable[[DataFrame], DataFrame], changed: Collection[str], covered: Collection[str] | None
+        self,
+        advance: Callable[[DataFrame], DataFrame],
+        changed: Collection[str],
+        covered: Collection[str] | None,
+        split: Callable[[DataFrame], tuple[DataFrame, DataFrame]] = lambda rows: (rows, rows.limit(0)),
     ) -> dict[str, str]:
         """All parts of the ``covered`` businesses once ``advance`` has been applied to the ``changed`` ones.
 
         ``advance`` turns a history into the next one, and must leave closed versions and other businesses
         as they are. It is given open versions only, except that a seed passes through it once in full.
+        ``split`` divides versions into those that ``advance`` may change and the rest, which go around it.
         """
         if self._is_seeded:
-            return self.stage(advance(self.read(covered)))
+            affected, rest = split(self.read(covered))
+            return self.stage(advance(affected).unionByName(rest))
         open_parts = {slug: self.release.parts[slug] for slug in map(slug_of, changed) if slug in self.release.parts}
         kept = {name: path for name, path in self.release.parts.items() if name not in open_parts}
-        return _of_businesses(kept, covered) | (self.stage(advance(self.read_parts(open_parts))) if changed else {})
+        if not open_parts:
+            return _of_businesses(kept, covered) | (self.stage(advance(self.read_parts({}))) if changed else {})
+        in_small_file = F.col("_metadata.file_size") < SMALL_FILE_BYTES.of(self.spark)
+        affected, rest = split(self.read_parts(open_parts).withColumn("_small", in_small_file))
+        merged, copied = (rest.where(condition).drop("_small") for condition in ("_small", "NOT _small"))
+        return _of_businesses(kept, covered) | self.stage(advance(affected.drop("_small")).unionByName(merged), copied)
 
     def publish_businesses(
         self, staged: Mapping[str, str], businesses: Collection[str] | None, held_back: Collection[str], **notes: Any
