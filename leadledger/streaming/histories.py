@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from leadledger.functions.times import as_utc
 from leadledger.operators.invoices import qualifying_invoices
+from leadledger.operators.joins import split_by_keys
 from leadledger.operators.records import business_ids, tenant_filter
+from leadledger.operators.relational import duplicate_keys
 from leadledger.operators.scd2 import Dimension
 from leadledger.plans.dimensions import CONTACT_VERSIONS, contact_versions_table, extracts_as_snapshots, merge_snapshots
 from leadledger.plans.history import History
@@ -34,16 +36,16 @@ class HistoryRefresh(StreamJob):
     ) -> None:
         super().__init__(spark, root)
         self._sources, self._first_run, self._interval = sources, first_run, interval
-        self._received = BatchLog(spark, f"{self.root}/leads", LEADS, latest_batch_per(RECORD_KEY))
+        self._received = BatchLog(spark, f"{self.root}/leads", LEADS, _latest_leads)
         self.history = History.at(spark, f"{self.root}/history")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._received.add(batch.distinct(), batch_id)
+        self._received.add(batch, batch_id)
         run_time = as_utc(self._first_run) + batch_id * self._interval
         if self.history.latest_run is None or self.history.latest_run < run_time:
             _, arrived = self._received.earlier_and_latest()
             businesses = business_ids(arrived)
-            leads = materialize(tenant_filter(self._received.read(), businesses))
+            leads = tenant_filter(self._received.read(), businesses)
             sources = replace(self._sources, leads=leads, invoices=self._first_invoices())
             self.history.refresh(sources, run_time, businesses, invoices_as_of=self._first_run)
 
@@ -61,6 +63,15 @@ class HistoryRefresh(StreamJob):
         return table.read()
 
 
+def _latest_leads(log: DataFrame) -> DataFrame:
+    """Each lead as it last came, without copies. Leads that came only once are neither shuffled nor stored again."""
+    repeated = materialize(duplicate_keys(log, RECORD_KEY))
+    if repeated.isEmpty():
+        return log
+    suspects, others = split_by_keys(log, repeated, RECORD_KEY)
+    return others.unionByName(materialize(latest_batch_per(RECORD_KEY)(suspects).distinct()))
+
+
 class ContactVersions(StreamJob):
     """Extend a type-2 history of contacts with daily extracts, which arrive whole and in date order."""
 

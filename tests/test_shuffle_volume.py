@@ -5,6 +5,7 @@ The long numbers and names are random digits, made up for the tests so that they
 
 import random
 from collections import Counter
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -14,6 +15,7 @@ from leadledger.operators.lead_changes import apply_feed
 from leadledger.operators.matching import match_pairs
 from leadledger.plans.history import History
 from leadledger.settings import BROADCAST_KEYS, JOIN_BAND_ROWS, SMALL_FILE_BYTES
+from leadledger.streaming.histories import HistoryRefresh
 from tests import brute_force
 from tests.support import RUN, bag, cleaned, day, dicts, frame, record, sources, tuples
 
@@ -79,3 +81,17 @@ def test_versions_copied_from_large_files_are_neither_lost_nor_doubled(spark, se
             history.refresh(sources(spark, contacts=contacts, leads=live), day(number))
             expected = brute_force.refresh({"contacts": contacts, "leads": live}, expected, day(number))
     assert bag(dicts(history.read())) == bag(expected)
+
+
+def test_a_streamed_refresh_shuffles_only_resent_leads_to_keep_their_latest(spark, settings, tmp_path, shuffled_bytes):
+    contacts = [record("ann", name="Ann"), record("bo", name="Bo")]
+    deleted = [record(str(n), name=digits(n, 2000), deleted_at=RUN) for n in range(1000)]
+    job = HistoryRefresh(spark, str(tmp_path), sources(spark, contacts=contacts), RUN, timedelta(days=1))
+    expected = []
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        for number, name in enumerate(["Ann", "Bo"]):
+            lead = record("resent", name=name)
+            job.apply(frame(spark, "leads", [lead, lead, *deleted[number::2]]), number)
+            expected = brute_force.refresh({"contacts": contacts, "leads": [lead]}, expected, day(number))
+    assert shuffled_bytes() < 300 * len(deleted)
+    assert bag(dicts(job.read())) == bag(expected)
