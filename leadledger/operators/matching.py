@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from leadledger.functions.rules import NUMBERS, NumberRule
 from leadledger.operators.joins import (
     TILE,
+    filter_capacity,
     gather_tiles,
     join_sample,
+    split_by_keys,
     tiled_join,
 )
 from leadledger.operators.match_keys import (
@@ -79,11 +81,16 @@ def match_batch(contacts: DataFrame, leads: DataFrame, lead_columns: Sequence[st
     """The :func:`match_pairs` of a materialized batch of leads.
 
     If a count shows that the batch has few keys, they are broadcast and the contacts are not shuffled at all.
+    If a Bloom filter can hold them, only the contact keys that pass it are shuffled.
     """
-    offered = lead_keys(leads, "lead_id", *lead_columns)
-    if offered.count() > BROADCAST_KEYS.of(leads.sparkSession):
+    asked, offered = contact_keys(contacts, "contact_id"), lead_keys(leads, "lead_id", *lead_columns)
+    count = offered.count()
+    if count <= BROADCAST_KEYS.of(leads.sparkSession):
+        return _with_flags(asked.join(F.broadcast(offered), list(MATCH_KEY)).drop("key"))
+    if count > filter_capacity(leads.sparkSession):
         return match_pairs(contacts, leads, lead_columns=lead_columns)
-    return _with_flags(contact_keys(contacts, "contact_id").join(F.broadcast(offered), list(MATCH_KEY)).drop("key"))
+    suspects, _ = split_by_keys(asked, offered, MATCH_KEY)
+    return _with_flags(tiled_join(suspects, offered, MATCH_KEY).drop("key"))
 
 
 def _hits_in_tiles(values: DataFrame, numbers: NumberRule) -> DataFrame:

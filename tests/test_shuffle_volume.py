@@ -12,7 +12,7 @@ import pytest
 
 from leadledger.operators.joins import split_by_keys
 from leadledger.operators.lead_changes import apply_feed
-from leadledger.operators.matching import match_pairs
+from leadledger.operators.matching import match_batch, match_pairs
 from leadledger.plans.history import History
 from leadledger.settings import BROADCAST_KEYS, JOIN_BAND_ROWS, SMALL_FILE_BYTES
 from leadledger.streaming.histories import HistoryRefresh
@@ -95,3 +95,11 @@ def test_a_streamed_refresh_shuffles_only_resent_leads_to_keep_their_latest(spar
             expected = brute_force.refresh({"contacts": contacts, "leads": [lead]}, expected, day(number))
     assert shuffled_bytes() < 300 * len(deleted)
     assert bag(dicts(job.read())) == bag(expected)
+
+
+def test_a_batch_too_large_to_broadcast_does_not_shuffle_all_contacts(spark, settings, shuffled_bytes):
+    contacts = [record(str(n), name=digits(n, 40), phone=digits(-n, 12)) for n in range(5000)]
+    with settings({BROADCAST_KEYS.setting: 100}):
+        links = match_batch(*cleaned(spark, contacts, contacts[:20]))
+    assert tuples(links) == Counter(("b", str(n), str(n), False, True, False, True) for n in range(20))
+    assert shuffled_bytes() < 30 * len(contacts)
