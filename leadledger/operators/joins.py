@@ -68,6 +68,18 @@ def gather_tiles(
     return _gather(tiled, F.concat_ws(" ", F.hash(_HASH), *bands), [*keys, *bands], samples)
 
 
+def gather_rare(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], samples: tuple[DataFrame, DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The :func:`gather_tiles` of the keys that fit one tile, and the rows of the others, which are not moved."""
+    grid = _bands_of_frequent_keys(*samples, keys)
+    rows = _hashed(union_all([left, right]), keys)
+    rare, frequent = rows, rows.limit(0)
+    if grid is not None:
+        rare, frequent = (rows.join(grid, _HASH, how) for how in ("left_anti", "left_semi"))
+    return _gather(rare, F.hash(_HASH), keys, samples), frequent.drop(_HASH, *keys)
+
+
 def split_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Without shuffling them, split ``rows`` into those whose key may be in ``wanted`` and those whose key is not.
 

@@ -13,6 +13,7 @@ from leadledger.functions.rules import NUMBERS, NumberRule
 from leadledger.operators.joins import (
     TILE,
     filter_capacity,
+    gather_rare,
     gather_tiles,
     join_sample,
     split_by_keys,
@@ -149,6 +150,22 @@ def matched_contacts(contacts: DataFrame, leads: DataFrame) -> DataFrame:
     )
 
 
+def shared_keys(contacts: DataFrame, leads: DataFrame, *lead_columns: str) -> DataFrame:
+    """The keys of contacts and of leads, less most that the other side lacks. A row has the id of one or the other.
+
+    The keys of very frequent values are all kept, so that no task has to hold them.
+    """
+
+    def values(contacts: DataFrame, leads: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return contact_values(contacts, "contact_id"), lead_values(leads, "lead_id", *lead_columns)
+
+    rare, frequent = gather_rare(*values(contacts, leads), ["stem"], values(join_sample(contacts), join_sample(leads)))
+    same_key = Window.partitionBy(TILE, *MATCH_KEY)
+    on_both_sides = (F.count("contact").over(same_key) > 0) & (F.count("lead").over(same_key) > 0)
+    shared = value_keys(rare, TILE).withColumn("shared", on_both_sides).where("shared").drop(TILE, "shared")
+    return shared.unionByName(value_keys(frequent)).select(*MATCH_KEY, "contact.*", "lead.*")
+
+
 def matched_leads(contacts: DataFrame, leads: DataFrame) -> DataFrame:
     """The keys of the leads that match a contact."""
     asked = contact_keys(contacts).select(*MATCH_KEY).distinct()

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from leadledger.functions.times import utc_day
 from leadledger.operators.invoices import qualifying_invoices, resolve_business
 from leadledger.operators.joins import lookup_join, tiled_join
-from leadledger.operators.match_keys import MATCH_KEY, contact_keys, key_lookup, lead_keys
+from leadledger.operators.match_keys import MATCH_KEY, contact_keys
+from leadledger.operators.matching import shared_keys
 from leadledger.operators.records import live_leads, normalize_leads
-from leadledger.operators.relational import distinct_rows, total, union_all
+from leadledger.operators.relational import total, union_all
 from leadledger.schemas import CONTACT_KEY, DATE, LONG, PAIR_KEY, TEXT, columns
-from leadledger.sources.published import PublishedTable
 from leadledger.sources.workspace import materialize
 from leadledger.streaming.job import BATCH_ID, BatchLog, StreamJob, keep_all, latest_batch_per
 
 _CONTACT = columns(business_id=TEXT, contact_id=TEXT)
 _FIRST_SALES = columns(_CONTACT, first_invoice_date=DATE, invoices=LONG)
 _DAILY_SALES = columns(_CONTACT, date=DATE, invoices=LONG)
+_CONTACT_KEYS = columns(_CONTACT, key=TEXT)
 _LEAD_KEYS = columns(business_id=TEXT, key=TEXT, lead_id=TEXT, lead_day=DATE)
 _FOLLOWED_PAIRS = columns(_CONTACT, lead_id=TEXT, invoices=LONG, first_sale_date=DATE)
 
@@ -55,6 +56,8 @@ class LeadSales(StreamJob):
     hold every row in state and all of a busy contact's in one task. A lead meets a contact only
     through a sale near it in time, so pairs without one are never listed. Each batch adds only what
     its own rows contribute to the result. A lead must arrive only once.
+
+    A batch also stores the contact keys that its leads share, and only those are joined to sales.
     """
 
     def __init__(
@@ -69,6 +72,7 @@ class LeadSales(StreamJob):
         super().__init__(spark, root)
         self._contacts, self._businesses, self._as_of, self._within_days = contacts, businesses, as_of, within_days
         self._leads = BatchLog(spark, f"{self.root}/lead_keys", _LEAD_KEYS, keep_all)
+        self._asked = BatchLog(spark, f"{self.root}/shared_contact_keys", _CONTACT_KEYS, _once_each)
         self._sales = BatchLog(spark, f"{self.root}/sales", _DAILY_SALES, keep_all)
         self._followed = BatchLog(spark, f"{self.root}/followed", _FOLLOWED_PAIRS, _add_up)
 
@@ -81,25 +85,22 @@ class LeadSales(StreamJob):
         if self._followed.holds(batch_id):
             return
         arrived = materialize(batch)
-        asked = self._contact_keys()
-        offered = lead_keys(arrived.where("lead_id IS NOT NULL"), "lead_id", "lead_day")
-        self._leads.add(key_lookup(offered, distinct_rows(asked, MATCH_KEY), "left_semi"), batch_id)
+        shared = materialize(shared_keys(self._contacts, arrived.where("lead_id IS NOT NULL"), "lead_day"))
+        if self._leads.holds(0) and not self._asked.holds(0):
+            # These leads were stored without the contact keys that they share, which may be any.
+            self._asked.add(contact_keys(self._contacts, "contact_id"), batch_id - 1)
+        self._asked.add(shared.where("contact_id IS NOT NULL"), batch_id)
+        self._leads.add(shared.where("lead_id IS NOT NULL"), batch_id)
         sales = resolve_business(arrived.select("business_mongo_id", "contact_id", "date"), self._businesses)
         self._sales.add(sales.groupBy(*CONTACT_KEY, "date").agg(F.count("*").alias("invoices")), batch_id)
 
-        leads, sales = (_marking_latest(*log.earlier_and_latest()) for log in (self._leads, self._sales))
+        logs = (self._leads, self._sales, self._asked)
+        leads, sales, asked = (_marking_latest(*log.earlier_and_latest()) for log in logs)
         self._followed.add(_totals(self._newly_following(leads, sales, asked)), batch_id)
 
     def read(self) -> DataFrame:
         return self._followed.read()
 
-    def _contact_keys(self) -> DataFrame:
-        """The contacts' match keys, stored on first use."""
-        table = PublishedTable(self.spark, f"{self.root}/contact_keys", columns())
-        if not table.exists:
-            table.replace(contact_keys(self._contacts, "contact_id").drop("rules"))
-        return table.read()
-
     def _newly_following(self, leads: DataFrame, sales: DataFrame, asked: DataFrame) -> DataFrame:
         """A range join by key and by periods as long as the range, so a lead meets only the sales of two periods."""
 
@@ -111,10 +112,10 @@ class LeadSales(StreamJob):
         waiting = leads.withColumn("period", F.explode(F.sequence(period(F.col("lead_day")), period(last_day))))
         added = F.expr("sum(if(latest, invoices, 0)) AS added")
         daily = sales.groupBy(*CONTACT_KEY, "date", period(F.col("date")).alias("period")).agg(total("invoices"), added)
-        keyed = lookup_join(daily, key_lookup(asked, distinct_rows(leads, MATCH_KEY), "left_semi"), CONTACT_KEY)
+        keyed = lookup_join(daily, asked.distinct(), CONTACT_KEY)
         # A new lead meets all sales and an earlier one only the new sales, so no two rows meet twice.
-        by_lead_age = "stack(2, true, invoices, false, added) AS (latest, invoices)"
-        meetings = materialize(keyed.selectExpr(*slot, "contact_id", "date", by_lead_age).where("invoices > 0"))
+        by_lead_age = ["latest", "if(latest, invoices, added) AS invoices"]
+        meetings = materialize(keyed.selectExpr(*slot, "contact_id", "date", *by_lead_age).where("invoices > 0"))
         return (
             tiled_join(waiting, meetings, [*slot, "latest"])
             .where(F.col("date").between(F.col("lead_day"), last_day))
@@ -131,5 +132,9 @@ def _totals(followed: DataFrame, *more: Column) -> DataFrame:
     return followed.groupBy(*PAIR_KEY).agg(total("invoices"), F.min("first_sale_date").alias("first_sale_date"), *more)
 
 
+def _once_each(log: DataFrame) -> DataFrame:
+    return log.groupBy(*_CONTACT_KEYS.names).agg(F.max(BATCH_ID).alias(BATCH_ID))
+
+
 def _add_up(log: DataFrame) -> DataFrame:
     return _totals(log, F.max(BATCH_ID).alias(BATCH_ID))

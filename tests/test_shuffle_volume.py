@@ -5,7 +5,7 @@ The long numbers and names are random digits, made up for the tests so that they
 
 import random
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -14,8 +14,11 @@ from leadledger.operators.joins import split_by_keys
 from leadledger.operators.lead_changes import apply_feed
 from leadledger.operators.matching import match_batch, match_pairs
 from leadledger.plans.history import History
+from leadledger.schemas import DATE, TEXT, columns
 from leadledger.settings import BROADCAST_KEYS, JOIN_BAND_ROWS, SMALL_FILE_BYTES
 from leadledger.streaming.histories import HistoryRefresh
+from leadledger.streaming.job import BatchLog, keep_all
+from leadledger.streaming.sales import LeadSales
 from tests import brute_force
 from tests.support import RUN, bag, cleaned, day, dicts, frame, record, sources, tuples
 
@@ -103,3 +106,33 @@ def test_a_batch_too_large_to_broadcast_does_not_shuffle_all_contacts(spark, set
         links = match_batch(*cleaned(spark, contacts, contacts[:20]))
     assert tuples(links) == Counter(("b", str(n), str(n), False, True, False, True) for n in range(20))
     assert shuffled_bytes() < 30 * len(contacts)
+
+
+def sales_job(spark, root, contacts):
+    return LeadSales(spark, str(root), cleaned(spark, contacts, [])[0], frame(spark, "businesses", [("b", "m")]), RUN)
+
+
+def deliver(job, batch_id, leads, buyers):
+    sale = {"business_mongo_id": "m", "date": date(2024, 2, 1), "updated_at": RUN, "status": "paid"}
+    invoices = frame(job.spark, "invoices", [sale | {"contact_id": buyer} for buyer in buyers])
+    job.apply(job.prepare(frame(job.spark, "leads", leads), invoices), batch_id)
+
+
+def test_following_sales_are_found_without_shuffling_every_contact_key(spark, tmp_path, shuffled_bytes):
+    contacts = [record(str(n), phone=digits(n, 60)) for n in range(2000)]
+    first, second = (record(name, phone=contacts[7]["phone"], created_at=day(-3)) for name in ("first", "second"))
+    job = sales_job(spark, tmp_path, contacts)
+    for batch_id, leads in enumerate([[first], [], [second]]):
+        deliver(job, batch_id, leads, ["7", "8"])
+    assert shuffled_bytes() < 1000 * len(contacts)
+    found = job.read().select("contact_id", "lead_id", "invoices")
+    assert tuples(found) == Counter([("7", "first", 3), ("7", "second", 3)])
+
+
+def test_leads_stored_without_their_contacts_keys_still_meet_later_sales(spark, tmp_path):
+    schema = columns(business_id=TEXT, key=TEXT, lead_id=TEXT, lead_day=DATE)
+    stored = frame(spark, schema, [("b", "nann", "l", date(2024, 1, 30))])
+    BatchLog(spark, f"{tmp_path}/lead_keys", schema, keep_all).add(stored, 0)
+    job = sales_job(spark, tmp_path, [record("c", name="Ann")])
+    deliver(job, 1, [], ["c"])
+    assert tuples(job.read()) == Counter([("b", "c", "l", 1, date(2024, 2, 1))])
