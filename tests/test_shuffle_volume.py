@@ -5,8 +5,11 @@ The long numbers and names are random digits, made up for the tests so that they
 
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from datetime import date, timedelta
 from pathlib import Path
+from threading import Event
 
 import pytest
 
@@ -25,14 +28,29 @@ from tests.support import RUN, bag, cleaned, day, dicts, frame, record, sources,
 
 @pytest.fixture
 def shuffled_bytes(spark):
-    """Gives the size of the shuffle files that have appeared since the test began."""
+    """Gives the size of the shuffle files that have appeared since the test began, even if since removed."""
     folders = list(spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
 
     def files():
         return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
 
-    before = files()
-    return lambda: sum(spark._jvm.java.io.File(str(file)).length() for file in files() - before)
+    before, sizes, done = files(), {}, Event()
+
+    def total():
+        for file in files() - before:
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+        return sum(sizes.copy().values())
+
+    def watch():
+        while not done.wait(0.02):
+            total()
+
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(watch)
+        yield total
+        done.set()
+        watching.result()
 
 
 def digits(seed, length):
